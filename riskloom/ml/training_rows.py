@@ -1,0 +1,32 @@
+"""What the iterative fits need to know about their training rows."""
+
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from riskloom.domain import InputError
+
+# A fit makes many passes, so its tasks should be neither tiny nor too large to keep in memory.
+MIN_ROWS_PER_TASK = 4_000
+MAX_ROWS_PER_TASK = 500_000
+
+
+def class_counts(training: DataFrame, classes: int) -> np.ndarray:
+    """The number of rows per `class_id`."""
+    counts = training.selectExpr(*(f"count_if(class_id = {class_id})" for class_id in range(classes))).collect()[0]
+    if not any(counts):
+        raise InputError("There are no users to train on")
+    return np.array(counts, dtype=float)
+
+
+def balanced_weights(counts: np.ndarray) -> np.ndarray:
+    """Weights that give every occurring class the same total, and all rows together their own number."""
+    return counts.sum() / (np.count_nonzero(counts) * np.maximum(counts, 1))
+
+
+def spread(training: DataFrame, rows: float) -> DataFrame:
+    """`training` in evenly filled partitions of a size that suits repeated passes."""
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(rows / MAX_ROWS_PER_TASK), min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)), 2)
+    return training.repartition(tasks, "user_id")

@@ -1,0 +1,38 @@
+"""Intermediate results, kept in shared storage so that they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="riskloom-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, kind: str) -> str:
+    """An unused path in shared storage."""
+    return f"{shared_folder(spark)}/{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and fix their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into Parquet: for wide tables whose readers each want a few columns."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "table")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
