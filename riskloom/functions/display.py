@@ -18,11 +18,6 @@ def two_decimals(value: str) -> Column:
     return _or_dash(f"format_number({value}, '0.00')")
 
 
-def three_decimals(value: str) -> Column:
-    """0.98765 is '0.988'."""
-    return _or_dash(f"format_number({value}, '0.000')")
-
-
 def thousands(value: str) -> Column:
     """1234.5 is '1.234'."""
     return _or_dash(f"translate(format_number({value}, 0), ',', '.')")

@@ -1,13 +1,14 @@
 """Correcting high-risk scores so that they match the rate at which users are audited as high."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.literals import constant
+from riskloom.ml.newton import NewtonSearch
 from riskloom.operators.sizing import collect_bounded
 from riskloom.sources.workspace import checkpoint
 
@@ -35,95 +36,66 @@ def with_calibrated_score(scores: DataFrame, mapping: IsotonicRegressionModel |
 def fit_sigmoids(audited: DataFrame) -> DataFrame:
     """Platt scaling per `model`, with the Brier score before and after it.
 
-    Newton's method fits all models together. Each pass is one aggregation that returns six sums per model.
+    Newton's method fits all models together, on standardised scores. A pass is one aggregation by model.
     """
     cases = checkpoint(audited.selectExpr("model", "risk_score_high AS score", "outcome"))
     overview = cases.groupBy("model").agg(
-        F.expr("count_if(outcome = 1) AS positives"),
-        F.expr("count_if(outcome = 0) AS negatives"),
+        F.expr("1 / (count_if(outcome = 0) + 2) AS negative_target"),
+        F.expr("1 - 1 / (count_if(outcome = 1) + 2) AS positive_target"),
         F.expr("avg(score) AS centre"),
-        F.expr("if(min(score) = max(score), 0D, stddev_pop(score)) AS spread"),
+        F.expr("if(min(score) = max(score), 0D, coalesce(try_divide(1, stddev_pop(score)), 0D)) AS scale"),
+        F.expr("ln((count_if(outcome = 1) + 1) / (count_if(outcome = 0) + 1)) AS log_odds"),
     )
-    searches = {row.model: _Search.start(row) for row in collect_bounded(overview, MAX_MODELS, "models")}
+    models = {row.model: row for row in collect_bounded(overview, MAX_MODELS, "models")}
+    own = _by_model({name: row[1:] for name, row in models.items()}, overview.columns[1:])
+    standardised = cases.withColumn("own", own).selectExpr(
+        "*",
+        "if(outcome = 1, own.positive_target, own.negative_target) AS target",
+        "(score - own.centre) * own.scale AS z",
+    )
+    searches = {name: NewtonSearch(np.array([0.0, row.log_odds])) for name, row in models.items()}
     for _ in range(MAX_NEWTON_PASSES):
         if all(search.converged for search in searches.values()):
             break
-        for sums in _newton_sums(_under(cases, searches)).collect():
-            searches[sums.model].advance(sums)
+        for model, loss, gradient, hessian in _newton_sums(_at_trial(standardised, searches)).collect():
+            # Where all scores are equal the slope has no gradient, and this keeps it at 0.
+            searches[model].advance(loss, np.array(gradient), np.array(hessian) + 1e-12 * np.eye(2))
     else:
         raise ArithmeticError("The sigmoid calibration did not converge")
 
-    fitted = _by_model({model: search.on_raw_scores() for model, search in searches.items()})
     return (
-        _under(cases, searches)
+        _at_trial(standardised, searches)
         .groupBy("model")
         .agg(
             F.expr("count(*) AS cases"),
             F.expr("count_if(outcome = 1) AS positives"),
-            fitted[0].alias("slope"),
-            fitted[1].alias("intercept"),
+            F.expr("max(trial.slope * own.scale) AS slope"),
+            F.expr("max(trial.intercept - trial.slope * own.scale * own.centre) AS intercept"),
             F.expr("avg(pow(score - outcome, 2)) AS brier_before"),
             F.expr("avg(pow(p - outcome, 2)) AS brier_after"),
         )
     )
 
 
-@dataclass
-class _Search:
-    """One model's damped Newton search, on standardised scores. The next trial is `accepted + step`."""
-
-    centre: float
-    scale: float
-    targets: tuple[float, float]
-    accepted: np.ndarray
-    step: np.ndarray
-    loss: float = np.inf
-    converged: bool = False
-
-    @classmethod
-    def start(cls, row: Row) -> "_Search":
-        targets = (1 / (row.negatives + 2), (row.positives + 1) / (row.positives + 2))
-        rate = np.average(targets, weights=(row.negatives, row.positives))
-        flat = np.array([0.0, np.log(rate / (1 - rate))])
-        return cls(row.centre, 1 / row.spread if row.spread else 0.0, targets, flat, np.zeros(2))
-
-    def advance(self, sums: Row) -> None:
-        if self.converged:
-            return
-        if sums.loss > self.loss * (1 + 1e-9):
-            self.step /= 2
-            return
-        self.accepted, self.loss = self.accepted + self.step, sums.loss
-        self.step = -np.linalg.lstsq([[sums.h_zz, sums.h_z], [sums.h_z, sums.h]], [sums.g_z, sums.g])[0]
-        # Convergence is quadratic, so a step this small leaves an error near the precision of the sums.
-        self.converged = bool(np.all(np.abs(self.step) <= 1e-7 * (1 + np.abs(self.accepted))))
-
-    def on_raw_scores(self) -> list[float]:
-        slope, intercept = self.accepted + self.step
-        return [slope * self.scale, intercept - slope * self.scale * self.centre]
-
-
-def _by_model(values: dict[str, list[float]]) -> Column:
-    return constant(values, "map<string,array<double>>")[F.col("model")]
-
-
-def _under(cases: DataFrame, searches: dict[str, _Search]) -> DataFrame:
-    """The cases with their `target`, standardised score `z`, `margin` and probability `p` under the next trial."""
-    trials = {model: [*s.targets, s.centre, s.scale, *(s.accepted + s.step)] for model, s in searches.items()}
+def _by_model(values: Mapping[str, Sequence[float]], fields: Sequence[str]) -> Column:
+    """The values of the row's model, as a struct."""
+    structs = {model: dict(zip(fields, own)) for model, own in values.items()}
+    return constant(structs, f"map<string,struct<{','.join(f'{name}:double' for name in fields)}>>")[F.col("model")]
+
+
+def _at_trial(cases: DataFrame, searches: Mapping[str, NewtonSearch]) -> DataFrame:
+    trials = _by_model({model: search.trial for model, search in searches.items()}, ["slope", "intercept"])
     return (
-        cases.withColumn("trial", _by_model(trials))
-        .selectExpr("*", "trial[outcome] AS target", "(score - trial[2]) * trial[3] AS z")
-        .selectExpr("*", "trial[4] * z + trial[5] AS margin")
+        cases.withColumn("trial", trials)
+        .selectExpr("*", "trial.slope * z + trial.intercept AS margin")
         .selectExpr("*", "1 / (1 + exp(-margin)) AS p")
     )
 
 
 def _newton_sums(trial: DataFrame) -> DataFrame:
+    h_zz, h_z, h = (f"sum(p * (1 - p) * {power})" for power in ("z * z", "z", "1"))
     return trial.groupBy("model").agg(
-        F.expr("sum(greatest(margin, 0) + log1p(exp(-abs(margin))) - target * margin) AS loss"),
-        F.expr("sum((p - target) * z) AS g_z"),
-        F.expr("sum(p - target) AS g"),
-        F.expr("sum(p * (1 - p) * z * z) AS h_zz"),
-        F.expr("sum(p * (1 - p) * z) AS h_z"),
-        F.expr("sum(p * (1 - p)) AS h"),
+        F.expr("sum(greatest(margin, 0) + log1p(exp(-abs(margin))) - target * margin)"),
+        F.expr("array(sum((p - target) * z), sum(p - target))"),
+        F.expr(f"array(array({h_zz}, {h_z}), array({h_z}, {h}))"),
     )

@@ -1,6 +1,10 @@
-"""Linear models: fitted by Spark ML, then scored and explained with plain column expressions."""
+"""Linear models: fitted from distributed sums, then scored and explained with plain column expressions."""
 
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -9,10 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.literals import constant
-from riskloom.ml.training_rows import balanced_weights, class_counts, spread
+from riskloom.ml.newton import NewtonSearch
+from riskloom.ml.passes import Block, balanced_weights, cached_blocks, class_counts, spread, summed
 
 MAX_ITERATIONS = 2_000
 
+# The overlapping windows make the inputs nearly collinear, and Spark ML's L-BFGS then takes hundreds of passes.
+# Newton's method takes twenty or thirty, but its Hessian grows with the square of the number of inputs.
+MAX_NEWTON_INPUTS = 600
+
 # The margin of a class that training never saw. Its probability is exactly 0.
 UNSEEN_CLASS_MARGIN = -1e9
 
@@ -44,21 +53,61 @@ def fit_logistic(training: DataFrame, width: int, classes: int, balanced: bool =
     """
     counts = class_counts(training, classes)
     seen = np.flatnonzero(counts)
-    intercepts, coefficients = np.where(counts > 0, 0.0, UNSEEN_CLASS_MARGIN), np.zeros((classes, width))
+    parameters = np.zeros((classes, 1 + width))
+    parameters[counts == 0, 0] = UNSEEN_CLASS_MARGIN
     if len(seen) > 1:
-        weights = balanced_weights(counts) if balanced else np.ones(classes)
-        rows = spread(training, counts.sum()).select(
-            array_to_vector("inputs").alias("features"),
-            (F.array_position(constant(seen.tolist(), "array<int>"), F.col("class_id")) - 1).alias("label"),
-            constant(weights.tolist(), "array<double>")[F.col("class_id")].alias("weight"),
-        )
-        # Spark averages the losses, so the penalty is divided by the total weight as well.
-        fitted = LogisticRegression(
-            family="multinomial",
-            weightCol="weight",
-            regParam=1 / counts.sum(),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-        ).fit(rows)
-        intercepts[seen], coefficients[seen] = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
-    return LinearModel(intercepts.tolist(), coefficients.tolist())
+        among_seen = F.array_position(constant(seen.tolist(), "array<int>"), F.col("class_id")) - 1
+        rows = spread(training.withColumn("class_id", among_seen), counts.sum())
+        weights = balanced_weights(counts)[seen] if balanced else np.ones(len(seen))
+        if width <= MAX_NEWTON_INPUTS:
+            parameters[seen] = _by_newton(rows, weights, width)
+        else:
+            parameters[seen] = _by_lbfgs(rows, weights, counts.sum())
+    return LinearModel(parameters[:, 0].tolist(), parameters[:, 1:].tolist())
+
+
+def _by_lbfgs(rows: DataFrame, weights: np.ndarray, total_weight: float) -> np.ndarray:
+    instances = rows.select(
+        array_to_vector("inputs").alias("features"),
+        F.col("class_id").alias("label"),
+        constant(weights.tolist(), "array<double>")[F.col("class_id")].alias("weight"),
+    )
+    # Spark averages the losses, so the penalty is divided by the total weight as well.
+    fitted = LogisticRegression(
+        family="multinomial", weightCol="weight", regParam=1 / total_weight, standardization=False, maxIter=MAX_ITERATIONS
+    ).fit(instances)
+    return np.column_stack([fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()])
+
+
+def _by_newton(rows: DataFrame, weights: np.ndarray, width: int) -> np.ndarray:
+    class_ids = range(len(weights))
+    penalised = np.tile(np.arange(1 + width) > 0, len(weights))
+    # Moving all intercepts alike changes nothing. Some curvature in that direction keeps the system solvable.
+    curvature = np.diag(penalised * 1.0) + np.outer(~penalised, ~penalised)
+    search = NewtonSearch(np.zeros(len(penalised)))
+    with cached_blocks(rows) as blocks:
+        for _ in range(MAX_ITERATIONS):
+            at_trial = partial(_loss_sums, search.trial.reshape(len(weights), -1), weights)
+            sums = summed(blocks, at_trial, len(weights) ** 2).collectAsMap()
+            hessian = np.block([[sums[min(a, b), max(a, b)] for b in class_ids] for a in class_ids])
+            shrunk = search.trial * penalised
+            search.advance(sums["loss"] + shrunk @ shrunk / 2, sums["gradient"].ravel() + shrunk, hessian + curvature)
+            if search.converged:
+                break
+    return search.trial.reshape(len(weights), -1)
+
+
+def _loss_sums(parameters: np.ndarray, class_weights: np.ndarray, blocks: Iterable[Block]) -> Iterable[tuple]:
+    """One partition's weighted log loss, its gradient, and its Hessian by pair of classes."""
+    sums = defaultdict(float)
+    for values, class_ids, _ in blocks:
+        design = np.vstack([np.ones(len(class_ids)), values])
+        weights, truth = class_weights[class_ids], class_ids == np.arange(len(parameters))[:, None]
+        margins = parameters @ design
+        log_scores = margins - np.logaddexp.reduce(margins)
+        scores = np.exp(log_scores)
+        sums["loss"] -= (weights * truth * log_scores).sum()
+        sums["gradient"] += (weights * (scores - truth)) @ design.T
+        for a, b in combinations_with_replacement(range(len(parameters)), 2):
+            sums[a, b] += (design * (weights * scores[a] * ((a == b) - scores[b]))) @ design.T
+    return sums.items()

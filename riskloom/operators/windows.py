@@ -72,19 +72,19 @@ _BAND_TOTALS = {
     "last_start": "max(session_start)",
 }
 
-# The measures that follow from band totals. `{only}` keeps the bands of one window.
+# The measures that follow from band totals. A name in braces is that total in the bands of one window.
 _FROM_TOTALS = {
-    "sessions": "sum(plays) {only}",
-    "total_wagered": "sum(wagered) {only} / 100D",
-    "net_loss": "sum(lost) {only} / 100D",
-    "avg_bet_amount": "try_divide(sum(bets) {only} / 100D, sum(bets_known) {only})",
-    "avg_wagered_per_session": "try_divide(sum(wagered) {only} / 100D, sum(wagers_known) {only})",
-    "avg_session_duration": "try_divide(sum(minutes) {only}, sum(minutes_known) {only})",
-    "max_session_duration": "max(longest) {only}",
-    "night_sessions_ratio": "try_divide(sum(nights) {only}, sum(nights_known) {only})",
-    "deposit_amount": "sum(deposited) {only} / 100D",
-    "deposit_count": "sum(deposits) {only}",
-    "loss_chasing_events": "sum(comebacks) {only}",
+    "sessions": "sum({plays})",
+    "total_wagered": "sum({wagered}) / 100D",
+    "net_loss": "sum({lost}) / 100D",
+    "avg_bet_amount": "try_divide(sum({bets}) / 100D, sum({bets_known}))",
+    "avg_wagered_per_session": "try_divide(sum({wagered}) / 100D, sum({wagers_known}))",
+    "avg_session_duration": "try_divide(sum({minutes}), sum({minutes_known}))",
+    "max_session_duration": "max({longest})",
+    "night_sessions_ratio": "try_divide(sum({nights}), sum({nights_known}))",
+    "deposit_amount": "sum({deposited}) / 100D",
+    "deposit_count": "sum({deposits})",
+    "loss_chasing_events": "sum({comebacks})",
 }
 
 # A switch count is the number of distinct values of a column, minus one.
@@ -124,7 +124,7 @@ def with_all_measures(
             bits = {value: -(2**63) if bit == 63 else 2**bit for bit, value in enumerate(spellings[column])}
             masks[f"{column}_mask"] = constant(bits, "map<string,bigint>")[F.col(column)]
             for name, span in windows.items():
-                distinct = f"bit_count(bit_or({column}_mask) FILTER (WHERE {span.covers_band()}))"
+                distinct = f"bit_count(bit_or({_within(span, f'{column}_mask')}))"
                 measures[f"{measure}_{name}"] = f"greatest({distinct} - 1, 0L)"
 
     bands = _band_totals(banded, ["day_block"], [F.bit_or(mask).alias(name) for name, mask in masks.items()])
@@ -200,9 +200,14 @@ def _attach(users: DataFrame, measured: DataFrame) -> DataFrame:
     return users.drop("last_session_start").join(measured, "user_id", "left").fillna(0, measures)
 
 
+def _within(span: Span, value: str, condition: str = "true") -> str:
+    # A FILTER clause would put every aggregate's test into one generated method, too long for the JIT compiler.
+    return f"if({span.covers_band()} AND {condition}, {value}, NULL)"
+
+
 def _total_measures(windows: Mapping[str, Span]) -> dict[str, str]:
     return {
-        f"{measure}_{name}": sql.format(only=f"FILTER (WHERE {span.covers_band()})")
+        f"{measure}_{name}": sql.format_map({total: _within(span, total) for total in _BAND_TOTALS})
         for name, span in windows.items()
         for measure, sql in _FROM_TOTALS.items()
     }
@@ -214,10 +219,9 @@ def _active_days(windows: Mapping[str, Span]) -> dict[str, str]:
     for name, span in windows.items():
         inner = [edge for edge in edges(windows.values()) if edge > span.near and (not span.far or edge < span.far)]
         cut_blocks = sorted({edge // _MASK_BITS for edge in inner})
-        uncut = " AND ".join([span.covers_band(), *(f"day_block != {block}" for block in cut_blocks)])
-        counts = [f"sum(bit_count(day_mask)) FILTER (WHERE {uncut})"] + [
-            f"bit_count(bit_or(day_mask) FILTER (WHERE {span.covers_band()} AND day_block = {block}))"
-            for block in cut_blocks
+        uncut = " AND ".join(f"day_block != {block}" for block in cut_blocks) or "true"
+        counts = [f"sum({_within(span, 'bit_count(day_mask)', uncut)})"] + [
+            f"bit_count(bit_or({_within(span, 'day_mask', f'day_block = {block}')}))" for block in cut_blocks
         ]
         measures[f"active_days_{name}"] = " + ".join(f"coalesce({count}, 0)" for count in counts)
     return measures

@@ -4,7 +4,7 @@ A stage reads only what earlier stages have published, so it can run on its own,
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.domain import LABELS, SEED, InputError
 from riskloom.functions.labels import label_id
-from riskloom.ml.boosting import FALLBACK_MODEL, MAIN_MODEL, BoostingSettings
+from riskloom.ml.boosting import FALLBACK_MODEL, MAIN_MODEL
 from riskloom.ml.models import AnomalyDetector, Classifier
 from riskloom.ml.preprocess import EXCLUDED, MODEL_INPUTS, Preprocessor
 from riskloom.ml.split import class_balance, with_split
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 # The models that can be trained, with their boosting settings. The logistic baseline has none.
 MODELS = {"logistic": None, "boosted": MAIN_MODEL, "fallback": FALLBACK_MODEL}
-CANDIDATES = {name: MODELS[name] for name in ("boosted", "logistic")}
+CANDIDATES = ("boosted", "logistic")
 
 
 def feature_stage(inputs: Inputs, outputs: Outputs) -> DataFrame:
@@ -38,9 +38,7 @@ def feature_stage(inputs: Inputs, outputs: Outputs) -> DataFrame:
     return stored
 
 
-def training_stage(
-    outputs: Outputs, candidates: Mapping[str, BoostingSettings | None] = CANDIDATES
-) -> DataFrame:
+def training_stage(outputs: Outputs, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
     """Fit the candidates on the stored features, keep the best on held-out users, and publish its predictions."""
     require_nothing_missing(outputs.missing("features"))
     stored = outputs.table("features").read()
@@ -51,14 +49,14 @@ def training_stage(
     detector, *fitted = side_by_side(
         outputs.spark,
         partial(AnomalyDetector.fit, training, preprocessor),
-        *(partial(Classifier.fit, training, preprocessor, settings) for settings in candidates.values()),
+        *(partial(Classifier.fit, training, preprocessor, MODELS[name]) for name in candidates),
     )
     classifiers = dict(zip(candidates, fitted))
 
     held_out = (as_cases(model.score(users.where("split = 'test'")), name) for name, model in classifiers.items())
     comparison = publish_evaluation(reduce(DataFrame.union, held_out), outputs)
     # With too few users to hold any out, the first candidate stands.
-    selected = comparison[0]["model"] if comparison else next(iter(candidates))
+    selected = comparison[0]["model"] if comparison else candidates[0]
     scored = with_level(detector.score(classifiers[selected].score(users))).select(
         "user_id",
         "split",

@@ -1,5 +1,6 @@
 """Preparing model inputs and fitting models. Held-out users never influence a fit."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,11 +85,13 @@ def anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str | None =
     return detector.score(users).select("user_id", "split", "isolation_score", "anomaly_score", "anomaly_flag")
 
 
-def train_and_score_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_and_score_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, candidates: Sequence[str] = stages.CANDIDATES
+) -> DataFrame:
     """Store the features, then run the training stage: the better of two models and the anomaly layer score all."""
     outputs = Outputs(spark, output_dir)
     stages.publish_features(features.user_features(*Inputs(spark, data_dir).raw()), outputs)
-    return stages.training_stage(outputs)
+    return stages.training_stage(outputs, candidates)
 
 
 def out_of_time_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 28) -> DataFrame:

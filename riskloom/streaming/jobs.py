@@ -5,25 +5,16 @@ where it stopped, and neither loses nor repeats a row. `files_per_batch` limits
 an interval such as '1 minute', a job keeps running instead of returning.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.functions.clock import day_of, parse_moment, timestamp_sql
-from riskloom.functions.money import money_sum
-from riskloom.operators import alert_history, features, feed, losses, refresh
+from riskloom.operators import activity, alert_history, features, feed, losses, refresh
 from riskloom.operators.scores import live_history, with_policy
-from riskloom.operators.sizing import small_copy
 from riskloom.operators.windows import latest_start
 from riskloom.sources.outputs import Outputs, Table
 from riskloom.sources.tables import Inputs
-from riskloom.streaming.sinks import appends, catch_up, each_batch, has_applied, once_per_session, upserts
-
-# A week is worth watching from the rule's minimum levels of activity.
-WINDOW_DAYS = 7
-ENOUGH_SESSIONS = "sessions >= 3"
-ENOUGH_MONEY = "net_loss >= 50 OR deposit_amount >= 50"
+from riskloom.streaming.history import near, surroundings
+from riskloom.streaming.sinks import append_once, appends, catch_up, each_batch, once_per_session, upserts
 
 _LABEL_COLUMNS = ("sessions_7d", "sessions_30d", "net_loss_7d", "deposit_amount_7d", "risk_score_rule", "risk_label")
 _AUDIT_COLUMNS = ("user_id", "run_date", "predicted_risk_label", "risk_score_high", "alert_reason", "recommended_action")
@@ -53,18 +44,10 @@ def stream_daily_totals(
     every: str | None = None,
 ) -> DataFrame:
     """Keep totals per date, channel and product, counting each session once on the date that it started."""
-    sessions = Inputs(spark, data_dir).stream("play_sessions", files_per_batch).where("session_start IS NOT NULL")
-    key, amounts = ["session_date", "channel", "product_type"], ["amount_wagered", "net_loss", "deposit_amount"]
-    dated = sessions.withColumn("session_date", day_of("session_start")).fillna("unknown", key[1:])
-    totals = (
-        once_per_session(dated.select("session_id", *key, *amounts, "night_session"))
-        .groupBy(*key)
-        .agg(
-            F.expr("count(*) AS sessions"),
-            *(money_sum(amount).alias(amount) for amount in amounts),
-            F.expr("coalesce(sum(night_session), 0) AS night_sessions"),
-        )
-    )
+    sessions = _dated(Inputs(spark, data_dir).stream("play_sessions", files_per_batch))
+    key = ["session_date", "channel", "product_type"]
+    needed = sessions.select("session_id", *key, "amount_wagered", "net_loss", "deposit_amount", "night_session")
+    totals = activity.daily_totals(once_per_session(needed))
     table = Outputs(spark, output_dir).table("daily_totals")
     catch_up(spark, upserts(totals, table, key), every=every)
     return _stored(table, totals)
@@ -77,31 +60,23 @@ def stream_trailing_activity(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each user's sliding seven-day totals, and return the windows that reach the rule's minimum levels."""
-    sessions = losses.attributable(Inputs(spark, data_dir).stream("play_sessions", files_per_batch))
-    dated = sessions.select("session_id", "user_id", day_of("session_start").alias("day"), "net_loss", "deposit_amount")
-    totals = (
-        once_per_session(dated)
-        .selectExpr("*", f"explode(sequence(0, {WINDOW_DAYS - 1})) AS days_in")
-        .groupBy("user_id", F.expr("date_sub(day, days_in) AS window_start"))
-        .agg(
-            F.expr("count(*) AS sessions"),
-            money_sum("net_loss").alias("net_loss"),
-            money_sum("deposit_amount").alias("deposit_amount"),
-        )
-    )
-    # Sessions only ever add up, but a late win can take a window's money back. So a busy window stays stored,
-    # and is marked as no longer passing.
-    busy = totals.where(ENOUGH_SESSIONS).selectExpr(
-        "user_id",
-        "window_start",
-        f"date_add(window_start, {WINDOW_DAYS - 1}) AS window_end",
-        *totals.columns[2:],
-        f"{ENOUGH_MONEY} AS passing",
-    )
-    table = Outputs(spark, output_dir).table("trailing_activity")
-    catch_up(spark, upserts(busy, table, ["user_id", "window_start"]), every=every)
-    return _stored(table, busy).where("passing").drop("passing")
+    """Keep each user's sliding seven-day totals, and return the windows that reach the rule's minimum levels.
+
+    Sessions only ever add up, but a late win can take a window's money back. It then stays stored as not passing.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    history, table = outputs.table("trailing_activity_history"), outputs.table("trailing_activity")
+    reach = activity.WINDOW_DAYS - 1
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        nearby, dates = surroundings(batch, batch_id, history, reach)
+        touched = activity.busy_weeks(nearby.distinct()).where(near("window_start", dates, range(-reach, 1)))
+        table.upsert(touched, ["user_id", "window_start"], batch_id=batch_id)
+
+    sessions = _dated(losses.attributable(inputs.stream("play_sessions", files_per_batch)))
+    needed = sessions.select("session_id", "user_id", "session_date", "net_loss", "deposit_amount")
+    catch_up(spark, each_batch(needed, update, table), every=every)
+    return _stored(table, activity.busy_weeks(needed)).where("passing").drop("passing")
 
 
 def stream_alert_state(
@@ -127,22 +102,21 @@ def stream_loss_returns(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the sessions that began within a day of a loss. A late loss creates or corrects the returns after it.
-
-    A batch is added to a narrow history, and only the dates around its sessions are examined again.
-    """
+    """Keep the sessions that began within a day of a loss. A late loss creates or corrects the returns after it."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     history, table = outputs.table("loss_return_history"), outputs.table("loss_returns")
-    needed = ["session_id", "user_id", "session_start", "net_loss", "after_loss_return"]
-    sessions = losses.attributable(inputs.stream("play_sessions", files_per_batch))
 
-    def detect(batch: DataFrame, batch_id: int) -> None:
-        if not has_applied(history, batch_id):
-            history.append(batch.sortWithinPartitions("day"), batch_id=batch_id)
-        table.upsert(_returns(_around(batch, history.read())), ["session_id"], batch_id=batch_id)
+    def returns(sessions: DataFrame, hot: list[str] | None = None) -> DataFrame:
+        return losses.returns_after_loss(sessions, hot).where("is_return = 1").drop("is_return", "reported_return")
 
-    catch_up(spark, each_batch(sessions.select(*needed, day_of("session_start").alias("day")), detect, table), every=every)
-    return table.read() if table.exists() else _returns(inputs["play_sessions"])
+    def update(batch: DataFrame, batch_id: int) -> None:
+        nearby, _ = surroundings(batch, batch_id, history, days=1)
+        table.upsert(returns(nearby), ["session_id"], batch_id=batch_id)
+
+    sessions = _dated(losses.attributable(inputs.stream("play_sessions", files_per_batch)))
+    needed = sessions.select("session_id", "user_id", "session_start", "session_date", "net_loss", "after_loss_return")
+    catch_up(spark, each_batch(needed, update, table), every=every)
+    return _stored(table, returns(needed, hot=[]))
 
 
 def stream_rule_labels(
@@ -161,8 +135,7 @@ def stream_rule_labels(
     history, table = outputs.table("rule_label_history"), outputs.table("rule_labels")
 
     def relabel(batch: DataFrame, batch_id: int) -> None:
-        if not has_applied(history, batch_id):
-            history.append(batch, batch_id=batch_id)
+        append_once(history, batch, batch_id)
         old_cutoff = parse_moment(table.notes().get("cutoff"))
         cutoff = max(filter(None, [old_cutoff, latest_start(batch)]), default=None)
         users, sessions = accounts, history.read()
@@ -179,18 +152,10 @@ def stream_rule_labels(
     return stored.selectExpr("user_id", f"{final_cutoff} AS cutoff", *_LABEL_COLUMNS)
 
 
-def _stored(table: Table, stream: DataFrame) -> DataFrame:
-    """The table, which is empty as long as no file has arrived."""
-    return table.read() if table.exists() else table.spark.createDataFrame([], stream.schema)
-
-
-def _around(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """Stored sessions on and next to the batch's dates. Whole days are kept, so every return found in them is right."""
-    days = {row.day + timedelta(offset) for row in batch.select("day").distinct().collect() for offset in (-1, 0, 1)}
-    nearby = history.where(F.col("day").isin(sorted(days)))
-    users = small_copy(batch.select("user_id").distinct())
-    return nearby if users is None else nearby.join(users, "user_id", "left_semi")
+def _stored(table: Table, like: DataFrame) -> DataFrame:
+    """The table; or, as long as no file has arrived, no rows with the columns of `like`."""
+    return table.read() if table.exists() else table.spark.createDataFrame([], like.schema)
 
 
-def _returns(sessions: DataFrame) -> DataFrame:
-    return losses.returns_after_loss(sessions).where("is_return = 1").drop("is_return", "reported_return")
+def _dated(sessions: DataFrame) -> DataFrame:
+    return sessions.where("session_start IS NOT NULL").withColumn("session_date", day_of("session_start"))

@@ -1,6 +1,7 @@
 """Exactly-once sinks, and running streams until they have caught up."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -29,9 +31,10 @@ def once_per_session(sessions: DataFrame) -> DataFrame:
     return sessions.mapInArrow(collapse, sessions.schema).dropDuplicates(["session_id"])
 
 
-def has_applied(table: Table, batch_id: int) -> bool:
-    """Whether `table` already holds this batch, which Spark offers again after a stop."""
-    return table.notes().get("batch_id", -1) >= batch_id
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch unless `table` has it already: after a stop, Spark offers the last batch again."""
+    if table.notes().get("batch_id", -1) < batch_id:
+        table.append(rows, batch_id=batch_id)
 
 
 def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], table: Table) -> DataStreamWriter:
@@ -42,21 +45,12 @@ def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], table
 
 def upserts(stream: DataFrame, table: Table, key: Sequence[str]) -> DataStreamWriter:
     """Keep `table` equal to a streaming aggregate. A batch that is offered again upserts the same rows again."""
-
-    def upsert(rows: DataFrame, batch_id: int) -> None:
-        table.upsert(rows, key, batch_id=batch_id)
-
-    return each_batch(stream, upsert, table)
+    return each_batch(stream, lambda rows, batch_id: table.upsert(rows, key, batch_id=batch_id), table)
 
 
 def appends(stream: DataFrame, table: Table) -> DataStreamWriter:
     """Add every row of a stateless stream to `table` exactly once."""
-
-    def append(rows: DataFrame, batch_id: int) -> None:
-        if not has_applied(table, batch_id):
-            table.append(rows, batch_id=batch_id)
-
-    return each_batch(stream, append, table)
+    return each_batch(stream, partial(append_once, table), table)
 
 
 def catch_up(spark: SparkSession, *writers: DataStreamWriter, every: str | None = None) -> None:

@@ -4,10 +4,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskloom.definitions import definition
+from riskloom.domain import LABELS
 from riskloom.sources.schemas import SCHEMAS
 
 
@@ -54,3 +56,8 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def _nulls_first(row: tuple) -> list[tuple]:
     return [(value is not None, value) for value in row]
+
+
+def macro_f1(predictions: pd.DataFrame) -> float:
+    pairs = [(predictions.true_risk_label == label, predictions.predicted_risk_label == label) for label in LABELS]
+    return np.mean([2 * (actual & called).sum() / (actual.sum() + called.sum()) for actual, called in pairs])
