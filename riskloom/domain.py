@@ -9,9 +9,6 @@ LABELS_ES = {"low": "Bajo", "medium": "Medio", "high": "Alto"}
 
 CLASS_SCORES = tuple(f"risk_score_{label}" for label in LABELS)
 
-# The model in the score log whose scores lead to interventions.
-LIVE_MODEL = "boosted"
-
 SEED = 42
 
 

@@ -18,6 +18,12 @@ def two_decimals(value: str) -> Column:
     return _or_dash(f"format_number({value}, '0.00')")
 
 
+def three_decimals(value: str) -> Column:
+    """0.98765 is '0.988'."""
+    # Java takes the double 0.0005 for an exact half, although it lies just above one.
+    return _or_dash(f"format_number(if(abs({value}) = 5e-4, 2, 1) * ({value}), '0.000')")
+
+
 def thousands(value: str) -> Column:
     """1234.5 is '1.234'."""
     return _or_dash(f"translate(format_number({value}, 0), ',', '.')")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.literals import constant
 from riskloom.ml.newton import NewtonSearch
+from riskloom.operators.metrics import MAX_MODELS
 from riskloom.operators.sizing import collect_bounded
-from riskloom.sources.workspace import checkpoint
+from riskloom.workspace import checkpoint
 
-MAX_MODELS = 10_000
 MAX_NEWTON_PASSES = 200
 
 

@@ -13,7 +13,7 @@ from riskloom.operators.ordering import exact_percentile
 from riskloom.operators.rule import SIGNS
 from riskloom.operators.sizing import collect_bounded
 from riskloom.session import side_by_side
-from riskloom.sources.tables import require_columns
+from riskloom.operators.columns import require_columns
 
 # Identifiers, and everything that would give the rule's label away.
 EXCLUDED = ("user_id", "registration_date", "risk_label", "risk_score_rule", *SIGNS)

@@ -14,7 +14,7 @@ from riskloom.ml.models import MARGINS, with_class_scores
 from riskloom.ml.preprocess import text_columns
 from riskloom.ml.trees import Leaf, Split, TreeEnsemble
 from riskloom.operators.sizing import collect_bounded
-from riskloom.sources.tables import require_columns
+from riskloom.operators.columns import require_columns
 
 # A model is sent to every task, so its size is checked. These are far beyond any model in use.
 MAX_LEAVES = 200_000

@@ -12,7 +12,7 @@ from riskloom.operators import windows
 from riskloom.operators.rule import SIGNS, apply_rule
 from riskloom.operators.windows import MEASURES, WINDOWS
 from riskloom.sources.schemas import SCHEMAS
-from riskloom.sources.tables import require_columns
+from riskloom.operators.columns import require_columns
 
 ACCOUNT_FLAGS = ("limit_configured", "marketing_opt_in", "self_excluded")
 RATIOS = ("frequency_increase_ratio", "stake_increase_ratio", "deposit_increase_ratio", "loss_increase_ratio")
@@ -31,6 +31,7 @@ FEATURE_COLUMNS = (
 
 # The windows that the rule looks at. Sessions older than these are never aggregated for it.
 RULE_WINDOWS = {name: WINDOWS[name] for name in ("7d", "30d", "hist_90d_before_7d")}
+RULE_DAYS = max(windows.edges(RULE_WINDOWS.values()))
 
 # The recency of a user without any session.
 NEVER_PLAYED_DAYS = 999.0

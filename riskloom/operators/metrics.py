@@ -13,6 +13,9 @@ from riskloom.domain import LABELS
 from riskloom.functions.ratios import share
 from riskloom.operators.ordering import ranked, running_totals
 
+# Figures per model are collected to the application, up to this many models.
+MAX_MODELS = 10_000
+
 _QUALITY = ("precision", "recall", "f1_score")
 
 
@@ -43,8 +46,7 @@ def class_report(cases: DataFrame) -> DataFrame:
 
 def precision_recall(cases: DataFrame) -> DataFrame:
     """Precision and recall of the high class at every distinct score of each model."""
-    outcomes = cases.selectExpr("model", "risk_score_high AS score", "int(true_risk_label = 'high') AS outcome")
-    return threshold_counts(outcomes, ["model"]).select(
+    return threshold_counts(_high_or_not(cases), ["model"]).select(
         "model",
         F.col("score").alias("threshold"),
         F.col("cases_so_far").alias("flagged"),
@@ -69,14 +71,14 @@ def leaderboard(cases: DataFrame) -> DataFrame:
             F.expr("sum(f1_score * support) / sum(support) AS weighted_f1"),
         )
     )
-    outcomes = cases.selectExpr("model", "risk_score_high AS score", "int(true_risk_label = 'high') AS outcome")
     rank = "row_number() OVER (ORDER BY recall_high DESC, f1_high DESC, round(average_precision, 12) DESC, model)"
     return (
-        quality.join(curve_areas(outcomes, ["model"]), "model")
+        quality.join(curve_areas(_high_or_not(cases), ["model"]), "model")
         .selectExpr(
             *quality.columns[:5], "average_precision AS pr_auc_high", *quality.columns[5:], f"{rank} AS model_rank"
         )
         .selectExpr("*", "model_rank = 1 AS selected")
+        .orderBy("model_rank")
     )
 
 
@@ -137,6 +139,10 @@ def cutoffs_for_capacity(scored: DataFrame, percents: Sequence[int]) -> DataFram
     )
 
 
+def _high_or_not(cases: DataFrame) -> DataFrame:
+    return cases.selectExpr("model", "risk_score_high AS score", "int(true_risk_label = 'high') AS outcome")
+
+
 def _cells(cases: DataFrame) -> DataFrame:
     cells = (
         F.expr(f"count_if(true_risk_label = '{actual}' AND predicted_risk_label = '{guess}') AS {actual}_as_{guess}")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.sizing import broadcast_if_small
-from riskloom.sources.workspace import checkpoint
+from riskloom.workspace import checkpoint
 
 _UP_TO_SLICE = "OVER (PARTITION BY _group ORDER BY _slice)"
 _ALL_SLICES = "OVER (PARTITION BY _group)"
@@ -50,35 +50,46 @@ def running_totals(
     rows: DataFrame, counts: Sequence[str], order: Sequence[Column | str], groups: Sequence[str] = ()
 ) -> DataFrame:
     """For each of the non-null `counts`, add `NAME_so_far` (this row included) and the group's `NAME_total`."""
-    slices = _sorted_slices(rows, order, groups)
-    starts = (
-        slices.groupBy("_group", "_slice")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
-        .selectExpr(
-            "_group",
-            "_slice",
-            *(f"sum({name}) {_UP_TO_SLICE} - {name} AS {name}_before" for name in counts),
-            *(f"sum({name}) {_ALL_SLICES} AS {name}_total" for name in counts),
-        )
-    )
-    return slices.join(broadcast_if_small(starts), ["_group", "_slice"]).selectExpr(
-        *rows.columns,
-        *(f"{name}_before + sum({name}) {_UP_TO_ROW} AS {name}_so_far" for name in counts),
-        *(f"{name}_total" for name in counts),
-    )
+    totals = (f"{name}_total" for name in counts)
+    return _counted_slices(rows, counts, order, groups).selectExpr(*rows.columns, *map(_so_far, counts), *totals)
 
 
 def exact_percentile(rows: DataFrame, value: str, percent: int, groups: Sequence[str] = ()) -> DataFrame:
     """One row per group with its `percentile`, interpolated linearly between the two nearest values."""
-    hundredths = f"(n_total - 1) * {percent}"
     counts = rows.where(f"{value} IS NOT NULL").groupBy(*groups, value).agg(F.expr("count(*) AS n"))
-    neighbours = (
-        running_totals(counts, ["n"], [value], groups)
+    hundredths = f"(n_total - 1) * {percent}"
+    rank_below, rank_above = f"({hundredths} DIV 100 + 1)", f"(({hundredths} + 99) DIV 100 + 1)"
+    return (
+        _counted_slices(counts, ["n"], [value], groups)
+        # Only the slices that hold the two ranks are looked into.
+        .where(f"n_before < {rank_above} AND n_before + n_in_slice >= {rank_below}")
+        .selectExpr("*", _so_far("n"))
         .groupBy(*groups)
         .agg(
-            F.expr(f"min({value}) FILTER (WHERE n_so_far > {hundredths} DIV 100) AS below"),
-            F.expr(f"min({value}) FILTER (WHERE n_so_far > ({hundredths} + 99) DIV 100) AS above"),
+            F.expr(f"min({value}) FILTER (WHERE n_so_far >= {rank_below}) AS below"),
+            F.expr(f"min({value}) FILTER (WHERE n_so_far >= {rank_above}) AS above"),
             F.expr(f"min({hundredths} % 100) / 100D AS weight"),
         )
+        .selectExpr(*groups, "below + (above - below) * weight AS percentile")
     )
-    return neighbours.selectExpr(*groups, "below + (above - below) * weight AS percentile")
+
+
+def _counted_slices(
+    rows: DataFrame, counts: Sequence[str], order: Sequence[Column | str], groups: Sequence[str]
+) -> DataFrame:
+    """The sorted rows with their group's sums of `counts`: before their slice, in it, and in total."""
+    slices = _sorted_slices(rows, order, groups)
+    sums = (
+        slices.groupBy("_group", "_slice")
+        .agg(*(F.expr(f"sum({name}) AS {name}_in_slice") for name in counts))
+        .selectExpr(
+            "*",
+            *(f"sum({name}_in_slice) {_UP_TO_SLICE} - {name}_in_slice AS {name}_before" for name in counts),
+            *(f"sum({name}_in_slice) {_ALL_SLICES} AS {name}_total" for name in counts),
+        )
+    )
+    return slices.join(broadcast_if_small(sums), ["_group", "_slice"])
+
+
+def _so_far(count: str) -> str:
+    return f"{count}_before + sum({count}) {_UP_TO_ROW} AS {count}_so_far"

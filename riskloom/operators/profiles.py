@@ -5,26 +5,36 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import display
 from riskloom.functions.clock import day_of, week_start
+from riskloom.functions.labels import label_es
 from riskloom.functions.money import cents, from_cents, money_sum
 from riskloom.operators.losses import attributable
 from riskloom.operators.ordering import ranked
-from riskloom.sources.tables import available
+from riskloom.operators.columns import available
 
-# The figures on the behaviour card, in order, and how each is shown.
+# The figures on the behaviour card, in order, with their captions and formats.
 CARD_METRICS = {
-    "sessions_7d": display.whole,
-    "sessions_30d": display.whole,
-    "frequency_increase_ratio": display.two_decimals,
-    "stake_increase_ratio": display.two_decimals,
-    "deposit_amount_7d": display.euros,
-    "deposit_count_7d": display.whole,
-    "net_loss_7d": display.euros,
-    "net_loss_30d": display.euros,
-    "night_sessions_ratio_30d": display.two_decimals,
-    "loss_chasing_events_30d": display.whole,
-    "avg_session_duration_30d": display.whole,
-    "max_session_duration_30d": display.whole,
-    "cancelled_limit_recently": display.yes_no,
+    "sessions_7d": ("Sessions this week", display.whole),
+    "sessions_30d": ("Sessions this month", display.whole),
+    "frequency_increase_ratio": ("Times the usual frequency", display.two_decimals),
+    "stake_increase_ratio": ("Times the usual stake", display.two_decimals),
+    "deposit_amount_7d": ("Deposited this week", display.euros),
+    "deposit_count_7d": ("Deposits this week", display.whole),
+    "net_loss_7d": ("Net loss this week", display.euros),
+    "net_loss_30d": ("Net loss this month", display.euros),
+    "night_sessions_ratio_30d": ("Share of night play", display.two_decimals),
+    "loss_chasing_events_30d": ("Quick returns after a loss", display.whole),
+    "avg_session_duration_30d": ("Minutes per session", display.whole),
+    "max_session_duration_30d": ("Minutes of the longest session", display.whole),
+    "cancelled_limit_recently": ("Recently cancelled a limit", display.yes_no),
+}
+
+# The head of the profile page, in the same form.
+SUMMARY_LINES = {
+    "predicted_risk_label": ("Risk level", label_es),
+    "risk_score_high": ("High-risk score", display.three_decimals),
+    "anomaly_flag": ("Unusual behaviour", display.yes_no),
+    "human_review_required": ("Needs human review", display.yes_no),
+    "action_detail": ("What to do", F.col),
 }
 
 
@@ -61,16 +71,25 @@ def weekly_series(sessions: DataFrame) -> DataFrame:
 
 def card_rows(features: DataFrame) -> DataFrame:
     """One formatted row per user and card metric. Metrics that `features` lacks are left out."""
-    rows = [
-        F.struct(
-            F.lit(metric).alias("metric"),
-            F.lit(order).alias("metric_order"),
-            F.expr(f"double({metric}) AS value"),
-            CARD_METRICS[metric](metric).alias("display_value"),
-        )
-        for order, metric in enumerate(available(features, CARD_METRICS), start=1)
-    ]
-    return features.select("user_id", F.inline(F.array(*rows)))
+    rows = []
+    for order, metric in enumerate(available(features, CARD_METRICS), start=1):
+        caption, show = CARD_METRICS[metric]
+        facts = F.expr(f"struct('{metric}' AS metric, {order} AS metric_order, double({metric}) AS value)")
+        rows.append(F.struct(facts.alias("facts"), show(metric).alias("display_value"), F.lit(caption).alias("caption")))
+    return features.select("user_id", F.inline(F.array(*rows))).select("user_id", "facts.*", "display_value", "caption")
+
+
+def page_lines(assigned: DataFrame, drivers: DataFrame, features: DataFrame) -> DataFrame:
+    """The text of each user's profile page: numbered lines in the sections 'summary', 'drivers' and 'behaviour'."""
+    head = (
+        F.struct(F.lit(line).alias("line"), F.lit(caption).alias("caption"), show(column).alias("text"))
+        for line, (column, (caption, show)) in enumerate(SUMMARY_LINES.items(), start=1)
+    )
+    summary = assigned.select("user_id", F.lit("summary").alias("section"), F.inline(F.array(*head)))
+    push = display.three_decimals("contribution")
+    reasons = drivers.select("user_id", F.lit("drivers"), "driver_rank", "driver_label", push)
+    card = card_rows(features).select("user_id", F.lit("behaviour"), "metric_order", "caption", "display_value")
+    return summary.union(reasons).union(card)
 
 
 def session_history(sessions: DataFrame, user_id: str | None) -> DataFrame:

@@ -1,12 +1,16 @@
 """From class scores to a risk level, an alert decision and a protective policy."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.domain import CLASS_SCORES, LABELS, LIVE_MODEL
+from riskloom.domain import CLASS_SCORES, LABELS
 from riskloom.functions.labels import top_label
 from riskloom.operators.sizing import broadcast_if_small
 
+# The model in the score log whose scores lead to interventions, and the setting that names another.
+LIVE_MODEL = "boosted"
+LIVE_MODEL_SETTING = "spark.riskloom.liveModel"
+
 POLICY_KEYS = (*LABELS, "anomaly")
 
 PREDICTION_COLUMNS = (
@@ -22,12 +26,12 @@ PREDICTION_COLUMNS = (
 
 def live_history(score_log: DataFrame) -> DataFrame:
     """Every run of the live model, with levels and alert decisions. Works on streams too."""
-    return with_alert(with_level(score_log.where(F.col("model") == LIVE_MODEL)))
+    return with_alert(with_level(score_log.where(_is_live(score_log))))
 
 
 def live_scores(score_log: DataFrame) -> DataFrame:
     """The live model's newest run. Its date is looked up first, so that the scan can skip the other runs."""
-    newest = score_log.where(F.col("model") == LIVE_MODEL).agg(F.max("run_date")).collect()[0][0]
+    newest = score_log.where(_is_live(score_log)).agg(F.max("run_date")).collect()[0][0]
     return live_history(score_log.where(F.col("run_date") == F.lit(newest)))
 
 
@@ -71,3 +75,7 @@ def with_audited_outcome(scores: DataFrame, audit: DataFrame, how: str = "inner"
     """Add `outcome`: 1 for a user audited as high, 0 for low or medium. Stray profiles count as not audited."""
     audited = audit.where(f"synthetic_profile IN {LABELS}")
     return scores.join(audited.selectExpr("user_id", "int(synthetic_profile = 'high') AS outcome"), "user_id", how)
+
+
+def _is_live(score_log: DataFrame) -> Column:
+    return F.col("model") == score_log.sparkSession.conf.get(LIVE_MODEL_SETTING, LIVE_MODEL)

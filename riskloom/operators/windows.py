@@ -154,7 +154,7 @@ def one_row_per_window(measured: DataFrame, windows: Iterable[str] = WINDOWS) ->
 
 def measures_as_known(users: DataFrame, sessions: DataFrame, moment: datetime, days: int = 30) -> DataFrame:
     """The trailing measures as they could be known at `moment`, beside the sessions that arrived too late."""
-    in_time = F.expr(f"received_at <= {timestamp_sql(moment)}")
+    in_time = F.expr(f"received_at IS NULL OR received_at <= {timestamp_sql(moment)}")
     known = with_all_measures(users, sessions.where(in_time), moment, {"known": Span(0, days)})
     return with_totals(known, sessions.where(~in_time), moment, {"late": Span(0, days)}).selectExpr(
         "user_id",

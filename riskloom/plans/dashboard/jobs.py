@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from riskloom.operators import drivers, features, interventions, overview, profiles
 from riskloom.operators.scores import live_scores, with_policy
 from riskloom.operators.sizing import broadcast_if_small
+from riskloom.operators.windows import latest_start
 from riskloom.session import side_by_side
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Inputs
-from riskloom.sources.workspace import checkpoint
+from riskloom.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -107,6 +108,17 @@ def user_review_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return interventions.review_list(live_scores(Inputs(spark, data_dir)["score_log"]))
 
 
+def user_profile(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+    """The profile page as captioned lines of text, for one user or for all: verdict, drivers and behaviour."""
+    inputs = Inputs(spark, data_dir)
+    tables = [*inputs.raw(), inputs["attribution_log"], _assigned(inputs)]
+    if user_id is not None:
+        tables = [table.where(F.col("user_id") == user_id) for table in tables]
+    *raw, attributions, assigned = tables
+    behaviour = features.user_behaviour(*raw, cutoff=latest_start(inputs["play_sessions"]))
+    return profiles.page_lines(assigned, drivers.labelled_drivers(attributions, inputs["driver_phrases"]), behaviour)
+
+
 def user_case_file(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
     """One user's sessions in time order, with their score and action. By default the first user up for review."""
     inputs = Inputs(spark, data_dir)
@@ -135,7 +147,7 @@ def weekly_user_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behaviour_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirteen key figures per user, as numbers and as the text that an analyst sees."""
-    return profiles.card_rows(features.user_behaviour(*Inputs(spark, data_dir).raw()))
+    return profiles.card_rows(features.user_behaviour(*Inputs(spark, data_dir).raw())).drop("caption")
 
 
 def _assigned(inputs: Inputs) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.ml import calibration
 from riskloom.operators import fairness, metrics, scores
 from riskloom.operators.features import rule_labels
+from riskloom.plans.stages import publish_comparison
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Inputs
-from riskloom.sources.workspace import checkpoint
+from riskloom.workspace import checkpoint
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +26,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the models on the high class, and publish the comparison and the choice."""
     outputs = Outputs(spark, output_dir)
-    board = checkpoint(metrics.leaderboard(checkpoint(_labelled_cases(Inputs(spark, data_dir)))).orderBy("model_rank"))
-    outputs.report("logged_model_comparison").write(board)
-    comparison = [row.asDict() for row in board.collect()]
+    board = checkpoint(metrics.leaderboard(checkpoint(_labelled_cases(Inputs(spark, data_dir)))))
+    comparison = publish_comparison(board, outputs.report("logged_model_comparison"))
     selected = comparison[0]["model"] if comparison else None
     outputs.document("logged_model_metrics").write({"selected_model": selected, "comparison": comparison})
     return board

@@ -11,7 +11,7 @@ from riskloom.operators.scores import live_scores
 from riskloom.plans.stages import publish_explanations
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Inputs
-from riskloom.sources.workspace import materialize
+from riskloom.workspace import materialize
 
 
 def explain_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -22,8 +22,9 @@ def explain_saved_model(spark: SparkSession, data_dir: str, output_dir: str | No
     users = materialize(user_features(*inputs.raw()))
     anomalies = live_scores(inputs["score_log"]).select("user_id", "anomaly_score", "anomaly_flag")
     predictions = model.score(users).join(anomalies, "user_id", "left")
+    attributions = materialize(model.attributions(users).select("user_id", "feature", "contribution"))
     outputs = Outputs(spark, output_dir)
-    return publish_explanations(model.attributions(users), users.count(), predictions, inputs["driver_phrases"], outputs)
+    return publish_explanations(attributions, users.count(), predictions, inputs["driver_phrases"], outputs)
 
 
 def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from riskloom.operators import features, rule, windows
 from riskloom.plans.stages import feature_stage
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Inputs
-from riskloom.sources.workspace import checkpoint
+from riskloom.workspace import checkpoint
 
 
 def build_user_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

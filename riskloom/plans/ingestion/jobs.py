@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.clock import parse_moment, timestamp_sql
 from riskloom.operators import features, feed, privacy, quality, refresh
-from riskloom.operators.windows import latest_start
+from riskloom.operators.windows import WINDOWS, latest_start
 from riskloom.session import side_by_side
 from riskloom.sources.deliveries import DeliveryLedger, read_delivered_lines
 from riskloom.sources.outputs import Outputs, Table
 from riskloom.sources.tables import Inputs
-from riskloom.sources.workspace import checkpoint, materialize
+from riskloom.workspace import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -70,9 +70,10 @@ def upsert_sessions(
 ) -> DataFrame:
     """Merge new, late and corrected sessions into the stored session table, and return that table.
 
-    The first run stores `play_sessions`. A merge writes only the sessions that the feed mentions.
+    The first run stores `play_sessions`, under that name so that other jobs can read it as their input. A merge
+    writes only the sessions that the feed mentions.
     """
-    sessions = Outputs(spark, output_dir).table("sessions")
+    sessions = Outputs(spark, output_dir).table("play_sessions")
     rows = feed.good_rows(_feed_lines(spark, data_dir, csv_folder))
     if not sessions.exists():
         sessions.replace(feed.as_stored(Inputs(spark, data_dir)["play_sessions"]))
@@ -136,7 +137,7 @@ def _stored_cutoff(state: Table) -> datetime | None:
 
 def _refresh_features(state: Table, touched: DataFrame, accounts: DataFrame, sessions: DataFrame, audit: DataFrame) -> None:
     cutoff = latest_start(sessions)
-    moved = refresh.users_with_moved_windows(sessions, _stored_cutoff(state), cutoff)
+    moved = refresh.users_with_moved_windows(sessions, WINDOWS, _stored_cutoff(state), cutoff)
     stale = touched.union(moved).union(features.changed_accounts(accounts, audit, state.read()))
     refreshed = features.feature_state(*refresh.narrowed_to(stale, accounts, sessions), audit, cutoff)
     state.upsert(refreshed, ["user_id"], cutoff=cutoff, first=state.notes()["first"])

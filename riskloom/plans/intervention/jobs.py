@@ -10,7 +10,7 @@ from riskloom.operators.scores import live_history, live_scores, with_policy
 from riskloom.plans.stages import publish_interventions
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Inputs
-from riskloom.sources.workspace import checkpoint
+from riskloom.workspace import checkpoint
 
 
 def recommend_interventions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ A stage reads only what earlier stages have published, so it can run on its own,
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,12 @@ from riskloom.ml.preprocess import EXCLUDED, MODEL_INPUTS, Preprocessor
 from riskloom.ml.split import class_balance, with_split
 from riskloom.operators import drivers, features, interventions, metrics, overview
 from riskloom.operators.scores import PREDICTION_COLUMNS, with_level
+from riskloom.operators.sizing import collect_bounded
 from riskloom.session import side_by_side
-from riskloom.sources.outputs import Outputs
+from riskloom.sources.outputs import Outputs, Report
+from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.tables import Inputs, require_nothing_missing
-from riskloom.sources.workspace import checkpoint, materialize
+from riskloom.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -38,13 +41,14 @@ def feature_stage(inputs: Inputs, outputs: Outputs) -> DataFrame:
     return stored
 
 
-def training_stage(outputs: Outputs, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
+def training_stage(outputs: Outputs, candidates: Sequence[str] = CANDIDATES, run_date: date | None = None) -> DataFrame:
     """Fit the candidates on the stored features, keep the best on held-out users, and publish its predictions."""
     require_nothing_missing(outputs.missing("features"))
     stored = outputs.table("features").read()
     features.check_labels(stored)
     users = with_split(stored, "risk_label")
-    training = users.where("split = 'train'")
+    training, held_out = users.where("split = 'train'"), users.where("split = 'test'")
+
     preprocessor = Preprocessor.fit(training)
     detector, *fitted = side_by_side(
         outputs.spark,
@@ -52,50 +56,29 @@ def training_stage(outputs: Outputs, candidates: Sequence[str] = CANDIDATES) ->
         *(partial(Classifier.fit, training, preprocessor, MODELS[name]) for name in candidates),
     )
     classifiers = dict(zip(candidates, fitted))
-
-    held_out = (as_cases(model.score(users.where("split = 'test'")), name) for name, model in classifiers.items())
-    comparison = publish_evaluation(reduce(DataFrame.union, held_out), outputs)
+    cases = reduce(DataFrame.union, (as_cases(model.score(held_out), name) for name, model in classifiers.items()))
+    comparison = publish_evaluation(cases, outputs)
     # With too few users to hold any out, the first candidate stands.
     selected = comparison[0]["model"] if comparison else candidates[0]
-    scored = with_level(detector.score(classifiers[selected].score(users))).select(
-        "user_id",
-        "split",
-        F.lit(selected).alias("model"),
-        F.col("risk_label").alias("true_risk_label"),
-        *PREDICTION_COLUMNS[1:],
-    )
-    predictions, balance = side_by_side(
-        outputs.spark, partial(outputs.table("predictions").replace, scored), class_balance(stored).collect
-    )
 
-    outputs.model("risk").write(classifiers[selected].to_json())
-    outputs.model("anomaly").write(detector.to_json())
-    outputs.model("metadata").write(
-        {
-            "label_ids": {label: class_id for class_id, label in enumerate(LABELS)},
-            "input_columns": MODEL_INPUTS,
-            "transformed_columns": preprocessor.names,
-            "excluded_columns": EXCLUDED,
-        }
+    scored = with_level(detector.score(classifiers[selected].score(users))).selectExpr(
+        "user_id", "split", f"'{selected}' AS model", "risk_label AS true_risk_label", *PREDICTION_COLUMNS[1:]
     )
-    outputs.document("metrics").write(
-        {
-            "selected_model": selected,
-            "comparison": comparison,
-            "label_counts": {row.risk_label: row.users for row in balance},
-            "test_size": sum(row.test_users for row in balance),
-            "seed": SEED,
-        }
-    )
-    return predictions
+    return side_by_side(
+        outputs.spark,
+        partial(_publish_predictions, scored, run_date or date.today(), outputs),
+        partial(_publish_models, classifiers[selected], detector, outputs),
+        partial(_publish_metrics, selected, comparison, stored, outputs),
+    )[0]
 
 
 def explanation_stage(inputs: Inputs, outputs: Outputs) -> DataFrame:
     """Reload the selected model and publish why it scores each user as it does."""
-    require_nothing_missing(outputs.missing("features", "predictions", "models/risk") + inputs.missing("driver_phrases"))
-    stored = outputs.table("features").read()
-    attributions = Classifier.from_json(outputs.model("risk").read()).attributions(stored)
-    predictions = outputs.table("predictions").read()
+    needed = ("features", "predictions", "models/risk")
+    require_nothing_missing(outputs.missing(*needed) + inputs.missing("driver_phrases"))
+    stored, predictions = outputs.table("features").read(), outputs.table("predictions").read()
+    classifier = Classifier.from_json(outputs.model("risk").read())
+    attributions = outputs.table("attribution_log").replace(classifier.attributions(stored))
     return publish_explanations(attributions, stored.count(), predictions, inputs["driver_phrases"], outputs)
 
 
@@ -107,61 +90,6 @@ def intervention_stage(inputs: Inputs, outputs: Outputs) -> DataFrame:
     return publish_interventions(interventions.recommendations(*stored, inputs["intervention_policies"]), outputs)
 
 
-STAGES: dict[str, Callable[[Inputs, Outputs], DataFrame]] = {
-    "features": feature_stage,
-    "training": lambda inputs, outputs: training_stage(outputs),
-    "explanation": explanation_stage,
-    "intervention": intervention_stage,
-}
-
-
-def risk_monitoring_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: str | None = None
-) -> DataFrame:
-    """Run the unfinished stages in order, and return every user's prediction, action and place in the queue.
-
-    Started again on the same `output_dir`, the run keeps the stages that finished. Naming a `stage` runs only that
-    one, finished or not, and returns its main table; the stages after it then count as unfinished.
-    """
-    if stage is not None and stage not in STAGES:
-        raise InputError(f"Unknown stage {stage}; the stages are {', '.join(STAGES)}")
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    built_on = 0
-    for name, run in STAGES.items():
-        marker = outputs.document(f"stages/{name}")
-        finished = marker.exists() and marker.read()["built_on"] == built_on
-        if stage not in (None, name) and not finished:
-            raise InputError(f"Stage {stage} needs stage {name}, which has not finished")
-        if stage == name or not finished:
-            log.info("Running stage %s", name)
-            marker.restore(0)
-            result = run(inputs, outputs)
-            marker.write({"built_on": built_on})
-            if stage == name:
-                return result
-        built_on = marker.version()
-
-    positions = outputs.table("alerts").read().select("user_id", "queue_position")
-    return (
-        outputs.table("recommendations")
-        .read()
-        .join(positions, "user_id", "left")
-        .select(
-            "user_id",
-            "true_risk_label",
-            "predicted_risk_label",
-            "risk_score_high",
-            "anomaly_flag",
-            "main_drivers",
-            "recommended_action",
-            *interventions.DUTIES.values(),
-            "operational_priority_score",
-            "alert_required",
-            "queue_position",
-        )
-    )
-
-
 def publish_features(rows: DataFrame, outputs: Outputs) -> DataFrame:
     features.check_feature_columns(rows)
     return outputs.table("features").replace(rows)
@@ -176,26 +104,25 @@ def as_cases(scored: DataFrame, model: str) -> DataFrame:
 def publish_evaluation(cases: DataFrame, outputs: Outputs) -> list[dict]:
     """Write the model comparison, and each model's class report and confusion matrix. Returns the comparison."""
     cases = checkpoint(cases)
-
-    def compare() -> list[dict]:
-        comparison = checkpoint(metrics.leaderboard(cases))
-        outputs.report("model_comparison").write(comparison.orderBy("model_rank"))
-        return sorted((row.asDict() for row in comparison.collect()), key=lambda row: row["model_rank"])
-
     confusion = metrics.confusion(cases).orderBy("model", label_id("actual_label"))
     return side_by_side(
         outputs.spark,
-        compare,
+        lambda: publish_comparison(checkpoint(metrics.leaderboard(cases)), outputs.report("model_comparison")),
         partial(outputs.report("classification_report").write, metrics.class_report(cases)),
         partial(outputs.report("confusion_matrix").write, confusion),
     )[0]
 
 
+def publish_comparison(leaderboard: DataFrame, report: Report) -> list[dict]:
+    """Write the leaderboard, and return its rows for a JSON document."""
+    report.write(leaderboard)
+    return [row.asDict() for row in collect_bounded(leaderboard, metrics.MAX_MODELS, "models")]
+
+
 def publish_explanations(
     attributions: DataFrame, users: int, predictions: DataFrame, phrases: DataFrame, outputs: Outputs
 ) -> DataFrame:
-    """Write the top drivers and the global importance, and return the former."""
-    attributions = materialize(attributions.select("user_id", "feature", "contribution"))
+    """From stored `attributions`, write the top drivers and the global importance, and return the former."""
     top = drivers.with_prediction_details(drivers.labelled_drivers(attributions, phrases), predictions)
     return side_by_side(
         outputs.spark,
@@ -226,3 +153,37 @@ def publish_interventions(recommended: DataFrame, outputs: Outputs) -> DataFrame
         partial(outputs.report("intervention_summary").write, summary, decimals=4),
     )
     return stored
+
+
+def _publish_predictions(scored: DataFrame, run_date: date, outputs: Outputs) -> DataFrame:
+    """Replace the predictions, and enter them in the score log that the dashboard and monitoring jobs read."""
+    stored = outputs.table("predictions").replace(scored)
+    logged = stored.withColumn("run_date", F.lit(run_date)).select(*SCHEMAS["score_log"])
+    outputs.table("score_log").replace_partitions(logged, F.col("run_date"))
+    return stored
+
+
+def _publish_models(classifier: Classifier, detector: AnomalyDetector, outputs: Outputs) -> None:
+    outputs.model("risk").write(classifier.to_json())
+    outputs.model("anomaly").write(detector.to_json())
+    outputs.model("metadata").write(
+        {
+            "label_ids": {label: class_id for class_id, label in enumerate(LABELS)},
+            "input_columns": MODEL_INPUTS,
+            "transformed_columns": classifier.preprocessor.names,
+            "excluded_columns": EXCLUDED,
+        }
+    )
+
+
+def _publish_metrics(selected: str, comparison: list[dict], labelled: DataFrame, outputs: Outputs) -> None:
+    balance = class_balance(labelled).collect()
+    outputs.document("metrics").write(
+        {
+            "selected_model": selected,
+            "comparison": comparison,
+            "label_counts": {row.risk_label: row.users for row in balance},
+            "test_size": sum(row.test_users for row in balance),
+            "seed": SEED,
+        }
+    )

@@ -19,7 +19,7 @@ from riskloom.plans import stages
 from riskloom.session import side_by_side
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Inputs
-from riskloom.sources.workspace import checkpoint, materialize
+from riskloom.workspace import checkpoint, materialize
 
 
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,14 +40,16 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill values, scaling and number of categories of every model input, fitted on all users and saved."""
+    """Fill values, scaling and number of categories of every model input, fitted on all users.
+
+    The fitted values and the category lists are published as two tables for `Preprocessor.from_statistics`.
+    """
     outputs, users = Outputs(spark, output_dir), _features(spark, data_dir)
     numeric, categories = side_by_side(
         spark,
-        lambda: checkpoint(preprocess.numeric_statistics(users)),
-        lambda: checkpoint(preprocess.category_counts(users)),
+        lambda: outputs.table("preprocessing/numeric").replace(preprocess.numeric_statistics(users)),
+        lambda: outputs.table("preprocessing/categories").replace(preprocess.category_counts(users)),
     )
-    outputs.model("preprocessor").write(vars(Preprocessor.from_statistics(numeric, categories)))
     return preprocess.input_statistics(numeric, categories)
 
 

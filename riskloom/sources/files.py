@@ -1,7 +1,7 @@
 """Small files and listings through the Hadoop file system, so that HDFS and object stores work alike."""
 
-import posixpath
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -21,13 +21,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names in `folder` that match a glob pattern; none if the folder is missing."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    matching = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return sorted(status.getPath().getName() for status in matching)
+def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names at the end of the paths that match a glob pattern, from the last in order to the first."""
+    system, location = _locate(spark, pattern)
+    return (status.getPath().getName() for status in reversed(system.globStatus(location) or []))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

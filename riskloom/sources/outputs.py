@@ -18,9 +18,10 @@ from pyspark.sql.types import StructType
 
 from riskloom.domain import InputError
 from riskloom.sources import files
-from riskloom.sources.tables import CSV_READ_OPTIONS
-from riskloom.sources.workspace import new_folder
+from riskloom.workspace import new_folder
 
+# RFC 4180 with a header. The unusable null marker keeps a quoted empty text apart from a missing value.
+CSV_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\0", "enforceSchema": False, "mode": "FAILFAST"}
 CSV_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # A table is rewritten into one folder after this many upserts or appends.
@@ -37,8 +38,8 @@ class Output:
 
     def version(self) -> int:
         """The number of the newest commit; 0 before the first."""
-        commits = files.names_matching(self.spark, f"{self.path}/_commits", "*.json")
-        return int(commits[-1].removesuffix(".json")) if commits else 0
+        newest = next(files.names_matching(self.spark, f"{self.path}/_commits/*.json"), "0.json")
+        return int(newest.removesuffix(".json"))
 
     def exists(self) -> bool:
         return bool(self._state()["folders"])
@@ -66,7 +67,7 @@ class Output:
     def superseded(self) -> list[str]:
         """Folders that the current state does not use. Ask while no job is writing this output."""
         in_use = {folder.split("/")[0] for folder in self._state()["folders"]}
-        names = files.names_matching(self.spark, self.path, "data-*")
+        names = files.names_matching(self.spark, f"{self.path}/data-*")
         return [f"{self.path}/{name}" for name in names if name not in in_use]
 
     @staticmethod
@@ -145,7 +146,7 @@ class Table(Output):
         """Replace the partitions that `rows` fall into and keep all others. Returns `rows` as stored."""
         state, name = self._state(), self._new_name()
         rows.withColumn("partition", partition).write.partitionBy("partition").parquet(f"{self.path}/{name}")
-        written = files.names_matching(self.spark, f"{self.path}/{name}", "partition=*")
+        written = list(files.names_matching(self.spark, f"{self.path}/{name}/partition=*"))
         kept = [folder for folder in state["folders"] if folder.split("/")[-1] not in written]
         folders = kept + [f"{name}/{value}" for value in written]
         self._commit(state["version"], folders=folders or [name], schema=rows.schema.jsonValue())

@@ -93,6 +93,9 @@ SCHEMAS = {
     "driver_phrases": {"feature_key": "string", "list_order": "int", "driver_label": "string"},
 }
 
+# Inputs may come without these columns, which then read as null.
+OPTIONAL_COLUMNS = {("play_sessions", "received_at"), ("audit_profiles", "cancelled_limit_recently")}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())

@@ -1,31 +1,35 @@
-"""The input tables of one data folder."""
+"""Finding and reading the input tables."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.domain import InputError
 from riskloom.session import side_by_side
 from riskloom.sources import files
-from riskloom.sources.schemas import SCHEMAS, ddl
-
-# RFC 4180 with a header. The unusable null marker keeps a quoted empty text apart from a missing value.
-CSV_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\0", "enforceSchema": False, "mode": "FAILFAST"}
+from riskloom.sources.outputs import CSV_READ_OPTIONS, Table
+from riskloom.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, ddl
 
 # Tables whose text may hold line breaks. Their CSV files cannot be split among tasks.
 _FREE_TEXT_TABLES = ("alert_reviews", "intervention_policies", "driver_phrases")
 
 
 class Inputs:
-    """Reads `NAME.parquet`, or else `NAME.csv`, with the declared schema. Each may be a file or a folder."""
+    """The tables in `data_dir`, with their declared schemas.
+
+    A table is `NAME.parquet` or `NAME.csv`, each a file or a folder, or a `NAME` that another job published.
+    Several folders, separated by commas, are searched in turn.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.data_dir = data_dir.rstrip("/")
+        self.folders = [folder.rstrip("/") for folder in str(data_dir).split(",")]
 
     def __getitem__(self, name: str) -> DataFrame:
         path = self._required_path(name)
-        return _configured(self.spark.read, name, path).load(path)
+        if path.endswith(name):
+            return _conformed(Table(self.spark, path).read(), name)
+        return _conformed(self._configured(self.spark.read, name, path).load(path), name)
 
     def raw(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Accounts, sessions and the optional audit profiles: what features are built from."""
@@ -35,17 +39,18 @@ class Inputs:
         """The table, or an empty one with its schema when it is missing."""
         if self._path(name):
             return self[name]
-        columns = [f"CAST(NULL AS {data_type}) AS {column}" for column, data_type in SCHEMAS[name].items()]
-        return self.spark.range(0).selectExpr(*columns)
+        return self.spark.range(0).selectExpr(*_nulls(SCHEMAS[name]))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that picks up the files added to it."""
+        """A Parquet or CSV table as a stream that picks up the files added to it."""
         path = self._required_path(name)
-        reader = _configured(self.spark.readStream, name, path)
+        if path.endswith(name):
+            raise InputError(f"{path} is a published table, which cannot be read as a stream")
+        reader = self._configured(self.spark.readStream, name, path)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a folder or a pattern, but not the name of a single file.
-        return reader.load(path if files.is_folder(self.spark, path) else f"{path[:-1]}[{path[-1]}]")
+        return _conformed(reader.load(path if files.is_folder(self.spark, path) else f"{path[:-1]}[{path[-1]}]"), name)
 
     def missing(self, *names: str) -> list[str]:
         return [name for name in names if not self._path(name)]
@@ -56,56 +61,69 @@ class Inputs:
 
     def validate(self, *names: str) -> None:
         """Stop with one error that lists all missing tables, missing columns and wrong types."""
-        found = side_by_side(self.spark, *(lambda name=name: self._schema_problems(name) for name in names))
-        problems = [problem for table in found for problem in table]
-        if problems:
-            raise InputError("Unusable inputs: " + "; ".join(problems))
+        found = side_by_side(self.spark, *(lambda name=name: self._problems(name) for name in names))
+        _refuse([problem for table in found for problem in table])
 
-    def _schema_problems(self, name: str) -> list[str]:
-        path, declared = self._path(name), SCHEMAS[name]
-        if not path:
-            return [f"{name} is missing"]
+    def _problems(self, name: str) -> list[str]:
+        path = self._path(name)
+        return _mismatches(self._stored_columns(name, path), name) if path else [f"{name} is missing"]
+
+    def _stored_columns(self, name: str, path: str) -> dict[str, str]:
         if path.endswith(".csv"):
-            header = self.spark.read.option("header", True).csv(path).columns
-            stored = {column: declared.get(column) for column in header}
-        else:
-            stored = dict(self.spark.read.parquet(path).dtypes)
-        return [
-            f"{name}.{column} is {stored.get(column, 'missing')}, expected {data_type}"
-            for column, data_type in declared.items()
-            if stored.get(column) != data_type
-        ]
+            header = self.spark.read.csv(path, header=True).columns
+            return {column: SCHEMAS[name].get(column, "string") for column in header}
+        stored = self.spark.read.parquet(path) if path.endswith(".parquet") else Table(self.spark, path).read()
+        return dict(stored.dtypes)
+
+    def _configured(self, reader, name: str, path: str):
+        if path.endswith(".parquet"):
+            return reader.format("parquet").schema(ddl(SCHEMAS[name]))
+        options = {**CSV_READ_OPTIONS, "multiLine": name in _FREE_TEXT_TABLES}
+        return reader.format("csv").options(**options).schema(ddl(self._stored_columns(name, path)))
 
     def _path(self, name: str) -> str | None:
-        candidates = (f"{self.data_dir}/{name}.{extension}" for extension in ("parquet", "csv"))
-        return next((path for path in candidates if files.exists(self.spark, path)), None)
+        for folder in self.folders:
+            for path in (f"{folder}/{name}.parquet", f"{folder}/{name}.csv"):
+                if files.exists(self.spark, path):
+                    return path
+            if Table(self.spark, f"{folder}/{name}").exists():
+                return f"{folder}/{name}"
+        return None
 
     def _required_path(self, name: str) -> str:
         path = self._path(name)
         if not path:
-            raise InputError(f"Missing input: {name} in {self.data_dir}")
+            raise InputError(f"Missing input: {name} in {', '.join(self.folders)}")
         return path
 
 
-def _configured(reader, name: str, path: str):
-    reader = reader.schema(ddl(SCHEMAS[name]))
-    if path.endswith(".csv"):
-        return reader.format("csv").options(**CSV_READ_OPTIONS, multiLine=name in _FREE_TEXT_TABLES)
-    return reader.format("parquet")
-
-
 def require_nothing_missing(missing: list[str]) -> None:
     if missing:
         raise InputError(f"Missing inputs: {', '.join(missing)}")
 
 
-def require_columns(rows: DataFrame, columns: Iterable[str], needed_by: str) -> None:
-    missing = sorted(set(columns) - set(rows.columns))
-    if missing:
-        raise InputError(f"Columns missing for {needed_by}: {', '.join(missing)}")
+def _refuse(problems: list[str]) -> None:
+    if problems:
+        raise InputError("Unusable inputs: " + "; ".join(problems))
+
+
+def _mismatches(stored: Mapping[str, str], name: str) -> list[str]:
+    return [
+        f"{name}.{column} is {stored.get(column, 'missing')}, expected {data_type}"
+        for column, data_type in SCHEMAS[name].items()
+        if stored.get(column) != data_type and (column in stored or (name, column) not in OPTIONAL_COLUMNS)
+    ]
+
+
+def _conformed(rows: DataFrame, name: str) -> DataFrame:
+    """Exactly the declared columns, with nulls for optional ones that are not there."""
+    stored, declared = dict(rows.dtypes), SCHEMAS[name]
+    _refuse(_mismatches(stored, name))
+    if list(stored) == list(declared):
+        return rows
+    absent = {column: data_type for column, data_type in declared.items() if column not in stored}
+    return rows.selectExpr("*", *_nulls(absent)).select(*declared)
 
 
-def available(rows: DataFrame, columns: Iterable[str]) -> list[str]:
-    """Those of `columns` that `rows` has, in the order asked for."""
-    present = set(rows.columns)
-    return [column for column in columns if column in present]
+def _nulls(columns: Mapping[str, str]) -> list[str]:
+    return [f"CAST(NULL AS {data_type}) AS {column}" for column, data_type in columns.items()]

@@ -16,15 +16,20 @@ from riskloom.sources.outputs import Table
 from riskloom.streaming.sinks import append_once
 
 
+def remember(batch: DataFrame, batch_id: int, history: Table) -> DataFrame:
+    """Add the batch to `history`, and return all sessions seen so far."""
+    # In date order, Parquet's statistics let later batches skip most of the file.
+    append_once(history, batch.sortWithinPartitions("session_date"), batch_id)
+    return history.read()
+
+
 def surroundings(batch: DataFrame, batch_id: int, history: Table, days: int) -> tuple[DataFrame, list[date]]:
-    """Add the batch to `history`. Returns the stored sessions within `days` of it, and the batch's own dates.
+    """Remember the batch. Returns the sessions within `days` of it, and the batch's own dates.
 
     Whenever a user's date is included, all their sessions of that date are.
     """
-    # In date order, Parquet's statistics let later batches skip most of the file.
-    append_once(history, batch.sortWithinPartitions("session_date"), batch_id)
     dates = [row.session_date for row in batch.select("session_date").distinct().collect()]
-    nearby = history.read().where(near("session_date", dates, range(-days, days + 1)))
+    nearby = remember(batch, batch_id, history).where(near("session_date", dates, range(-days, days + 1)))
     users = small_copy(batch.select("user_id").distinct())
     return nearby if users is None else nearby.join(users, "user_id", "left_semi"), dates
 

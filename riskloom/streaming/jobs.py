@@ -5,7 +5,10 @@ where it stopped, and neither loses nor repeats a row. `files_per_batch` limits
 an interval such as '1 minute', a job keeps running instead of returning.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.clock import day_of, parse_moment, timestamp_sql
 from riskloom.operators import activity, alert_history, features, feed, losses, refresh
@@ -13,8 +16,8 @@ from riskloom.operators.scores import live_history, with_policy
 from riskloom.operators.windows import latest_start
 from riskloom.sources.outputs import Outputs, Table
 from riskloom.sources.tables import Inputs
-from riskloom.streaming.history import near, surroundings
-from riskloom.streaming.sinks import append_once, appends, catch_up, each_batch, once_per_session, upserts
+from riskloom.streaming.history import near, remember, surroundings
+from riskloom.streaming.sinks import appends, catch_up, each_batch, once_per_session, upserts
 
 _LABEL_COLUMNS = ("sessions_7d", "sessions_30d", "net_loss_7d", "deposit_amount_7d", "risk_score_rule", "risk_label")
 _AUDIT_COLUMNS = ("user_id", "run_date", "predicted_risk_label", "risk_score_high", "alert_reason", "recommended_action")
@@ -135,18 +138,20 @@ def stream_rule_labels(
     history, table = outputs.table("rule_label_history"), outputs.table("rule_labels")
 
     def relabel(batch: DataFrame, batch_id: int) -> None:
-        append_once(history, batch, batch_id)
         old_cutoff = parse_moment(table.notes().get("cutoff"))
         cutoff = max(filter(None, [old_cutoff, latest_start(batch)]), default=None)
-        users, sessions = accounts, history.read()
+        users, sessions = accounts, remember(batch, batch_id, history)
+        if old_cutoff:
+            sessions = sessions.where(F.col("session_date") >= old_cutoff.date() - timedelta(features.RULE_DAYS))
         if table.exists():
-            stale = refresh.users_with_moved_windows(sessions, old_cutoff, cutoff).union(batch.select("user_id"))
-            users, sessions = refresh.narrowed_to(stale, users, sessions)
+            stale = refresh.users_with_moved_windows(sessions, features.RULE_WINDOWS, old_cutoff, cutoff)
+            users, sessions = refresh.narrowed_to(stale.union(batch.select("user_id")), users, sessions)
         labels = features.rule_labels(users, sessions, audit, cutoff).select("user_id", *_LABEL_COLUMNS)
         table.upsert(labels, ["user_id"], batch_id=batch_id, cutoff=cutoff)
 
     unused = ("session_id", "channel", "product_type", "amount_won", "num_bets", "received_at")
-    catch_up(spark, each_batch(inputs.stream("play_sessions", files_per_batch).drop(*unused), relabel, table), every=every)
+    needed = _dated(inputs.stream("play_sessions", files_per_batch)).drop(*unused)
+    catch_up(spark, each_batch(needed, relabel, table), every=every)
     stored = table.read() if table.exists() else features.rule_labels(accounts, all_sessions, audit)
     final_cutoff = timestamp_sql(parse_moment(table.notes().get("cutoff")))
     return stored.selectExpr("user_id", f"{final_cutoff} AS cutoff", *_LABEL_COLUMNS)

@@ -1,6 +1,7 @@
 """Exactly-once sinks, and running streams until they have caught up."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -55,18 +56,26 @@ def appends(stream: DataFrame, table: Table) -> DataStreamWriter:
 
 def catch_up(spark: SparkSession, *writers: DataStreamWriter, every: str | None = None) -> None:
     """Process all input that is there and stop; or, with an interval such as '1 minute', keep going."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    queries = []
+    with ExitStack() as running:
+        queries = []
+        for writer in writers:
+            with _state_settings(spark):
+                queries.append(writer.trigger(**trigger).start())
+            running.callback(queries[-1].stop)
+        # Waiting in short turns lets the failure of any one query stop the others.
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so the session can have its own back at once."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
     try:
         for name in unset:
             spark.conf.set(name, STATE_SETTINGS[name])
-        for writer in writers:
-            queries.append(writer.trigger(**trigger).start())
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        yield
     finally:
-        for query in queries:
-            query.stop()
         for name in unset:
             spark.conf.unset(name)

@@ -102,15 +102,21 @@ def test_a_backfilled_cutoff_replaces_only_its_own_snapshot(spark, tmp_path):
     assert rows_of(stored, "cutoff", "sessions_7d") == [(CUTOFF - timedelta(14), 0), (CUTOFF - timedelta(7), 1), (CUTOFF, 1)]
 
 
-def test_display_formats_agree_with_python(spark):
-    values = [number / 200 for number in range(-700, 700)] + [1234.5, -1235.5, 1e7 + 0.5, 2.675, 1.005]
-    formats = (display.whole, display.two_decimals, display.thousands, display.euros, display.percent)
-    shown = spark.createDataFrame([(value,) for value in [*values, None]], "value double")
-    expected = [
-        (v, f"{v:.0f}", f"{v:.2f}", f"{v:_.0f}".replace("_", "."), f"{v:_.0f} €".replace("_", "."), f"{v:.1%}")
-        for v in sorted(values)
-    ]
-    assert rows_of(shown.select("value", *(show("value") for show in formats))) == [(None, *"-----"), *expected]
+@pytest.mark.parametrize(
+    ("show", "pattern"),
+    [
+        (display.whole, "{:.0f}"),
+        (display.two_decimals, "{:.2f}"),
+        (display.three_decimals, "{:.3f}"),
+        (display.thousands, "{:_.0f}"),
+        (display.euros, "{:_.0f} €"),
+        (display.percent, "{:.1%}"),
+    ],
+)
+def test_display_formats_agree_with_python(spark, show, pattern):
+    values = sorted([number / 2_000 for number in range(-6_000, 6_000)] + [1234.5, -1235.5, 1e7 + 0.5])
+    shown = spark.createDataFrame([(value,) for value in [*values, None]], "value double").select("value", show("value"))
+    assert rows_of(shown) == [(None, "-"), *((value, pattern.format(value).replace("_", ".")) for value in values)]
 
 
 def test_the_card_shows_the_metrics_that_a_table_has(spark):

@@ -128,3 +128,9 @@ def test_a_case_file_can_be_pulled_for_any_user(spark, awkward, like_a_cluster):
     own.sort(key=lambda row: (row["session_start"] is None, str(row["session_start"]), row["session_id"]))
     case_file = dashboard.user_case_file(spark, awkward, SHARED_ACCOUNT)
     assert rows_of(case_file, "session_number", "session_id") == [(n, row["session_id"]) for n, row in enumerate(own, 1)]
+
+
+def test_one_profile_page_is_that_user_s_part_of_all_pages(spark, awkward):
+    page = dashboard.user_profile(spark, awkward, "U020")
+    assert_same_rows(page, dashboard.user_profile(spark, awkward).where("user_id = 'U020'"))
+    assert page.select("section").distinct().count() == 3

@@ -5,10 +5,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from riskloom import workspace
 from riskloom.domain import InputError
 from riskloom.plans.features.jobs import rule_risk_labels
 from riskloom.plans.scoring.jobs import prediction_scores
-from riskloom.sources import outputs, workspace
+from riskloom.sources import outputs
 from riskloom.sources.outputs import CSV_WRITE_OPTIONS, Document, Report, Table
 from riskloom.sources.tables import Inputs
 from tests.compare import assert_same_rows, rows_of
@@ -26,6 +27,15 @@ def test_csv_inputs_read_like_parquet_ones(spark, awkward, tmp_path):
         assert_same_rows(Inputs(spark, str(tmp_path))[name], original)
 
 
+def test_csv_columns_are_found_by_name_and_arrival_times_are_optional(spark, awkward, tmp_path):
+    sessions = Inputs(spark, awkward)["play_sessions"].drop("received_at")
+    exported = sessions.select(*reversed(sessions.columns), F.lit("x").alias("site note"))
+    exported.write.options(**CSV_WRITE_OPTIONS).csv(f"{tmp_path}/play_sessions.csv")
+    data = f"{tmp_path},{awkward}"
+    Inputs(spark, data).validate("play_sessions")
+    assert_same_rows(rule_risk_labels(spark, data), rule_risk_labels(spark, awkward))
+
+
 def test_audit_profiles_are_optional(spark, tmp_path):
     data = write_tables(tmp_path, user_accounts=accounts("a"), play_sessions=[session("a")])
     assert rows_of(rule_risk_labels(spark, data), "cancelled_limit_recently", "risk_label") == [(0, "low")]

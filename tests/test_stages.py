@@ -7,7 +7,11 @@ from riskloom.domain import CLASS_SCORES, HIGH, InputError
 from riskloom.ml.boosting import MAIN_MODEL
 from riskloom.ml.models import AnomalyDetector, Classifier
 from riskloom.ml.split import with_split
+from riskloom.operators.scores import LIVE_MODEL_SETTING
 from riskloom.plans import stages
+from riskloom.plans.dashboard.jobs import dashboard_overview
+from riskloom.plans.intervention.jobs import alert_queue
+from riskloom.plans.run import risk_monitoring_run
 from riskloom.plans.training.jobs import train_and_score_users
 from riskloom.sources.outputs import Outputs, Report
 from riskloom.sources.tables import Inputs
@@ -18,7 +22,7 @@ from tests.tables import accounts, write_tables
 @pytest.fixture(scope="module")
 def finished(spark, medium, tmp_path_factory):
     outputs = Outputs(spark, str(tmp_path_factory.mktemp("run")))
-    return stages.risk_monitoring_run(spark, medium, outputs.folder).toArrow().to_pandas(), outputs
+    return risk_monitoring_run(spark, medium, outputs.folder).toArrow().to_pandas(), outputs
 
 
 @pytest.fixture
@@ -65,11 +69,19 @@ def test_the_saved_models_reproduce_the_predictions_and_explain_their_margins(fi
     assert margins.join(pushes, "user_id").selectExpr("stddev(margin - pushes)").first()[0] < 1e-9
 
 
+def test_a_run_feeds_the_jobs_that_read_the_logs(spark, medium, finished, configure):
+    users, outputs = finished
+    configure(LIVE_MODEL_SETTING, outputs.document("metrics").read()["selected_model"])
+    data = f"{outputs.folder},{medium}"
+    assert dashboard_overview(spark, data).first().alerts == users.alert_required.sum()
+    assert_same_rows(alert_queue(spark, data), outputs.table("alerts").read())
+
+
 def test_a_restart_redoes_only_what_did_not_finish(spark, small, tmp_path, monkeypatch, brief_boosting, caplog):
     def stages_run(**options) -> list[str]:
         caplog.clear()
         with caplog.at_level("INFO", "riskloom"):
-            stages.risk_monitoring_run(spark, small, str(tmp_path), **options)
+            risk_monitoring_run(spark, small, str(tmp_path), **options)
         return [message.split()[-1] for message in caplog.messages if message.startswith("Running stage")]
 
     write = Report.write
@@ -87,7 +99,7 @@ def test_a_restart_redoes_only_what_did_not_finish(spark, small, tmp_path, monke
 
 def test_a_failed_validation_stops_the_run(spark, tmp_path):
     with pytest.raises(InputError, match="play_sessions is missing"):
-        stages.risk_monitoring_run(spark, write_tables(tmp_path, user_accounts=accounts("a")), str(tmp_path / "out"))
+        risk_monitoring_run(spark, write_tables(tmp_path, user_accounts=accounts("a")), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
 

@@ -57,7 +57,8 @@ def test_preprocessing_fills_gaps_and_ignores_unseen_categories(spark):
 
 def test_saved_preprocessing_reproduces_the_inputs(spark, awkward, tmp_path):
     jobs.preprocess_stats(spark, awkward, str(tmp_path))
-    preprocessor = Preprocessor(**Outputs(spark, str(tmp_path)).model("preprocessor").read())
+    saved = (Outputs(spark, str(tmp_path)).table(f"preprocessing/{kind}").read() for kind in ("numeric", "categories"))
+    preprocessor = Preprocessor.from_statistics(*saved)
     user = preprocessor.transform(features_in(spark, awkward)).first()
     expected = by_definition("preprocess_transform", awkward).to_pandas().query("user_id == @user.user_id")
     assert dict(zip(preprocessor.names, user.inputs)) == pytest.approx(dict(zip(expected.feature, expected.value)))
