@@ -28,7 +28,9 @@ def map_inputs(compute: Callable[[np.ndarray], np.ndarray]) -> Column:
     return F.arrow_udf(per_batch, "array<double>").asNondeterministic()("inputs")
 
 
-def one_row_per_input(rows: DataFrame, values: Column, names: Sequence[str], keep: Sequence[str], alias: str) -> DataFrame:
+def one_row_per_input(
+    rows: DataFrame, values: Column, names: Sequence[str], keep: Sequence[str], alias: str
+) -> DataFrame:
     """The `keep` columns, `feature` and `alias`, for each element of the array `values`."""
     exploded = rows.select(*keep, F.posexplode(values).alias("input", alias))
     return exploded.select(*keep, constant(list(names), "array<string>")[F.col("input")].alias("feature"), alias)

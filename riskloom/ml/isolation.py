@@ -52,7 +52,8 @@ def fit_isolation_forest(training: DataFrame, trees: int = TREES, seed: int = SE
     if not users:
         raise InputError("There are no users to train on")
     # The trees draw from a random pool of about twice the users they need together, or from all if there are fewer.
-    in_pool = f"pmod(xxhash64('forest', {seed}, user_id), {users}) < {2 * trees * USERS_PER_TREE}"
+    ticket = F.expr(f"xxhash64('forest', {seed}, user_id)") / 2.0**64 + 0.5
+    in_pool = ticket <= 2 * trees * USERS_PER_TREE / users
     pool = ranked(training.where(in_pool).select("user_id", "inputs"), ["user_id"])
     pool_size = pool.select("group_size").head()[0]
     sample_size = min(USERS_PER_TREE, pool_size)

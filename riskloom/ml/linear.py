@@ -74,7 +74,11 @@ def _by_lbfgs(rows: DataFrame, weights: np.ndarray, total_weight: float) -> np.n
     )
     # Spark averages the losses, so the penalty is divided by the total weight as well.
     fitted = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=1 / total_weight, standardization=False, maxIter=MAX_ITERATIONS
+        family="multinomial",
+        weightCol="weight",
+        regParam=1 / total_weight,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
     ).fit(instances)
     return np.column_stack([fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()])
 

@@ -13,8 +13,8 @@ from riskloom.ml.linear import LinearModel
 from riskloom.ml.models import MARGINS, with_class_scores
 from riskloom.ml.preprocess import text_columns
 from riskloom.ml.trees import Leaf, Split, TreeEnsemble
-from riskloom.operators.sizing import collect_bounded
 from riskloom.operators.columns import require_columns
+from riskloom.operators.sizing import collect_bounded
 
 # A model is sent to every task, so its size is checked. These are far beyond any model in use.
 MAX_LEAVES = 200_000
@@ -53,7 +53,8 @@ class SavedTrees:
         return (
             one_row_per_input(rows, F.col("contributions"), self.columns, ["user_id", "margin_high"], "contribution")
             .where(F.col("feature").isin(*used))
-            .select("user_id", "feature", "contribution", F.lit(high.base_value(HIGH)).alias("base_value"), "margin_high")
+            .withColumn("base_value", F.lit(high.base_value(HIGH)))
+            .select("user_id", "feature", "contribution", "base_value", "margin_high")
         )
 
     def _inputs(self, features: DataFrame) -> DataFrame:

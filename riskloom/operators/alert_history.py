@@ -129,7 +129,7 @@ def suppressed_users(assigned_history: DataFrame, accounts: DataFrame) -> DataFr
     )
 
 
-def barred_promotions(events: DataFrame, assigned_history: DataFrame, hot: list[str] | None = None) -> DataFrame:
+def barred_promotions(events: DataFrame, assigned_history: DataFrame) -> DataFrame:
     """Promotions sent while the user's score in force barred them. A score holds until the user's next one."""
     promotions = events_of(events, "promo_sent").select("event_id", "user_id", "event_time", "campaign")
     score = ("run_date", "predicted_risk_label", "risk_score_high")
@@ -138,9 +138,8 @@ def barred_promotions(events: DataFrame, assigned_history: DataFrame, hot: list[
         .where("commercial_suppression = 1")
         .select("user_id", *score, "replaced_on")
     )
-    hot = hot_users(promotions) if hot is None else hot
     return (
-        salted_join(promotions.distinct(), bars, hot, "event_id", "inner")
+        salted_join(promotions.distinct(), bars, hot_users(promotions), "event_id", "inner")
         .where("run_date <= date(event_time) AND (replaced_on IS NULL OR date(event_time) < replaced_on)")
         .select(*promotions.columns, *score)
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import day_of
@@ -21,7 +21,7 @@ DRIFT_MEASURES = (
 )
 SCORE_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p96": 0.96, "p99": 0.99}
 
-_SCORE_BIN = "int(least(floor(10 * {score}), 9))"
+_PERIODS = ("earlier", "later")
 
 
 def behaviour_shift(
@@ -33,15 +33,17 @@ def behaviour_shift(
     rows = ", ".join(f"'{name}', double({name}_{period}), '{period}'" for name in measures for period in periods)
     values = users.selectExpr(f"stack({2 * len(measures)}, {rows}) AS (feature, value, period)")
 
-    # The deciles below a value follow from its cumulative count, so the edges never have to be looked up.
-    deciles_reached = "least(10 * ({count}) DIV earlier_total, 9)"
+    # The number of deciles below a value follows from its cumulative count, so the edges need no look-up.
     binned = _both_distributions(values, ["feature"]).selectExpr(
         "*",
-        deciles_reached.format(count="earlier_so_far - earlier") + " AS bin",
-        deciles_reached.format(count="earlier_so_far") + " AS next_bin",
+        "least(10 * (earlier_so_far - earlier) DIV earlier_total, 9) AS bin",
+        "least(10 * earlier_so_far DIV earlier_total, 9) AS bin_of_next_value",
     )
-    return _compare(binned, ["feature"], "int(any(next_bin > bin))", "int(sum(extra) + 1) AS bins").select(
-        "feature", "bins", "earlier_mean", "later_mean", "psi"
+    return (
+        binned.groupBy("feature", "bin")
+        .agg(*_bin_figures(), F.expr("any(bin_of_next_value > bin) AS ends_at_edge"))
+        .groupBy("feature")
+        .agg(F.expr("int(count_if(ends_at_edge) + 1) AS bins"), *_shift_figures())
     )
 
 
@@ -52,18 +54,21 @@ def score_shift(score_log: DataFrame) -> DataFrame:
         "model", "risk_score_high AS value", f"stack(2, {roles}) AS (previous_run_date, run_date, period)"
     )
     pair = ["model", "run_date", "previous_run_date"]
-    binned = _both_distributions(values.dropna(subset=pair), pair).selectExpr(
-        "*", _SCORE_BIN.format(score="value") + " AS bin"
-    )
-    gap = "max(abs(earlier_so_far / earlier_total - later_so_far / later_total))"
-    return _compare(binned, pair, gap, "max(extra) AS ks_distance").selectExpr(
-        *pair, "users", "later_mean AS mean_score", "earlier_mean AS previous_mean_score", "psi", "ks_distance"
+    gap = "abs(earlier_so_far / earlier_total - later_so_far / later_total)"
+    return (
+        _both_distributions(values.dropna(subset=pair), pair)
+        .groupBy(*pair, F.expr(_score_bin("value")))
+        .agg(*_bin_figures(), F.expr("sum(later) AS users"), F.expr(f"max({gap}) AS gap"))
+        .groupBy(*pair)
+        .agg(F.expr("sum(users) AS users"), *_shift_figures(), F.expr("max(gap) AS ks_distance"))
+        .withColumnsRenamed({"later_mean": "mean_score", "earlier_mean": "previous_mean_score"})
+        .select(*pair, "users", "mean_score", "previous_mean_score", "psi", "ks_distance")
     )
 
 
 def score_bins(score_log: DataFrame) -> DataFrame:
     """The ten-bin histogram of `risk_score_high` for every model and run, empty bins included."""
-    score_bin = _SCORE_BIN.format(score="risk_score_high")
+    score_bin = _score_bin("risk_score_high")
     counts = ", ".join(f"count_if({score_bin} = {position})" for position in range(10))
     return (
         score_log.groupBy("model", "run_date")
@@ -101,23 +106,21 @@ def active_users(sessions: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Data
 
 def _both_distributions(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per distinct `value`, ascending: how often each `period` has it, with running totals."""
-    periods = ["earlier", "later"]
-    counts = values.groupBy(*groups, "value").agg(*(F.expr(f"count_if(period = '{p}') AS {p}") for p in periods))
-    return running_totals(counts, periods, ["value"], groups)
-
-
-def _compare(binned: DataFrame, groups: Sequence[str], extra_per_bin: str, extra_per_group: str) -> DataFrame:
-    """Means and stability index per group, plus one more figure that is aggregated by way of the bins."""
-    bins = binned.groupBy(*groups, "bin").agg(
-        F.expr("sum(later) AS users"),
-        F.expr("sum(earlier) / max(earlier_total) AS earlier_share"),
-        F.expr("sum(later) / max(later_total) AS later_share"),
-        F.expr("sum(value * earlier) / max(earlier_total) AS earlier_mean"),
-        F.expr("sum(value * later) / max(later_total) AS later_mean"),
-        F.expr(f"{extra_per_bin} AS extra"),
-    )
-    return bins.groupBy(*groups).agg(
-        *(F.sum(name).alias(name) for name in ("users", "earlier_mean", "later_mean")),
-        F.sum(psi_term("earlier_share", "later_share")).alias("psi"),
-        F.expr(extra_per_group),
-    )
+    counts = values.groupBy(*groups, "value").agg(*(F.expr(f"count_if(period = '{p}') AS {p}") for p in _PERIODS))
+    return running_totals(counts, _PERIODS, ["value"], groups)
+
+
+def _score_bin(score: str) -> str:
+    return f"least(floor(10 * {score}), 9)"
+
+
+def _bin_figures() -> list[Column]:
+    """Aggregates over the values of one bin: its share of each period, and its part of that period's mean."""
+    shares = (F.expr(f"sum({p}) / max({p}_total) AS {p}_share") for p in _PERIODS)
+    return [*shares, *(F.expr(f"sum(value * {p}) / max({p}_total) AS {p}_mean") for p in _PERIODS)]
+
+
+def _shift_figures() -> list[Column]:
+    """Aggregates over `_bin_figures`: each period's mean, and the stability index."""
+    means = (F.expr(f"sum({p}_mean) AS {p}_mean") for p in _PERIODS)
+    return [*means, F.sum(psi_term("earlier_share", "later_share")).alias("psi")]

@@ -84,7 +84,9 @@ def leaderboard(cases: DataFrame) -> DataFrame:
 
 def threshold_counts(outcomes: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Per distinct `score`, from the highest down: its `cases` and `hits` (outcome 1), with running totals."""
-    counts = outcomes.groupBy(*groups, "score").agg(F.expr("count(*) AS cases"), F.expr("count_if(outcome = 1) AS hits"))
+    counts = outcomes.groupBy(*groups, "score").agg(
+        F.expr("count(*) AS cases"), F.expr("count_if(outcome = 1) AS hits")
+    )
     return running_totals(counts, ["cases", "hits"], [F.desc("score")], groups)
 
 

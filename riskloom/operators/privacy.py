@@ -23,14 +23,11 @@ def pseudonym(identifier: str, secret: str) -> Column:
     return F.sha2(F.concat(F.lit(f"{secret}:"), identifier), 256)
 
 
-def pseudonymised_sessions(
-    sessions: DataFrame, accounts: DataFrame, secret: str, retention_days: int, hot: list[str] | None = None
-) -> DataFrame:
+def pseudonymised_sessions(sessions: DataFrame, accounts: DataFrame, secret: str, retention_days: int) -> DataFrame:
     """Distinct recent sessions with keyed hashes for ids, dates for times, and only the age band of the account."""
     recent = attributable(sessions).where(in_last_days("session_start", latest_start(sessions), retention_days))
     rows = recent.select("session_id", "user_id", day_of("session_start").alias("session_date"), *EXPORTED).distinct()
-    hot = hot_users(recent) if hot is None else hot
-    return salted_join(rows, accounts.select("user_id", "age_band"), hot, "session_id", "left").select(
+    return salted_join(rows, accounts.select("user_id", "age_band"), hot_users(recent), "session_id", "left").select(
         pseudonym("session_id", secret).alias("session_key"),
         pseudonym("user_id", secret).alias("user_key"),
         "session_date",

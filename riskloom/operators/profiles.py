@@ -7,9 +7,9 @@ from riskloom.functions import display
 from riskloom.functions.clock import day_of, week_start
 from riskloom.functions.labels import label_es
 from riskloom.functions.money import cents, from_cents, money_sum
+from riskloom.operators.columns import available
 from riskloom.operators.losses import attributable
 from riskloom.operators.ordering import ranked
-from riskloom.operators.columns import available
 
 # The figures on the behaviour card, in order, with their captions and formats.
 CARD_METRICS = {
@@ -71,12 +71,12 @@ def weekly_series(sessions: DataFrame) -> DataFrame:
 
 def card_rows(features: DataFrame) -> DataFrame:
     """One formatted row per user and card metric. Metrics that `features` lacks are left out."""
-    rows = []
-    for order, metric in enumerate(available(features, CARD_METRICS), start=1):
+    metrics, cells = available(features, CARD_METRICS), []
+    for order, metric in enumerate(metrics, start=1):
         caption, show = CARD_METRICS[metric]
-        facts = F.expr(f"struct('{metric}' AS metric, {order} AS metric_order, double({metric}) AS value)")
-        rows.append(F.struct(facts.alias("facts"), show(metric).alias("display_value"), F.lit(caption).alias("caption")))
-    return features.select("user_id", F.inline(F.array(*rows))).select("user_id", "facts.*", "display_value", "caption")
+        cells += [F.lit(metric), F.lit(order), F.expr(f"double({metric})"), show(metric), F.lit(caption)]
+    rows = F.stack(F.lit(len(metrics)), *cells).alias("metric", "metric_order", "value", "display_value", "caption")
+    return features.select("user_id", rows)
 
 
 def page_lines(assigned: DataFrame, drivers: DataFrame, features: DataFrame) -> DataFrame:

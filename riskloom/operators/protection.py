@@ -1,6 +1,7 @@
 """Protection tools and preventive messages, from the log of account events."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def protection_state(
     )
 
 
-def message_effects(events: DataFrame, sessions: DataFrame, days: int = 14, hot: list[str] | None = None) -> DataFrame:
+def message_effects(events: DataFrame, sessions: DataFrame, days: int = 14) -> DataFrame:
     """Play and use of protection tools in the `days` before and after each care message.
 
     Messages are never paired with sessions. Each takes three readings of its user's running totals, at the start,
@@ -62,39 +63,49 @@ def message_effects(events: DataFrame, sessions: DataFrame, days: int = 14, hot:
     messaged = small_copy(messages.select("user_id"))
     if messaged is not None:
         play = play.join(messaged, "user_id", "left_semi")
-    if hot is None:
-        hot = hot_users(play.select("user_id").union(events.select("user_id")))
 
-    played = play.groupBy("user_id", epoch_seconds("session_start").alias("second")).agg(
-        F.count("*").alias("plays"),
-        F.sum(cents("net_loss")).alias("lost"),
-        F.sum("after_loss_return").alias("comebacks"),
+    readings = (
+        messages.distinct()
+        .selectExpr("*", "explode(array(-1, 0, 1)) AS reading")
+        .withColumn("second", epoch_seconds("event_time") + F.col("reading") * (days * DAY))
     )
-    tools = events_of(events, "limit_set", *BREAK_EVENTS).groupBy("user_id", epoch_seconds("event_time").alias("second"))
-    protected = tools.agg(
-        F.expr("count_if(event_type = 'limit_set') AS limits"), F.expr("count_if(event_type != 'limit_set') AS breaks")
-    )
-    readings = messages.distinct().selectExpr("*", "explode(array(-1, 0, 1)) AS mark")
-    readings = readings.withColumn("second", epoch_seconds("event_time") + F.col("mark") * (days * DAY))
-    timeline = readings.unionByName(played, allowMissingColumns=True).unionByName(protected, allowMissingColumns=True)
+    activity = _activity_per_second(play, events)
+    hot = hot_users(play.select("user_id").union(events.select("user_id")))
+    timeline = readings.unionByName(activity, allowMissingColumns=True)
+    totals = running_per_user(timeline, activity.columns[2:], F.sum, hot)
 
-    def until(mark: int, total: str) -> str:
-        return f"coalesce(sum({total} * CASE mark WHEN {mark} THEN 1 WHEN {mark - 1} THEN -1 END), 0)"
+    def growth(total: str, since: int) -> str:
+        """SQL for how much a total grew from one reading to the next."""
+        return f"coalesce(sum(CASE reading WHEN {since} THEN -{total} WHEN {since + 1} THEN {total} END), 0)"
 
+    before, after = partial(growth, since=-1), partial(growth, since=0)
     data_ends = timestamp_sql(latest_start(sessions))
     return (
-        running_per_user(timeline, ["plays", "lost", "comebacks", "limits", "breaks"], F.sum, hot)
-        .where("mark IS NOT NULL")
+        totals.where("reading IS NOT NULL")
         .groupBy("event_id", "user_id", "event_time")
         .agg(
-            F.expr(f"{until(0, 'plays')} AS sessions_before"),
-            F.expr(f"{until(1, 'plays')} AS sessions_after"),
-            from_cents(until(0, "lost")).alias("net_loss_before"),
-            from_cents(until(1, "lost")).alias("net_loss_after"),
-            F.expr(f"{until(0, 'comebacks')} AS loss_returns_before"),
-            F.expr(f"{until(1, 'comebacks')} AS loss_returns_after"),
-            F.expr(f"int({until(1, 'limits')} > 0) AS set_limit"),
-            F.expr(f"int({until(1, 'breaks')} > 0) AS took_break"),
+            F.expr(before("plays")).alias("sessions_before"),
+            F.expr(after("plays")).alias("sessions_after"),
+            from_cents(before("lost")).alias("net_loss_before"),
+            from_cents(after("lost")).alias("net_loss_after"),
+            F.expr(before("comebacks")).alias("loss_returns_before"),
+            F.expr(after("comebacks")).alias("loss_returns_after"),
+            F.expr(f"int({after('limits')} > 0)").alias("set_limit"),
+            F.expr(f"int({after('breaks')} > 0)").alias("took_break"),
         )
         .selectExpr("*", f"if(event_time + INTERVAL {days} DAYS <= {data_ends}, 1, 0) AS complete")
     )
+
+
+def _activity_per_second(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    played = sessions.groupBy("user_id", epoch_seconds("session_start").alias("second")).agg(
+        F.count("*").alias("plays"),
+        F.sum(cents("net_loss")).alias("lost"),
+        F.sum("after_loss_return").alias("comebacks"),
+    )
+    tools = events_of(events, "limit_set", *BREAK_EVENTS)
+    protected = tools.groupBy("user_id", epoch_seconds("event_time").alias("second")).agg(
+        F.expr("count_if(event_type = 'limit_set') AS limits"),
+        F.expr("count_if(event_type != 'limit_set') AS breaks"),
+    )
+    return played.unionByName(protected, allowMissingColumns=True)

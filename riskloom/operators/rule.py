@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.domain import LABELS
+from riskloom.functions.literals import constant
 
 # The behavioural warning signs: their weight, and when each is raised.
 SIGNS = {
@@ -24,7 +25,7 @@ MEDIUM_FROM = 1.5
 HIGH_FROM = 6.0
 
 
-def _label_sql(medium_from: float = MEDIUM_FROM, high_from: float = HIGH_FROM) -> str:
+def _label_sql(medium_from: float | str, high_from: float | str) -> str:
     return (
         f"CASE WHEN risk_score_rule < {medium_from} THEN 'low' "
         f"WHEN risk_score_rule < {high_from} THEN 'medium' ELSE 'high' END"
@@ -39,7 +40,7 @@ def apply_rule(behaviour: DataFrame) -> DataFrame:
     return (
         behaviour.selectExpr("*", *(f"int({condition}) AS {flag}" for flag, (_, condition) in SIGNS.items()))
         .selectExpr("*", f"{score} AS risk_score_rule")
-        .selectExpr("*", f"{_label_sql()} AS risk_label")
+        .selectExpr("*", f"{_label_sql(MEDIUM_FROM, HIGH_FROM)} AS risk_label")
     )
 
 
@@ -50,17 +51,19 @@ def threshold_sweep(
     # Scores move in half points, so the users collapse to a few dozen rows before any pair is tried.
     audited = audit.where(f"synthetic_profile IN {LABELS}").select("user_id", "synthetic_profile")
     counts = labelled.join(audited, "user_id", "left").groupBy("risk_score_rule", "synthetic_profile").count()
-
-    def figures(medium: float, high: float) -> str:
-        label = _label_sql(medium, high)
-        conditions = {
-            **{name: f"{label} = '{name}'" for name in LABELS},
-            "changed": f"{label} != {_label_sql()}",
-            "audited": "synthetic_profile IS NOT NULL",
-            "agreeing": f"{label} = synthetic_profile",
-        }
-        users = (f"coalesce(sum(if({sql}, count, 0)), 0) AS {name}_users" for name, sql in conditions.items())
-        return f"struct({medium}D AS medium_from, {high}D AS high_from, {', '.join(users)})"
-
-    pairs = ", ".join(figures(medium, high) for medium, high in product(medium_from, high_from))
-    return counts.agg(F.expr(f"array({pairs}) AS pairs")).selectExpr("inline(pairs)")
+    nobody = counts.sparkSession.range(1).selectExpr("0D AS risk_score_rule", "0 AS count")
+    pairs = [{"medium_from": medium, "high_from": high} for medium, high in product(medium_from, high_from)]
+    groups = {
+        **{f"{label}_users": f"label = '{label}'" for label in LABELS},
+        "changed_users": f"label != {_label_sql(MEDIUM_FROM, HIGH_FROM)}",
+        "audited_users": "synthetic_profile IS NOT NULL",
+        "agreeing_users": "label = synthetic_profile",
+    }
+    return (
+        # The row that stands for nobody keeps every pair in the result when there are no users.
+        counts.unionByName(nobody, allowMissingColumns=True)
+        .select("*", F.inline(constant(pairs, "array<struct<medium_from:double,high_from:double>>")))
+        .selectExpr("*", f"{_label_sql('medium_from', 'high_from')} AS label")
+        .groupBy("medium_from", "high_from")
+        .agg(*(F.expr(f"sum(if({member}, count, 0)) AS {name}") for name, member in groups.items()))
+    )

@@ -115,17 +115,13 @@ def with_all_measures(
     masks = {"day_mask": F.expr(f"shiftleft(1L, {days_ago} % {_MASK_BITS})")}
     measures = _total_measures(windows) | _active_days(windows)
 
-    spellings = _spellings(sessions)
-    if spellings is None:
-        for measure, column in _SWITCHES.items():
+    bits = _bit_per_value(banded)
+    for measure, column in _SWITCHES.items():
+        if bits is None:
             users = _attach(users, _switches_by_grouping(banded, measure, column, windows))
-    else:
-        for measure, column in _SWITCHES.items():
-            bits = {value: -(2**63) if bit == 63 else 2**bit for bit, value in enumerate(spellings[column])}
-            masks[f"{column}_mask"] = constant(bits, "map<string,bigint>")[F.col(column)]
-            for name, span in windows.items():
-                distinct = f"bit_count(bit_or({_within(span, f'{column}_mask')}))"
-                measures[f"{measure}_{name}"] = f"greatest({distinct} - 1, 0L)"
+        else:
+            masks[f"{column}_mask"] = bits[column]
+            measures |= _switches_by_mask(measure, f"{column}_mask", windows)
 
     bands = _band_totals(banded, ["day_block"], [F.bit_or(mask).alias(name) for name, mask in masks.items()])
     return _attach(users, _roll_up(bands, measures))
@@ -145,10 +141,10 @@ def totals_by_shift(
     )
 
 
-def one_row_per_window(measured: DataFrame, windows: Iterable[str] = WINDOWS) -> DataFrame:
+def one_row_per_window(measured: DataFrame, windows: Mapping[str, Span] = WINDOWS) -> DataFrame:
     """Turn the columns of `with_all_measures` into rows named by `window_name`."""
     rows = (f"'{name}', " + ", ".join(f"{measure}_{name}" for measure in MEASURES) for name in windows)
-    stacked = f"stack({len(list(windows))}, {', '.join(rows)}) AS (window_name, {', '.join(MEASURES)})"
+    stacked = f"stack({len(windows)}, {', '.join(rows)}) AS (window_name, {', '.join(MEASURES)})"
     return measured.selectExpr("user_id", stacked)
 
 
@@ -170,6 +166,7 @@ def edges(spans: Iterable[Span]) -> list[int]:
 
 
 def _banded(sessions: DataFrame, cutoff: datetime | None, spans: Iterable[Span]) -> DataFrame:
+    """The sessions that the spans can reach, each with its `band`."""
     spans, end = list(spans), timestamp_sql(cutoff)
     oldest_first = edges(spans)[::-1]
     sessions = sessions.where(f"user_id IS NOT NULL AND session_start <= {end}")
@@ -196,6 +193,7 @@ def _roll_up(bands: DataFrame, measures: Mapping[str, str]) -> DataFrame:
 
 
 def _attach(users: DataFrame, measured: DataFrame) -> DataFrame:
+    """Every user with their measures, which are 0 where no value remains."""
     measures = [name for name in measured.columns if name not in ("user_id", "last_session_start")]
     return users.drop("last_session_start").join(measured, "user_id", "left").fillna(0, measures)
 
@@ -227,12 +225,24 @@ def _active_days(windows: Mapping[str, Span]) -> dict[str, str]:
     return measures
 
 
-def _spellings(sessions: DataFrame) -> dict[str, list[str]] | None:
-    """The distinct products and channels, or None when they do not fit into bit masks."""
+def _bit_per_value(sessions: DataFrame) -> dict[str, Column] | None:
+    """For product and channel, the bit that stands for a row's value; None when there are more values than bits."""
     limit = (_MASK_BITS + 1) ** len(_SWITCHES)
     pairs = sessions.select(*_SWITCHES.values()).distinct().limit(limit + 1).collect()
-    values = {column: sorted({pair[column] for pair in pairs} - {None}) for column in _SWITCHES.values()}
-    return values if all(len(found) <= _MASK_BITS for found in values.values()) else None
+    bits = {}
+    for column in _SWITCHES.values():
+        places = {value: place for place, value in enumerate({pair[column] for pair in pairs} - {None})}
+        if len(places) > _MASK_BITS:
+            return None
+        bits[column] = F.call_function("shiftleft", F.expr("1L"), constant(places, "map<string,int>")[F.col(column)])
+    return bits
+
+
+def _switches_by_mask(measure: str, mask: str, windows: Mapping[str, Span]) -> dict[str, str]:
+    return {
+        f"{measure}_{name}": f"greatest(bit_count(bit_or({_within(span, mask)})) - 1, 0L)"
+        for name, span in windows.items()
+    }
 
 
 def _switches_by_grouping(banded: DataFrame, measure: str, column: str, windows: Mapping[str, Span]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,17 +38,20 @@ def dashboard_overview(spark: SparkSession, data_dir: str, output_dir: str | Non
         log.error("The overview was not published. Missing or empty inputs: %s", ", ".join(empty))
         return headline
 
-    phrases = inputs.optional("driver_phrases")
-    per_channel = overview.alerts_per_channel(assigned.where("alert_required = 1").join(accounts, "user_id"))
+    per_channel, importance = side_by_side(
+        spark,
+        lambda: checkpoint(overview.alerts_per_channel(assigned.where("alert_required = 1").join(accounts, "user_id"))),
+        lambda: drivers.importance(attributions, inputs.optional("driver_phrases")),
+    )
     pages = {
-        "users_per_level": lambda: overview.users_per_level(headline),
-        "users_per_action": lambda: overview.users_per_action(assigned).orderBy(F.desc("users")),
-        "alerts_per_channel": lambda: per_channel,
-        "channel_options": lambda: overview.channel_options(per_channel),
-        "top_drivers": lambda: drivers.importance(attributions, phrases).where(f"importance_rank <= {OVERVIEW_DRIVERS}"),
+        "users_per_level": overview.users_per_level(headline),
+        "users_per_action": overview.users_per_action(assigned).orderBy(F.desc("users")),
+        "alerts_per_channel": per_channel,
+        "channel_options": overview.channel_options(per_channel),
+        "top_drivers": importance.where(f"importance_rank <= {OVERVIEW_DRIVERS}"),
     }
     outputs = Outputs(spark, output_dir)
-    side_by_side(spark, *(lambda name=name: outputs.report(f"overview/{name}").write(pages[name]()) for name in pages))
+    side_by_side(spark, *(partial(outputs.report(f"overview/{name}").write, page) for name, page in pages.items()))
     return headline
 
 

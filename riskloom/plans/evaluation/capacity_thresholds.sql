@@ -1,5 +1,8 @@
 WITH users AS (
-    SELECT risk_score_high, synthetic_profile = 'high' AS is_high, count(*) OVER (ORDER BY risk_score_high DESC) AS at_or_above
+    SELECT
+        risk_score_high,
+        synthetic_profile = 'high' AS is_high,
+        count(*) OVER (ORDER BY risk_score_high DESC) AS at_or_above
     FROM {current_rows} LEFT JOIN audit_profiles USING (user_id)
 ),
 teams AS (

@@ -44,7 +44,7 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isotonic_calibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each live high-risk score mapped to an audited rate, keeping their order. The map is saved as a Spark ML model."""
+    """The live high-risk scores mapped to audited rates, in the same order. The map is saved as a Spark ML model."""
     inputs = Inputs(spark, data_dir)
     live = scores.live_scores(inputs["score_log"]).select("user_id", "risk_score_high")
     mapping = calibration.fit_isotonic(scores.with_audited_outcome(live, inputs["audit_profiles"]))

@@ -1,6 +1,7 @@
 WITH favourites AS (
     SELECT user_id, first(product_type ORDER BY plays DESC, product_type) AS product
-    FROM (SELECT user_id, product_type, count(*) AS plays FROM play_sessions WHERE product_type IS NOT NULL GROUP BY ALL)
+    FROM (SELECT user_id, product_type, count(*) AS plays FROM play_sessions GROUP BY ALL)
+    WHERE product_type IS NOT NULL
     GROUP BY user_id
 ),
 members AS (
@@ -8,7 +9,10 @@ members AS (
         unnest(['channel_preference', 'age_band', 'province', 'product', 'tenure']) AS dimension,
         unnest([
             channel_preference, age_band, province, product,
-            CASE WHEN run_date - registration_date < 365 THEN 'new' WHEN registration_date IS NOT NULL THEN 'established' END
+            CASE
+                WHEN run_date - registration_date < 365 THEN 'new'
+                WHEN registration_date IS NOT NULL THEN 'established'
+            END
         ]) AS value,
         alerting,
         level = 'high' AS called,

@@ -2,7 +2,10 @@
 WITH leaves AS (FROM model_leaves WHERE class_label = 'high'),
 steps AS (SELECT leaf_id, leaf_value, unnest(splits, recursive := true) FROM leaves),
 players AS (
-    SELECT user_id, leaf_id, leaf_value, feature, bool_and((value < threshold) = goes_left)::INT AS met, product(share) AS share
+    SELECT
+        user_id, leaf_id, leaf_value, feature,
+        bool_and((value < threshold) = goes_left)::INT AS met,
+        product(share) AS share
     FROM steps JOIN {numeric_inputs} USING (feature)
     GROUP BY ALL
 ),
@@ -33,7 +36,11 @@ payoffs AS (
             factorial(bit_count(coalition)::INT) * factorial((len(met) - bit_count(coalition) - 1)::INT)
             / factorial(len(met)::INT) * leaf_value
             * list_product([
-                CASE WHEN j = player THEN met[j] - shares[j] WHEN (coalition >> (j - 1)) & 1 = 1 THEN met[j] ELSE shares[j] END
+                CASE
+                    WHEN j = player THEN met[j] - shares[j]
+                    WHEN (coalition >> (j - 1)) & 1 = 1 THEN met[j]
+                    ELSE shares[j]
+                END
                 FOR j IN generate_series(1, len(met))
             ])
         ) AS payoff
@@ -49,5 +56,10 @@ constants AS (
 ),
 margins AS (SELECT user_id, sum(leaf_value * list_min(met)) AS conditional FROM games GROUP BY user_id),
 totals AS (SELECT user_id, feature, sum(payoff) AS total FROM games JOIN payoffs USING (leaf_id, met) GROUP BY ALL)
-SELECT user_id, feature, if(abs(total) <= 1e-12, 0, total) AS contribution, base_value, unconditional + conditional AS margin_high
+SELECT
+    user_id,
+    feature,
+    if(abs(total) <= 1e-12, 0, total) AS contribution,
+    base_value,
+    unconditional + conditional AS margin_high
 FROM totals JOIN margins USING (user_id), constants

@@ -4,8 +4,11 @@ WITH pairs AS (
 relabelled AS (
     SELECT
         *,
-        CASE WHEN risk_score_rule < medium_from THEN 'low' WHEN risk_score_rule >= high_from THEN 'high' ELSE 'medium' END
-            AS label
+        CASE
+            WHEN risk_score_rule < medium_from THEN 'low'
+            WHEN risk_score_rule >= high_from THEN 'high'
+            ELSE 'medium'
+        END AS label
     FROM (FROM pairs, {rule_risk_labels}) LEFT JOIN audit_profiles USING (user_id)
 )
 SELECT

@@ -109,7 +109,11 @@ def incremental_feature_refresh(
 
 
 def pseudonymised_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention_days: int = 97, secret: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    retention_days: int = 97,
+    secret: str | None = None,
 ) -> DataFrame:
     """Publish recent sessions for outside validation, with pseudonyms for ids and few columns.
 
@@ -135,7 +139,9 @@ def _stored_cutoff(state: Table) -> datetime | None:
     return parse_moment(state.notes()["cutoff"])
 
 
-def _refresh_features(state: Table, touched: DataFrame, accounts: DataFrame, sessions: DataFrame, audit: DataFrame) -> None:
+def _refresh_features(
+    state: Table, touched: DataFrame, accounts: DataFrame, sessions: DataFrame, audit: DataFrame
+) -> None:
     cutoff = latest_start(sessions)
     moved = refresh.users_with_moved_windows(sessions, WINDOWS, _stored_cutoff(state), cutoff)
     stale = touched.union(moved).union(features.changed_accounts(accounts, audit, state.read()))

@@ -1,5 +1,7 @@
 WITH reviews AS (
-    SELECT DISTINCT *, date_diff('second', opened_at, closed_at) / 3600 AS taken FROM alert_reviews WHERE analyst_id IS NOT NULL
+    SELECT DISTINCT *, date_diff('second', opened_at, closed_at) / 3600 AS taken
+    FROM alert_reviews
+    WHERE analyst_id IS NOT NULL
 )
 SELECT
     analyst_id,

@@ -17,8 +17,9 @@ WITH per_user AS (
 observed AS (
     SELECT
         period,
-        unnest(['sessions', 'total_wagered', 'net_loss', 'deposit_amount', 'loss_chasing_events', 'max_session_duration'])
-            AS feature,
+        unnest([
+            'sessions', 'total_wagered', 'net_loss', 'deposit_amount', 'loss_chasing_events', 'max_session_duration'
+        ]) AS feature,
         coalesce(unnest(measures), 0)::DOUBLE AS value
     FROM per_user
 ),
@@ -37,7 +38,10 @@ shares AS (
     GROUP BY feature, bins, bin
 ),
 means AS (
-    SELECT feature, avg(value) FILTER (period = 'earlier') AS earlier_mean, avg(value) FILTER (period = 'later') AS later_mean
+    SELECT
+        feature,
+        avg(value) FILTER (period = 'earlier') AS earlier_mean,
+        avg(value) FILTER (period = 'later') AS later_mean
     FROM observed
     GROUP BY feature
 )

@@ -4,7 +4,8 @@ WITH per_alert AS (
         policy_key,
         count(review_id) > 0 AS was_reviewed,
         first(trim(lower(outcome), ' ') ORDER BY closed_at DESC, review_id DESC)
-            FILTER (closed_at IS NOT NULL AND trim(lower(outcome), ' ') IN ('confirmed', 'escalated', 'dismissed')) AS verdict
+            FILTER (closed_at IS NOT NULL AND trim(lower(outcome), ' ') IN ('confirmed', 'escalated', 'dismissed'))
+            AS verdict
     FROM {live_rows} LEFT JOIN alert_reviews USING (user_id, run_date)
     WHERE alerting
     GROUP BY user_id, run_date, policy_key

@@ -4,7 +4,8 @@ WITH moves AS (
         coalesce(earlier.level, 'unscored') AS from_level,
         coalesce(later.level, 'unscored') AS to_level,
         abs(later.risk_score_high - earlier.risk_score_high) AS change
-    FROM {live_rows} AS earlier FULL JOIN {live_rows} AS later ON earlier.user_id = later.user_id AND earlier.run + 1 = later.run
+    FROM {live_rows} AS earlier
+    FULL JOIN {live_rows} AS later ON earlier.user_id = later.user_id AND earlier.run + 1 = later.run
 )
 SELECT
     run_date,

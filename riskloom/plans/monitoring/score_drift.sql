@@ -6,7 +6,11 @@ WITH runs AS (
     WINDOW by_run AS (PARTITION BY model ORDER BY run_date)
 ),
 shares AS (
-    SELECT model, run_date, greatest(user_share, 0.0001) AS q, lag(q) OVER (PARTITION BY model, bin ORDER BY run_date) AS p
+    SELECT
+        model,
+        run_date,
+        greatest(user_share, 0.0001) AS q,
+        lag(q) OVER (PARTITION BY model, bin ORDER BY run_date) AS p
     FROM {score_histogram}
 ),
 paired AS (

@@ -1,5 +1,9 @@
 WITH counts AS (
-    SELECT risk_label, count(*) AS users, floor(users / 4 + 0.5)::BIGINT AS test_users, users - test_users AS train_users
+    SELECT
+        risk_label,
+        count(*) AS users,
+        floor(users / 4 + 0.5)::BIGINT AS test_users,
+        users - test_users AS train_users
     FROM {rule_risk_labels}
     GROUP BY risk_label
 )

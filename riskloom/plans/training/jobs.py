@@ -21,6 +21,8 @@ from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Inputs
 from riskloom.workspace import checkpoint, materialize
 
+_LABELS_AND_SCORES = ("risk_label", "predicted_risk_label", *CLASS_SCORES)
+
 
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a model may see of each user, with the target: nothing that gives the rule's answer away."""
@@ -30,8 +32,8 @@ def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's side of the hold-out. A quarter of every label is 'test', the same users on every run."""
-    labelled = features.rule_labels(*Inputs(spark, data_dir).raw())
-    return with_split(checkpoint(labelled.select("user_id", "risk_label", label_id("risk_label").alias("label_id"))), "risk_label")
+    labelled = features.rule_labels(*Inputs(spark, data_dir).raw()).withColumn("label_id", label_id("risk_label"))
+    return with_split(checkpoint(labelled.select("user_id", "risk_label", "label_id")), "risk_label")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,19 +98,20 @@ def train_and_score_users(
     return stages.training_stage(outputs, candidates)
 
 
-def out_of_time_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 28) -> DataFrame:
+def out_of_time_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 28
+) -> DataFrame:
     """Fit the main model on the users as they were `days` ago, and see how well it labels them today."""
     accounts, sessions, audit = Inputs(spark, data_dir).raw()
     now = latest_start(sessions)
+    then = now - timedelta(days=days) if now else None
     earlier, today = side_by_side(
         spark,
-        *(
-            lambda cutoff=cutoff: materialize(features.user_features(accounts, sessions, audit, cutoff))
-            for cutoff in (now and now - timedelta(days=days), now)
-        ),
+        lambda: materialize(features.user_features(accounts, sessions, audit, then)),
+        lambda: materialize(features.user_features(accounts, sessions, audit, now)),
     )
     classifier = Classifier.fit(earlier, Preprocessor.fit(earlier), stages.MODELS["boosted"])
-    scored = checkpoint(classifier.score(today).select("user_id", "risk_label", "predicted_risk_label", *CLASS_SCORES))
+    scored = checkpoint(classifier.score(today).select("user_id", *_LABELS_AND_SCORES))
     report = metrics.class_report(stages.as_cases(scored, "boosted"))
     Outputs(spark, output_dir).report("out_of_time_classification_report").write(report)
     earlier_labels = earlier.selectExpr("user_id", "risk_label AS earlier_risk_label")
@@ -126,7 +129,8 @@ def review_feedback_model(spark: SparkSession, data_dir: str, output_dir: str |
     scored = checkpoint(model.score(users).select("user_id", "upheld", "split", "upheld_probability"))
     held_out = scored.where("split = 'test'").selectExpr("upheld_probability AS score", "upheld AS outcome")
     errors = held_out.selectExpr("count(*) AS cases", "avg(pow(score - outcome, 2)) AS brier_score")
-    outputs.document("review_feedback_metrics").write(errors.first().asDict() | metrics.curve_areas(held_out).first().asDict())
+    areas = metrics.curve_areas(held_out)
+    outputs.document("review_feedback_metrics").write(errors.first().asDict() | areas.first().asDict())
     return scored
 
 
@@ -140,6 +144,6 @@ def _train(spark: SparkSession, data_dir: str, output_dir: str | None, model: st
     training = users.where("split = 'train'")
     classifier = Classifier.fit(training, Preprocessor.fit(training), stages.MODELS[model])
     outputs.model("risk").write(classifier.to_json())
-    scored = checkpoint(classifier.score(users).select("user_id", "split", "risk_label", "predicted_risk_label", *CLASS_SCORES))
+    scored = checkpoint(classifier.score(users).select("user_id", "split", *_LABELS_AND_SCORES))
     stages.publish_evaluation(stages.as_cases(scored.where("split = 'test'"), model), outputs)
     return scored.withColumnRenamed("risk_label", "true_risk_label")

@@ -20,7 +20,7 @@ from riskloom.streaming.history import near, remember, surroundings
 from riskloom.streaming.sinks import appends, catch_up, each_batch, once_per_session, upserts
 
 _LABEL_COLUMNS = ("sessions_7d", "sessions_30d", "net_loss_7d", "deposit_amount_7d", "risk_score_rule", "risk_label")
-_AUDIT_COLUMNS = ("user_id", "run_date", "predicted_risk_label", "risk_score_high", "alert_reason", "recommended_action")
+_AUDIT_COLUMNS = ("user_id", "run_date", "predicted_risk_label", "risk_score_high", "policy_key", "recommended_action")
 
 
 def stream_feed_upsert(

@@ -21,6 +21,8 @@ _CHANNELS = ["online"] * 5 + ["retail"] * 3 + ["Online", "retail ", "unknown", "
 _PRODUCTS = ["slots", "poker", "tómbola", "to\u0301mbola", "unknown", "", None]
 _AMOUNTS = [0.0, 0.01, 0.1, 0.2, 0.5, 2.5, 10.0, 16.67, 25.0, 49.99, 50.0, 333.33, 1234.5, -0.3, -10.0, -25.0, None]
 _FLAGS = [0, 0, 0, 1, None]
+_OUTCOMES = ["confirmed", "dismissed", "escalated", " Escalated ", "DISMISSED", "\tconfirmed", "", None]
+_QUOTED_PROVINCE = "O'Hare, \"far\" \\ `x`"
 _FEATURES = [
     "sessions_7d", "sessions_30d", "net_loss_7d", "net_loss_hist_before_7d", "net_loss_hist_90d_before_7d",
     "age_band_65+", "ageXband_65+", "province_Alto Quelmo", "Sessions_7d", "session_count", "100%_sure", "_",
@@ -83,7 +85,7 @@ def _accounts(random: Random) -> list[dict]:
     registered = [None, CUTOFF.date(), LAST_RUN - timedelta(364), LAST_RUN - timedelta(365), date(2019, 1, 1)]
     columns = (
         ["18-25", "26-35", "65+", "65+ ", None],
-        ["Valdorén", "Valdore\u0301n", "VALDORÉN", "O'Hare, \"far\" \\ `x`", "unknown", "", None],
+        ["Valdorén", "Valdore\u0301n", "VALDORÉN", _QUOTED_PROVINCE, "unknown", "", None],
         registered,
         _CHANNELS,
         [0, 1, None],
@@ -141,7 +143,7 @@ def _feed(random: Random, sessions: list[dict]) -> list[dict]:
              "2026-03-01T10:00:00", "2026-03-01 24:00:00", "2026-3-1 10:00:00", "2026-03-29 02:30:00", '"x"', "1\n"]
         )
         good = [new, new, new, old, old | {"user_id": _anyone(random)}, old | {"net_loss": random.choice(_AMOUNTS)}]
-        bad = [None, "", as_line(new)[:30], as_line(new) * 2, as_line(new | {field: junk}), as_line(old | {field: junk})]
+        bad = [None, "", as_line(new)[:30], as_line(new) * 2, *(as_line(s | {field: junk}) for s in (new, old))]
         return as_line(random.choice(good)) if random.random() < 0.6 else random.choice(bad)
 
     return [
@@ -193,9 +195,10 @@ def _reviews(random: Random) -> list[dict]:
         run = LAST_RUN - timedelta(weeks=random.choice([0, 1, 3, 5]))
         opened = datetime(run.year, run.month, run.day) + timedelta(hours=random.choice([-22, 0, 9, 30, 167]))
         hours = random.choice([None, -1, 0, 1, 1, 2.5, 24, 200]) if run == LAST_RUN else random.choice([0, 1, 30])
-        outcome = random.choice(["confirmed", "dismissed", "escalated", " Escalated ", "DISMISSED", "\tconfirmed", "", None])
+        outcome = random.choice(_OUTCOMES)
         closed = None if hours is None else opened + timedelta(hours=hours)
-        return number, _anyone(random) or "X1", run, random.choice([1, 1, 1, 2, 3, None]), opened, closed, outcome, 'a "b"\nc'
+        user, analyst = _anyone(random) or "X1", random.choice([1, 1, 1, 2, 3, None])
+        return number, user, run, analyst, opened, closed, outcome, 'a "b"\nc'
 
     return _rows("alert_reviews", *map(review, range(300)))
 
@@ -221,12 +224,12 @@ def _leaves(random: Random) -> list[dict]:
         return [[side, *rest] for side in sides for rest in paths(depth - 1)]
 
     trees = [("low", 3), ("low", 2), ("high", 0), ("high", 1), ("high", 3), ("high", 4), ("high", 6)]
-    leaves = [(tree, label, random.gauss(0, 1), path) for tree, (label, depth) in enumerate(trees) for path in paths(depth)]
+    leaves = [(n, label, random.gauss(0, 1), path) for n, (label, depth) in enumerate(trees) for path in paths(depth)]
     return _rows("model_leaves", *((number, *leaf) for number, leaf in enumerate(leaves)))
 
 
 def _terms(random: Random) -> list[dict]:
-    categories = [("province", "O'Hare, \"far\" \\ `x`"), ("province", "Valdorén"), ("province", ""), ("age_band", "65+")]
+    categories = [("province", _QUOTED_PROVINCE), ("province", "Valdorén"), ("province", ""), ("age_band", "65+")]
     sources = [("intercept", ""), *((column, "") for column in _MODEL_COLUMNS), *categories]
     return _rows(
         "model_terms",

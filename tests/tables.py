@@ -65,13 +65,15 @@ def accounts(*user_ids: str, **values) -> list[dict]:
 def session(user_id: str | None, days_ago: float = 0, seconds_ago: int = 0, **values) -> dict:
     """A session that started so long before `CUTOFF`."""
     start = CUTOFF - timedelta(days=days_ago, seconds=seconds_ago)
-    return {"session_id": f"S{next(_numbers)}", "user_id": user_id, "session_start": start, "received_at": start, **values}
+    times = {"session_start": start, "received_at": start}
+    return {"session_id": f"S{next(_numbers)}", "user_id": user_id, **times, **values}
 
 
 def score(user_id: str, level: str, weeks_ago: int = 0, **values) -> dict:
     """A row of the live model whose highest score is that of `level`."""
     scores = {f"risk_score_{label}": 0.8 if label == level else 0.1 for label in ("low", "medium", "high")}
-    return {"user_id": user_id, "run_date": LAST_RUN - timedelta(weeks=weeks_ago), "model": "boosted", **scores, **values}
+    run_date = LAST_RUN - timedelta(weeks=weeks_ago)
+    return {"user_id": user_id, "run_date": run_date, "model": "boosted", **scores, **values}
 
 
 def as_line(row: dict) -> str:

@@ -29,7 +29,8 @@ def problem() -> tuple[np.ndarray, np.ndarray]:
 def training_rows(spark, values: np.ndarray, class_ids=None):
     class_ids = np.zeros(len(values)) if class_ids is None else class_ids
     users = [f"{number:04d}" for number in range(len(values))]
-    return spark.createDataFrame(pa.table({"user_id": users, "class_id": class_ids.astype("int32"), "inputs": list(values)}))
+    columns = {"user_id": users, "class_id": class_ids.astype("int32"), "inputs": list(values)}
+    return spark.createDataFrame(pa.table(columns))
 
 
 def evaluated(rows, column) -> np.ndarray:

@@ -41,7 +41,8 @@ def assert_optimal_sigmoids(fitted, cases: pd.DataFrame) -> None:
         corrected = 1 / (1 + np.exp(-fit.slope * own.score - fit.intercept))
         assert [(corrected - targets).sum(), (corrected - targets) @ own.score] == pytest.approx([0, 0], abs=1e-8)
         briers = [((values - own.outcome) ** 2).mean() for values in (own.score, corrected)]
-        assert [fit.cases, fit.positives, fit.brier_before, fit.brier_after] == pytest.approx([len(own), positives, *briers])
+        assert (fit.cases, fit.positives) == (len(own), positives)
+        assert [fit.brier_before, fit.brier_after] == pytest.approx(briers)
 
 
 def test_isotonic_calibration_matches_the_min_max_formula(spark, data, tmp_path):
@@ -60,7 +61,8 @@ def test_isotonic_calibration_matches_the_min_max_formula(spark, data, tmp_path)
 
 def test_calibration_without_cases(spark, idle):
     scores = spark.createDataFrame([(0.5, 1)], "risk_score_high double, outcome int")
-    assert rows_of(calibration.with_calibrated_score(scores, calibration.fit_isotonic(scores.limit(0)))) == [(0.5, 1, None)]
+    mapping = calibration.fit_isotonic(scores.limit(0))
+    assert rows_of(calibration.with_calibrated_score(scores, mapping)) == [(0.5, 1, None)]
     assert jobs.sigmoid_calibration(spark, idle).isEmpty()
 
 
@@ -109,7 +111,7 @@ def test_score_percentiles_are_occurring_scores_near_their_rank(spark, data):
 @pytest.mark.parametrize("tables", ["awkward", "large"])
 def test_active_users_are_within_five_percent(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    sessions = pd.read_parquet(f"{data_dir}/play_sessions.parquet").dropna(subset=["user_id", "session_start", "channel"])
+    sessions = pd.read_parquet(f"{data_dir}/play_sessions.parquet")[["user_id", "session_start", "channel"]].dropna()
     by_day = sessions.groupby(["channel", sessions.session_start.dt.date]).user_id.agg(list).to_dict()
     result = active_users_approx(spark, data_dir).collect()
     assert {(row.channel, row.session_date): row.sessions for row in result} == {k: len(v) for k, v in by_day.items()}

@@ -18,7 +18,8 @@ def features_of(spark, users, sessions, audit=None, **options) -> dict:
 
 
 def test_windows_are_open_on_the_left_and_closed_on_the_right(spark):
-    sessions = [session("a"), session("a", 7, -1), session("a", 7), session("a", 30), session("a", 97, -1), session("a", 97)]
+    ages = [(0, 0), (7, -1), (7, 0), (30, 0), (97, -1), (97, 0)]
+    sessions = [session("a", days, seconds) for days, seconds in ages]
     user = features_of(spark, accounts("a"), sessions)["a"]
     assert [user[f"sessions_{window}"] for window in windows.WINDOWS] == [2, 3, 3, 3, 4]
     assert [user[f"active_days_{window}"] for window in windows.WINDOWS] == [2, 2, 2, 3, 3]
@@ -57,14 +58,15 @@ def test_an_earlier_cutoff_ignores_later_sessions(spark):
 
 @pytest.mark.parametrize("products", [64, 65, 200])
 def test_switch_counts_are_exact_however_many_products_there_are(spark, tmp_path, products):
-    sessions = [session("ab"[n % 7 == 0], n % 110, product_type=f"game {n % products}", channel="web") for n in range(900)]
+    games = [f"game {number % products}" for number in range(900)]
+    sessions = [session("ab"[n % 7 == 0], n % 110, product_type=game, channel="web") for n, game in enumerate(games)]
     data = write_tables(tmp_path, user_accounts=accounts("a", "b", "c"), play_sessions=sessions)
     assert_same_rows(jobs.window_measures(spark, data), by_definition("window_measures", data))
 
 
 def test_a_clock_change_does_not_bend_recency(spark):
     starts = {"a": datetime(2026, 3, 29, 2, 30), "b": datetime(2026, 3, 29, 14, 30)}
-    sessions = frame(spark, "play_sessions", [session(user) | {"session_start": start} for user, start in starts.items()])
+    sessions = frame(spark, "play_sessions", [session(user, session_start=start) for user, start in starts.items()])
     recency = features.recency(frame(spark, "user_accounts", accounts("a")), sessions)
     assert rows_of(recency) == [("a", starts["b"], starts["a"], 0.5)]
 
@@ -99,7 +101,8 @@ def test_a_backfilled_cutoff_replaces_only_its_own_snapshot(spark, tmp_path):
     second = write_tables(tmp_path / "second", user_accounts=accounts("a"), play_sessions=corrected)
     jobs.weekly_label_backfill(spark, second, output, weeks=1, until=str(CUTOFF - timedelta(days=7)))
     stored = Outputs(spark, output).table("weekly_labels").read()
-    assert rows_of(stored, "cutoff", "sessions_7d") == [(CUTOFF - timedelta(14), 0), (CUTOFF - timedelta(7), 1), (CUTOFF, 1)]
+    expected = [(CUTOFF - timedelta(days=14), 0), (CUTOFF - timedelta(days=7), 1), (CUTOFF, 1)]
+    assert rows_of(stored, "cutoff", "sessions_7d") == expected
 
 
 @pytest.mark.parametrize(
@@ -115,7 +118,8 @@ def test_a_backfilled_cutoff_replaces_only_its_own_snapshot(spark, tmp_path):
 )
 def test_display_formats_agree_with_python(spark, show, pattern):
     values = sorted([number / 2_000 for number in range(-6_000, 6_000)] + [1234.5, -1235.5, 1e7 + 0.5])
-    shown = spark.createDataFrame([(value,) for value in [*values, None]], "value double").select("value", show("value"))
+    numbers = spark.createDataFrame([(value,) for value in [*values, None]], "value double")
+    shown = numbers.select("value", show("value"))
     assert rows_of(shown) == [(None, "-"), *((value, pattern.format(value).replace("_", ".")) for value in values)]
 
 

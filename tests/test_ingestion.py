@@ -36,7 +36,8 @@ def full_rebuild(awkward, tmp_path_factory):
     after = features_over(by_definition("upsert_sessions", awkward))
     changed = [int(old != new) for old, new in zip(before, after["risk_label"])]
     assert any(changed)
-    return after.append_column("previous_risk_label", before).append_column("label_changed", pa.array(changed, pa.int32()))
+    after = after.append_column("previous_risk_label", before)
+    return after.append_column("label_changed", pa.array(changed, pa.int32()))
 
 
 def test_bad_lines_get_their_reason(spark):

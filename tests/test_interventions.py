@@ -24,7 +24,8 @@ def test_the_intervention_job_publishes_everything_and_a_rerun_replaces_it(spark
     assert_same_rows(outputs.table("recommendations").read(), by_definition("recommend_interventions", awkward))
     assert_same_rows(outputs.table("alerts").read(), by_definition("alert_queue", awkward))
     assert_same_rows(outputs.report("alert_queue").read(), by_definition("alert_queue", awkward))
-    assert_same_rows(outputs.report("intervention_summary").read(), by_definition("intervention_summary", awkward), 5e-5)
+    rounded = outputs.report("intervention_summary").read()
+    assert_same_rows(rounded, by_definition("intervention_summary", awkward), tolerance=5e-5)
     totals = outputs.document("intervention_totals").read()
     assert len(totals) == 5 and totals.items() <= by_definition("dashboard_overview", awkward).to_pylist()[0].items()
 
@@ -109,13 +110,15 @@ def test_the_overview_publishes_nothing_without_its_inputs(spark, tmp_path, capl
 
 
 def test_monitor_filters(spark, tmp_path):
-    scores = [score("web", "high"), score("shop", "medium"), score("none", "high"), score("odd", "low", anomaly_score=1.0)]
+    unusual = score("odd", "low", anomaly_score=1.0)
+    scores = [score("web", "high"), score("shop", "medium"), score("none", "high"), unusual]
     tables = {"score_log": scores, "intervention_policies": POLICIES, "attribution_log": [], "driver_phrases": []}
     users = accounts("web", "odd", channel_preference="online") + accounts("shop", channel_preference="retail")
 
     def page(user_accounts: list[dict], **filters) -> list[str]:
         data = write_tables(tmp_path / str(len(user_accounts)), user_accounts=user_accounts, **tables)
-        return [user for _, user in rows_of(dashboard.alert_monitor_page(spark, data, **filters), "page_position", "user_id")]
+        shown = dashboard.alert_monitor_page(spark, data, **filters)
+        return [user for _, user in rows_of(shown, "page_position", "user_id")]
 
     assert page(users) == ["web", "shop"]
     assert page(users, levels=[], channels=[]) == ["none", "web", "shop", "odd"]
@@ -127,7 +130,8 @@ def test_a_case_file_can_be_pulled_for_any_user(spark, awkward, like_a_cluster):
     own = [row for row in awkward_tables()["play_sessions"] if row["user_id"] == SHARED_ACCOUNT]
     own.sort(key=lambda row: (row["session_start"] is None, str(row["session_start"]), row["session_id"]))
     case_file = dashboard.user_case_file(spark, awkward, SHARED_ACCOUNT)
-    assert rows_of(case_file, "session_number", "session_id") == [(n, row["session_id"]) for n, row in enumerate(own, 1)]
+    expected = [(number, row["session_id"]) for number, row in enumerate(own, 1)]
+    assert rows_of(case_file, "session_number", "session_id") == expected
 
 
 def test_one_profile_page_is_that_user_s_part_of_all_pages(spark, awkward):

@@ -57,14 +57,15 @@ def test_ungrouped_ranks_come_out_in_order_from_many_partitions(numbers, values)
 
 def test_running_totals(numbers, values, either_join):
     groups = [in_order(values, group) for group in {row[0] for row in values}]
-    expected = sorted((number, total, sum(group)) for group in groups for number, total in zip(group, accumulate(group)))
+    expected = sorted((n, total, sum(group)) for group in groups for n, total in zip(group, accumulate(group)))
     totals = ordering.running_totals(numbers, ["n"], [F.desc("value"), "n"], ["g"])
     assert rows_of(totals, "n", "n_so_far", "n_total") == expected
 
 
 @pytest.mark.parametrize("percent", [0, 50, 96, 100])
 def test_percentiles(numbers, values, percent):
-    expected = {g: np.percentile([row[1] for row in values if row[0] == g], percent) for g in {row[0] for row in values}}
+    groups = {group for group, _, _ in values}
+    expected = {group: np.percentile([value for g, value, _ in values if g == group], percent) for group in groups}
     assert dict(ordering.exact_percentile(numbers, "value", percent, ["g"]).collect()) == pytest.approx(expected)
 
 
@@ -101,7 +102,14 @@ def test_results_do_not_depend_on_who_counts_as_hot(spark, awkward, monkeypatch,
 
 @pytest.mark.parametrize(
     "name",
-    ["upsert_sessions", "intervention_effect", "score_drift", "analyst_workload", "confusion_matrix", "stream_loss_returns"],
+    [
+        "upsert_sessions",
+        "intervention_effect",
+        "score_drift",
+        "analyst_workload",
+        "confusion_matrix",
+        "stream_loss_returns",
+    ],
 )
 def test_results_do_not_depend_on_what_fits_a_broadcast(spark, awkward, monkeypatch, name):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)

@@ -23,7 +23,8 @@ def pairs(spark, *rows):
 def test_csv_inputs_read_like_parquet_ones(spark, awkward, tmp_path):
     for name in ("user_accounts", "play_sessions", "alert_reviews", "intervention_policies"):
         original = Inputs(spark, awkward)[name]
-        original.write.options(**CSV_WRITE_OPTIONS, timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(f"{tmp_path}/{name}.csv")
+        writer = original.write.options(**CSV_WRITE_OPTIONS, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
+        writer.csv(f"{tmp_path}/{name}.csv")
         assert_same_rows(Inputs(spark, str(tmp_path))[name], original)
 
 
@@ -58,7 +59,8 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     assert not table.exists()
     table.replace(pairs(spark, ("a", 1)))
-    failing = spark.range(4, numPartitions=4).selectExpr("string(id) AS id", "if(id = 3, raise_error('stop'), 1) AS value")
+    last_task_fails = "if(id = 3, raise_error('stop'), 1) AS value"
+    failing = spark.range(4, numPartitions=4).selectExpr("string(id) AS id", last_task_fails)
     with pytest.raises(PySparkException):
         table.upsert(failing, ["id"])
     assert rows_of(table.read()) == [("a", 1)]

@@ -3,7 +3,7 @@ import dataclasses
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.domain import CLASS_SCORES, HIGH, InputError
+from riskloom.domain import CLASS_SCORES, HIGH, LABELS, InputError
 from riskloom.ml.boosting import MAIN_MODEL
 from riskloom.ml.models import AnomalyDetector, Classifier
 from riskloom.ml.split import with_split
@@ -37,7 +37,7 @@ def test_the_whole_run_gives_every_user_an_action_and_alerts_a_place(finished):
     assert users.drop(columns="queue_position").notna().all(axis=None)
     assert users.alert_required.eq((users.predicted_risk_label != "low") | (users.anomaly_flag == 1)).all()
     assert users.queue_position.notna().eq(users.alert_required).all()
-    alerts = users.query("alert_required == 1").assign(level=users.predicted_risk_label.map(["low", "medium", "high"].index))
+    alerts = users.query("alert_required == 1").assign(level=users.predicted_risk_label.map(LABELS.index))
     keys = ["level", "operational_priority_score", "risk_score_high", "user_id"]
     in_order = alerts.sort_values(keys, ascending=[False, False, False, True])
     assert list(in_order.queue_position) == list(range(1, len(alerts) + 1))
@@ -50,7 +50,8 @@ def test_training_reports_its_choice(finished):
     held_out = outputs.table("predictions").read().where("split = 'test'").toArrow().to_pandas()
     assert {metrics["selected_model"]} == {best["model"]} == set(held_out.model)
     assert best["macro_f1"] == pytest.approx(macro_f1(held_out)) and best["macro_f1"] >= 0.6
-    assert (metrics["test_size"], metrics["label_counts"]) == (len(held_out), users.true_risk_label.value_counts().to_dict())
+    assert metrics["test_size"] == len(held_out)
+    assert metrics["label_counts"] == users.true_risk_label.value_counts().to_dict()
     assert not set(metadata["input_columns"]) & set(metadata["excluded_columns"])
     sizes = {"model_comparison": 2, "classification_report": 12, "confusion_matrix": 6}
     sizes["global_importance"] = len(metadata["transformed_columns"])
@@ -64,7 +65,7 @@ def test_the_saved_models_reproduce_the_predictions_and_explain_their_margins(fi
     scored = AnomalyDetector.from_json(outputs.model("anomaly").read()).score(classifier.score(features))
     assert_same_rows(scored.select(columns), outputs.table("predictions").read().select(columns), tolerance=0)
 
-    margins = classifier.preprocessor.transform(features).select("user_id", classifier.model.margins()[HIGH].alias("margin"))
+    margins = classifier.preprocessor.transform(features).withColumn("margin", classifier.model.margins()[HIGH])
     pushes = classifier.attributions(features).groupBy("user_id").agg(F.sum("contribution").alias("pushes"))
     assert margins.join(pushes, "user_id").selectExpr("stddev(margin - pushes)").first()[0] < 1e-9
 

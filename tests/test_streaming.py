@@ -88,12 +88,14 @@ def after_each(spark, job, folder, batches: list[list[dict]], *columns: str) ->
 
 def test_a_late_loss_creates_and_then_corrects_a_return(spark, tmp_path):
     batches = [[session("a")], [session("a", 1, net_loss=5.0)], [session("a", 0.75, net_loss=1.0)]]
-    assert after_each(spark, jobs.stream_loss_returns, tmp_path, batches, "hours_since_loss") == [[], [(24,)], [(6,), (18,)]]
+    hours = after_each(spark, jobs.stream_loss_returns, tmp_path, batches, "hours_since_loss")
+    assert hours == [[], [(24,)], [(6,), (18,)]]
 
 
 def test_a_late_win_removes_a_window(spark, tmp_path):
     batches = [[session("a", days, net_loss=20.0) for days in (0, 3, 6)], [session("a", 6, net_loss=-10.01)]]
-    assert after_each(spark, jobs.stream_trailing_activity, tmp_path, batches, "sessions", "net_loss") == [[(3, 60)], []]
+    windows = after_each(spark, jobs.stream_trailing_activity, tmp_path, batches, "sessions", "net_loss")
+    assert windows == [[(3, 60)], []]
 
 
 def test_windows_move_on_for_idle_users(spark, tmp_path):

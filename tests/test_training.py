@@ -22,8 +22,8 @@ def features_in(spark, data_dir):
 
 
 def assert_sound_predictions(predictions: pd.DataFrame, data_dir: str) -> None:
-    labels = by_definition("rule_risk_labels", data_dir).to_pandas()
-    assert sorted(zip(predictions.user_id, predictions.true_risk_label)) == sorted(zip(labels.user_id, labels.risk_label))
+    rule = by_definition("rule_risk_labels", data_dir).to_pandas()
+    assert sorted(zip(predictions.user_id, predictions.true_risk_label)) == sorted(zip(rule.user_id, rule.risk_label))
     scores = predictions[list(CLASS_SCORES)].to_numpy()
     assert predictions.notna().all(axis=None) and scores.min() >= 0 and scores.sum(axis=1) == pytest.approx(1)
     assert list(predictions.predicted_risk_label) == [LABELS[best] for best in scores.argmax(axis=1)]
@@ -91,7 +91,8 @@ def test_held_out_quality_and_reload(spark, large, tmp_path, job, name, least_f1
 
     outputs = Outputs(spark, f"{tmp_path}/{name}")
     written = outputs.report("model_comparison").read().first()
-    assert (written.cases, written.macro_f1, written.recall_high) == pytest.approx((len(held_out), macro_f1(held_out), recall))
+    assert written.cases == len(held_out)
+    assert (written.macro_f1, written.recall_high) == pytest.approx((macro_f1(held_out), recall))
     reloaded = Classifier.from_json(outputs.model("risk").read()).score(features_in(spark, large))
     assert_same_rows(reloaded.select("user_id", *CLASS_SCORES), result.select("user_id", *CLASS_SCORES), tolerance=0)
 
@@ -133,7 +134,8 @@ def test_verdicts_can_be_learnt_from_behaviour(spark, large, tmp_path):
     latest = reviews.dropna(subset="upheld").sort_values(["closed_at", "review_id"]).groupby("user_id").upheld.last()
     assert users.query("split != 'unlabelled'").set_index("user_id").upheld.to_dict() == latest.to_dict()
 
-    upheld, dismissed = (users.query(f"split == 'test' and upheld == {v}").upheld_probability.to_numpy() for v in (1, 0))
+    held_out = users.query("split == 'test'")
+    upheld, dismissed = (held_out.upheld_probability[held_out.upheld == verdict].to_numpy() for verdict in (1, 0))
     area = (np.sign(upheld[:, None] - dismissed).mean() + 1) / 2
     outputs = Outputs(spark, str(tmp_path))
     assert area >= 0.7 and outputs.document("review_feedback_metrics").read()["roc_auc"] == pytest.approx(area)
