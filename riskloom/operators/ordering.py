@@ -47,11 +47,37 @@ def ranked(rows: DataFrame, order: Sequence[Column | str], groups: Sequence[str]
 
 
 def running_totals(
-    rows: DataFrame, counts: Sequence[str], order: Sequence[Column | str], groups: Sequence[str] = ()
+    rows: DataFrame,
+    counts: Sequence[str],
+    order: Sequence[Column | str],
+    groups: Sequence[str] = (),
+    only_slices: str = "true",
 ) -> DataFrame:
-    """For each of the non-null `counts`, add `NAME_so_far` (this row included) and the group's `NAME_total`."""
-    totals = (f"{name}_total" for name in counts)
-    return _counted_slices(rows, counts, order, groups).selectExpr(*rows.columns, *map(_so_far, counts), *totals)
+    """For each of the non-null `counts`, add `NAME_so_far` (this row included) and the group's `NAME_total`.
+
+    A caller that looks for certain totals can skip the other slices with `only_slices`, a SQL condition on
+    `NAME_before`, `NAME_in_slice` and `NAME_total`.
+    """
+    slices = _sorted_slices(rows, order, groups)
+    sums = (
+        slices.groupBy("_group", "_slice")
+        .agg(*(F.expr(f"sum({name}) AS {name}_in_slice") for name in counts))
+        .selectExpr(
+            "*",
+            *(f"sum({name}_in_slice) {_UP_TO_SLICE} - {name}_in_slice AS {name}_before" for name in counts),
+            *(f"sum({name}_in_slice) {_ALL_SLICES} AS {name}_total" for name in counts),
+        )
+    )
+    return (
+        slices.join(broadcast_if_small(sums.where(only_slices)), ["_group", "_slice"])
+        # One slice per task. Hashing would leave some tasks with three and others with none.
+        .repartitionById(max(slices.rdd.getNumPartitions(), 1), "_slice")
+        .selectExpr(
+            *rows.columns,
+            *(f"{name}_before + sum({name}) {_UP_TO_ROW} AS {name}_so_far" for name in counts),
+            *(f"{name}_total" for name in counts),
+        )
+    )
 
 
 def exact_percentile(rows: DataFrame, value: str, percent: int, groups: Sequence[str] = ()) -> DataFrame:
@@ -59,11 +85,9 @@ def exact_percentile(rows: DataFrame, value: str, percent: int, groups: Sequence
     counts = rows.where(f"{value} IS NOT NULL").groupBy(*groups, value).agg(F.expr("count(*) AS n"))
     hundredths = f"(n_total - 1) * {percent}"
     rank_below, rank_above = f"({hundredths} DIV 100 + 1)", f"(({hundredths} + 99) DIV 100 + 1)"
+    holds_either_rank = f"n_before < {rank_above} AND n_before + n_in_slice >= {rank_below}"
     return (
-        _counted_slices(counts, ["n"], [value], groups)
-        # Only the slices that hold the two ranks are looked into.
-        .where(f"n_before < {rank_above} AND n_before + n_in_slice >= {rank_below}")
-        .selectExpr("*", _so_far("n"))
+        running_totals(counts, ["n"], [value], groups, holds_either_rank)
         .groupBy(*groups)
         .agg(
             F.expr(f"min({value}) FILTER (WHERE n_so_far >= {rank_below}) AS below"),
@@ -72,24 +96,3 @@ def exact_percentile(rows: DataFrame, value: str, percent: int, groups: Sequence
         )
         .selectExpr(*groups, "below + (above - below) * weight AS percentile")
     )
-
-
-def _counted_slices(
-    rows: DataFrame, counts: Sequence[str], order: Sequence[Column | str], groups: Sequence[str]
-) -> DataFrame:
-    """The sorted rows with their group's sums of `counts`: before their slice, in it, and in total."""
-    slices = _sorted_slices(rows, order, groups)
-    sums = (
-        slices.groupBy("_group", "_slice")
-        .agg(*(F.expr(f"sum({name}) AS {name}_in_slice") for name in counts))
-        .selectExpr(
-            "*",
-            *(f"sum({name}_in_slice) {_UP_TO_SLICE} - {name}_in_slice AS {name}_before" for name in counts),
-            *(f"sum({name}_in_slice) {_ALL_SLICES} AS {name}_total" for name in counts),
-        )
-    )
-    return slices.join(broadcast_if_small(sums), ["_group", "_slice"])
-
-
-def _so_far(count: str) -> str:
-    return f"{count}_before + sum({count}) {_UP_TO_ROW} AS {count}_so_far"

@@ -77,7 +77,7 @@ def upsert_sessions(
     rows = feed.good_rows(_feed_lines(spark, data_dir, csv_folder))
     if not sessions.exists():
         sessions.replace(feed.as_stored(Inputs(spark, data_dir)["play_sessions"]))
-    sessions.upsert(feed.session_changes(sessions.read(), rows).drop("previous_user_id"), ["session_id"])
+    _merge(sessions, feed.session_changes(sessions.read(), rows))
     return sessions.read().drop("line_id")
 
 
@@ -101,7 +101,7 @@ def incremental_feature_refresh(
     lines = ledger.pending(_feed_lines(spark, data_dir, csv_folder))
     if lines is not None:
         changes = materialize(feed.session_changes(sessions.read(), feed.good_rows(lines)))
-        sessions.upsert(changes.drop("previous_user_id"), ["session_id"])
+        _merge(sessions, changes)
         owners = changes.where("merge_action != 'unchanged'").selectExpr("explode(array(user_id, previous_user_id))")
         _refresh_features(state, owners.toDF("user_id"), accounts, sessions.read(), audit)
         ledger.record(lines)
@@ -135,6 +135,11 @@ def _feed_lines(spark: SparkSession, data_dir: str, csv_folder: str | None) -> D
     return read_delivered_lines(spark, csv_folder) if csv_folder else Inputs(spark, data_dir)["session_feed"]
 
 
+def _merge(sessions: Table, changes: DataFrame) -> None:
+    sessions.upsert(changes.drop("previous_user_id"), ["session_id"])
+    sessions.keep_reads_light()
+
+
 def _stored_cutoff(state: Table) -> datetime | None:
     return parse_moment(state.notes()["cutoff"])
 

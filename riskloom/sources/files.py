@@ -21,6 +21,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under `path`."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names at the end of the paths that match a glob pattern, from the last in order to the first."""
     system, location = _locate(spark, pattern)

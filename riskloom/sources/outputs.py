@@ -28,6 +28,9 @@ CSV_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": F
 MAX_UPSERTS = 16
 MAX_APPENDS = 256
 
+# Up to about this size, the keys of the upserted rows fit a broadcast, and reading the table needs no shuffle.
+MAX_LIGHT_UPSERT_BYTES = 64 * 2**20
+
 
 class Output:
     """A path with numbered commits."""
@@ -142,6 +145,13 @@ class Table(Output):
         """Insert or replace rows by a unique, non-null key. Only `rows` are written."""
         self._add(rows, list(key), MAX_UPSERTS, notes)
 
+    def keep_reads_light(self) -> None:
+        """For a table that is read often: merge large upserts in now, instead of making every reader do it."""
+        state = self._state()
+        upserted = sum(files.size(self.spark, f"{self.path}/{folder}") for folder in state["folders"][1:])
+        if upserted > MAX_LIGHT_UPSERT_BYTES:
+            self.replace(self.read(), **state["notes"])
+
     def replace_partitions(self, rows: DataFrame, partition: Column) -> DataFrame:
         """Replace the partitions that `rows` fall into and keep all others. Returns `rows` as stored."""
         state, name = self._state(), self._new_name()

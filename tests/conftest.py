@@ -13,6 +13,7 @@ _FIXED_TABLES = ("model_leaves", "model_terms", "intervention_policies", "driver
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that gives every task a second attempt, as a cluster would."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
@@ -21,7 +22,7 @@ def spark(tmp_path_factory):
         # This zone changes its clocks on the last day of the test data, which exposes any dependence on it.
         "spark.sql.session.timeZone": "Europe/Madrid",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

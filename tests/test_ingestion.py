@@ -91,6 +91,14 @@ def test_merging_twice_leaves_the_same_sessions(spark, awkward, tmp_path):
     assert rows_of(second.select("merge_action").distinct()) == [("kept",), ("unchanged",)]
 
 
+def test_a_large_merge_leaves_a_table_that_reads_without_a_join(spark, awkward, monkeypatch, capsys):
+    monkeypatch.setattr("riskloom.sources.outputs.MAX_LIGHT_UPSERT_BYTES", 100)
+    merged = jobs.upsert_sessions(spark, awkward)
+    merged.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert_same_rows(merged, by_definition("upsert_sessions", awkward))
+
+
 def test_a_value_that_moves_to_the_next_column_is_an_update(spark, tmp_path):
     stored = session("a", amount_wagered=5.0)
     lines = delivery("f.csv", 1, [as_line(stored | {"amount_wagered": None, "amount_won": 5.0})])

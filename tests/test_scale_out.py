@@ -5,11 +5,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from riskloom.domain import InputError
 from riskloom.operators import drivers, losses, ordering, sizing, skew
 from riskloom.plans.catalog import all_jobs
+from riskloom.sources.outputs import Table
 from tests.compare import assert_same_rows, by_definition, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -69,6 +71,19 @@ def test_percentiles(numbers, values, percent):
     assert dict(ordering.exact_percentile(numbers, "value", percent, ["g"]).collect()) == pytest.approx(expected)
 
 
+def test_tasks_that_fail_halfway_leave_no_trace(spark, numbers, values, tmp_path):
+    def fail_after_first_output(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost by the test")
+
+    def unreliable(rows):
+        return rows.mapInArrow(fail_after_first_output, rows.schema)
+
+    stored = Table(spark, str(tmp_path)).replace(unreliable(ordering.ranked(unreliable(numbers), ["n"])))
+    assert rows_of(stored, "n", "position") == [(number, number + 1) for number in range(len(values))]
+
+
 def test_collecting_stops_at_its_bound(numbers):
     with pytest.raises(InputError, match="More than 5 things"):
         sizing.collect_bounded(numbers, 5, "things")
