@@ -4,11 +4,13 @@
 around clock changes. The expressions here never do.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.domain import InputError
+
 HOUR = 3_600
 DAY = 24 * HOUR
 
@@ -17,7 +19,14 @@ NIGHT_HOURS = (22, 23, 0, 1, 2, 3)
 
 
 def parse_moment(text: str | None) -> datetime | None:
-    return datetime.fromisoformat(text) if text else None
+    try:
+        return datetime.fromisoformat(text) if text else None
+    except ValueError as error:
+        raise InputError(f"Not a date or time such as '2026-03-02 08:30:00': {text}") from error
+
+
+def parse_date(text: str | None) -> date | None:
+    return parse_moment(text).date() if text else None
 
 
 def timestamp_sql(moment: datetime | None) -> str:

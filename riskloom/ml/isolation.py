@@ -32,7 +32,7 @@ class IsolationForest:
         trees = [_padded(np.array(tree), depth) for tree in self.trees]
         usual_length = _average_path_length(self.sample_size)
 
-        def score(values: np.ndarray) -> np.ndarray:
+        def relative_path_length(values: np.ndarray) -> np.ndarray:
             users = np.arange(values.shape[1])
             lengths = np.zeros(len(users))
             for inputs, thresholds, path_lengths in trees:
@@ -40,10 +40,9 @@ class IsolationForest:
                 for _ in range(depth):
                     nodes = 2 * nodes + (values.take(inputs.take(nodes) * len(users) + users) > thresholds.take(nodes))
                 lengths += path_lengths.take(nodes)
-            relative = lengths / (len(trees) * usual_length) if usual_length else np.ones(len(users))
-            return 2.0 ** -relative[None, :]
+            return np.atleast_2d(lengths / (len(trees) * usual_length) if usual_length else np.ones(len(users)))
 
-        return map_inputs(score)[0]
+        return F.pow(2.0, -map_inputs(relative_path_length)[0])
 
 
 def fit_isolation_forest(training: DataFrame, trees: int = TREES, seed: int = SEED) -> IsolationForest:

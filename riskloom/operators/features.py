@@ -94,6 +94,8 @@ def weekly_labels(
     accounts: DataFrame, sessions: DataFrame, audit: DataFrame | None, weeks: int, cutoff: datetime | None = None
 ) -> DataFrame:
     """Every user's rule result at `weeks` weekly cutoffs that end with `cutoff`, from one scan of the sessions."""
+    if weeks < 1:
+        raise InputError("A backfill needs at least one week")
     cutoff = cutoff or windows.latest_start(sessions)
     users = _users(accounts, audit).select("user_id", "cancelled_limit_recently")
     totals = windows.totals_by_shift(users, sessions, cutoff, RULE_WINDOWS, range(0, 7 * weeks, 7))

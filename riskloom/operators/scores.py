@@ -1,5 +1,7 @@
 """From class scores to a risk level, an alert decision and a protective policy."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,5 +79,13 @@ def with_audited_outcome(scores: DataFrame, audit: DataFrame, how: str = "inner"
     return scores.join(audited.selectExpr("user_id", "int(synthetic_profile = 'high') AS outcome"), "user_id", how)
 
 
+def as_log_rows(predictions: DataFrame, run_date: date) -> DataFrame:
+    """A run's predictions as score log rows. They go by one model name, whichever candidate won the run."""
+    live = F.lit("selected").alias("model", metadata={"live": "selected"})
+    return predictions.select("user_id", F.lit(run_date).alias("run_date"), live, *CLASS_SCORES, "anomaly_score")
+
+
 def _is_live(score_log: DataFrame) -> Column:
-    return F.col("model") == score_log.sparkSession.conf.get(LIVE_MODEL_SETTING, LIVE_MODEL)
+    """The session may name the live model; else a log written by `as_log_rows` names its own."""
+    default = score_log.schema["model"].metadata.get("live", LIVE_MODEL)
+    return F.col("model") == score_log.sparkSession.conf.get(LIVE_MODEL_SETTING, default)

@@ -231,10 +231,11 @@ def _bit_per_value(sessions: DataFrame) -> dict[str, Column] | None:
     pairs = sessions.select(*_SWITCHES.values()).distinct().limit(limit + 1).collect()
     bits = {}
     for column in _SWITCHES.values():
-        places = {value: place for place, value in enumerate({pair[column] for pair in pairs} - {None})}
-        if len(places) > _MASK_BITS:
+        values = sorted({pair[column] for pair in pairs} - {None})
+        if len(values) > _MASK_BITS:
             return None
-        bits[column] = F.call_function("shiftleft", F.expr("1L"), constant(places, "map<string,int>")[F.col(column)])
+        place = F.array_position(constant(values, "array<string>"), F.col(column)).cast("int") - 1
+        bits[column] = F.call_function("shiftleft", F.expr("1L"), place)
     return bits
 
 

@@ -1,11 +1,11 @@
 """The feature table, its parts and its history. Windows are measured back from the newest session start."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.clock import parse_moment
 from riskloom.operators import features, rule, windows
 from riskloom.plans.stages import feature_stage
 from riskloom.sources.outputs import Outputs
@@ -28,7 +28,7 @@ def window_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_measures_as_of(spark: SparkSession, data_dir: str, moment: str = "2026-03-02 00:00:00") -> DataFrame:
     """The 30-day measures as they were known at a past moment, and what arrived later; for audits and back-tests."""
     accounts, sessions, _ = Inputs(spark, data_dir).raw()
-    return windows.measures_as_known(accounts.select("user_id"), sessions, datetime.fromisoformat(moment))
+    return windows.measures_as_known(accounts.select("user_id"), sessions, parse_moment(moment))
 
 
 def user_recency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +66,8 @@ def weekly_label_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, weeks: int = 12, until: str | None = None
 ) -> DataFrame:
     """Every user's rule score and label at weekly cutoffs up to `until`. Each cutoff replaces only its own snapshot."""
-    accounts, sessions, audit = Inputs(spark, data_dir).raw()
-    last = datetime.fromisoformat(until) if until else windows.latest_start(sessions)
+    labels = features.weekly_labels(*Inputs(spark, data_dir).raw(), weeks, parse_moment(until))
     snapshots = Outputs(spark, output_dir).table("weekly_labels")
-    labels = features.weekly_labels(accounts, sessions, audit, weeks, last)
     return snapshots.replace_partitions(labels, F.expr("translate(string(cutoff), ' :', 'T')"))
 
 

@@ -91,12 +91,13 @@ def incremental_feature_refresh(
     """
     outputs = Outputs(spark, output_dir)
     accounts, played, audit = Inputs(spark, data_dir).raw()
-    sessions, state = outputs.table("refresh/sessions"), outputs.table("refresh/features")
-    ledger = DeliveryLedger(outputs.table("refresh/deliveries"), {"sessions": sessions, "features": state})
+    tables = {name: outputs.table(f"refresh/{name}") for name in ("sessions", "features", "first_labels")}
+    sessions, state, first_labels = tables.values()
+    ledger = DeliveryLedger(outputs.table("refresh/deliveries"), tables)
     if not state.exists():
-        stored = sessions.replace(feed.as_stored(played))
-        cutoff = latest_start(stored)
-        state.replace(features.feature_state(accounts, stored, audit, cutoff), cutoff=cutoff, first=state.version() + 1)
+        stored, cutoff = sessions.replace(feed.as_stored(played)), latest_start(played)
+        first = state.replace(features.feature_state(accounts, stored, audit, cutoff), cutoff=cutoff)
+        first_labels.replace(first.selectExpr("user_id", "risk_label AS previous_risk_label"))
 
     lines = ledger.pending(_feed_lines(spark, data_dir, csv_folder))
     if lines is not None:
@@ -105,7 +106,7 @@ def incremental_feature_refresh(
         owners = changes.where("merge_action != 'unchanged'").selectExpr("explode(array(user_id, previous_user_id))")
         _refresh_features(state, owners.toDF("user_id"), accounts, sessions.read(), audit)
         ledger.record(lines)
-    return _label_changes(state)
+    return _label_changes(state, first_labels.read())
 
 
 def pseudonymised_export(
@@ -151,15 +152,14 @@ def _refresh_features(
     moved = refresh.users_with_moved_windows(sessions, WINDOWS, _stored_cutoff(state), cutoff)
     stale = touched.union(moved).union(features.changed_accounts(accounts, audit, state.read()))
     refreshed = features.feature_state(*refresh.narrowed_to(stale, accounts, sessions), audit, cutoff)
-    state.upsert(refreshed, ["user_id"], cutoff=cutoff, first=state.notes()["first"])
+    state.upsert(refreshed, ["user_id"], cutoff=cutoff)
 
 
-def _label_changes(state: Table) -> DataFrame:
+def _label_changes(state: Table, first_labels: DataFrame) -> DataFrame:
     cutoff = _stored_cutoff(state)
-    first = state.read(state.notes()["first"]).selectExpr("user_id", "risk_label AS previous_risk_label")
     return (
         features.features_from_state(state.read(), cutoff)
-        .join(first, "user_id", "left")
+        .join(first_labels, "user_id", "left")
         .selectExpr(
             "user_id",
             f"{timestamp_sql(cutoff)} AS cutoff",

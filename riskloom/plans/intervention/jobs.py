@@ -1,10 +1,9 @@
 """Protective actions for the live scores, the alerts they raise, and the trail that an audit follows."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.clock import parse_date
 from riskloom.operators import alert_history, drivers, features, interventions
 from riskloom.operators.scores import live_history, live_scores, with_policy
 from riskloom.plans.stages import publish_interventions
@@ -64,9 +63,9 @@ def alert_register_merge(
     applied = register.notes().get("last_run")
     runs = live_history(Inputs(spark, data_dir)["score_log"])
     if applied:
-        runs = runs.where(F.col("run_date") > date.fromisoformat(applied))
+        runs = runs.where(F.col("run_date") > parse_date(applied))
     if through:
-        runs = runs.where(F.col("run_date") <= date.fromisoformat(through))
+        runs = runs.where(F.col("run_date") <= parse_date(through))
     last_run = runs.agg(F.max("run_date")).first()[0]
     if last_run or not register.exists():
         still_open = register.read().where("closed_on IS NULL") if register.exists() else None

@@ -1,12 +1,12 @@
 """The whole chain in one job."""
 
 import logging
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.domain import InputError
+from riskloom.functions.clock import parse_date
 from riskloom.operators.interventions import DUTIES
 from riskloom.plans import stages
 from riskloom.sources.outputs import Outputs
@@ -45,7 +45,7 @@ def risk_monitoring_run(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     chain = {
         "features": partial(stages.feature_stage, inputs, outputs),
-        "training": partial(stages.training_stage, outputs, run_date=run_date and date.fromisoformat(run_date)),
+        "training": partial(stages.training_stage, outputs, run_date=parse_date(run_date)),
         "explanation": partial(stages.explanation_stage, inputs, outputs),
         "intervention": partial(stages.intervention_stage, inputs, outputs),
     }

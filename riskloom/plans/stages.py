@@ -11,18 +11,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.domain import LABELS, SEED
+from riskloom.domain import LABELS, SEED, InputError
 from riskloom.functions.labels import label_id
 from riskloom.ml.boosting import FALLBACK_MODEL, MAIN_MODEL
 from riskloom.ml.models import AnomalyDetector, Classifier
 from riskloom.ml.preprocess import EXCLUDED, MODEL_INPUTS, Preprocessor
 from riskloom.ml.split import class_balance, with_split
 from riskloom.operators import drivers, features, interventions, metrics, overview
-from riskloom.operators.scores import PREDICTION_COLUMNS, with_level
+from riskloom.operators.scores import PREDICTION_COLUMNS, as_log_rows, with_level
 from riskloom.operators.sizing import collect_bounded
 from riskloom.session import side_by_side
 from riskloom.sources.outputs import Outputs, Report
-from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.tables import Inputs, require_nothing_missing
 from riskloom.workspace import checkpoint
 
@@ -43,6 +42,8 @@ def feature_stage(inputs: Inputs, outputs: Outputs) -> DataFrame:
 
 def training_stage(outputs: Outputs, candidates: Sequence[str] = CANDIDATES, run_date: date | None = None) -> DataFrame:
     """Fit the candidates on the stored features, keep the best on held-out users, and publish its predictions."""
+    if not candidates or not set(candidates) <= set(MODELS):
+        raise InputError(f"The candidates must be some of {', '.join(MODELS)}")
     require_nothing_missing(outputs.missing("features"))
     stored = outputs.table("features").read()
     features.check_labels(stored)
@@ -158,8 +159,7 @@ def publish_interventions(recommended: DataFrame, outputs: Outputs) -> DataFrame
 def _publish_predictions(scored: DataFrame, run_date: date, outputs: Outputs) -> DataFrame:
     """Replace the predictions, and enter them in the score log that the dashboard and monitoring jobs read."""
     stored = outputs.table("predictions").replace(scored)
-    logged = stored.withColumn("run_date", F.lit(run_date)).select(*SCHEMAS["score_log"])
-    outputs.table("score_log").replace_partitions(logged, F.col("run_date"))
+    outputs.table("score_log").replace_partitions(as_log_rows(stored, run_date), F.col("run_date"))
     return stored
 
 

@@ -90,8 +90,8 @@ class Output:
             return {"version": 0, "folders": [], "notes": {}}
         return json.loads(files.read_text(self.spark, self._commit_path(version)))
 
-    def _published_state(self, version: int | None = None) -> dict[str, Any]:
-        state = self._state(version)
+    def _published_state(self) -> dict[str, Any]:
+        state = self._state()
         if not state["folders"]:
             raise InputError(f"Nothing is published at {self.path}")
         return state
@@ -125,13 +125,13 @@ class Report(Output):
 class Table(Output):
     """A Parquet table. Keyword arguments of the writing methods are committed with the rows, as notes."""
 
-    def read(self, version: int | None = None) -> DataFrame:
-        state = self._published_state(version)
+    def read(self) -> DataFrame:
+        state = self._published_state()
         reader = self.spark.read.schema(StructType.fromJson(state["schema"]))
         base, *changes = (f"{self.path}/{folder}" for folder in state["folders"])
         if not (changes and state.get("key")):
             return reader.parquet(base, *changes)
-        return overlay(reader.parquet(base), [reader.parquet(folder) for folder in changes], state["key"])
+        return _overlay(reader.parquet(base), [reader.parquet(folder) for folder in changes], state["key"])
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -194,7 +194,7 @@ class Outputs:
         return [path for path in paths if not Output(self.spark, f"{self.folder}/{path}").exists()]
 
 
-def overlay(base: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+def _overlay(base: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """`base` after upserting each of `changes` in turn."""
     numbered = reduce(DataFrame.unionByName, (rows.withColumn("_turn", F.lit(n)) for n, rows in enumerate(changes)))
     newest = numbered

@@ -7,7 +7,6 @@ from riskloom.domain import CLASS_SCORES, HIGH, LABELS, InputError
 from riskloom.ml.boosting import MAIN_MODEL
 from riskloom.ml.models import AnomalyDetector, Classifier
 from riskloom.ml.split import with_split
-from riskloom.operators.scores import LIVE_MODEL_SETTING
 from riskloom.plans import stages
 from riskloom.plans.dashboard.jobs import dashboard_overview
 from riskloom.plans.intervention.jobs import alert_queue
@@ -70,9 +69,8 @@ def test_the_saved_models_reproduce_the_predictions_and_explain_their_margins(fi
     assert margins.join(pushes, "user_id").selectExpr("stddev(margin - pushes)").first()[0] < 1e-9
 
 
-def test_a_run_feeds_the_jobs_that_read_the_logs(spark, medium, finished, configure):
+def test_a_run_feeds_the_jobs_that_read_the_logs(spark, medium, finished):
     users, outputs = finished
-    configure(LIVE_MODEL_SETTING, outputs.document("metrics").read()["selected_model"])
     data = f"{outputs.folder},{medium}"
     assert dashboard_overview(spark, data).first().alerts == users.alert_required.sum()
     assert_same_rows(alert_queue(spark, data), outputs.table("alerts").read())
@@ -108,6 +106,8 @@ def test_stages_name_all_that_they_miss(spark, small, tmp_path):
     inputs, outputs = Inputs(spark, str(tmp_path)), Outputs(spark, str(tmp_path))
     with pytest.raises(InputError, match="predictions, features, top_drivers, intervention_policies"):
         stages.intervention_stage(inputs, outputs)
+    with pytest.raises(InputError, match="some of logistic, boosted, fallback"):
+        stages.training_stage(outputs, ["forest"])
     with pytest.raises(InputError, match="Missing inputs: features"):
         stages.training_stage(outputs)
     features = stages.feature_stage(Inputs(spark, small), outputs)
