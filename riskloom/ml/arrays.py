@@ -28,9 +28,15 @@ def map_inputs(compute: Callable[[np.ndarray], np.ndarray]) -> Column:
     return F.arrow_udf(per_batch, "array<double>").asNondeterministic()("inputs")
 
 
+def exploded(rows: DataFrame, values: Column, keep: Sequence[str] = (), alias: str = "value") -> DataFrame:
+    """The `keep` columns with each element of the array `values`: its position as `input`, and itself as `alias`."""
+    # For the inner form, the optimiser adds a test for emptiness that builds the whole array twice more.
+    return rows.select(*keep, F.posexplode_outer(values).alias("input", alias)).where("input IS NOT NULL")
+
+
 def one_row_per_input(
     rows: DataFrame, values: Column, names: Sequence[str], keep: Sequence[str], alias: str
 ) -> DataFrame:
-    """The `keep` columns, `feature` and `alias`, for each element of the array `values`."""
-    exploded = rows.select(*keep, F.posexplode(values).alias("input", alias))
-    return exploded.select(*keep, constant(list(names), "array<string>")[F.col("input")].alias("feature"), alias)
+    """Like `exploded`, with each position's name as `feature`."""
+    feature = constant(list(names), "array<string>")[F.col("input")].alias("feature")
+    return exploded(rows, values, keep, alias).select(*keep, feature, alias)

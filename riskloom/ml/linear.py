@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations_with_replacement
+from itertools import combinations
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -84,7 +84,8 @@ def _by_lbfgs(rows: DataFrame, weights: np.ndarray, total_weight: float) -> np.n
 
 
 def _by_newton(rows: DataFrame, weights: np.ndarray, width: int) -> np.ndarray:
-    class_ids = range(len(weights))
+    unit = np.eye(len(weights))
+    contrasts = {(a, b): np.outer(unit[a] - unit[b], unit[a] - unit[b]) for a, b in combinations(range(len(unit)), 2)}
     penalised = np.tile(np.arange(1 + width) > 0, len(weights))
     # Moving all intercepts alike changes nothing. Some curvature in that direction keeps the system solvable.
     curvature = np.diag(penalised * 1.0) + np.outer(~penalised, ~penalised)
@@ -92,8 +93,8 @@ def _by_newton(rows: DataFrame, weights: np.ndarray, width: int) -> np.ndarray:
     with cached_blocks(rows) as blocks:
         for _ in range(MAX_ITERATIONS):
             at_trial = partial(_loss_sums, search.trial.reshape(len(weights), -1), weights)
-            sums = summed(blocks, at_trial, len(weights) ** 2).collectAsMap()
-            hessian = np.block([[sums[min(a, b), max(a, b)] for b in class_ids] for a in class_ids])
+            sums = summed(blocks, at_trial, len(contrasts) + 2).collectAsMap()
+            hessian = sum(np.kron(contrast, sums[pair]) for pair, contrast in contrasts.items())
             shrunk = search.trial * penalised
             search.advance(sums["loss"] + shrunk @ shrunk / 2, sums["gradient"].ravel() + shrunk, hessian + curvature)
             if search.converged:
@@ -102,7 +103,7 @@ def _by_newton(rows: DataFrame, weights: np.ndarray, width: int) -> np.ndarray:
 
 
 def _loss_sums(parameters: np.ndarray, class_weights: np.ndarray, blocks: Iterable[Block]) -> Iterable[tuple]:
-    """One partition's weighted log loss, its gradient, and its Hessian by pair of classes."""
+    """One partition's weighted log loss, its gradient, and its curvature between each pair of classes."""
     sums = defaultdict(float)
     for values, class_ids, _ in blocks:
         design = np.vstack([np.ones(len(class_ids)), values])
@@ -112,6 +113,7 @@ def _loss_sums(parameters: np.ndarray, class_weights: np.ndarray, blocks: Iterab
         scores = np.exp(log_scores)
         sums["loss"] -= (weights * truth * log_scores).sum()
         sums["gradient"] += (weights * (scores - truth)) @ design.T
-        for a, b in combinations_with_replacement(range(len(parameters)), 2):
-            sums[a, b] += (design * (weights * scores[a] * ((a == b) - scores[b]))) @ design.T
+        for a, b in combinations(range(len(parameters)), 2):
+            scaled = design * np.sqrt(weights * scores[a] * scores[b])
+            sums[a, b] += scaled @ scaled.T
     return sums.items()

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import DAY, HOUR, day_of, epoch_seconds, in_last_days, seconds_between
+from riskloom.functions.clock import DAY, HOUR, day_of, epoch_seconds, seconds_between
 from riskloom.functions.money import cents, from_cents
 from riskloom.operators.skew import hot_users, running_per_user
-from riskloom.operators.windows import latest_start
+from riskloom.operators.windows import latest_start, recent
 
 # A session that starts within this many hours of a losing one is a return.
 RETURN_HOURS = 24
@@ -75,10 +75,10 @@ def losing_runs(sessions: DataFrame) -> DataFrame:
 
 def worst_days(sessions: DataFrame, days: int = 30) -> DataFrame:
     """How much of each user's recent losses fell on their worst day and their three worst days."""
-    recent = attributable(sessions).where(in_last_days("session_start", latest_start(sessions), days))
     worst_first = Window.partitionBy("user_id").orderBy(F.desc("lost"), "day")
     return (
-        recent.groupBy("user_id", day_of("session_start").alias("day"))
+        recent(attributable(sessions), latest_start(sessions), days)
+        .groupBy("user_id", day_of("session_start").alias("day"))
         .agg(F.sum(cents("net_loss")).alias("lost"))
         .where("lost > 0")
         .withColumn("place", F.row_number().over(worst_first))

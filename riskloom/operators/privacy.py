@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import day_of, in_last_days
+from riskloom.functions.clock import day_of
 from riskloom.operators.losses import attributable
 from riskloom.operators.skew import hot_users, salted_join
-from riskloom.operators.windows import latest_start
+from riskloom.operators.windows import latest_start, recent
 
 EXPORTED = (
     "channel",
@@ -25,9 +25,9 @@ def pseudonym(identifier: str, secret: str) -> Column:
 
 def pseudonymised_sessions(sessions: DataFrame, accounts: DataFrame, secret: str, retention_days: int) -> DataFrame:
     """Distinct recent sessions with keyed hashes for ids, dates for times, and only the age band of the account."""
-    recent = attributable(sessions).where(in_last_days("session_start", latest_start(sessions), retention_days))
-    rows = recent.select("session_id", "user_id", day_of("session_start").alias("session_date"), *EXPORTED).distinct()
-    return salted_join(rows, accounts.select("user_id", "age_band"), hot_users(recent), "session_id", "left").select(
+    kept = recent(attributable(sessions), latest_start(sessions), retention_days)
+    rows = kept.select("session_id", "user_id", day_of("session_start").alias("session_date"), *EXPORTED).distinct()
+    return salted_join(rows, accounts.select("user_id", "age_band"), hot_users(kept), "session_id", "left").select(
         pseudonym("session_id", secret).alias("session_key"),
         pseudonym("user_id", secret).alias("user_key"),
         "session_date",

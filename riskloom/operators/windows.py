@@ -6,7 +6,7 @@ as bit masks, which keeps both aggregations fixed in width and inside generated
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -98,6 +98,17 @@ def latest_start(sessions: DataFrame) -> datetime | None:
     return sessions.agg(F.max("session_start")).collect()[0][0]
 
 
+def recent(sessions: DataFrame, end: datetime | None, days: int) -> DataFrame:
+    """The sessions that start in (end - days, end].
+
+    Spark cannot skip Parquet data by a zone-less timestamp. So if the table also has the start's `session_date`,
+    as a partition or a column, the period is stated for that too.
+    """
+    if end and "session_date" in sessions.columns:
+        sessions = sessions.where(F.col("session_date").between(end.date() - timedelta(days), end.date()))
+    return sessions.where(in_last_days("session_start", end, days))
+
+
 def with_totals(
     users: DataFrame, sessions: DataFrame, cutoff: datetime | None, windows: Mapping[str, Span]
 ) -> DataFrame:
@@ -171,7 +182,7 @@ def _banded(sessions: DataFrame, cutoff: datetime | None, spans: Iterable[Span])
     oldest_first = edges(spans)[::-1]
     sessions = sessions.where(f"user_id IS NOT NULL AND session_start <= {end}")
     if all(span.far is not None for span in spans):
-        sessions = sessions.where(in_last_days("session_start", cutoff, oldest_first[0]))
+        sessions = recent(sessions, cutoff, oldest_first[0])
     branches = " ".join(f"WHEN session_start <= {end} - INTERVAL {edge} DAYS THEN {edge}" for edge in oldest_first)
     return sessions.selectExpr("*", f"CASE {branches} END AS band")
 

@@ -12,8 +12,8 @@ WITH pairs AS (
     JOIN (FROM {window_measures} WHERE window_name = 'hist_before_7d') AS past USING (user_id)
 ),
 ratios AS (
-    SELECT user_id, [least(greatest(coalesce(p[1] / nullif(p[2] + 1e-6, 0), 0), 0), 10) FOR p IN pairs] AS ratio
-    FROM pairs
+    SELECT user_id, [if(quotient > 0, least(quotient, 10), 0) FOR quotient IN quotients] AS ratio
+    FROM (SELECT user_id, [p[1] / nullif(p[2] + 1e-6, 0) FOR p IN pairs] AS quotients FROM pairs)
 )
 SELECT
     user_id,

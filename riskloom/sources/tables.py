@@ -116,13 +116,13 @@ def _mismatches(stored: Mapping[str, str], name: str) -> list[str]:
 
 
 def _conformed(rows: DataFrame, name: str) -> DataFrame:
-    """Exactly the declared columns, with nulls for optional ones that are not there."""
+    """The declared columns, with nulls for optional ones that are not there, and a date partition if there is one."""
     stored, declared = dict(rows.dtypes), SCHEMAS[name]
     _refuse(_mismatches(stored, name))
     if list(stored) == list(declared):
         return rows
     absent = {column: data_type for column, data_type in declared.items() if column not in stored}
-    return rows.selectExpr("*", *_nulls(absent)).select(*declared)
+    return rows.selectExpr("*", *_nulls(absent)).select(*declared, *stored.keys() & {"session_date"})
 
 
 def _nulls(columns: Mapping[str, str]) -> list[str]:

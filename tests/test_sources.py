@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from riskloom import workspace
 from riskloom.domain import InputError
 from riskloom.operators.scores import LIVE_MODEL_SETTING
+from riskloom.plans.catalog import all_jobs
 from riskloom.plans.features.jobs import rule_risk_labels
 from riskloom.plans.scoring.jobs import prediction_scores
 from riskloom.sources import outputs
 from riskloom.sources.outputs import CSV_WRITE_OPTIONS, Document, Report, Table
 from riskloom.sources.tables import Inputs
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, by_definition, rows_of
 from tests.tables import POLICIES, accounts, frame, session, write_tables
 
 
@@ -38,6 +39,27 @@ def test_csv_columns_are_found_by_name_and_arrival_times_are_optional(spark, awk
     assert_same_rows(rule_risk_labels(spark, data), rule_risk_labels(spark, awkward))
 
 
+@pytest.fixture(scope="module")
+def partitioned(spark, awkward, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("partitioned")
+    sessions = Inputs(spark, awkward)["play_sessions"].selectExpr("*", "date(session_start) AS session_date")
+    sessions.write.partitionBy("session_date").parquet(f"{folder}/play_sessions.parquet")
+    return f"{folder},{awkward}"
+
+
+@pytest.mark.parametrize("name", ["rule_risk_labels", "window_measures_as_of", "loss_concentration"])
+def test_date_partitions_outside_the_windows_are_skipped(spark, awkward, partitioned, capsys, name):
+    result = all_jobs()[name](spark, partitioned)
+    result.explain("formatted")
+    assert "PartitionFilters: [isnotnull(session_date" in capsys.readouterr().out
+    assert_same_rows(result, by_definition(name, awkward))
+
+
+@pytest.mark.parametrize("name", ["upsert_sessions", "daily_user_series", "stream_daily_totals"])
+def test_date_partitions_change_no_result(spark, awkward, partitioned, name):
+    assert_same_rows(all_jobs()[name](spark, partitioned), by_definition(name, awkward))
+
+
 def test_audit_profiles_are_optional(spark, tmp_path):
     data = write_tables(tmp_path, user_accounts=accounts("a"), play_sessions=[session("a")])
     assert rows_of(rule_risk_labels(spark, data), "cancelled_limit_recently", "risk_label") == [(0, "low")]
