@@ -5,37 +5,45 @@ window in the state store for that would be dear. A narrow Parquet table holds t
 recomputes its own surroundings with the batch operators.
 """
 
-from collections.abc import Iterable
-from datetime import date, timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.sizing import small_copy
+from riskloom.operators.sizing import broadcast_if_small, small_copy
 from riskloom.sources.outputs import Table
 from riskloom.streaming.sinks import append_once
 
 
-def remember(batch: DataFrame, batch_id: int, history: Table) -> DataFrame:
-    """Add the batch to `history`, and return all sessions seen so far."""
-    # In date order, Parquet's statistics let later batches skip most of the file.
-    append_once(history, batch.sortWithinPartitions("session_date"), batch_id)
-    return history.read()
-
-
-def surroundings(batch: DataFrame, batch_id: int, history: Table, days: int) -> tuple[DataFrame, list[date]]:
-    """Remember the batch. Returns the sessions within `days` of it, and the batch's own dates.
-
-    Whenever a user's date is included, all their sessions of that date are.
-    """
-    dates = [row.session_date for row in batch.select("session_date").distinct().collect()]
-    nearby = remember(batch, batch_id, history).where(near("session_date", dates, range(-days, days + 1)))
-    users = small_copy(batch.select("user_id").distinct())
-    return nearby if users is None else nearby.join(users, "user_id", "left_semi"), dates
-
-
-def near(column: str, dates: Iterable[date], offsets: range) -> Column:
-    """Whether the column is one of `dates` moved by one of `offsets` days."""
-    wanted = sorted({day + timedelta(offset) for day in dates for offset in offsets})
-    literals = ", ".join(f"DATE '{day}'" for day in wanted)
-    return F.expr(f"{column} IN ({literals or 'NULL'})")
+class Arrival:
+    """A batch of sessions, each with its `session_date`. Creating it adds the batch to `history`."""
+
+    def __init__(self, batch: DataFrame, batch_id: int, history: Table):
+        # In date order, Parquet's statistics let later batches skip most of the file.
+        append_once(history, batch.sortWithinPartitions("session_date"), batch_id)
+        self.batch = batch
+        self.seen_so_far = history.read()
+        self.is_first = batch_id == 0
+
+    def surroundings(self, days: int) -> DataFrame:
+        """At least the sessions within `days` of one that just arrived for their user, in whole dates per user."""
+        if self.is_first:
+            return self.seen_so_far
+        wanted = self._user_dates(-days, days)
+        dates = [row.session_date for row in wanted.select("session_date").distinct().collect()]
+        nearby = self.seen_so_far.where(F.col("session_date").isin(dates))
+        few = small_copy(wanted)
+        return nearby if few is None else nearby.join(few, wanted.columns, "left_semi")
+
+    def affected(self, windows: DataFrame, start: str, days: int) -> DataFrame:
+        """The per-user `windows` of so many `days` from the date `start` that hold a session of this batch."""
+        if self.is_first:
+            return windows
+        starts = self._user_dates(1 - days, 0).withColumnRenamed("session_date", start)
+        return windows.join(broadcast_if_small(starts), starts.columns, "left_semi")
+
+    def _user_dates(self, first_offset: int, last_offset: int) -> DataFrame:
+        return (
+            self.batch.select("user_id", "session_date")
+            .distinct()
+            .selectExpr("*", f"explode(sequence({first_offset}, {last_offset})) AS days")
+            .selectExpr("user_id", "date_add(session_date, days) AS session_date")
+        )

@@ -16,7 +16,7 @@ from riskloom.operators.scores import live_history, with_policy
 from riskloom.operators.windows import latest_start
 from riskloom.sources.outputs import Outputs, Table
 from riskloom.sources.tables import Inputs
-from riskloom.streaming.history import near, remember, surroundings
+from riskloom.streaming.history import Arrival
 from riskloom.streaming.sinks import appends, catch_up, each_batch, once_per_session, upserts
 
 _LABEL_COLUMNS = ("sessions_7d", "sessions_30d", "net_loss_7d", "deposit_amount_7d", "risk_score_rule", "risk_label")
@@ -69,12 +69,12 @@ def stream_trailing_activity(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     history, table = outputs.table("trailing_activity_history"), outputs.table("trailing_activity")
-    reach = activity.WINDOW_DAYS - 1
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        nearby, dates = surroundings(batch, batch_id, history, reach)
-        touched = activity.busy_weeks(nearby.distinct()).where(near("window_start", dates, range(-reach, 1)))
-        table.upsert(touched, ["user_id", "window_start"], batch_id=batch_id)
+        arrival = Arrival(batch, batch_id, history)
+        windows = activity.busy_weeks(arrival.surroundings(activity.WINDOW_DAYS - 1).distinct())
+        changed = arrival.affected(windows, "window_start", activity.WINDOW_DAYS)
+        table.upsert(changed, ["user_id", "window_start"], batch_id=batch_id)
 
     sessions = _dated(losses.attributable(inputs.stream("play_sessions", files_per_batch)))
     needed = sessions.select("session_id", "user_id", "session_date", "net_loss", "deposit_amount")
@@ -113,7 +113,8 @@ def stream_loss_returns(
         return losses.returns_after_loss(sessions, hot).where("is_return = 1").drop("is_return", "reported_return")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        nearby, _ = surroundings(batch, batch_id, history, days=1)
+        # At the rim of the surroundings a return can be missed, but it is stored already. None can be found wrongly.
+        nearby = Arrival(batch, batch_id, history).surroundings(days=1)
         table.upsert(returns(nearby), ["session_id"], batch_id=batch_id)
 
     sessions = _dated(losses.attributable(inputs.stream("play_sessions", files_per_batch)))
@@ -140,7 +141,7 @@ def stream_rule_labels(
     def relabel(batch: DataFrame, batch_id: int) -> None:
         old_cutoff = parse_moment(table.notes().get("cutoff"))
         cutoff = max(filter(None, [old_cutoff, latest_start(batch)]), default=None)
-        users, sessions = accounts, remember(batch, batch_id, history)
+        users, sessions = accounts, Arrival(batch, batch_id, history).seen_so_far
         if old_cutoff:
             sessions = sessions.where(F.col("session_date") >= old_cutoff.date() - timedelta(features.RULE_DAYS))
         if table.exists():

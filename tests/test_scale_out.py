@@ -116,15 +116,7 @@ def test_results_do_not_depend_on_who_counts_as_hot(spark, awkward, monkeypatch,
 
 
 @pytest.mark.parametrize(
-    "name",
-    [
-        "upsert_sessions",
-        "intervention_effect",
-        "score_drift",
-        "analyst_workload",
-        "confusion_matrix",
-        "stream_loss_returns",
-    ],
+    "name", ["upsert_sessions", "intervention_effect", "score_drift", "analyst_workload", "confusion_matrix"]
 )
 def test_results_do_not_depend_on_what_fits_a_broadcast(spark, awkward, monkeypatch, name):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)

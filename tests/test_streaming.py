@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.definitions import definition
-from riskloom.operators import feed
+from riskloom.operators import feed, sizing
 from riskloom.sources.outputs import Outputs, Table
 from riskloom.sources.tables import Inputs
 from riskloom.streaming import jobs
@@ -59,6 +59,16 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, awkward, tmp_path, mo
     assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
 
 
+@pytest.mark.parametrize("name", ["stream_trailing_activity", "stream_loss_returns", "stream_rule_labels"])
+def test_batches_too_large_to_broadcast(spark, awkward, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
+    rows = awkward_tables()["play_sessions"]
+    for batch in (rows[12:], rows[:12]):
+        add_file(tmp_path, "play_sessions", batch)
+    result = getattr(jobs, name)(spark, static_tables(tmp_path), files_per_batch=1)
+    assert_same_rows(result, by_definition(name, awkward))
+
+
 @pytest.mark.parametrize("name", SOURCES)
 def test_before_any_file_has_arrived(spark, idle, tmp_path, name):
     (tmp_path / f"{SOURCES[name]}.parquet").mkdir()
