@@ -44,17 +44,24 @@ class SavedTrees:
         return _predictions(self._inputs(features), self.ensemble.margins())
 
     def attributions(self, features: DataFrame) -> DataFrame:
-        """Per user and feature of the high class's trees: `contribution`, with `base_value` and `margin_high`."""
+        """Per user and feature of the high trees: `value`, `contribution`, `base_value` and `margin_high`."""
         high = self.ensemble.of_class(HIGH)
         used = {self.columns[split.input] for leaf in high.leaves for split in leaf.splits}
-        rows = self._inputs(features).select(
-            "user_id", high.margins()[HIGH].alias("margin_high"), high.contributions(HIGH).alias("contributions")
+        rows = self._inputs(features).withColumns(
+            {"margin_high": high.margins()[HIGH], "contributions": high.contributions(HIGH)}
         )
+        pairs = F.arrays_zip("inputs", "contributions")
         return (
-            one_row_per_input(rows, F.col("contributions"), self.columns, ["user_id", "margin_high"], "contribution")
+            one_row_per_input(rows, pairs, self.columns, ["user_id", "margin_high"], "pair")
             .where(F.col("feature").isin(*used))
-            .withColumn("base_value", F.lit(high.base_value(HIGH)))
-            .select("user_id", "feature", "contribution", "base_value", "margin_high")
+            .select(
+                "user_id",
+                "feature",
+                F.col("pair.inputs").alias("value"),
+                F.col("pair.contributions").alias("contribution"),
+                F.lit(high.base_value(HIGH)).alias("base_value"),
+                "margin_high",
+            )
         )
 
     def _inputs(self, features: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.domain import SEED
 from riskloom.functions.literals import constant
-from riskloom.operators.ordering import ranked
+from riskloom.operators.ordering import ranked, running_totals
 from riskloom.operators.sizing import broadcast_if_small
 
 DRIVERS_PER_USER = 5
@@ -91,6 +91,28 @@ def importance(attributions: DataFrame, phrases: DataFrame, users: int | None =
     )
 
 
+def push_by_value(attributions: DataFrame) -> DataFrame:
+    """Contributions by decile of the feature's own `value`. Equal values share the decile of the first of them."""
+    per_value = attributions.groupBy("feature", "value").agg(
+        F.expr("count(*) AS users"),
+        F.expr("sum(contribution) AS pushes"),
+        F.expr("min(contribution) AS least"),
+        F.expr("max(contribution) AS most"),
+    )
+    return (
+        running_totals(per_value, ["users"], ["value"], ["feature"])
+        .groupBy("feature", F.expr("int(10 * (users_so_far - users) DIV users_total + 1) AS decile"))
+        .agg(
+            F.expr("sum(users) AS users"),
+            F.expr("min(value) AS min_value"),
+            F.expr("max(value) AS max_value"),
+            F.expr("min(least) AS min_contribution"),
+            F.expr("sum(pushes) / sum(users) AS mean_contribution"),
+            F.expr("max(most) AS max_contribution"),
+        )
+    )
+
+
 def sample_of_users(attributions: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """All rows of `size` users. A hash of the id decides, so the same users give the same sample."""
     ticket = F.md5(F.concat(F.lit(f"{seed}:"), "user_id"))

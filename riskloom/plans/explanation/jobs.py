@@ -29,8 +29,12 @@ def explain_saved_model(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's high margin under the saved tree model, split exactly among the features by Shapley values."""
-    inputs = Inputs(spark, data_dir)
-    return SavedTrees.load(inputs["model_leaves"]).attributions(user_features(*inputs.raw()))
+    return _tree_attributions(Inputs(spark, data_dir)).drop("value")
+
+
+def attribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether low or high values of each feature push towards high risk under the saved tree model, over all users."""
+    return drivers.push_by_value(_tree_attributions(Inputs(spark, data_dir)))
 
 
 def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +83,7 @@ def explanation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     alerts = live_scores(inputs["score_log"]).where("alert_required = 1")
     return drivers.coverage(alerts, inputs["attribution_log"], inputs["driver_phrases"])
+
+
+def _tree_attributions(inputs: Inputs) -> DataFrame:
+    return SavedTrees.load(inputs["model_leaves"]).attributions(user_features(*inputs.raw()))

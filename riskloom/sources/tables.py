@@ -23,7 +23,8 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.folders = [folder.rstrip("/") for folder in str(data_dir).split(",")]
+        listed = "," in str(data_dir) and not files.exists(spark, str(data_dir))
+        self.folders = [folder.rstrip("/") for folder in (data_dir.split(",") if listed else [str(data_dir)])]
 
     def __getitem__(self, name: str) -> DataFrame:
         path = self._required_path(name)
