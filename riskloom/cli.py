@@ -15,6 +15,7 @@ from riskloom.sources.outputs import Report, Table
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job and return the exit code."""
     options = vars(_parser().parse_args(arguments))
     job, show, to_table, to_csv = (options.pop(name) for name in ("job", "show", "to_table", "to_csv"))
     logging.basicConfig(format="%(levelname)s %(message)s")

@@ -19,6 +19,7 @@ NIGHT_HOURS = (22, 23, 0, 1, 2, 3)
 
 
 def parse_moment(text: str | None) -> datetime | None:
+    """An ISO date or time from an argument or a note; None stays None."""
     try:
         return datetime.fromisoformat(text) if text else None
     except ValueError as error:

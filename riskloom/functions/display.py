@@ -40,4 +40,5 @@ def percent(fraction: str) -> Column:
 
 
 def yes_no(flag: str) -> Column:
+    """1 is 'Sí' and 0 is 'No'."""
     return _or_dash(f"CASE WHEN {flag} = 1 THEN 'Sí' WHEN {flag} IS NOT NULL THEN 'No' END")

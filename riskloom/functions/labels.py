@@ -15,10 +15,12 @@ def label_id(label: str) -> Column:
 
 
 def label_name(class_id: str) -> Column:
+    """The inverse of `label_id`."""
     return F.expr(f"get(array{LABELS}, {class_id})")
 
 
 def label_es(label: str) -> Column:
+    """The label as the monitor shows it."""
     branches = " ".join(f"WHEN '{name}' THEN '{shown}'" for name, shown in LABELS_ES.items())
     return F.expr(f"CASE {label} {branches} END")
 

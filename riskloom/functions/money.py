@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 
 def cents(amount: str) -> Column:
+    """An amount of at most two decimals as a whole number of cents."""
     return F.expr(f"bigint(rint(({amount}) * 100))")
 
 

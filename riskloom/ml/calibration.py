@@ -30,6 +30,7 @@ def fit_isotonic(audited: DataFrame) -> IsotonicRegressionModel | None:
 
 
 def with_calibrated_score(scores: DataFrame, mapping: IsotonicRegressionModel | None) -> DataFrame:
+    """Add `calibrated_score`, which is null without a map."""
     return mapping.transform(scores) if mapping else scores.selectExpr("*", "double(NULL) AS calibrated_score")
 
 

@@ -34,6 +34,7 @@ class LinearModel:
     coefficients: list[list[float]]
 
     def margins(self) -> Column:
+        """An array with the margin of each class."""
         sums = (
             F.aggregate(self.contributions(class_id), F.lit(intercept), lambda total, term: total + term)
             for class_id, intercept in enumerate(self.intercepts)

@@ -76,6 +76,7 @@ class AnomalyDetector:
 
     @classmethod
     def fit(cls, training: DataFrame, preprocessor: Preprocessor) -> "AnomalyDetector":
+        """Grow the forest, then set the threshold from the scores of all training users."""
         rows = preprocessor.transform(training)
         forest = fit_isolation_forest(rows)
         scores = rows.select(forest.isolation_score().alias("score"))

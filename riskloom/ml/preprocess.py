@@ -24,6 +24,7 @@ MAX_CATEGORIES = 20_000
 
 
 def text_columns(features: DataFrame, inputs: Sequence[str]) -> list[str]:
+    """The inputs that are categories rather than numbers."""
     types = dict(features.dtypes)
     return [name for name in inputs if types[name] in ("string", "boolean")]
 
@@ -97,6 +98,7 @@ class Preprocessor:
 
     @property
     def columns(self) -> list[str]:
+        """The feature columns that `transform` needs."""
         return [*self.numeric, *self.categorical]
 
     @property

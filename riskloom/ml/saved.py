@@ -30,6 +30,7 @@ class SavedTrees:
 
     @classmethod
     def load(cls, leaves: DataFrame) -> "SavedTrees":
+        """From a `model_leaves` table. Leaves are ordered by id, so margins add up the same way every time."""
         rows = collect_bounded(leaves.where(f"class_label IN {LABELS}"), MAX_LEAVES, "leaves in the saved model")
         columns = sorted({split.feature for row in rows for split in row.splits})
         position = {name: index for index, name in enumerate(columns)}
@@ -41,6 +42,7 @@ class SavedTrees:
         return cls(columns, TreeEnsemble([leaf(row) for row in sorted(rows, key=lambda row: row.leaf_id)]))
 
     def score(self, features: DataFrame) -> DataFrame:
+        """Per user: the margins, class probabilities, winning label and its probability."""
         return _predictions(self._inputs(features), self.ensemble.margins())
 
     def attributions(self, features: DataFrame) -> DataFrame:
@@ -77,9 +79,11 @@ class SavedLinear:
 
     @classmethod
     def load(cls, terms: DataFrame) -> "SavedLinear":
+        """From a `model_terms` table."""
         return cls(sorted(collect_bounded(terms, MAX_TERMS, "terms in the saved model"), key=lambda row: row.term))
 
     def score(self, features: DataFrame) -> DataFrame:
+        """Per user: the margins, class probabilities, winning label and its probability. Nothing is refitted."""
         scaling = constant([[term.centre, term.spread] for term in self.terms], "array<array<double>>")
         inputs = F.zip_with(_term_values(features, self.terms), scaling, lambda value, by: (value - by[0]) / by[1])
         model = LinearModel([0.0] * len(LABELS), [[term[f"coef_{label}"] for term in self.terms] for label in LABELS])

@@ -37,6 +37,8 @@ class Leaf(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeEnsemble:
+    """The leaves of all trees. Their splits refer to positions in the `inputs` column."""
+
     leaves: list[Leaf]
 
     @classmethod
@@ -44,6 +46,7 @@ class TreeEnsemble:
         return cls([Leaf(class_id, value, [Split(*split) for split in splits]) for class_id, value, splits in leaves])
 
     def margins(self) -> Column:
+        """An array with the margin of each class: the sum of the leaves that the user reaches."""
         def per_class(values: np.ndarray) -> np.ndarray:
             margins = np.zeros((len(LABELS), values.shape[1]))
             for leaf in self.leaves:

@@ -8,6 +8,7 @@ from riskloom.domain import InputError
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], needed_by: str) -> None:
+    """Stop with one error that names all missing columns."""
     missing = sorted(set(columns) - set(rows.columns))
     if missing:
         raise InputError(f"Columns missing for {needed_by}: {', '.join(missing)}")

@@ -53,6 +53,7 @@ def strongest(attributions: DataFrame) -> DataFrame:
 
 
 def labelled_drivers(attributions: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Each user's `strongest` contributions with their labels."""
     return with_labels(strongest(attributions), phrases)
 
 
@@ -74,6 +75,7 @@ def one_line_per_user(drivers: DataFrame) -> DataFrame:
 
 
 def with_driver_lines(users: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Add the columns of `one_line_per_user`, with a stand-in text for users without drivers."""
     lines = one_line_per_user(drivers)
     return users.join(lines, "user_id", "left").fillna(NO_DRIVER, ["main_driver", "main_drivers"])
 

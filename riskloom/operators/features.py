@@ -64,6 +64,7 @@ def feature_state(
 
 
 def features_from_state(state: DataFrame, cutoff: datetime | None) -> DataFrame:
+    """The feature table for rows of `feature_state` that are current at `cutoff`."""
     return state.withColumn("days_since_last_session", _days_since(cutoff)).selectExpr(*FEATURE_COLUMNS)
 
 

@@ -20,6 +20,7 @@ EXPORTED = (
 
 
 def pseudonym(identifier: str, secret: str) -> Column:
+    """The same id and secret always give the same pseudonym, so exports can be linked over time."""
     return F.sha2(F.concat(F.lit(f"{secret}:"), identifier), 256)
 
 

@@ -46,6 +46,7 @@ def dashboard_overview(spark: SparkSession, data_dir: str, output_dir: str | Non
     pages = {
         "users_per_level": overview.users_per_level(headline),
         "users_per_action": overview.users_per_action(assigned).orderBy(F.desc("users")),
+        "interventions": overview.summary_for_display(interventions.action_summary(assigned)),
         "alerts_per_channel": per_channel,
         "channel_options": overview.channel_options(per_channel),
         "top_drivers": importance.where(f"importance_rank <= {OVERVIEW_DRIVERS}"),

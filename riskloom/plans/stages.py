@@ -34,7 +34,8 @@ CANDIDATES = ("boosted", "logistic")
 
 def feature_stage(inputs: Inputs, outputs: Outputs) -> DataFrame:
     """Check the raw tables, then publish the feature table and its summary."""
-    inputs.validate("user_accounts", "play_sessions")
+    audit = [] if inputs.missing("audit_profiles") else ["audit_profiles"]
+    inputs.validate("user_accounts", "play_sessions", *audit)
     stored = publish_features(features.user_features(*inputs.raw()), outputs)
     outputs.report("feature_summary").write(features.label_summary(stored), decimals=4)
     return stored
@@ -92,6 +93,7 @@ def intervention_stage(inputs: Inputs, outputs: Outputs) -> DataFrame:
 
 
 def publish_features(rows: DataFrame, outputs: Outputs) -> DataFrame:
+    """Check the feature table before it is written, and return it as stored."""
     features.check_feature_columns(rows)
     return outputs.table("features").replace(rows)
 

@@ -191,6 +191,7 @@ class Outputs:
         return Document(self.spark, f"{self.folder}/models/{name}")
 
     def missing(self, *paths: str) -> list[str]:
+        """Those of the outputs at `paths` that have not been published."""
         return [path for path in paths if not Output(self.spark, f"{self.folder}/{path}").exists()]
 
 

@@ -74,6 +74,7 @@ def test_every_line_is_stored_once_however_often_ingestion_runs(spark, tmp_path)
 def test_a_folder_of_csv_files_is_ingested_with_line_numbers(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 1_500)
     sessions = [session("a", number, product_type="tómbola") for number in range(120)]
+    # The broken last line of each file is made up for the test.
     for site, lines in {"north": [*map(as_line, sessions), "cut off"], "south": [as_line(sessions[0]), ""]}.items():
         (tmp_path / "drop" / site).mkdir(parents=True)
         (tmp_path / "drop" / site / "day.csv").write_text("\n".join([HEADER, *lines, ""]), encoding="utf-8")
