@@ -9,7 +9,7 @@ from riskloom.domain import LABELS, InputError
 from riskloom.functions.clock import DAY, seconds_between, timestamp_sql
 from riskloom.functions.ratios import change_ratio
 from riskloom.operators import windows
-from riskloom.operators.columns import require_columns
+from riskloom.operators.columns import available, require_columns
 from riskloom.operators.rule import SIGNS, apply_rule
 from riskloom.operators.windows import MEASURES, WINDOWS
 from riskloom.sources.schemas import SCHEMAS
@@ -71,7 +71,8 @@ def features_from_state(state: DataFrame, cutoff: datetime | None) -> DataFrame:
 def changed_accounts(accounts: DataFrame, audit: DataFrame | None, state: DataFrame) -> DataFrame:
     """The users who are not in the stored `state`, or whose account or audit values differ from it."""
     users = _users(accounts, audit)
-    return users.subtract(state.select(*users.columns)).select("user_id")
+    stored = available(state, users.columns)
+    return users.select(stored).subtract(state.select(stored)).select("user_id")
 
 
 def user_behaviour(

@@ -86,6 +86,6 @@ def as_log_rows(predictions: DataFrame, run_date: date) -> DataFrame:
 
 
 def _is_live(score_log: DataFrame) -> Column:
-    """The session may name the live model; else a log written by `as_log_rows` names its own."""
-    default = score_log.schema["model"].metadata.get("live", LIVE_MODEL)
-    return F.col("model") == score_log.sparkSession.conf.get(LIVE_MODEL_SETTING, default)
+    """A log written by `as_log_rows` names its own live model. For any other, the session may."""
+    configured = score_log.sparkSession.conf.get(LIVE_MODEL_SETTING, LIVE_MODEL)
+    return F.col("model") == score_log.schema["model"].metadata.get("live", configured)

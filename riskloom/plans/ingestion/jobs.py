@@ -1,19 +1,18 @@
 """Taking sessions in, checking the raw tables and handing data out."""
 
 import logging
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.clock import parse_moment, timestamp_sql
-from riskloom.operators import features, feed, privacy, quality, refresh
-from riskloom.operators.windows import WINDOWS, latest_start
+from riskloom.domain import InputError
+from riskloom.operators import feed, privacy, quality
+from riskloom.plans.ingestion.stores import FeatureStore, merge_sessions
 from riskloom.session import side_by_side
 from riskloom.sources.deliveries import DeliveryLedger, read_delivered_lines
-from riskloom.sources.outputs import Outputs, Table
+from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Inputs
-from riskloom.workspace import checkpoint, materialize
+from riskloom.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +76,7 @@ def upsert_sessions(
     rows = feed.good_rows(_feed_lines(spark, data_dir, csv_folder))
     if not sessions.exists():
         sessions.replace(feed.as_stored(Inputs(spark, data_dir)["play_sessions"]))
-    _merge(sessions, feed.session_changes(sessions.read(), rows))
+    merge_sessions(sessions, feed.session_changes(sessions.read(), rows))
     return sessions.read().drop("line_id")
 
 
@@ -89,24 +88,10 @@ def incremental_feature_refresh(
     Only users whose account or sessions changed, or who have a session that a moving window edge passed over, are
     recomputed and written. The result is that of a full rebuild, in whatever portions and order the feed comes.
     """
-    outputs = Outputs(spark, output_dir)
-    accounts, played, audit = Inputs(spark, data_dir).raw()
-    tables = {name: outputs.table(f"refresh/{name}") for name in ("sessions", "features", "first_labels")}
-    sessions, state, first_labels = tables.values()
-    ledger = DeliveryLedger(outputs.table("refresh/deliveries"), tables)
-    if not state.exists():
-        stored, cutoff = sessions.replace(feed.as_stored(played)), latest_start(played)
-        first = state.replace(features.feature_state(accounts, stored, audit, cutoff), cutoff=cutoff)
-        first_labels.replace(first.selectExpr("user_id", "risk_label AS previous_risk_label"))
-
-    lines = ledger.pending(_feed_lines(spark, data_dir, csv_folder))
-    if lines is not None:
-        changes = materialize(feed.session_changes(sessions.read(), feed.good_rows(lines)))
-        _merge(sessions, changes)
-        owners = changes.where("merge_action != 'unchanged'").selectExpr("explode(array(user_id, previous_user_id))")
-        _refresh_features(state, owners.toDF("user_id"), accounts, sessions.read(), audit)
-        ledger.record(lines)
-    return _label_changes(state, first_labels.read())
+    accounts, sessions, audit = Inputs(spark, data_dir).raw()
+    store = FeatureStore(Outputs(spark, output_dir), accounts, audit)
+    store.update(sessions, _feed_lines(spark, data_dir, csv_folder))
+    return store.label_changes()
 
 
 def pseudonymised_export(
@@ -121,7 +106,9 @@ def pseudonymised_export(
     Each run replaces the whole export, so dates past the retention period leave it. The secret comes from the
     argument, else from the setting `spark.riskloom.export.secret`; without either, a public demonstration value.
     """
-    secret = secret or spark.conf.get(EXPORT_SECRET_SETTING, DEMO_SECRET)
+    secret = spark.conf.get(EXPORT_SECRET_SETTING, DEMO_SECRET) if secret is None else secret
+    if not secret:
+        raise InputError("The export secret is empty: anyone could recompute the pseudonyms")
     if secret == DEMO_SECRET:
         log.warning("Exporting with the demonstration secret: anyone can recompute these pseudonyms")
     accounts, sessions, _ = Inputs(spark, data_dir).raw()
@@ -134,44 +121,3 @@ def pseudonymised_export(
 
 def _feed_lines(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
     return read_delivered_lines(spark, csv_folder) if csv_folder else Inputs(spark, data_dir)["session_feed"]
-
-
-def _merge(sessions: Table, changes: DataFrame) -> None:
-    sessions.upsert(changes.drop("previous_user_id"), ["session_id"])
-    sessions.keep_reads_light()
-
-
-def _stored_cutoff(state: Table) -> datetime | None:
-    return parse_moment(state.notes()["cutoff"])
-
-
-def _refresh_features(
-    state: Table, touched: DataFrame, accounts: DataFrame, sessions: DataFrame, audit: DataFrame
-) -> None:
-    cutoff = latest_start(sessions)
-    moved = refresh.users_with_moved_windows(sessions, WINDOWS, _stored_cutoff(state), cutoff)
-    stale = touched.union(moved).union(features.changed_accounts(accounts, audit, state.read()))
-    refreshed = features.feature_state(*refresh.narrowed_to(stale, accounts, sessions), audit, cutoff)
-    state.upsert(refreshed, ["user_id"], cutoff=cutoff)
-
-
-def _label_changes(state: Table, first_labels: DataFrame) -> DataFrame:
-    cutoff = _stored_cutoff(state)
-    return (
-        features.features_from_state(state.read(), cutoff)
-        .join(first_labels, "user_id", "left")
-        .selectExpr(
-            "user_id",
-            f"{timestamp_sql(cutoff)} AS cutoff",
-            "sessions_7d",
-            "sessions_30d",
-            "net_loss_7d",
-            "deposit_amount_7d",
-            "days_since_last_session",
-            *features.RATIOS,
-            "risk_score_rule",
-            "risk_label",
-            "previous_risk_label",
-            "int(NOT risk_label <=> previous_risk_label) AS label_changed",
-        )
-    )

@@ -58,6 +58,7 @@ def alert_register_merge(
     """Open, extend and close alert episodes in the stored register for the runs that it lacks, up to `through`.
 
     Only the new runs and the open episodes are read. The last applied run is committed together with the rows.
+    The register records the alerts as they were raised: scoring an applied date again does not rewrite it.
     """
     register = Outputs(spark, output_dir).table("alert_register")
     applied = register.notes().get("last_run")

@@ -1,6 +1,7 @@
 """The whole chain in one job."""
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,35 +39,45 @@ def risk_monitoring_run(
 ) -> DataFrame:
     """Run the unfinished stages in order, and return every user's prediction, action and place in the queue.
 
-    Started again on the same `output_dir`, the run keeps the stages that finished. Naming a `stage` (features,
-    training, explanation or intervention) runs only that one, finished or not, and returns its main table; the
-    stages after it then count as unfinished. The scores are logged under `run_date`, by default today.
+    Started again on the same `output_dir`, the run keeps the stages that finished; a new `run_date` begins a new run
+    there. Scores are logged under that date, which is today's for the first run unless given. Naming a `stage`
+    (features, training, explanation or intervention) runs only that one, finished or not, and returns its main
+    table; the stages after it then count as unfinished.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    day = parse_date(run_date) or _date_of_current_run(outputs)
     chain = {
-        "features": partial(stages.feature_stage, inputs, outputs),
-        "training": partial(stages.training_stage, outputs, run_date=parse_date(run_date)),
-        "explanation": partial(stages.explanation_stage, inputs, outputs),
-        "intervention": partial(stages.intervention_stage, inputs, outputs),
+        "features": ("features", partial(stages.feature_stage, inputs, outputs)),
+        "training": ("predictions", partial(stages.training_stage, outputs, run_date=day)),
+        "explanation": ("top_drivers", partial(stages.explanation_stage, inputs, outputs)),
+        "intervention": ("recommendations", partial(stages.intervention_stage, inputs, outputs)),
     }
     if stage is not None and stage not in chain:
         raise InputError(f"Unknown stage {stage}; the stages are {', '.join(chain)}")
 
-    # A stage's marker is written after all its outputs, and names the marker of the stage that it built on.
-    built_on = 0
-    for name, run in chain.items():
+    # A marker is written after all outputs of its stage. It holds the versions of the main tables up to there,
+    # so it no longer matches once any of them is published again, by this job or another.
+    state = {"run_date": str(day)}
+    for name, (table, run) in chain.items():
         marker = outputs.document(f"stages/{name}")
-        finished = marker.exists() and marker.read()["built_on"] == built_on
-        if stage not in (None, name) and not finished:
+        state[table] = outputs.table(table).version()
+        if stage != name and marker.exists() and marker.read() == state:
+            log.info("Keeping stage %s of the run of %s", name, day)
+            continue
+        if stage not in (None, name):
             raise InputError(f"Stage {stage} needs stage {name}, which has not finished")
-        if stage == name or not finished:
-            log.info("Running stage %s", name)
-            marker.restore(0)
-            result = run()
-            marker.write({"built_on": built_on})
-            if stage == name:
-                return result
-        built_on = marker.version()
+        log.info("Running stage %s", name)
+        marker.restore(0)
+        result = run()
+        state[table] = outputs.table(table).version()
+        marker.write(state)
+        if stage == name:
+            return result
 
     positions = outputs.table("alerts").read().select("user_id", "queue_position")
     return outputs.table("recommendations").read().join(positions, "user_id", "left").select(*RESULT_COLUMNS)
+
+
+def _date_of_current_run(outputs: Outputs) -> date:
+    first_marker = outputs.document("stages/features")
+    return parse_date(first_marker.read()["run_date"]) if first_marker.exists() else date.today()

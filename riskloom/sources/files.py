@@ -21,6 +21,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def modified(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in all files under `path`."""
     system, location = _locate(spark, path)

@@ -1,7 +1,9 @@
 """Finding and reading the input tables."""
 
 from collections.abc import Mapping
+from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.domain import InputError
@@ -78,6 +80,7 @@ class Inputs:
 
     def _configured(self, reader, name: str, path: str):
         if path.endswith(".parquet"):
+            _require_parquet_columns(self.spark, name, path, files.modified(self.spark, path))
             return reader.format("parquet").schema(ddl(SCHEMAS[name]))
         options = {**CSV_READ_OPTIONS, "multiLine": name in _FREE_TEXT_TABLES}
         return reader.format("csv").options(**options).schema(ddl(self._stored_columns(name, path)))
@@ -108,6 +111,19 @@ def _refuse(problems: list[str]) -> None:
         raise InputError("Unusable inputs: " + "; ".join(problems))
 
 
+@lru_cache(maxsize=256)
+def _require_parquet_columns(spark: SparkSession, name: str, path: str, modified: int) -> None:
+    """Under a declared schema a missing column would read as null. Each state of a table is checked once."""
+    try:
+        stored = spark.read.parquet(path).columns
+    except AnalysisException as error:
+        # A folder in which no file has arrived yet is an empty table.
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    _refuse(_mismatches({column: SCHEMAS[name].get(column) for column in stored}, name))
+
+
 def _mismatches(stored: Mapping[str, str], name: str) -> list[str]:
     return [
         f"{name}.{column} is {stored.get(column, 'missing')}, expected {data_type}"

@@ -6,6 +6,7 @@ an interval such as '1 minute', a job keeps running instead of returning.
 """
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,11 +133,13 @@ def stream_rule_labels(
 ) -> DataFrame:
     """Keep every user's rule score and label at the newest session start seen so far.
 
-    A batch relabels its own users, and those with a session that the advancing windows pass over.
+    A batch relabels its own users, and those with a session that the advancing windows pass over. Accounts and audit
+    profiles are read at each start, and the first batch after it takes in new accounts and changed values.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     accounts, all_sessions, audit = inputs.raw()
     history, table = outputs.table("rule_label_history"), outputs.table("rule_labels")
+    edited = [features.changed_accounts(accounts, audit, table.read())] if table.exists() else []
 
     def relabel(batch: DataFrame, batch_id: int) -> None:
         old_cutoff = parse_moment(table.notes().get("cutoff"))
@@ -145,10 +148,13 @@ def stream_rule_labels(
         if old_cutoff:
             sessions = sessions.where(F.col("session_date") >= old_cutoff.date() - timedelta(features.RULE_DAYS))
         if table.exists():
-            stale = refresh.users_with_moved_windows(sessions, features.RULE_WINDOWS, old_cutoff, cutoff)
-            users, sessions = refresh.narrowed_to(stale.union(batch.select("user_id")), users, sessions)
-        labels = features.rule_labels(users, sessions, audit, cutoff).select("user_id", *_LABEL_COLUMNS)
-        table.upsert(labels, ["user_id"], batch_id=batch_id, cutoff=cutoff)
+            moved = refresh.users_with_moved_windows(sessions, features.RULE_WINDOWS, old_cutoff, cutoff)
+            stale = reduce(DataFrame.union, [moved, batch.select("user_id"), *edited])
+            users, sessions = refresh.narrowed_to(stale, users, sessions)
+            edited.clear()
+        labels = features.rule_labels(users, sessions, audit, cutoff)
+        kept = labels.select("user_id", "cancelled_limit_recently", *_LABEL_COLUMNS)
+        table.upsert(kept, ["user_id"], batch_id=batch_id, cutoff=cutoff)
 
     unused = ("session_id", "channel", "product_type", "amount_won", "num_bets", "received_at")
     needed = _dated(inputs.stream("play_sessions", files_per_batch)).drop(*unused)

@@ -1,10 +1,12 @@
 import hashlib
+import os
 from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom.domain import InputError
 from riskloom.operators import feed, sizing
 from riskloom.plans.ingestion import jobs
 from riskloom.sources.deliveries import DeliveryLedger
@@ -143,6 +145,42 @@ def test_corrections_move_sessions_between_users_and_the_cutoff_back(spark, tmp_
     assert rows_of(refreshed, "user_id", "sessions_7d", "days_since_last_session") == expected
 
 
+def test_a_refresh_follows_the_accounts_without_any_new_delivery(spark, tmp_path):
+    data = write_tables(tmp_path, user_accounts=accounts("stays", "leaves"), play_sessions=[], session_feed=[])
+    jobs.incremental_feature_refresh(spark, data, str(tmp_path / "out"))
+    audit = accounts("stays", cancelled_limit_recently=1)
+    write_tables(tmp_path, user_accounts=accounts("stays", "joins"), audit_profiles=audit)
+    refreshed = jobs.incremental_feature_refresh(spark, data, str(tmp_path / "out"))
+    expected = [("joins", "low", None), ("stays", "medium", "low")]
+    assert rows_of(refreshed, "user_id", "risk_label", "previous_risk_label") == expected
+
+
+def test_a_line_corrected_in_place_is_ingested_again(spark, tmp_path):
+    played = session("a", num_bets=1)
+    (line,) = delivery("f.csv", 1, [as_line(played)])
+    for text in (line["line"], as_line(played | {"num_bets": 2})):
+        data = write_tables(tmp_path, session_feed=[line | {"line": text}])
+        typed = jobs.ingest_session_files(spark, data, str(tmp_path / "out"))
+    assert rows_of(typed, "num_bets") == [(2,)]
+
+
+def test_the_later_of_two_files_in_one_second_wins(spark, tmp_path):
+    played = session("a", num_bets=1)
+    (tmp_path / "drop").mkdir()
+    for offset, lines in {0.1: [HEADER, HEADER, as_line(played)], 0.4: [as_line(played | {"num_bets": 2})]}.items():
+        file = tmp_path / "drop" / f"{offset}.csv"
+        file.write_text("\n".join(lines))
+        os.utime(file, (1.7e9 + offset,) * 2)
+    merged = jobs.upsert_sessions(spark, write_tables(tmp_path, play_sessions=[]), csv_folder=str(tmp_path / "drop"))
+    assert rows_of(merged, "num_bets") == [(2,)]
+
+
+def test_the_export_refuses_an_empty_secret(spark, small, configure):
+    configure(jobs.EXPORT_SECRET_SETTING, "")
+    with pytest.raises(InputError, match="secret is empty"):
+        jobs.pseudonymised_export(spark, small)
+
+
 def test_the_export_uses_the_secret_and_forgets_old_dates(spark, tmp_path):
     # This secret is made up for the test.
     secret, output = "only-for-this-test", str(tmp_path / "out")

@@ -72,6 +72,12 @@ def test_validation_names_everything_that_is_wrong(spark, tmp_path):
         Inputs(spark, str(tmp_path)).validate("user_accounts", "play_sessions")
 
 
+def test_a_missing_parquet_column_stops_a_job_instead_of_reading_as_null(spark, awkward, tmp_path):
+    Inputs(spark, awkward)["play_sessions"].drop("net_loss").write.parquet(f"{tmp_path}/play_sessions.parquet")
+    with pytest.raises(InputError, match="play_sessions.net_loss is missing"):
+        rule_risk_labels(spark, f"{tmp_path},{awkward}")
+
+
 def test_the_newest_run_is_a_filter_on_the_scan(spark, small, capsys):
     prediction_scores(spark, small).explain("formatted")
     pushed = next(line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)

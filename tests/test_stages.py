@@ -7,8 +7,10 @@ from riskloom.domain import CLASS_SCORES, HIGH, LABELS, InputError
 from riskloom.ml.boosting import MAIN_MODEL
 from riskloom.ml.models import AnomalyDetector, Classifier
 from riskloom.ml.split import with_split
+from riskloom.operators.scores import LIVE_MODEL_SETTING
 from riskloom.plans import stages
 from riskloom.plans.dashboard.jobs import dashboard_overview
+from riskloom.plans.explanation.jobs import explain_saved_model
 from riskloom.plans.intervention.jobs import alert_queue
 from riskloom.plans.run import risk_monitoring_run
 from riskloom.plans.training.jobs import train_and_score_users
@@ -69,8 +71,9 @@ def test_the_saved_models_reproduce_the_predictions_and_explain_their_margins(fi
     assert margins.join(pushes, "user_id").selectExpr("stddev(margin - pushes)").first()[0] < 1e-9
 
 
-def test_a_run_feeds_the_jobs_that_read_the_logs(spark, medium, finished):
+def test_a_run_feeds_the_jobs_that_read_the_logs(spark, medium, finished, configure):
     users, outputs = finished
+    configure(LIVE_MODEL_SETTING, "the live model of another log")
     data = f"{outputs.folder},{medium}"
     assert dashboard_overview(spark, data).first().alerts == users.alert_required.sum()
     assert_same_rows(alert_queue(spark, data), outputs.table("alerts").read())
@@ -94,6 +97,10 @@ def test_a_restart_redoes_only_what_did_not_finish(spark, small, tmp_path, monke
     assert stages_run() == []
     assert stages_run(stage="explanation") == ["explanation"]
     assert stages_run() == ["intervention"]
+    explain_saved_model(spark, small, str(tmp_path))
+    assert stages_run() == ["explanation", "intervention"]
+    assert stages_run(run_date="2026-04-06") == ["features", "training", "explanation", "intervention"]
+    assert Inputs(spark, str(tmp_path))["score_log"].select("run_date").distinct().count() == 2
 
 
 def test_a_failed_validation_stops_the_run(spark, tmp_path):

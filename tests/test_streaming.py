@@ -113,3 +113,12 @@ def test_windows_move_on_for_idle_users(spark, tmp_path):
     batches = [[session("idle", 30, session_duration_min=200)], [session("other", 1)], [session("other")]]
     labels = after_each(spark, jobs.stream_rule_labels, tmp_path, batches, "sessions_7d", "sessions_30d", "risk_label")
     assert labels == [[(1, 1, "medium")], [(0, 1, "medium")], [(0, 0, "low")]]
+
+
+def test_a_restart_takes_in_new_accounts_and_cancelled_limits(spark, tmp_path):
+    write_tables(tmp_path, user_accounts=accounts("idle"))
+    after_each(spark, jobs.stream_rule_labels, tmp_path, [[session("other")]])
+    audit = accounts("idle", cancelled_limit_recently=1)
+    write_tables(tmp_path, user_accounts=accounts("idle", "new"), audit_profiles=audit)
+    labels = after_each(spark, jobs.stream_rule_labels, tmp_path, [[session("other")]], "user_id", "risk_label")
+    assert labels == [[("idle", "medium"), ("new", "low")]]
