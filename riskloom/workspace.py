@@ -5,13 +5,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.sources import files
+
+_named_in_this_run: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    """The folder named by `spark.checkpoint.dir`. Only a session in a single process may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="riskloom-")
     if context.getCheckpointDir() is None:
@@ -19,9 +23,19 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, kind: str) -> str:
-    """An unused path in shared storage."""
-    return f"{shared_folder(spark)}/{kind}-{uuid.uuid4().hex[:12]}"
+def new_folder(spark: SparkSession, kind: str, parent: str | None = None) -> str:
+    """An unused path under `parent`, by default in the shared folder."""
+    folder = f"{parent or shared_folder(spark)}/{kind}-{uuid.uuid4().hex[:12]}"
+    _named_in_this_run.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run got from `new_folder`. Any other path is left alone."""
+    if folder in _named_in_this_run:
+        _named_in_this_run.remove(folder)
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
