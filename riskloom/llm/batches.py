@@ -66,6 +66,10 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(wide, np.uint32), bounds_of(pc.utf8_length(texts).to_numpy())
 
 
+def sliced(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches sorted by an integer `key` so that no group is split. The caller bounds the size of groups."""
     unfinished = []

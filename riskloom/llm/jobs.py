@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import pieces
-from riskloom.llm.corpus import held_out, read_table
+from riskloom.llm.corpus import held_out, read_table, text_bytes
 from riskloom.llm.language import fit_languages, identify_languages
+from riskloom.llm.lines import drop_shared_lines
+from riskloom.llm.mixing import MixTarget, mix
+from riskloom.llm.neighbours import build_index, search
+from riskloom.llm.repeats import remove_repeats
+from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.token_counts import count_tokens
 from riskloom.llm.toxicity import fit_toxicity, score_toxicity
 from riskloom.llm.vocabulary import Vocabulary
@@ -32,6 +37,25 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, model_path: str | N
     return counted.select("doc_id", "source", "n_tokens")
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint in hex, and the smallest id in its group of near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to passages of 100 bytes or more that occur earlier, and a digest of the rest."""
+    n_bytes = F.length(text_bytes()).cast("long")
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Learn languages from four fifths of the documents, and predict that of every document."""
     docs = read_table(spark, data_dir, "documents")
@@ -47,6 +71,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses to an earlier one, and a digest of the rest."""
+    cleaned = drop_shared_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def temperature_mix(
+    spark: SparkSession, data_dir: str, target: MixTarget = MixTarget(), model_path: str | None = None
+) -> DataFrame:
+    """The draws of a training mix that evens out the sources' shares of tokens."""
+    return mix(count_tokens(read_table(spark, data_dir, "documents"), Vocabulary(model_path)), target)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """Among all embeddings, the `k` with the largest inner product for each whose id is a multiple of `query_every`."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that are not held out."""
     return spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())
