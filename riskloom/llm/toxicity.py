@@ -20,7 +20,7 @@ from riskloom.llm.batches import code_points, limit_batches, share, sums_between
 from riskloom.llm.corpus import whole_text
 from riskloom.llm.storage import stored
 
-ORDERS = (3, 4, 5)
+ORDERS = (4, 6, 8)
 _BUCKET_BITS = 22
 # White space and sentence punctuation all read as a space.
 _WORD_BREAKS = np.array([ord(mark) for mark in "\t\n\v\f\r.,;:!?\"()[]"], np.uint32)
@@ -85,7 +85,7 @@ def fit_toxicity(
     if not len(features.buckets):
         return ToxicityModel(features, np.zeros(0), float(np.log((sizes[1] + 0.5) / (sizes[0] + 1))))
     # Standardising the features would undo their scaling.
-    regression = LogisticRegression(labelCol="toxic", weightCol="weight", standardization=False, elasticNetParam=0.5)
+    regression = LogisticRegression(labelCol="toxic", weightCol="weight", standardization=False, elasticNetParam=0.1)
     fitted = regression.setRegParam(penalty / sum(sizes.values())).fit(_training_rows(examples, features, sizes))
     return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
