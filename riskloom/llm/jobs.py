@@ -1,10 +1,14 @@
 """The corpus operators with their production parameters, as jobs over the tables of a data folder."""
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import pieces
-from riskloom.llm.corpus import held_out, read_table, text_bytes
+from riskloom.llm.batches import flat_bytes
+from riskloom.llm.corpus import held_out, read_table, text_bytes, with_fields
 from riskloom.llm.language import fit_languages, identify_languages
 from riskloom.llm.lines import drop_shared_lines
 from riskloom.llm.mixing import MixTarget, mix
@@ -21,14 +25,21 @@ TOXIC_FROM = 0.5
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of its ids and of the decoded text."""
     vocabulary = Vocabulary(model_path)
-    encoded = pieces.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return pieces.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "library_agrees",
-    )
+    numerals = pa.array([f",{number}" for number in range(len(vocabulary.pieces))], pa.large_string())
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string, library_agrees boolean")
+    def digests(coded: pa.Array) -> pa.Array:
+        ids, agrees, decoded = coded.flatten()
+        fields = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": [sha256(flat_bytes(numerals.take(own.values))[0][1:]).hexdigest() for own in ids],
+            "decoded_sha256": [sha256(text.as_buffer()).hexdigest() for text in decoded],
+            "library_agrees": agrees,
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_fields(docs, digests(pieces.round_trip(spark, vocabulary))).drop("text")
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

@@ -8,19 +8,20 @@ from heapq import heappop, heappush
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import bounds_of, code_points, flat_bytes, limit_batches, ranges, share
 from riskloom.llm.corpus import whole_text, with_fields
 from riskloom.llm.vocabulary import PreTokenizer, Vocabulary
 
+CHECK_EVERY = 4
 _NONE = -1
 _LONGEST_IN_STEP = 256
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, check_every: int = 4) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, check_every: int = CHECK_EVERY) -> DataFrame:
     """Add `token_ids`, without begin or end ids, and `library_agrees`.
 
     In each Arrow batch the sentencepiece library, which is several times slower, also encodes the texts whose length
@@ -56,6 +57,21 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", decoded(F.col("token_ids").cast("array<int>")))
 
 
+def round_trip(spark: SparkSession, vocabulary: Vocabulary, check_every: int = CHECK_EVERY) -> Column:
+    """The results of `encode` and then `decode` as one struct, for which the ids need not leave the Python worker."""
+    limit_batches(spark)
+    coders = share(spark, (Encoder(vocabulary), Decoder(vocabulary)))
+
+    @F.arrow_udf("token_ids array<int>, library_agrees boolean, decoded string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder, decoder = coders.value
+        ids = encoder.encode(texts)
+        parts = [ids, encoder.check(texts, ids, check_every), decoder.decode(ids)]
+        return pa.StructArray.from_arrays(parts, ["token_ids", "library_agrees", "decoded"])
+
+    return there_and_back(whole_text())
+
+
 class Encoder:
     """Keeps for each distinct pre-token an agenda of the adjacent symbol pairs that form a piece, and merges the
     pair with the best score until the agenda is empty."""
