@@ -46,19 +46,15 @@ class IsolationForest:
 
 
 def fit_isolation_forest(training: DataFrame, trees: int = TREES, seed: int = SEED) -> IsolationForest:
-    """`training` has `user_id` and `inputs`."""
+    """`training` has `user_id` and `inputs`. Every tree draws from all users, of whom only the ids are sorted."""
     users = training.count()
     if not users:
         raise InputError("There are no users to train on")
-    # The trees draw from a random pool of about twice the users they need together, or from all if there are fewer.
-    ticket = F.expr(f"xxhash64('forest', {seed}, user_id)") / 2.0**64 + 0.5
-    in_pool = ticket <= 2 * trees * USERS_PER_TREE / users
-    pool = ranked(training.where(in_pool).select("user_id", "inputs"), ["user_id"])
-    pool_size = pool.select("group_size").head()[0]
-    sample_size = min(USERS_PER_TREE, pool_size)
+    numbered = ranked(training.select("user_id"), ["user_id"])
+    sample_size = min(USERS_PER_TREE, users)
 
     random = np.random.default_rng(seed)
-    positions = np.concatenate([random.choice(pool_size, sample_size, replace=False) + 1 for _ in range(trees)])
+    positions = np.concatenate([random.choice(users, sample_size, replace=False) + 1 for _ in range(trees)])
     draws = pa.table({"tree": np.repeat(np.arange(trees), sample_size), "position": positions})
 
     def grow(sample: pa.Table) -> pa.Table:
@@ -66,7 +62,9 @@ def fit_isolation_forest(training: DataFrame, trees: int = TREES, seed: int = SE
         nodes = _grow_tree(by_input(sample["inputs"].combine_chunks()), np.random.default_rng([seed, tree]))
         return pa.table({"tree": [tree], "nodes": pa.array([nodes], pa.list_(pa.list_(pa.float64())))})
 
-    samples = pool.join(F.broadcast(training.sparkSession.createDataFrame(draws)), "position").select("tree", "inputs")
+    # Both broadcasts have one row per tree and draw.
+    drawn = numbered.join(F.broadcast(training.sparkSession.createDataFrame(draws)), "position")
+    samples = training.join(F.broadcast(drawn.select("user_id", "tree")), "user_id").select("tree", "inputs")
     grown = samples.groupBy("tree").applyInArrow(grow, "tree bigint, nodes array<array<double>>").collect()
     return IsolationForest([nodes for _, nodes in sorted(grown)], sample_size)
 

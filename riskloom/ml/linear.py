@@ -7,8 +7,6 @@ from functools import partial
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +16,6 @@ from riskloom.ml.passes import Block, balanced_weights, cached_blocks, class_cou
 
 MAX_ITERATIONS = 2_000
 
-# The overlapping windows make the inputs nearly collinear, and Spark ML's L-BFGS then takes hundreds of passes.
-# Newton's method takes twenty or thirty, but its Hessian grows with the square of the number of inputs.
-MAX_NEWTON_INPUTS = 600
-
 # The margin of a class that training never saw. Its probability is exactly 0.
 UNSEEN_CLASS_MARGIN = -1e9
 
@@ -50,7 +44,8 @@ class LinearModel:
 def fit_logistic(training: DataFrame, width: int, classes: int, balanced: bool = True) -> LinearModel:
     """Minimise the weighted sum of log losses plus half the squared coefficients.
 
-    `training` has `user_id`, `class_id` and `inputs` of `width` elements.
+    `training` has `user_id`, `class_id` and `inputs` of `width` elements. The overlapping windows make the inputs
+    nearly collinear, so that L-BFGS would take hundreds of passes; Newton's method takes twenty or thirty.
     """
     counts = class_counts(training, classes)
     seen = np.flatnonzero(counts)
@@ -60,30 +55,10 @@ def fit_logistic(training: DataFrame, width: int, classes: int, balanced: bool =
         among_seen = F.array_position(constant(seen.tolist(), "array<int>"), F.col("class_id")) - 1
         rows = spread(training.withColumn("class_id", among_seen), counts.sum())
         weights = balanced_weights(counts)[seen] if balanced else np.ones(len(seen))
-        if width <= MAX_NEWTON_INPUTS:
-            parameters[seen] = _by_newton(rows, weights, width)
-        else:
-            parameters[seen] = _by_lbfgs(rows, weights, counts.sum())
+        parameters[seen] = _by_newton(rows, weights, width)
     return LinearModel(parameters[:, 0].tolist(), parameters[:, 1:].tolist())
 
 
-def _by_lbfgs(rows: DataFrame, weights: np.ndarray, total_weight: float) -> np.ndarray:
-    instances = rows.select(
-        array_to_vector("inputs").alias("features"),
-        F.col("class_id").alias("label"),
-        constant(weights.tolist(), "array<double>")[F.col("class_id")].alias("weight"),
-    )
-    # Spark averages the losses, so the penalty is divided by the total weight as well.
-    fitted = LogisticRegression(
-        family="multinomial",
-        weightCol="weight",
-        regParam=1 / total_weight,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-    ).fit(instances)
-    return np.column_stack([fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()])
-
-
 def _by_newton(rows: DataFrame, weights: np.ndarray, width: int) -> np.ndarray:
     unit = np.eye(len(weights))
     contrasts = {(a, b): np.outer(unit[a] - unit[b], unit[a] - unit[b]) for a, b in combinations(range(len(unit)), 2)}

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.literals import constant
@@ -12,14 +12,17 @@ from riskloom.operators.columns import require_columns
 from riskloom.operators.features import FEATURE_COLUMNS
 from riskloom.operators.ordering import exact_percentile
 from riskloom.operators.rule import SIGNS
-from riskloom.operators.sizing import collect_bounded
 from riskloom.session import side_by_side
 
 # Identifiers, and everything that would give the rule's label away.
 EXCLUDED = ("user_id", "registration_date", "risk_label", "risk_score_rule", *SIGNS)
 MODEL_INPUTS = tuple(column for column in FEATURE_COLUMNS if column not in EXCLUDED)
 
-# Each category becomes an input of every user. Beyond this many, a column is free text rather than a category.
+# Each category becomes an input of every user. A model takes this many from a column, the most common ones, and treats
+# rarer spellings like values that it has not seen.
+MODEL_CATEGORIES = 256
+
+# Beyond this many values, a column is free text rather than a category.
 MAX_CATEGORIES = 20_000
 
 
@@ -29,8 +32,8 @@ def text_columns(features: DataFrame, inputs: Sequence[str]) -> list[str]:
     return [name for name in inputs if types[name] in ("string", "boolean")]
 
 
-def numeric_statistics(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    """One row per numeric input with its exact median, mean and population standard deviation."""
+def numeric_statistics(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, medians: bool = True) -> DataFrame:
+    """One row per numeric input with its mean, population standard deviation and, if asked for, exact median."""
     require_columns(features, inputs, "the model")
     text = text_columns(features, inputs)
     names = [name for name in inputs if name not in text]
@@ -40,10 +43,12 @@ def numeric_statistics(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS
         F.expr("avg(value) AS mean"),
         F.expr("if(min(value) = max(value), 0D, stddev_pop(value)) AS std"),
     )
-    return moments.join(exact_percentile(values, "value", 50, ["input"]), "input", "left").select(
+    if medians:
+        moments = moments.join(exact_percentile(values, "value", 50, ["input"]), "input", "left")
+    return moments.select(
         constant(names, "array<string>")[F.col("input")].alias("feature"),
         "null_count",
-        F.col("percentile").alias("median"),
+        F.expr("percentile" if medians else "double(NULL)").alias("median"),
         "mean",
         "std",
     )
@@ -77,17 +82,36 @@ class Preprocessor:
     categorical: dict[str, dict[str, Any]]
 
     @classmethod
-    def fit(cls, features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> "Preprocessor":
-        return cls.from_statistics(numeric_statistics(features, inputs), category_counts(features, inputs), inputs)
+    def fit(
+        cls, features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, max_categories: int = MODEL_CATEGORIES
+    ) -> "Preprocessor":
+        """Medians take a sort, so they are fitted only if there are gaps. Otherwise the mean fills any later gap."""
+        require_columns(features, inputs, "the model")
+        numbers = set(inputs) - set(text_columns(features, inputs))
+        has_gaps = not features.where(" OR ".join(f"{name} IS NULL" for name in sorted(numbers)) or "false").isEmpty()
+        statistics = numeric_statistics(features, inputs, medians=has_gaps), category_counts(features, inputs)
+        return cls.from_statistics(*statistics, inputs, max_categories)
+
+    @classmethod
+    def fit_with_every_category(cls, features: DataFrame) -> "Preprocessor":
+        """For listing all inputs of all users, where no spelling may be left out."""
+        fitted = cls.fit(features, max_categories=MAX_CATEGORIES + 1)
+        if any(len(fit["categories"]) > MAX_CATEGORIES for fit in fitted.categorical.values()):
+            raise InputError(f"More than {MAX_CATEGORIES:,} categories in a column")
+        return fitted
 
     @classmethod
     def from_statistics(
-        cls, numeric: DataFrame, categories: DataFrame, inputs: Sequence[str] = MODEL_INPUTS
+        cls,
+        numeric: DataFrame,
+        categories: DataFrame,
+        inputs: Sequence[str] = MODEL_INPUTS,
+        max_categories: int = MODEL_CATEGORIES,
     ) -> "Preprocessor":
         """From the results of `numeric_statistics` and `category_counts`."""
-        numbers, counts = side_by_side(
-            numeric.sparkSession, numeric.collect, lambda: collect_bounded(categories, MAX_CATEGORIES, "categories")
-        )
+        order = Window.partitionBy("feature").orderBy(F.isnull("category"), F.desc("users"), "category")
+        common = categories.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_categories)
+        numbers, counts = side_by_side(numeric.sparkSession, numeric.collect, common.collect)
         scaling = {row.feature: {"median": row.median, "mean": row.mean, "std": row.std} for row in numbers}
         encoding = {}
         for name in {row.feature for row in counts}:
@@ -110,13 +134,14 @@ class Preprocessor:
     def transform(self, features: DataFrame) -> DataFrame:
         """Add `inputs`, an array of doubles. A constant column gives 0, and an unseen category all zeros."""
         require_columns(features, self.columns, "the model")
-        standardised = (
-            f"(coalesce({name}, {fit['median']}D) - ({fit['mean']}D)) / {fit['std']}D" if fit["std"] else "0D"
-            for name, fit in self.numeric.items()
-        )
+        standardised = (_standardised(name, **fit) for name, fit in self.numeric.items())
         parts = [F.expr(f"CAST(array({', '.join(standardised)}) AS array<double>)")]
         for name, fit in self.categorical.items():
             value = F.coalesce(F.col(name).cast("string"), F.lit(fit["most_frequent"]))
             categories = constant(fit["categories"], "array<string>")
             parts.append(F.transform(categories, lambda category: (category == value).cast("double")))
         return features.withColumn("inputs", F.concat(*parts))
+
+
+def _standardised(name: str, median: float | None, mean: float | None, std: float | None) -> str:
+    return f"(coalesce({name}, {mean if median is None else median}D) - ({mean}D)) / {std}D" if std else "0D"

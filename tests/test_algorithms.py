@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from riskloom.domain import HIGH, InputError
-from riskloom.ml import boosting, linear
+from riskloom.ml import boosting
 from riskloom.ml.boosting import BoostingSettings, fit_boosted
 from riskloom.ml.isolation import fit_isolation_forest
 from riskloom.ml.linear import fit_logistic
@@ -42,8 +42,9 @@ def softmax(margins: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def test_the_logistic_fit_is_the_optimum_of_its_stated_loss(spark, problem):
-    values, class_ids = problem
+@pytest.mark.parametrize("rare_flags", [0, 700])
+def test_the_logistic_fit_is_the_optimum_of_its_stated_loss_at_any_width(spark, problem, rare_flags):
+    values, class_ids = np.column_stack([problem[0], np.eye(400, rare_flags)]), problem[1]
     rows = training_rows(spark, values, class_ids)
     model = fit_logistic(rows, values.shape[1], 3)
     weights = (len(values) / 3 / np.bincount(class_ids))[class_ids]
@@ -52,13 +53,6 @@ def test_the_logistic_fit_is_the_optimum_of_its_stated_loss(spark, problem):
     assert errors.T @ values + model.coefficients == pytest.approx(0, abs=1e-6)
 
 
-def test_spark_ml_reaches_the_same_logistic_model_on_wide_inputs(spark, problem, monkeypatch):
-    rows = training_rows(spark, problem[0][1:, :3], problem[1][1:])
-    by_newton = fit_logistic(rows, 3, 3)
-    monkeypatch.setattr(linear, "MAX_NEWTON_INPUTS", 0)
-    assert np.array(fit_logistic(rows, 3, 3).coefficients) == pytest.approx(np.array(by_newton.coefficients), abs=0.01)
-
-
 @pytest.mark.parametrize("seen", [[0, 2], [1]])
 def test_a_class_that_training_lacks_is_never_predicted(spark, problem, seen):
     values, class_ids = (array[np.isin(problem[1], seen)] for array in problem)
@@ -87,36 +81,37 @@ def boosted_by_exhaustive_search(values: np.ndarray, class_ids: np.ndarray, sett
         return members * -gradients[members].sum() / (hessians[members].sum() + settings.l2_penalty)
 
     margins = np.zeros((len(values), 3))
-    for _ in range(settings.steps):
+    for _ in range(settings.rounds):
         for class_id, scores in enumerate(softmax(margins).T):
             derivatives = weights * (scores - (class_ids == class_id)), weights * 2 * scores * (1 - scores)
             margins[:, class_id] += settings.learning_rate * grown(weights > 0, *derivatives, settings.depth)
     return margins
 
 
-@pytest.mark.parametrize(("steps", "depth"), [(6, 1), (1, 3)])
-def test_boosting_matches_an_exhaustive_search_where_trees_do_not_overlap(spark, problem, steps, depth):
-    settings = BoostingSettings(steps, 0.3, 1.5, depth=depth, min_child_weight=3, balanced=True)
+@pytest.mark.parametrize(("rounds", "depth"), [(6, 1), (3, 3), (boosting.ROUNDS_PER_CHECKPOINT + 4, 4)])
+def test_boosting_matches_an_exhaustive_search(spark, problem, rounds, depth):
+    settings = BoostingSettings(rounds, 0.3, 1.5, depth=depth, min_child_weight=3, balanced=True)
     rows = training_rows(spark, *problem)
     scores = softmax(evaluated(rows, fit_boosted(rows, 6, settings).margins()))
     assert scores == pytest.approx(softmax(boosted_by_exhaustive_search(*problem, settings)), abs=1e-6)
 
 
-def test_shared_and_overlapping_trees_lose_little_against_a_tree_per_step(spark, problem):
-    settings = dataclasses.replace(boosting.MAIN_MODEL, steps=70, row_share=1.0, column_share=1.0, depth=3)
-    rows = training_rows(spark, *problem)
-    fits = evaluated(rows, fit_boosted(rows, 6, settings).margins()), boosted_by_exhaustive_search(*problem, settings)
-    loss, textbook_loss = (-np.log(softmax(margins)[np.arange(400), problem[1]]).mean() for margins in fits)
-    assert loss < 1.15 * textbook_loss
+def test_every_round_adds_one_tree_per_class_on_fresh_samples(spark, problem):
+    leaves = fit_boosted(training_rows(spark, *problem), 6, dataclasses.replace(boosting.MAIN_MODEL, rounds=5)).leaves
+    leftmost = [leaf for leaf in leaves if leaf.splits and all(split.goes_left for split in leaf.splits)]
+    assert [leaf.class_id for leaf in leftmost] == [0, 1, 2] * 5
+    assert len({leaf.splits[0][:2] for leaf in leftmost}) > 3 and max(len(leaf.splits) for leaf in leaves) == 4
+    assert (boosting.MAIN_MODEL.rounds, boosting.FALLBACK_MODEL.rounds) == (350, 250)
 
 
 def test_boosting_gives_the_same_trees_in_any_layout_and_after_losing_its_cache(spark, problem, monkeypatch, configure):
-    settings = dataclasses.replace(boosting.MAIN_MODEL, steps=21)
+    settings = dataclasses.replace(boosting.MAIN_MODEL, rounds=3)
     rows = training_rows(spark, *problem)
     undisturbed = fit_boosted(rows, 6, settings)
 
     grow = boosting._grow_one_level
-    monkeypatch.setattr(boosting, "_grow_one_level", lambda blocks, fit: grow(blocks.unpersist(blocking=True), fit))
+    monkeypatch.setattr(boosting, "_grow_one_level", lambda blocks, *rest: grow(blocks.unpersist(blocking=True), *rest))
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 1)
     monkeypatch.setattr("riskloom.ml.passes.MAX_ROWS_PER_TASK", 90)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 33)
     assert fit_boosted(rows.orderBy("inputs"), 6, settings) == undisturbed

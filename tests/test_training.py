@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.domain import CLASS_SCORES, LABELS, InputError
 from riskloom.ml.models import AnomalyDetector, Classifier, VerdictModel
-from riskloom.ml.preprocess import MODEL_INPUTS, Preprocessor
+from riskloom.ml.preprocess import MODEL_CATEGORIES, MODEL_INPUTS, Preprocessor
 from riskloom.ml.saved import SavedLinear, SavedTrees
 from riskloom.ml.split import with_split
 from riskloom.operators.features import user_features
@@ -55,6 +55,14 @@ def test_preprocessing_fills_gaps_and_ignores_unseen_categories(spark):
     assert rows_of(preprocessor.transform(newcomers), "inputs") == [([0, 0, 0, 1, 0],), ([3, 0, 0, 0, 0],)]
 
 
+def test_stray_spellings_cannot_widen_a_model_without_bound(spark):
+    rows = spark.range(30_000).selectExpr("id % 2 AS amount", "if(id < 5, 'usual', string(id)) AS colour")
+    preprocessor = Preprocessor.fit(rows, rows.columns)
+    assert len(preprocessor.names) == 1 + MODEL_CATEGORIES and preprocessor.names[-1] == "colour_usual"
+    newcomer = spark.createDataFrame([(None, "9999")], "amount long, colour string")
+    assert not any(preprocessor.transform(newcomer).first().inputs)
+
+
 def test_saved_preprocessing_reproduces_the_inputs(spark, awkward, tmp_path):
     jobs.preprocess_stats(spark, awkward, str(tmp_path))
     saved = (Outputs(spark, str(tmp_path)).table(f"preprocessing/{kind}").read() for kind in ("numeric", "categories"))
@@ -97,6 +105,14 @@ def test_held_out_quality_and_reload(spark, large, tmp_path, job, name, least_f1
     assert_same_rows(reloaded.select("user_id", *CLASS_SCORES), result.select("user_id", *CLASS_SCORES), tolerance=0)
 
 
+def test_the_selected_model_reaches_its_quality_on_ten_thousand_users(spark, large):
+    predictions = jobs.train_and_score_users(spark, large).toArrow().to_pandas()
+    assert_sound_predictions(predictions, large)
+    held_out = predictions.query("split == 'test'")
+    recall = held_out.query("true_risk_label == 'high'").predicted_risk_label.eq("high").mean()
+    assert set(predictions.model) == {"boosted"} and macro_f1(held_out) >= 0.94 and recall >= 0.85
+
+
 def test_anomalies_are_few_and_extreme(spark, medium, tmp_path):
     result = jobs.anomaly_scores(spark, medium, str(tmp_path))
     scores = result.toArrow().to_pandas().set_index("user_id")
