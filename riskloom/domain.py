@@ -9,6 +9,10 @@ LABELS_ES = {"low": "Bajo", "medium": "Medio", "high": "Alto"}
 
 CLASS_SCORES = tuple(f"risk_score_{label}" for label in LABELS)
 
+# The usual spellings of the sales channels and of the games.
+CHANNELS = ("online", "retail")
+PRODUCTS = ("sports", "casino", "bingo", "slots", "poker")
+
 SEED = 42
 
 

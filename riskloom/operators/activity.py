@@ -7,21 +7,26 @@ from riskloom.functions.money import cents, from_cents, money_sum
 
 WINDOW_DAYS = 7
 
+DAILY_KEY = ("session_date", "channel", "product_type")
+_AMOUNTS = ("amount_wagered", "net_loss", "deposit_amount")
+
 # A week is worth watching from the rule's minimum levels of activity.
 ENOUGH_SESSIONS = "sessions >= 3"
 ENOUGH_MONEY = "net_loss >= 50 OR deposit_amount >= 50"
 
 
 def daily_totals(sessions: DataFrame) -> DataFrame:
-    """Totals per date, channel and product; a missing channel or product is 'unknown'. Works on streams too."""
-    return (
-        sessions.fillna("unknown", ["channel", "product_type"])
-        .groupBy("session_date", "channel", "product_type")
-        .agg(
-            F.expr("count(*) AS sessions"),
-            *(money_sum(amount).alias(amount) for amount in ("amount_wagered", "net_loss", "deposit_amount")),
-            F.expr("coalesce(sum(night_session), 0) AS night_sessions"),
-        )
+    """Totals per date, channel and product; a missing channel or product is 'unknown'."""
+    singles = sessions.selectExpr("*", "1 AS sessions", "coalesce(night_session, 0) AS night_sessions")
+    return summed_daily_totals(singles.fillna("unknown", ["channel", "product_type"]))
+
+
+def summed_daily_totals(parts: DataFrame) -> DataFrame:
+    """Several results of `daily_totals` as one."""
+    return parts.groupBy(*DAILY_KEY).agg(
+        F.sum("sessions").alias("sessions"),
+        *(money_sum(amount).alias(amount) for amount in _AMOUNTS),
+        F.sum("night_sessions").alias("night_sessions"),
     )
 
 

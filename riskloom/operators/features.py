@@ -31,7 +31,6 @@ FEATURE_COLUMNS = (
 
 # The windows that the rule looks at. Sessions older than these are never aggregated for it.
 RULE_WINDOWS = {name: WINDOWS[name] for name in ("7d", "30d", "hist_90d_before_7d")}
-RULE_DAYS = max(windows.edges(RULE_WINDOWS.values()))
 
 # The recency of a user without any session.
 NEVER_PLAYED_DAYS = 999.0
@@ -89,7 +88,12 @@ def rule_labels(
 ) -> DataFrame:
     """The rule's inputs, flags, score and label for every account, from the last 97 days alone."""
     cutoff = cutoff or windows.latest_start(sessions)
-    return apply_rule(_with_weekly_ratios(windows.with_totals(_users(accounts, audit), sessions, cutoff, RULE_WINDOWS)))
+    return rule_labels_of_bands(accounts, windows.band_totals(sessions, cutoff, RULE_WINDOWS.values()), audit)
+
+
+def rule_labels_of_bands(accounts: DataFrame, bands: DataFrame, audit: DataFrame | None) -> DataFrame:
+    """`rule_labels` from the band totals of `RULE_WINDOWS`."""
+    return apply_rule(_with_weekly_ratios(windows.with_totals_of_bands(_users(accounts, audit), bands, RULE_WINDOWS)))
 
 
 def weekly_labels(

@@ -6,12 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.domain import LABELS
+from riskloom.domain import CHANNELS, LABELS
 from riskloom.functions.clock import day_of, night_flag
 from riskloom.functions.money import cents
 from riskloom.sources.schemas import SCHEMAS
 
-CHANNELS = ("online", "retail")
 AGE_BANDS = ("18-25", "26-35", "36-45", "46-55", "56-65", "65+")
 
 # Each rule is the condition under which a row breaks it.

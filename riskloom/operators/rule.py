@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from riskloom.domain import LABELS
 from riskloom.functions.literals import constant
 
+# One session of this length is a sign by itself.
+LONG_MINUTES = 120
+
 # The behavioural warning signs: their weight, and when each is raised.
 SIGNS = {
     "flag_high_loss_growth": (2.0, "loss_increase_ratio >= 1.75 AND net_loss_7d >= 50"),
@@ -16,7 +19,7 @@ SIGNS = {
     "flag_high_deposit_growth": (1.5, "deposit_increase_ratio >= 1.75 AND deposit_amount_7d >= 50"),
     "flag_loss_chasing_events": (2.0, "loss_chasing_events_30d >= 2"),
     "flag_high_night_activity": (1.0, "night_sessions_ratio_30d >= 0.30 AND sessions_30d >= 3"),
-    "flag_long_sessions": (1.5, "avg_session_duration_30d >= 60 OR max_session_duration_30d >= 120"),
+    "flag_long_sessions": (1.5, f"avg_session_duration_30d >= 60 OR max_session_duration_30d >= {LONG_MINUTES}"),
 }
 CANCELLED_LIMIT_WEIGHT = 2.5
 

@@ -2,16 +2,18 @@
 
 The edges of the windows cut time into disjoint bands. Sessions are aggregated once by user and band, with
 map-side combining, and each window then adds up a user's few bands. Distinct dates, products and channels travel
-as bit masks, which keeps both aggregations fixed in width and inside generated code.
+as bit masks, which keeps both aggregations fixed in width and inside generated code. A product or channel with an
+unusual spelling has no bit, and gets a row of its own instead.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.domain import CHANNELS, PRODUCTS
 from riskloom.functions.clock import in_last_days, timestamp_sql
 from riskloom.functions.literals import constant
 from riskloom.functions.money import cents
@@ -72,6 +74,9 @@ _BAND_TOTALS = {
     "last_start": "max(session_start)",
 }
 
+# The totals that add up, unlike the two maxima, and so can be taken away again too.
+ADDITIVE_TOTALS = tuple(name for name, sql in _BAND_TOTALS.items() if not sql.startswith("max"))
+
 # The measures that follow from band totals. A name in braces is that total in the bands of one window.
 _FROM_TOTALS = {
     "sessions": "sum({plays})",
@@ -88,16 +93,39 @@ _FROM_TOTALS = {
 }
 
 # A switch count is the number of distinct values of a column, minus one.
-_SWITCHES = {"product_switch_count": "product_type", "channel_switch_count": "channel"}
+_SWITCHES = {"product_switch_count": ("product_type", PRODUCTS), "channel_switch_count": ("channel", CHANNELS)}
 
 _MASK_BITS = 64
 
 
 def latest_start(sessions: DataFrame) -> datetime | None:
-    """The newest session start, from which windows are measured by default."""
+    """The newest session start, from which windows are measured by default. Of date partitions, one is read."""
+    if "session_date" in sessions.columns:
+        sessions = on_dates(sessions, sessions.agg(F.max("session_date")).collect()[0])
     return sessions.agg(F.max("session_start")).collect()[0][0]
 
 
+def dates_of(rows: DataFrame, column: str = "session_date") -> list[date | None]:
+    """The distinct dates in a column, null included. The calendar bounds their number."""
+    return [day for (day,) in rows.select(column).distinct().collect()]
+
+
+def on_dates(rows: DataFrame, dates: Sequence[date | None], column: str = "session_date") -> DataFrame:
+    """The rows on any of these dates, as a filter that skips the other partitions."""
+    listed = ", ".join(f"DATE '{day}'" for day in dates if day) or "NULL"
+    return rows.where(f"{column} IN ({listed})" + (f" OR {column} IS NULL" if None in tuple(dates) else ""))
+
+
+def condensed(sessions: DataFrame, by: str = "session_date") -> DataFrame:
+    """One row for a user's sessions of one product and channel that agree in `by`: their date or their start.
+
+    Such rows can stand in for the sessions in all window measures, as long as no edge of a window cuts through one.
+    """
+    placed = sessions.where("user_id IS NOT NULL AND session_start IS NOT NULL")
+    totals = _totals(placed, ["user_id", "product_type", "channel", by]).drop(by)
+    return totals.selectExpr("*", "last_start AS session_start", "date(last_start) AS session_date")
+
+
 def recent(sessions: DataFrame, end: datetime | None, days: int) -> DataFrame:
     """The sessions that start in (end - days, end].
 
@@ -113,29 +141,24 @@ def with_totals(
     users: DataFrame, sessions: DataFrame, cutoff: datetime | None, windows: Mapping[str, Span]
 ) -> DataFrame:
     """Add `last_session_start` and, as `MEASURE_WINDOW`, the eleven measures that need no distinct count."""
-    bands = _band_totals(_banded(sessions, cutoff, windows.values()))
-    return _attach(users, _roll_up(bands, _total_measures(windows)))
+    return with_totals_of_bands(users, band_totals(sessions, cutoff, windows.values()), windows)
+
+
+def band_totals(sessions: DataFrame, cutoff: datetime | None, spans: Iterable[Span], *keys: str) -> DataFrame:
+    """The totals of the sessions per user, band and any further `keys`."""
+    return _totals(_banded(sessions, cutoff, spans), ["user_id", "band", *keys])
+
+
+def with_totals_of_bands(users: DataFrame, bands: DataFrame, windows: Mapping[str, Span]) -> DataFrame:
+    """`with_totals` from the result of `band_totals`."""
+    return _attach(users, _roll_up(_by_user(bands), _total_measures(windows)))
 
 
 def with_all_measures(
     users: DataFrame, sessions: DataFrame, cutoff: datetime | None, windows: Mapping[str, Span] = WINDOWS
 ) -> DataFrame:
     """Add `last_session_start` and all fourteen measures as `MEASURE_WINDOW`. Idle users get zeros."""
-    days_ago = f"datediff(date({timestamp_sql(cutoff)}), date(session_start))"
-    banded = _banded(sessions, cutoff, windows.values()).selectExpr("*", f"{days_ago} DIV {_MASK_BITS} AS day_block")
-    masks = {"day_mask": F.expr(f"shiftleft(1L, {days_ago} % {_MASK_BITS})")}
-    measures = _total_measures(windows) | _active_days(windows)
-
-    bits = _bit_per_value(banded)
-    for measure, column in _SWITCHES.items():
-        if bits is None:
-            users = _attach(users, _switches_by_grouping(banded, measure, column, windows))
-        else:
-            masks[f"{column}_mask"] = bits[column]
-            measures |= _switches_by_mask(measure, f"{column}_mask", windows)
-
-    bands = _band_totals(banded, ["day_block"], [F.bit_or(mask).alias(name) for name, mask in masks.items()])
-    return _attach(users, _roll_up(bands, measures))
+    return _attach(users, _all_measures(_banded(sessions, cutoff, windows.values()), cutoff, windows))
 
 
 def totals_by_shift(
@@ -144,7 +167,7 @@ def totals_by_shift(
     """`with_totals` for several cutoffs in one scan: a row per user and `shift`, the days back from `cutoff`."""
     spans = [Span(near + shift, far and far + shift) for near, far in windows.values() for shift in shifts]
     return (
-        users.join(_band_totals(_banded(sessions, cutoff, spans)), "user_id", "left")
+        users.join(band_totals(sessions, cutoff, spans), "user_id", "left")
         .withColumn("shift", F.explode(constant(list(shifts), "array<int>")))
         .withColumn("band", F.expr("band - shift"))
         .groupBy(*users.columns, "shift")
@@ -161,9 +184,11 @@ def one_row_per_window(measured: DataFrame, windows: Mapping[str, Span] = WINDOW
 
 def measures_as_known(users: DataFrame, sessions: DataFrame, moment: datetime, days: int = 30) -> DataFrame:
     """The trailing measures as they could be known at `moment`, beside the sessions that arrived too late."""
-    in_time = F.expr(f"received_at IS NULL OR received_at <= {timestamp_sql(moment)}")
-    known = with_all_measures(users, sessions.where(in_time), moment, {"known": Span(0, days)})
-    return with_totals(known, sessions.where(~in_time), moment, {"late": Span(0, days)}).selectExpr(
+    # Late sessions go into a band of their own, so that one aggregation serves both.
+    windows = {"known": Span(0, days), "late": Span(-1, 0)}
+    band = F.expr(f"if(received_at > {timestamp_sql(moment)}, -1, band)")
+    banded = _banded(sessions, moment, [windows["known"]]).withColumn("band", band)
+    return _attach(users, _all_measures(banded, moment, windows)).selectExpr(
         "user_id",
         *(f"{measure}_known AS {measure}" for measure in MEASURES),
         "sessions_late AS late_sessions",
@@ -187,20 +212,46 @@ def _banded(sessions: DataFrame, cutoff: datetime | None, spans: Iterable[Span])
     return sessions.selectExpr("*", f"CASE {branches} END AS band")
 
 
-def _band_totals(banded: DataFrame, keys: Sequence[str] = (), more: Sequence[Column] = ()) -> DataFrame:
-    money = ("amount_wagered", "net_loss", "avg_bet_amount", "deposit_amount")
-    return (
-        banded.withColumns({name: cents(name) for name in money})
-        .groupBy("user_id", "band", *keys)
-        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in _BAND_TOTALS.items()), *more)
-    )
+def _totals(rows: DataFrame, keys: Sequence[str], more: Sequence[Column] = ()) -> DataFrame:
+    """The totals of sessions, or of their `condensed` rows, per key."""
+    if "plays" in rows.columns:
+        totals = {name: f"{'sum' if name in ADDITIVE_TOTALS else 'max'}({name})" for name in _BAND_TOTALS}
+    else:
+        money = ("amount_wagered", "net_loss", "avg_bet_amount", "deposit_amount")
+        totals, rows = _BAND_TOTALS, rows.withColumns({name: cents(name) for name in money})
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()), *more)
+
+
+def _all_measures(banded: DataFrame, cutoff: datetime | None, windows: Mapping[str, Span]) -> DataFrame:
+    days_ago = f"datediff(date({timestamp_sql(cutoff)}), date(session_start))"
+    keys = {"day_block": f"{days_ago} DIV {_MASK_BITS}"}
+    masks = {"day_mask": f"shiftleft(1L, {days_ago} % {_MASK_BITS})"}
+    measures = _total_measures(windows) | _active_days(windows)
+    seen_in = []
+    for measure, (column, usual) in _SWITCHES.items():
+        bits = " ".join(f"WHEN '{value}' THEN {2**place}L" for place, value in enumerate(usual))
+        masks[f"{column}_mask"] = f"CASE {column} {bits} END"
+        keys[f"stray_{column}"] = f"if({column} IN {usual}, NULL, {column})"
+        seen_in.append(f"lag(band) OVER (PARTITION BY user_id, stray_{column} ORDER BY band) AS {column}_seen_in")
+        measures |= {f"{measure}_{name}": _switches(column, span) for name, span in windows.items()}
+
+    keyed = banded.withColumns({name: F.expr(sql) for name, sql in keys.items()})
+    united = [F.expr(f"bit_or({sql}) AS {name}") for name, sql in masks.items()]
+    bands = _totals(keyed, ["user_id", "band", *keys], united)
+    # The rows that stray spellings add to a band must not count a date again.
+    before = "PARTITION BY user_id, band, day_block ORDER BY day_mask ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    new_days = f"day_mask & ~coalesce(bit_or(day_mask) OVER ({before}), 0) AS day_mask"
+    return _roll_up(_by_user(bands).selectExpr("* EXCEPT (day_mask)", new_days, *seen_in), measures)
+
+
+def _by_user(bands: DataFrame) -> DataFrame:
+    """A user's few bands are narrower than partial rows of all measures, so they are shuffled first."""
+    return bands.repartition("user_id")
 
 
 def _roll_up(bands: DataFrame, measures: Mapping[str, str]) -> DataFrame:
-    # A user's few bands are narrower than partial rows of all measures, so they are shuffled first.
     columns = (F.expr(f"{sql} AS {name}") for name, sql in measures.items())
-    last_start = F.expr("max(last_start) AS last_session_start")
-    return bands.repartition("user_id").groupBy("user_id").agg(*columns, last_start)
+    return bands.groupBy("user_id").agg(*columns, F.expr("max(last_start) AS last_session_start"))
 
 
 def _attach(users: DataFrame, measured: DataFrame) -> DataFrame:
@@ -236,33 +287,8 @@ def _active_days(windows: Mapping[str, Span]) -> dict[str, str]:
     return measures
 
 
-def _bit_per_value(sessions: DataFrame) -> dict[str, Column] | None:
-    """For product and channel, the bit that stands for a row's value; None when there are more values than bits."""
-    limit = (_MASK_BITS + 1) ** len(_SWITCHES)
-    pairs = sessions.select(*_SWITCHES.values()).distinct().limit(limit + 1).collect()
-    bits = {}
-    for column in _SWITCHES.values():
-        values = sorted({pair[column] for pair in pairs} - {None})
-        if len(values) > _MASK_BITS:
-            return None
-        place = F.array_position(constant(values, "array<string>"), F.col(column)).cast("int") - 1
-        bits[column] = F.call_function("shiftleft", F.expr("1L"), place)
-    return bits
-
-
-def _switches_by_mask(measure: str, mask: str, windows: Mapping[str, Span]) -> dict[str, str]:
-    return {
-        f"{measure}_{name}": f"greatest(bit_count(bit_or({_within(span, mask)})) - 1, 0L)"
-        for name, span in windows.items()
-    }
-
-
-def _switches_by_grouping(banded: DataFrame, measure: str, column: str, windows: Mapping[str, Span]) -> DataFrame:
-    """A switch count for any number of distinct values, at the price of another pass."""
-    return (
-        banded.where(f"{column} IS NOT NULL")
-        .groupBy("user_id", column)
-        .agg(*(F.expr(f"any({span.covers_band()}) AS in_{name}") for name, span in windows.items()))
-        .groupBy("user_id")
-        .agg(*(F.expr(f"greatest(count_if(in_{name}) - 1, 0) AS {measure}_{name}") for name in windows))
-    )
+def _switches(column: str, span: Span) -> str:
+    """The usual values by their bits, and each stray one in the nearest band of the span that has it."""
+    usual = f"coalesce(bit_count(bit_or({_within(span, f'{column}_mask')})), 0)"
+    is_first = f"({column}_seen_in IS NULL OR {column}_seen_in < {span.near})"
+    return f"greatest({usual} + count({_within(span, f'stray_{column}', is_first)}) - 1, 0)"

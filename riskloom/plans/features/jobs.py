@@ -67,8 +67,9 @@ def weekly_label_backfill(
 ) -> DataFrame:
     """Every user's rule score and label at weekly cutoffs up to `until`. Each cutoff replaces only its own snapshot."""
     labels = features.weekly_labels(*Inputs(spark, data_dir).raw(), weeks, parse_moment(until))
-    snapshots = Outputs(spark, output_dir).table("weekly_labels")
-    return snapshots.replace_partitions(labels, F.expr("translate(string(cutoff), ' :', 'T')"))
+    snapshots = Outputs(spark, output_dir).table("weekly_labels", "snapshot")
+    named = labels.withColumn("snapshot", F.expr("translate(string(cutoff), ' :', 'T')"))
+    return snapshots.replace_partitions(named).drop("snapshot")
 
 
 def rule_threshold_sweep(

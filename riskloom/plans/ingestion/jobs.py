@@ -1,6 +1,7 @@
 """Taking sessions in, checking the raw tables and handing data out."""
 
 import logging
+import os
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from riskloom.domain import InputError
 from riskloom.operators import feed, privacy, quality
 from riskloom.plans.ingestion.stores import FeatureStore, merge_sessions
 from riskloom.session import side_by_side
-from riskloom.sources.deliveries import DeliveryLedger, read_delivered_lines
+from riskloom.sources.deliveries import FEED_DELIVERY, FILE_DELIVERY, DeliveryLedger, read_delivered_lines
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Inputs
 from riskloom.workspace import checkpoint
@@ -17,7 +18,7 @@ from riskloom.workspace import checkpoint
 log = logging.getLogger(__name__)
 
 EXPORT_SECRET_SETTING = "spark.riskloom.export.secret"
-DEMO_SECRET = "demo-secret"
+EXPORT_SECRET_VARIABLE = "RISKLOOM_EXPORT_SECRET"
 
 
 def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,20 +47,18 @@ def ingest_session_files(
 ) -> DataFrame:
     """Type the good lines of the feed, quarantine the bad ones, count both per file, and return the typed table.
 
-    With `csv_folder`, the lines come from the CSV files there. Deliveries that are already stored are skipped.
+    With `csv_folder`, the lines come from the CSV files there. A delivery that is already stored is skipped, and one
+    that comes again with other lines replaces all its earlier rows.
     """
     outputs = Outputs(spark, output_dir)
-    line_key = ["file_name", "received_at", "line_id"]
-    steps = {
-        "typed_sessions": (feed.good_rows, line_key),
-        "quarantine": (feed.bad_lines, line_key),
-        "file_counts": (feed.line_counts, line_key[:2]),
-    }
+    steps = {"typed_sessions": feed.good_rows, "quarantine": feed.bad_lines, "file_counts": feed.line_counts}
     tables = {name: outputs.table(name) for name in steps}
-    ledger = DeliveryLedger(outputs.table("ingested_deliveries"), tables)
-    lines = ledger.pending(_feed_lines(spark, data_dir, csv_folder))
+    ledger = DeliveryLedger(outputs.table("ingested_deliveries"), tables, _delivery(csv_folder))
+    lines = ledger.pending(_feed_lines(data_dir, csv_folder, outputs))
     if lines is not None:
-        side_by_side(spark, *(partial(tables[name].upsert, step(lines), key) for name, (step, key) in steps.items()))
+        if (corrected := ledger.corrected(lines)) is not None:
+            side_by_side(spark, *(partial(table.delete, corrected) for table in tables.values()))
+        side_by_side(spark, *(partial(tables[name].append, step(lines)) for name, step in steps.items()))
         ledger.record(lines)
     return tables["typed_sessions"].read()
 
@@ -69,15 +68,16 @@ def upsert_sessions(
 ) -> DataFrame:
     """Merge new, late and corrected sessions into the stored session table, and return that table.
 
-    The first run stores `play_sessions`, under that name so that other jobs can read it as their input. A merge
-    writes only the sessions that the feed mentions.
+    The first run stores `play_sessions`, under that name so that other jobs can read it as their input. The table is
+    partitioned by date, and a merge rewrites only the dates that the feed touches.
     """
-    sessions = Outputs(spark, output_dir).table("play_sessions")
-    rows = feed.good_rows(_feed_lines(spark, data_dir, csv_folder))
+    outputs = Outputs(spark, output_dir)
+    sessions = outputs.table("play_sessions", "session_date")
+    rows = feed.good_rows(_feed_lines(data_dir, csv_folder, outputs))
     if not sessions.exists():
         sessions.replace(feed.as_stored(Inputs(spark, data_dir)["play_sessions"]))
-    merge_sessions(sessions, feed.session_changes(sessions.read(), rows))
-    return sessions.read().drop("line_id")
+    merge_sessions(sessions, rows)
+    return sessions.read().drop("line_id", "session_date")
 
 
 def incremental_feature_refresh(
@@ -86,11 +86,13 @@ def incremental_feature_refresh(
     """Apply new deliveries to the stored sessions and features, and show whose label is not what it first was.
 
     Only users whose account or sessions changed, or who have a session that a moving window edge passed over, are
-    recomputed and written. The result is that of a full rebuild, in whatever portions and order the feed comes.
+    recomputed, from stored daily sums, and written. The result is that of a full rebuild, in whatever portions and
+    order the feed comes. Jobs that need features can read them from `output_dir`.
     """
     accounts, sessions, audit = Inputs(spark, data_dir).raw()
-    store = FeatureStore(Outputs(spark, output_dir), accounts, audit)
-    store.update(sessions, _feed_lines(spark, data_dir, csv_folder))
+    outputs = Outputs(spark, output_dir)
+    store = FeatureStore(outputs, accounts, audit, _delivery(csv_folder))
+    store.update(sessions, _feed_lines(data_dir, csv_folder, outputs))
     return store.label_changes()
 
 
@@ -103,21 +105,32 @@ def pseudonymised_export(
 ) -> DataFrame:
     """Publish recent sessions for outside validation, with pseudonyms for ids and few columns.
 
-    Each run replaces the whole export, so dates past the retention period leave it. The secret comes from the
-    argument, else from the setting `spark.riskloom.export.secret`; without either, a public demonstration value.
+    Each run writes the whole export into a new folder, without the dates past the retention period. That folder is
+    the one to hand over; the report `validation_export` names it, and the earlier ones that are now due for deletion.
+    The secret comes from the argument, the setting `spark.riskloom.export.secret` or the environment variable
+    RISKLOOM_EXPORT_SECRET, in that order.
     """
-    secret = spark.conf.get(EXPORT_SECRET_SETTING, DEMO_SECRET) if secret is None else secret
+    if secret is None:
+        secret = spark.conf.get(EXPORT_SECRET_SETTING, os.environ.get(EXPORT_SECRET_VARIABLE))
     if not secret:
-        raise InputError("The export secret is empty: anyone could recompute the pseudonyms")
-    if secret == DEMO_SECRET:
-        log.warning("Exporting with the demonstration secret: anyone can recompute these pseudonyms")
+        raise InputError("The export secret is empty or not given: anyone could recompute the pseudonyms")
     accounts, sessions, _ = Inputs(spark, data_dir).raw()
-    export = Outputs(spark, output_dir).table("validation_export")
+    outputs = Outputs(spark, output_dir)
+    export = outputs.table("validation_export")
     exported = export.replace(privacy.pseudonymised_sessions(sessions, accounts, secret, retention_days))
-    if expired := export.superseded():
+    expired = export.superseded()
+    outputs.document("validation_export").write({"hand_over": export.folder(), "due_for_deletion": expired})
+    log.info("The export to hand over is %s", export.folder())
+    if expired:
         log.warning("Earlier exports hold dates past retention and are due for deletion: %s", ", ".join(expired))
     return exported
 
 
-def _feed_lines(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
-    return read_delivered_lines(spark, csv_folder) if csv_folder else Inputs(spark, data_dir)["session_feed"]
+def _feed_lines(data_dir: str, csv_folder: str | None, outputs: Outputs) -> DataFrame:
+    if csv_folder:
+        return read_delivered_lines(outputs.spark, csv_folder, outputs.table("delivered_files"))
+    return Inputs(outputs.spark, data_dir)["session_feed"]
+
+
+def _delivery(csv_folder: str | None) -> tuple[str, ...]:
+    return FILE_DELIVERY if csv_folder else FEED_DELIVERY

@@ -8,11 +8,11 @@ owner of the storage may expire. Each output has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,12 +24,13 @@ from riskloom.workspace import new_folder
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\0", "enforceSchema": False, "mode": "FAILFAST"}
 CSV_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# A table is rewritten into one folder after this many upserts or appends.
-MAX_UPSERTS = 16
-MAX_APPENDS = 256
+# A table, or a partition of one, that lies in more folders than this has its newest ones merged.
+MAX_FOLDERS = 16
 
-# Up to about this size, the keys of the upserted rows fit a broadcast, and reading the table needs no shuffle.
-MAX_LIGHT_UPSERT_BYTES = 64 * 2**20
+# Folders are named like partitions of this column, so that one scan reads them all and knows their order.
+_WRITE = "write_id"
+# Spark's name for the partition of null values.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Output:
@@ -57,7 +58,8 @@ class Output:
 
     def publish(self, write: Callable[[str], None], **details: Any) -> None:
         """Replace the output with whatever `write` puts into the folder that it is given."""
-        version, name = self.version(), self._new_name()
+        version = self.version()
+        name = self._new_name(version)
         write(f"{self.path}/{name}")
         self._commit(version, folders=[name], **details)
 
@@ -70,12 +72,12 @@ class Output:
     def superseded(self) -> list[str]:
         """Folders that the current state does not use. Ask while no job is writing this output."""
         in_use = {folder.split("/")[0] for folder in self._state()["folders"]}
-        names = files.names_matching(self.spark, f"{self.path}/data-*")
+        names = files.names_matching(self.spark, f"{self.path}/{_WRITE}=*")
         return [f"{self.path}/{name}" for name in names if name not in in_use]
 
     @staticmethod
-    def _new_name() -> str:
-        return f"data-{uuid.uuid4().hex[:12]}"
+    def _new_name(previous_version: int) -> str:
+        return f"{_WRITE}={previous_version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
@@ -123,52 +125,100 @@ class Report(Output):
 
 
 class Table(Output):
-    """A Parquet table. Keyword arguments of the writing methods are committed with the rows, as notes."""
+    """A Parquet table, which its writer may have partitioned by the date or plain text in the column `partition`.
+
+    Keyword arguments of the writing methods are committed with the rows, as notes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition: str | None = None):
+        super().__init__(spark, path)
+        self.partition = partition
 
     def read(self) -> DataFrame:
         state = self._published_state()
-        reader = self.spark.read.schema(StructType.fromJson(state["schema"]))
-        base, *changes = (f"{self.path}/{folder}" for folder in state["folders"])
-        if not (changes and state.get("key")):
-            return reader.parquet(base, *changes)
-        return _overlay(reader.parquet(base), [reader.parquet(folder) for folder in changes], state["key"])
+        return self._rows(state, state["folders"])
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self.publish(rows.write.parquet, schema=rows.schema.jsonValue(), notes=notes)
+        self._write(self._state(), rows, lambda written: written, notes=notes)
         return self.read()
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._add(rows, [], MAX_APPENDS, notes)
+        self._add(rows, [], notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
-        """Insert or replace rows by a unique, non-null key. Only `rows` are written."""
-        self._add(rows, list(key), MAX_UPSERTS, notes)
+        """Insert or replace rows by a unique, non-null key that includes any partition. Only `rows` are written."""
+        self._add(rows, list(key), notes)
 
-    def keep_reads_light(self) -> None:
-        """For a table that is read often: merge large upserts in now, instead of making every reader do it."""
+    def replace_partitions(self, rows: DataFrame, emptied: Iterable[Any] = ()) -> DataFrame:
+        """Replace the partitions that `rows` fall into or `emptied` names, and no other. Returns `rows` as stored."""
         state = self._state()
-        upserted = sum(files.size(self.spark, f"{self.path}/{folder}") for folder in state["folders"][1:])
-        if upserted > MAX_LIGHT_UPSERT_BYTES:
-            self.replace(self.read(), **state["notes"])
-
-    def replace_partitions(self, rows: DataFrame, partition: Column) -> DataFrame:
-        """Replace the partitions that `rows` fall into and keep all others. Returns `rows` as stored."""
-        state, name = self._state(), self._new_name()
-        rows.withColumn("partition", partition).write.partitionBy("partition").parquet(f"{self.path}/{name}")
-        written = list(files.names_matching(self.spark, f"{self.path}/{name}/partition=*"))
-        kept = [folder for folder in state["folders"] if folder.split("/")[-1] not in written]
-        folders = kept + [f"{name}/{value}" for value in written]
-        self._commit(state["version"], folders=folders or [name], schema=rows.schema.jsonValue())
-        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}").select(*rows.columns)
-
-    def _add(self, rows: DataFrame, key: list[str], max_additions: int, notes: dict[str, Any]) -> None:
-        state, name = self._state(), self._new_name()
-        rows.write.parquet(f"{self.path}/{name}")
-        folders = [*state["folders"], name]
-        self._commit(state["version"], folders=folders, key=key, schema=rows.schema.jsonValue(), notes=notes)
-        if len(folders) > max_additions:
-            self.replace(self.read(), **notes)
+        named = {f"{self.partition}={_NULL_PARTITION if value is None else value}" for value in emptied}
+
+        def with_others(written: list[str]) -> list[str]:
+            replaced = named | set(map(_partition_of, written))
+            return [folder for folder in state["folders"] if _partition_of(folder) not in replaced] + written
+
+        written = self._write(state, rows, with_others)
+        return self._rows(self._state(), written)
+
+    def delete(self, keys: DataFrame) -> None:
+        """Take the rows that match `keys` out of an appended table without partitions, by rewriting their folders."""
+        state = self._published_state()
+        found = self._scan(state, state["folders"]).join(keys, keys.columns, "left_semi").select(_WRITE).distinct()
+        if folders := [f"{_WRITE}={name}" for (name,) in found.collect()]:
+            rows = self._rows(state, folders)
+            self._rewrite(state, folders, rows.join(keys, keys.columns, "left_anti").select(rows.columns))
+
+    def _add(self, rows: DataFrame, key: list[str], notes: dict[str, Any]) -> None:
+        before = self._state()
+        self._write(before, rows, lambda written: before["folders"] + written, key=key, notes=notes)
+        state = self._state()
+        crowded = (folders for folders in _by_partition(state["folders"]) if len(folders) > MAX_FOLDERS)
+        if merging := [folder for folders in crowded for folder in self._worth_merging(folders)]:
+            self._rewrite(state, merging, self._rows(state, merging))
+
+    def _worth_merging(self, folders: list[str]) -> list[str]:
+        """The folders after the newest one that outweighs them all, so that merging costs what was added."""
+        sizes = [files.size(self.spark, f"{self.path}/{folder}") for folder in folders]
+        first = len(folders) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return folders[first:]
+
+    def _rewrite(self, state: dict[str, Any], folders: list[str], rows: DataFrame) -> None:
+        others = sorted(set(state["folders"]) - set(folders))
+        self._write(state, rows, lambda written: others + written, key=state.get("key"), notes=state["notes"])
+
+    def _write(
+        self, state: dict[str, Any], rows: DataFrame, all_folders: Callable[[list[str]], list[str]], **details: Any
+    ) -> list[str]:
+        """Write `rows`, commit the folders that `all_folders` makes of the new ones, and return the new ones."""
+        name = self._new_name(state["version"])
+        path, written = f"{self.path}/{name}", [name]
+        if self.partition:
+            rows.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(path)
+            written = [f"{name}/{part}" for part in files.names_matching(self.spark, f"{path}/{self.partition}=*")]
+        else:
+            rows.write.parquet(path)
+        folders = all_folders(written) or [name]
+        self._commit(state["version"], folders=folders, schema=rows.schema.jsonValue(), **details)
+        return written or [name]
+
+    def _scan(self, state: dict[str, Any], folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(state["schema"]).add(_WRITE, "string"))
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _rows(self, state: dict[str, Any], folders: list[str]) -> DataFrame:
+        """The rows in `folders`; with a key, the newest of each. A partition's first folder is only filtered."""
+        columns, key = StructType.fromJson(state["schema"]).names, state.get("key")
+        later = [folder for own in _by_partition(folders) for folder in own[1:]]
+        if not (key and later):
+            return self._scan(state, folders).select(columns)
+        first, changes = self._scan(state, [own[0] for own in _by_partition(folders)]), self._scan(state, later)
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_WRITE)))
+        newest = changes.withColumn("_age", age).where("_age = 1")
+        return first.join(changes.select(key), key, "left_anti").select(columns).union(newest.select(columns))
 
 
 class Outputs:
@@ -178,8 +228,8 @@ class Outputs:
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else new_folder(spark, "outputs")
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}")
+    def table(self, name: str, partition: str | None = None) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", partition)
 
     def report(self, name: str) -> Report:
         return Report(self.spark, f"{self.folder}/reports/{name}")
@@ -195,12 +245,13 @@ class Outputs:
         return [path for path in paths if not Output(self.spark, f"{self.folder}/{path}").exists()]
 
 
-def _overlay(base: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """`base` after upserting each of `changes` in turn."""
-    numbered = reduce(DataFrame.unionByName, (rows.withColumn("_turn", F.lit(n)) for n, rows in enumerate(changes)))
-    newest = numbered
-    if len(changes) > 1:
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_turn")))
-        newest = numbered.withColumn("_age", age).where("_age = 1")
-    untouched = base.join(numbered.select(*key), list(key), "left_anti")
-    return untouched.select(*base.columns).unionByName(newest.select(*base.columns))
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _by_partition(folders: list[str]) -> Iterable[list[str]]:
+    """The folders of each partition, oldest first."""
+    groups = defaultdict(list)
+    for folder in sorted(folders):
+        groups[_partition_of(folder)].append(folder)
+    return groups.values()

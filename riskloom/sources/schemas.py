@@ -96,6 +96,9 @@ SCHEMAS = {
 # Inputs may come without these columns, which then read as null.
 OPTIONAL_COLUMNS = {("play_sessions", "received_at"), ("audit_profiles", "cancelled_limit_recently")}
 
+# Columns that a table may have besides: the date of a session's start, and whether a logged model was the live one.
+EXTRA_COLUMNS = {"play_sessions": {"session_date": "date"}, "score_log": {"is_live": "boolean"}}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())

@@ -1,6 +1,6 @@
 """Finding and reading the input tables."""
 
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from functools import lru_cache
 
 from pyspark.errors import AnalysisException
@@ -10,7 +10,7 @@ from riskloom.domain import InputError
 from riskloom.session import side_by_side
 from riskloom.sources import files
 from riskloom.sources.outputs import CSV_READ_OPTIONS, Table
-from riskloom.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, ddl
+from riskloom.sources.schemas import EXTRA_COLUMNS, OPTIONAL_COLUMNS, SCHEMAS, ddl
 
 # Tables whose text may hold line breaks. Their CSV files cannot be split among tasks.
 _FREE_TEXT_TABLES = ("alert_reviews", "intervention_policies", "driver_phrases")
@@ -44,6 +44,23 @@ class Inputs:
             return self[name]
         return self.spark.range(0).selectExpr(*_nulls(SCHEMAS[name]))
 
+    def published(self, name: str) -> Table | None:
+        """The table that another job published under this name, if any did."""
+        tables = (Table(self.spark, f"{folder}/{name}") for folder in self.folders)
+        return next((table for table in tables if table.exists()), None)
+
+    def state(self, *names: str) -> dict[str, list | None]:
+        """Something that changes whenever one of the tables does, found without reading their rows."""
+
+        def state_of(name: str) -> list | None:
+            path = self._path(name)
+            if not path or path.endswith(name):
+                return path and [path, Table(self.spark, path).version()]
+            listing = self.spark.read.format("binaryFile").load(path)
+            return list(listing.selectExpr("count(*)", "bit_xor(xxhash64(path, modificationTime, length))").first())
+
+        return {name: state_of(name) for name in names}
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet or CSV table as a stream that picks up the files added to it."""
         path = self._required_path(name)
@@ -80,8 +97,8 @@ class Inputs:
 
     def _configured(self, reader, name: str, path: str):
         if path.endswith(".parquet"):
-            _require_parquet_columns(self.spark, name, path, files.modified(self.spark, path))
-            return reader.format("parquet").schema(ddl(SCHEMAS[name]))
+            columns = _parquet_columns(self.spark, name, path, files.modified(self.spark, path))
+            return reader.format("parquet").schema(ddl(columns))
         options = {**CSV_READ_OPTIONS, "multiLine": name in _FREE_TEXT_TABLES}
         return reader.format("csv").options(**options).schema(ddl(self._stored_columns(name, path)))
 
@@ -112,16 +129,21 @@ def _refuse(problems: list[str]) -> None:
 
 
 @lru_cache(maxsize=256)
-def _require_parquet_columns(spark: SparkSession, name: str, path: str, modified: int) -> None:
-    """Under a declared schema a missing column would read as null. Each state of a table is checked once."""
+def _parquet_columns(spark: SparkSession, name: str, path: str, modified: int) -> dict[str, str]:
+    """The columns to read. Each state of a table is checked once, since a missing column would read as null."""
     try:
         stored = spark.read.parquet(path).columns
     except AnalysisException as error:
         # A folder in which no file has arrived yet is an empty table.
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return
+            return SCHEMAS[name]
         raise
     _refuse(_mismatches({column: SCHEMAS[name].get(column) for column in stored}, name))
+    return SCHEMAS[name] | _extras(name, stored)
+
+
+def _extras(name: str, stored: Container[str]) -> dict[str, str]:
+    return {column: data_type for column, data_type in EXTRA_COLUMNS.get(name, {}).items() if column in stored}
 
 
 def _mismatches(stored: Mapping[str, str], name: str) -> list[str]:
@@ -133,13 +155,13 @@ def _mismatches(stored: Mapping[str, str], name: str) -> list[str]:
 
 
 def _conformed(rows: DataFrame, name: str) -> DataFrame:
-    """The declared columns, with nulls for optional ones that are not there, and a date partition if there is one."""
+    """The declared columns, with nulls for optional ones that are not there, and any known extra ones."""
     stored, declared = dict(rows.dtypes), SCHEMAS[name]
     _refuse(_mismatches(stored, name))
     if list(stored) == list(declared):
         return rows
     absent = {column: data_type for column, data_type in declared.items() if column not in stored}
-    return rows.selectExpr("*", *_nulls(absent)).select(*declared, *stored.keys() & {"session_date"})
+    return rows.selectExpr("*", *_nulls(absent)).select(*declared, *_extras(name, stored))
 
 
 def _nulls(columns: Mapping[str, str]) -> list[str]:

@@ -1,41 +1,49 @@
 """Stream state kept as a table of past sessions.
 
 A late session can change results anywhere near its own date, however long ago that was. Holding every session and
-window in the state store for that would be dear. A narrow Parquet table holds the sessions instead, and each batch
-recomputes its own surroundings with the batch operators.
+window in the state store for that would be dear. A narrow Parquet table, partitioned by date, holds the sessions
+instead, and each batch reads only the dates around its own.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.sizing import broadcast_if_small, small_copy
+from riskloom.operators.sizing import broadcast_if_small
+from riskloom.operators.windows import dates_of, on_dates
 from riskloom.sources.outputs import Table
 from riskloom.streaming.sinks import append_once
 
 
+def earlier_rows(history: Table, batch_id: int) -> DataFrame | None:
+    """What the batches before this one put into `history`, also if this one is being repeated; None for the first."""
+    return history.read().where(F.col("batch_id") < batch_id).drop("batch_id") if batch_id else None
+
+
+def remember(history: Table, rows: DataFrame, batch_id: int) -> None:
+    append_once(history, rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+
+
 class Arrival:
     """A batch of sessions, each with its `session_date`. Creating it adds the batch to `history`."""
 
     def __init__(self, batch: DataFrame, batch_id: int, history: Table):
-        # In date order, Parquet's statistics let later batches skip most of the file.
-        append_once(history, batch.sortWithinPartitions("session_date"), batch_id)
-        self.batch = batch
-        self.seen_so_far = history.read()
-        self.is_first = batch_id == 0
+        self.batch, self.earlier = batch, earlier_rows(history, batch_id)
+        remember(history, batch, batch_id)
 
     def surroundings(self, days: int) -> DataFrame:
-        """At least the sessions within `days` of one that just arrived for their user, in whole dates per user."""
-        if self.is_first:
-            return self.seen_so_far
+        """The batch, and the earlier sessions within `days` of one that it has for their user, in whole dates."""
+        if self.earlier is None:
+            return self.batch
+        return self.batch.unionByName(self.near(self.earlier, days))
+
+    def near(self, rows: DataFrame, days: int) -> DataFrame:
+        """The `rows` whose user has a session in the batch within `days` of their `session_date`."""
         wanted = self._user_dates(-days, days)
-        dates = [row.session_date for row in wanted.select("session_date").distinct().collect()]
-        nearby = self.seen_so_far.where(F.col("session_date").isin(dates))
-        few = small_copy(wanted)
-        return nearby if few is None else nearby.join(few, wanted.columns, "left_semi")
+        return on_dates(rows, dates_of(wanted)).join(broadcast_if_small(wanted), wanted.columns, "left_semi")
 
     def affected(self, windows: DataFrame, start: str, days: int) -> DataFrame:
         """The per-user `windows` of so many `days` from the date `start` that hold a session of this batch."""
-        if self.is_first:
+        if self.earlier is None:
             return windows
         starts = self._user_dates(1 - days, 0).withColumnRenamed("session_date", start)
         return windows.join(broadcast_if_small(starts), starts.columns, "left_semi")

@@ -5,20 +5,19 @@ where it stopped, and neither loses nor repeats a row. `files_per_batch` limits
 an interval such as '1 minute', a job keeps running instead of returning.
 """
 
-from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.functions.clock import day_of, parse_moment, timestamp_sql
 from riskloom.operators import activity, alert_history, features, feed, losses, refresh
 from riskloom.operators.scores import live_history, with_policy
-from riskloom.operators.windows import latest_start
+from riskloom.operators.sizing import broadcast_if_small
+from riskloom.operators.windows import dates_of, latest_start, on_dates
 from riskloom.sources.outputs import Outputs, Table
 from riskloom.sources.tables import Inputs
-from riskloom.streaming.history import Arrival
-from riskloom.streaming.sinks import appends, catch_up, each_batch, once_per_session, upserts
+from riskloom.streaming.history import Arrival, earlier_rows, remember
+from riskloom.streaming.sinks import append_once, appends, catch_up, computed_once, each_batch, merge_once, upserts
 
 _LABEL_COLUMNS = ("sessions_7d", "sessions_30d", "net_loss_7d", "deposit_amount_7d", "risk_score_rule", "risk_label")
 _AUDIT_COLUMNS = ("user_id", "run_date", "predicted_risk_label", "risk_score_high", "policy_key", "recommended_action")
@@ -34,10 +33,16 @@ def stream_feed_upsert(
     """Keep the newest version of every session in the feed, and quarantine the bad lines."""
     outputs = Outputs(spark, output_dir)
     lines = Inputs(spark, data_dir).stream("session_feed", files_per_batch)
-    newest, table = feed.newest_versions(feed.good_rows(lines)), outputs.table("feed_sessions")
-    quarantine = appends(feed.bad_lines(lines), outputs.table("feed_quarantine"))
-    catch_up(spark, upserts(newest, table, ["session_id"]), quarantine, every=every)
-    return _stored(table, newest)
+    table, quarantine = outputs.table("feed_sessions"), outputs.table("feed_quarantine")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with computed_once(feed.with_status(batch)) as judged:
+            append_once(quarantine, feed.bad_lines(judged), batch_id)
+            rows = feed.good_rows(judged).selectExpr("* EXCEPT (file_name)", "1L AS versions")
+            merge_once(table, rows, ["session_id"], feed.newest_versions, batch_id)
+
+    catch_up(spark, each_batch(lines, merge, table), every=every)
+    return _stored(table, feed.newest_versions(feed.good_rows(lines)))
 
 
 def stream_daily_totals(
@@ -48,13 +53,22 @@ def stream_daily_totals(
     every: str | None = None,
 ) -> DataFrame:
     """Keep totals per date, channel and product, counting each session once on the date that it started."""
-    sessions = _dated(Inputs(spark, data_dir).stream("play_sessions", files_per_batch))
-    key = ["session_date", "channel", "product_type"]
-    needed = sessions.select("session_id", *key, "amount_wagered", "net_loss", "deposit_amount", "night_session")
-    totals = activity.daily_totals(once_per_session(needed))
-    table = Outputs(spark, output_dir).table("daily_totals")
-    catch_up(spark, upserts(totals, table, key), every=every)
-    return _stored(table, totals)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    counted, table = outputs.table("counted_sessions", "session_date"), outputs.table("daily_totals")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct()
+        # Copies of a session are identical, so an earlier one lies on the same date.
+        if (earlier := earlier_rows(counted, batch_id)) is not None:
+            new = new.join(on_dates(earlier, dates_of(batch)), "session_id", "left_anti")
+        with computed_once(new):
+            remember(counted, new.select("session_id", "session_date"), batch_id)
+            merge_once(table, activity.daily_totals(new), activity.DAILY_KEY, activity.summed_daily_totals, batch_id)
+
+    sessions = _dated(inputs.stream("play_sessions", files_per_batch))
+    summed = ("amount_wagered", "net_loss", "deposit_amount", "night_session")
+    catch_up(spark, each_batch(sessions.select("session_id", *activity.DAILY_KEY, *summed), add, table), every=every)
+    return _stored(table, activity.daily_totals(sessions))
 
 
 def stream_trailing_activity(
@@ -69,7 +83,7 @@ def stream_trailing_activity(
     Sessions only ever add up, but a late win can take a window's money back. It then stays stored as not passing.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    history, table = outputs.table("trailing_activity_history"), outputs.table("trailing_activity")
+    history, table = outputs.table("trailing_activity_history", "session_date"), outputs.table("trailing_activity")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrival = Arrival(batch, batch_id, history)
@@ -108,20 +122,25 @@ def stream_loss_returns(
 ) -> DataFrame:
     """Keep the sessions that began within a day of a loss. A late loss creates or corrects the returns after it."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    history, table = outputs.table("loss_return_history"), outputs.table("loss_returns")
+    history, table = (outputs.table(name, "session_date") for name in ("loss_return_history", "loss_returns"))
 
     def returns(sessions: DataFrame, hot: list[str] | None = None) -> DataFrame:
-        return losses.returns_after_loss(sessions, hot).where("is_return = 1").drop("is_return", "reported_return")
+        found = losses.returns_after_loss(sessions, hot).where("is_return = 1")
+        return _dated(found.drop("is_return", "reported_return"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # At the rim of the surroundings a return can be missed, but it is stored already. None can be found wrongly.
-        nearby = Arrival(batch, batch_id, history).surroundings(days=1)
-        table.upsert(returns(nearby), ["session_id"], batch_id=batch_id)
+        arrival = Arrival(batch, batch_id, history)
+        changed = returns(arrival.surroundings(days=1))
+        if table.exists():
+            stored = arrival.near(table.read(), days=1)
+            changed = changed.join(stored, ["session_id", "previous_loss_start"], "left_anti").select(changed.columns)
+        table.upsert(changed, ["session_date", "session_id"], batch_id=batch_id)
 
     sessions = _dated(losses.attributable(inputs.stream("play_sessions", files_per_batch)))
     needed = sessions.select("session_id", "user_id", "session_start", "session_date", "net_loss", "after_loss_return")
     catch_up(spark, each_batch(needed, update, table), every=every)
-    return _stored(table, returns(needed, hot=[]))
+    return _stored(table, returns(needed, hot=[])).drop("session_date")
 
 
 def stream_rule_labels(
@@ -133,26 +152,33 @@ def stream_rule_labels(
 ) -> DataFrame:
     """Keep every user's rule score and label at the newest session start seen so far.
 
-    A batch relabels its own users, and those with a session that the advancing windows pass over. Accounts and audit
-    profiles are read at each start, and the first batch after it takes in new accounts and changed values.
+    Each user's sums per window are stored. A batch adds its own sessions to them and moves those that the advancing
+    windows pass over, so it reads no other date, and relabels only these users. Accounts and audit profiles are read
+    at each start, and the first batch after it takes in new accounts and changed values.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     accounts, all_sessions, audit = inputs.raw()
-    history, table = outputs.table("rule_label_history"), outputs.table("rule_labels")
+    history, totals = outputs.table("rule_label_history", "session_date"), outputs.table("rule_totals")
+    table = outputs.table("rule_labels")
     edited = [features.changed_accounts(accounts, audit, table.read())] if table.exists() else []
 
     def relabel(batch: DataFrame, batch_id: int) -> None:
         old_cutoff = parse_moment(table.notes().get("cutoff"))
-        cutoff = max(filter(None, [old_cutoff, latest_start(batch)]), default=None)
-        users, sessions = accounts, Arrival(batch, batch_id, history).seen_so_far
-        if old_cutoff:
-            sessions = sessions.where(F.col("session_date") >= old_cutoff.date() - timedelta(features.RULE_DAYS))
+        cutoff = max(filter(None, [old_cutoff, latest_start(batch.select("session_start"))]), default=None)
+        changes = [refresh.rule_totals(batch, cutoff)]
+        if (earlier := earlier_rows(history, batch_id)) is not None:
+            swept = refresh.swept_sessions(earlier, features.RULE_WINDOWS, old_cutoff, cutoff)
+            changes += [refresh.rule_totals(swept, old_cutoff, sign=-1), refresh.rule_totals(swept, cutoff)]
+        changes = reduce(DataFrame.union, changes)
+        remember(history, batch, batch_id)
+        merge_once(totals, changes, refresh.RULE_TOTALS_KEY, refresh.summed_rule_totals, batch_id)
+
+        users, sums = accounts, totals.read()
         if table.exists():
-            moved = refresh.users_with_moved_windows(sessions, features.RULE_WINDOWS, old_cutoff, cutoff)
-            stale = reduce(DataFrame.union, [moved, batch.select("user_id"), *edited])
-            users, sessions = refresh.narrowed_to(stale, users, sessions)
+            stale = broadcast_if_small(reduce(DataFrame.union, [changes.select("user_id"), *edited]).distinct())
+            users, sums = (rows.join(stale, "user_id", "left_semi") for rows in (users, sums))
             edited.clear()
-        labels = features.rule_labels(users, sessions, audit, cutoff)
+        labels = refresh.labels_of_rule_totals(users, sums, audit)
         kept = labels.select("user_id", "cancelled_limit_recently", *_LABEL_COLUMNS)
         table.upsert(kept, ["user_id"], batch_id=batch_id, cutoff=cutoff)
 

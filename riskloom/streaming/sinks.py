@@ -1,13 +1,13 @@
 """Exactly-once sinks, and running streams until they have caught up."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom.operators.sizing import broadcast_if_small
 from riskloom.sources.outputs import Table
 
 # No row is dropped as late, so state grows with the keys seen. RocksDB keeps it off the heap, and its
@@ -21,23 +21,37 @@ STATE_SETTINGS = {
 }
 
 
-def once_per_session(sessions: DataFrame) -> DataFrame:
-    """Each `session_id` once, however far apart its copies arrive."""
-
-    def collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    # Streaming deduplication has no map-side step, so a flood of copies would otherwise all reach one task.
-    return sessions.mapInArrow(collapse, sessions.schema).dropDuplicates(["session_id"])
+def has_batch(table: Table, batch_id: int) -> bool:
+    """Whether `table` has taken in this batch already: after a stop, Spark offers the last batch again."""
+    return table.notes().get("batch_id", -1) >= batch_id
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch unless `table` has it already: after a stop, Spark offers the last batch again."""
-    if table.notes().get("batch_id", -1) < batch_id:
+    if not has_batch(table, batch_id):
         table.append(rows, batch_id=batch_id)
 
 
+def merge_once(
+    table: Table, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame], batch_id: int
+) -> None:
+    """Upsert what `combine` makes of a batch's `rows` together with the stored rows that have their keys."""
+    if has_batch(table, batch_id):
+        return
+    if table.exists():
+        touched = broadcast_if_small(rows.select(*key).distinct())
+        rows = rows.unionByName(table.read().join(touched, list(key), "left_semi"))
+    table.upsert(combine(rows), key, batch_id=batch_id)
+
+
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache a batch that goes to several tables. Whatever is lost of the cache is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], table: Table) -> DataStreamWriter:
     """Pass each batch of new or changed rows to `apply`. The stream's progress is kept beside `table`."""
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)

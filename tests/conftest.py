@@ -11,6 +11,12 @@ from tests.tables import write_tables
 _FIXED_TABLES = ("model_leaves", "model_terms", "intervention_policies", "driver_phrases")
 
 
+def _data_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session that gives every task a second attempt, as a cluster would."""
@@ -19,6 +25,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # This secret is made up for the tests, and is the one in the export's SQL definition.
+        "spark.riskloom.export.secret": "demo-secret",
         # This zone changes its clocks on the last day of the test data, which exposes any dependence on it.
         "spark.sql.session.timeZone": "Europe/Madrid",
     }
@@ -52,19 +60,19 @@ def like_a_cluster(configure):
 @pytest.fixture(scope="session")
 def small() -> str:
     """About 100 users."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
     """About 1,000 users."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large() -> str:
     """About 10,000 users."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

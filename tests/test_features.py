@@ -2,7 +2,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from riskloom.domain import InputError
+from riskloom.domain import PRODUCTS, InputError
 from riskloom.functions import display
 from riskloom.operators import features, profiles, windows
 from riskloom.plans.features import jobs
@@ -58,7 +58,7 @@ def test_an_earlier_cutoff_ignores_later_sessions(spark):
 
 @pytest.mark.parametrize("products", [64, 65, 200])
 def test_switch_counts_are_exact_however_many_products_there_are(spark, tmp_path, products):
-    games = [f"game {number % products}" for number in range(900)]
+    games = [f"game {number % products}" if number % 9 else PRODUCTS[number % 5] for number in range(900)]
     sessions = [session("ab"[n % 7 == 0], n % 110, product_type=game, channel="web") for n, game in enumerate(games)]
     data = write_tables(tmp_path, user_accounts=accounts("a", "b", "c"), play_sessions=sessions)
     assert_same_rows(jobs.window_measures(spark, data), by_definition("window_measures", data))
@@ -78,6 +78,26 @@ def test_all_windows_come_from_one_scan_in_generated_code(spark, small, capsys):
     assert not any(step in plan for step in ("Expand", "ObjectHashAggregate", "SortAggregate", "session_id"))
 
 
+def test_the_feature_jobs_read_the_sessions_once_besides_finding_the_cutoff(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    played = frame(spark, "play_sessions", [session("a", n % 20, product_type=f"game {n}") for n in range(100)])
+    users, sessions = frame(spark, "user_accounts", accounts("a")), played.mapInArrow(counting, played.schema)
+    for passes, job in [
+        (1, lambda: features.user_features(users, sessions, cutoff=CUTOFF)),
+        (1, lambda: windows.measures_as_known(users, sessions, CUTOFF)),
+        (2, lambda: features.user_features(users, sessions)),
+    ]:
+        read.value = 0
+        job().collect()
+        assert read.value == passes * 100
+
+
 def test_the_feature_table_is_checked_for_gaps_and_leaks(spark, small):
     table = jobs.build_user_features(spark, small)
     assert len(table.columns) == 94

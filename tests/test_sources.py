@@ -111,7 +111,7 @@ def test_replacing_deletes_nothing(spark, tmp_path):
 
 
 def test_upserts_keep_the_newest_row_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_UPSERTS", 3)
+    monkeypatch.setattr(outputs, "MAX_FOLDERS", 3)
     table, expected = Table(spark, str(tmp_path)), {}
     for turn in range(6):
         changes = {"always": turn, f"every third {turn % 3}": turn, f"once {turn}": None}
@@ -121,6 +121,24 @@ def test_upserts_keep_the_newest_row_across_compactions(spark, tmp_path, monkeyp
     assert len(table.superseded()) == 4
 
 
+def test_merging_small_writes_leaves_a_large_one_and_other_partitions_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_FOLDERS", 2)
+    table, key = Table(spark, str(tmp_path), partition="part"), ["part", "id"]
+    first = table.replace(spark.range(20_000).selectExpr("string(id % 2) AS part", "id", "0 AS value")).inputFiles()
+    for turn in (1, 2, 3):
+        table.upsert(spark.range(0, 8 - 2 * turn, 2).selectExpr("'0' AS part", "id", f"{turn} AS value"), key)
+    assert rows_of(table.read().where("value > 0"), "id", "value") == [(0, 3), (2, 2), (4, 1)]
+    assert table.read().count() == 20_000 and len(set(table.read().inputFiles()) ^ set(first)) == 1
+
+
+def test_only_folders_named_in_this_run_are_discarded(spark, tmp_path):
+    own = Path(workspace.new_folder(spark, "scratch", str(tmp_path)))
+    own.mkdir()
+    for folder in (own, tmp_path):
+        workspace.discard(spark, str(folder))
+    assert tmp_path.exists() and not own.exists()
+
+
 def test_an_earlier_state_can_be_restored(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.append(pairs(spark, ("a", 1)), step=1)
@@ -150,7 +168,8 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert Path(outputs.Outputs(spark).folder).parent == Path(shared)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

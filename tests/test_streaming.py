@@ -1,8 +1,10 @@
 """A stream ends with the rows of its SQL definition, however its input is cut into batches and interrupted."""
 
 import itertools
+from datetime import timedelta
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,7 +16,7 @@ from riskloom.streaming import jobs
 from riskloom.streaming.sinks import STATE_SETTINGS
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, by_definition, rows_of, run_sql
-from tests.tables import POLICIES, accounts, add_file, session, write_tables
+from tests.tables import CUTOFF, POLICIES, accounts, add_file, session, write_tables
 
 SOURCES = {
     "stream_feed_upsert": "session_feed",
@@ -88,6 +90,34 @@ def test_logs_get_each_row_once_when_a_batch_is_offered_again(spark, awkward, tm
     assert_same_rows(outputs.table("feed_quarantine").read(), feed.bad_lines(Inputs(spark, awkward)["session_feed"]))
 
 
+@pytest.mark.parametrize(
+    ("name", "history", "most_written"),
+    [
+        ("stream_daily_totals", "counted_sessions", 2),
+        ("stream_loss_returns", "loss_return_history", 3),
+        ("stream_trailing_activity", "trailing_activity_history", 8),
+        ("stream_rule_labels", "rule_label_history", 3),
+    ],
+)
+def test_a_late_row_costs_only_its_surroundings(
+    spark, tmp_path, like_a_cluster, monkeypatch, name, history, most_written
+):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
+    users, output = [f"user {number}" for number in range(40)], tmp_path / "out"
+    data = write_tables(tmp_path, user_accounts=accounts(*users), audit_profiles=[])
+    add_file(tmp_path, "play_sessions", [session(user, days, net_loss=20.0) for user in users for days in range(20)])
+    getattr(jobs, name)(spark, data, str(output))
+    # The history of distant dates is ruined for the test, so reading it would fail.
+    for days in range(1, 7):
+        (file,) = output.glob(f"{history}/*/session_date={CUTOFF.date() - timedelta(days)}/*.parquet")
+        file.write_bytes(b"ruined")
+
+    before = set(output.rglob("*.parquet"))
+    add_file(tmp_path, "play_sessions", [session(users[0], 15.25, net_loss=1.0)])
+    assert_same_rows(getattr(jobs, name)(spark, data, str(output)), by_definition(name, data))
+    assert sum(pq.read_metadata(file).num_rows for file in set(output.rglob("*.parquet")) - before) <= most_written
+
+
 def after_each(spark, job, folder, batches: list[list[dict]], *columns: str) -> list[list[tuple]]:
     results = []
     for batch in batches:
