@@ -34,9 +34,9 @@ def euros(value: str) -> Column:
     return _or_dash(f"translate(format_number({value}, 0), ',', '.') || ' €'")
 
 
-def percent(fraction: str) -> Column:
+def percent(fraction: str, decimals: int = 1) -> Column:
     """0.1234 is '12.3%'."""
-    return _or_dash(f"format_number(100 * ({fraction}), '0.0') || '%'")
+    return _or_dash(f"format_number(100 * ({fraction}), '0.{'0' * decimals}') || '%'")
 
 
 def yes_no(flag: str) -> Column:

@@ -30,7 +30,7 @@ def _sorted_slices(rows: DataFrame, order: Sequence[Column | str], groups: Seque
 
 
 def ranked(rows: DataFrame, order: Sequence[Column | str], groups: Sequence[str] = ()) -> DataFrame:
-    """Add `position`, counting from 1 within each group, and `group_size`. Ungrouped rows come out in order."""
+    """Add `position`, counting from 1 within each group, and `group_size`."""
     slices = _sorted_slices(rows, order, groups)
     starts = (
         slices.groupBy("_group", "_slice")

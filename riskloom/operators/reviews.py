@@ -17,6 +17,11 @@ def last_verdict() -> Column:
     return F.expr(f"(max(struct(closed_at, review_id, {_OUTCOME} AS verdict)) FILTER (WHERE {decided})).verdict")
 
 
+def upheld(reviews: DataFrame) -> DataFrame:
+    """The reviews that confirmed or escalated their alert, and were not closed before they were opened."""
+    return reviews.where(f"user_id IS NOT NULL AND closed_at >= opened_at AND {_OUTCOME} IN ('confirmed', 'escalated')")
+
+
 def upheld_per_user(reviews: DataFrame) -> DataFrame:
     """For users with a verdict: 1 if the latest one upheld the alert, 0 if it dismissed it."""
     verdicts = reviews.groupBy("user_id").agg(last_verdict().alias("verdict")).where("verdict IS NOT NULL")

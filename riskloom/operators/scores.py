@@ -80,12 +80,12 @@ def with_audited_outcome(scores: DataFrame, audit: DataFrame, how: str = "inner"
 
 
 def as_log_rows(predictions: DataFrame, run_date: date) -> DataFrame:
-    """A run's predictions as score log rows. They go by one model name, whichever candidate won the run."""
-    live = F.lit("selected").alias("model", metadata={"live": "selected"})
-    return predictions.select("user_id", F.lit(run_date).alias("run_date"), live, *CLASS_SCORES, "anomaly_score")
+    """A run's predictions as score log rows. `is_live` marks them, since another candidate may win the next run."""
+    run = F.lit(run_date).alias("run_date")
+    return predictions.select("user_id", run, "model", *CLASS_SCORES, "anomaly_score", F.lit(True).alias("is_live"))
 
 
 def _is_live(score_log: DataFrame) -> Column:
-    """A log written by `as_log_rows` names its own live model. For any other, the session may."""
-    configured = score_log.sparkSession.conf.get(LIVE_MODEL_SETTING, LIVE_MODEL)
-    return F.col("model") == score_log.schema["model"].metadata.get("live", configured)
+    """A log may mark its live rows. Otherwise they are those of the model that the session names."""
+    by_name = F.col("model") == score_log.sparkSession.conf.get(LIVE_MODEL_SETTING, LIVE_MODEL)
+    return F.coalesce("is_live", by_name) if "is_live" in score_log.columns else by_name

@@ -1,4 +1,4 @@
-"""The tables behind the executive overview, the alert monitor and the user profile."""
+"""The tables behind the executive overview, the alert monitor, the user profile and the governance page."""
 
 import logging
 from collections.abc import Sequence
@@ -7,10 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.labels import label_id
 from riskloom.operators import drivers, features, interventions, overview, profiles
 from riskloom.operators.scores import live_scores, with_policy
 from riskloom.operators.sizing import broadcast_if_small
 from riskloom.operators.windows import latest_start
+from riskloom.plans import stages
+from riskloom.plans.feature_source import features_of
 from riskloom.session import side_by_side
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Inputs
@@ -20,6 +23,17 @@ log = logging.getLogger(__name__)
 
 OVERVIEW_INPUTS = ("score_log", "intervention_policies", "user_accounts", "attribution_log")
 OVERVIEW_DRIVERS = 10
+GOVERNANCE_FEATURES = 20
+
+# The reports of a run that the governance page shows, with the columns that it takes from them.
+_GOVERNANCE_REPORTS = {
+    "model_comparison": (
+        "model string, precision_high double, recall_high double, f1_high double, pr_auc_high double, "
+        "macro_f1 double, weighted_f1 double, model_rank int, selected boolean"
+    ),
+    "confusion_matrix": "model string, actual_label string, pred_low bigint, pred_medium bigint, pred_high bigint",
+    "global_importance": "importance_rank int, feature string, driver_label string, mean_abs_contribution double",
+}
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -140,19 +154,66 @@ def user_case_file(spark: SparkSession, data_dir: str, user_id: str | None = Non
     return history.join(F.broadcast(verdict), "user_id", "left").join(F.broadcast(account), "user_id", "left")
 
 
-def daily_user_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's wagers, deposits and losses per date, with the running net loss."""
-    return profiles.daily_series(Inputs(spark, data_dir)["play_sessions"])
+def daily_user_series(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+    """Wagers, deposits and losses per date, with the running net loss, for one user or for all."""
+    return profiles.daily_series(_sessions_of(Inputs(spark, data_dir), user_id))
 
 
-def weekly_user_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's sessions, wagers and losses per week."""
-    return profiles.weekly_series(Inputs(spark, data_dir)["play_sessions"])
+def weekly_user_series(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+    """Sessions, wagers and losses per week, for one user or for all."""
+    return profiles.weekly_series(_sessions_of(Inputs(spark, data_dir), user_id))
 
 
 def behaviour_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirteen key figures per user, as numbers and as the text that an analyst sees."""
-    return profiles.card_rows(features.user_behaviour(*Inputs(spark, data_dir).raw())).drop("caption")
+    return profiles.card_rows(features_of(Inputs(spark, data_dir), features.user_behaviour)).drop("caption")
+
+
+def model_governance_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dir: str | None = None
+) -> DataFrame:
+    """How a run's models did on its held-out users, and the twenty features that matter most to the selected one.
+
+    With `run_dir`, the output folder of a finished run, only that run's reports are read. Any that are missing are
+    logged, the page tables that do not need them are still published, and what they would have given is null. Without
+    `run_dir`, the models are first trained and explained on `data_dir`.
+    """
+    outputs = Outputs(spark, output_dir)
+    run = Outputs(spark, run_dir) if run_dir else outputs
+    if not run_dir:
+        inputs = Inputs(spark, data_dir)
+        inputs.require("driver_phrases")
+        stages.provide_features(inputs, run)
+        stages.training_stage(run)
+        stages.explanation_stage(inputs, run)
+
+    if missing := [name for name in _GOVERNANCE_REPORTS if not run.report(name).exists()]:
+        log.error("The governance page is incomplete. Reports missing in %s: %s", run.folder, ", ".join(missing))
+    comparison, confusion, importance = (_report_or_empty(run, name) for name in _GOVERNANCE_REPORTS)
+    top = importance.orderBy("importance_rank").limit(GOVERNANCE_FEATURES)
+    pages = {
+        "model_comparison": comparison.orderBy("model_rank"),
+        "confusion_matrix": confusion.where("model = 'boosted'").orderBy(label_id("actual_label")),
+        "global_importance": top,
+    }
+    for name, page in pages.items():
+        if name not in missing:
+            outputs.report(f"governance/{name}").write(page)
+
+    names = F.lit(" | ".join(row.feature for row in top.collect()) or None).cast("string")
+    cases = "pred_low + pred_medium + pred_high AS test_users"
+    counts = confusion.selectExpr("model", "actual_label", cases, *confusion.columns[2:])
+    return counts.join(comparison, "model", "full").withColumn("top_features", F.when(F.col("selected"), names))
+
+
+def _report_or_empty(run: Outputs, name: str) -> DataFrame:
+    empty, report = run.spark.createDataFrame([], _GOVERNANCE_REPORTS[name]), run.report(name)
+    return report.read().select(empty.columns) if report.exists() else empty
+
+
+def _sessions_of(inputs: Inputs, user_id: str | None) -> DataFrame:
+    sessions = inputs["play_sessions"]
+    return sessions if user_id is None else sessions.where(F.col("user_id") == user_id)
 
 
 def _assigned(inputs: Inputs) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.ml import calibration
 from riskloom.operators import fairness, metrics, scores
 from riskloom.operators.features import rule_labels
+from riskloom.plans.feature_source import features_of
 from riskloom.plans.stages import publish_comparison
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Inputs
@@ -72,7 +73,7 @@ def segment_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_cases(inputs: Inputs) -> DataFrame:
-    truth = rule_labels(*inputs.raw()).selectExpr("user_id", "risk_label AS true_risk_label")
+    truth = features_of(inputs, rule_labels).selectExpr("user_id", "risk_label AS true_risk_label")
     cases = scores.newest_runs(inputs["score_log"]).join(truth, "user_id")
     return cases.select("model", "true_risk_label", "predicted_risk_label", "risk_score_high")
 

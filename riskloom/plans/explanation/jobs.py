@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from riskloom.domain import SEED
 from riskloom.ml.saved import SavedLinear, SavedTrees
 from riskloom.operators import drivers, interventions
-from riskloom.operators.features import user_features
 from riskloom.operators.scores import live_scores
+from riskloom.plans.feature_source import feature_inputs, features_of
 from riskloom.plans.stages import publish_explanations
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Inputs
@@ -17,9 +17,9 @@ from riskloom.workspace import materialize
 def explain_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each user's top drivers, and the global importance of features, under the saved tree model."""
     inputs = Inputs(spark, data_dir)
-    inputs.require("user_accounts", "play_sessions", "model_leaves", "score_log", "driver_phrases")
+    inputs.require(*feature_inputs(inputs), "model_leaves", "score_log", "driver_phrases")
     model = SavedTrees.load(inputs["model_leaves"])
-    users = materialize(user_features(*inputs.raw()))
+    users = materialize(features_of(inputs))
     anomalies = live_scores(inputs["score_log"]).select("user_id", "anomaly_score", "anomaly_flag")
     predictions = model.score(users).join(anomalies, "user_id", "left")
     attributions = materialize(model.attributions(users).select("user_id", "feature", "contribution"))
@@ -40,7 +40,7 @@ def attribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each term of the saved linear model moves a user's high margin away from the mean user's."""
     inputs = Inputs(spark, data_dir)
-    return SavedLinear.load(inputs["model_terms"]).attributions(materialize(user_features(*inputs.raw())))
+    return SavedLinear.load(inputs["model_terms"]).attributions(materialize(features_of(inputs)))
 
 
 def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +86,4 @@ def explanation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tree_attributions(inputs: Inputs) -> DataFrame:
-    return SavedTrees.load(inputs["model_leaves"]).attributions(user_features(*inputs.raw()))
+    return SavedTrees.load(inputs["model_leaves"]).attributions(features_of(inputs))

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import parse_date
+from riskloom.ml.saved import SavedTrees
 from riskloom.operators import alert_history, drivers, features, interventions
 from riskloom.operators.scores import live_history, live_scores, with_policy
-from riskloom.plans.stages import publish_interventions
+from riskloom.plans.feature_source import feature_inputs, features_of, read_features
+from riskloom.plans.ingestion.stores import FeatureStore
+from riskloom.plans.stages import publish_explanations, publish_interventions
+from riskloom.sources.deliveries import FEED_DELIVERY
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.tables import Inputs
-from riskloom.workspace import checkpoint
+from riskloom.sources.tables import Inputs, require_nothing_missing
+from riskloom.workspace import checkpoint, materialize
 
 
 def recommend_interventions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -17,6 +21,28 @@ def recommend_interventions(spark: SparkSession, data_dir: str, output_dir: str
     return publish_interventions(_recommendations(Inputs(spark, data_dir)), Outputs(spark, output_dir))
 
 
+def refresh_alerts_after_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The daily job between trainings: rescore and explain everyone, republish the queue, and show what it changed.
+
+    It reads the tables `features_before` and `features` that `incremental_feature_refresh` stores, and then needs
+    neither sessions nor feed. Without them it applies the feed first. The saved tree model is not refitted, and each
+    user's anomaly score stays that of the newest live run.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    others = ("model_leaves", "score_log", "driver_phrases", "intervention_policies")
+    before, after = _features_around_feed(inputs, outputs, others)
+    model = SavedTrees.load(inputs["model_leaves"])
+    previous = model.score(before).selectExpr("user_id", "predicted_risk_label AS previous_predicted_label")
+    anomalies = live_scores(inputs["score_log"]).select("user_id", "anomaly_score", "anomaly_flag")
+    scored = model.score(after).join(anomalies, "user_id", "left").fillna(0, ["anomaly_flag"])
+    predictions = outputs.table("predictions").replace(scored.withColumn("risk_level", F.col("predicted_risk_label")))
+    attributions = materialize(model.attributions(after).select("user_id", "feature", "contribution"))
+    reasons = publish_explanations(attributions, predictions.count(), predictions, inputs["driver_phrases"], outputs)
+    recommended = interventions.recommendations(predictions, after, reasons, inputs["intervention_policies"])
+    recommended = publish_interventions(recommended, outputs, rounded_scores=True)
+    return interventions.alert_changes(recommended, previous, outputs.table("alerts").read())
+
+
 def policy_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored user's policy and priority, and whether and why they raise an alert."""
     inputs = Inputs(spark, data_dir)
@@ -88,17 +114,29 @@ def suppression_audit(spark: SparkSession, data_dir: str, output_dir: str | None
     return Outputs(spark, output_dir).table("suppression_breaches").replace(breaches)
 
 
+def _features_around_feed(inputs: Inputs, outputs: Outputs, others: tuple[str, ...]) -> list[DataFrame]:
+    """The features before and after the feed. One error names whatever is missing of their sources and of `others`."""
+    names = ("features_before", "features")
+    if inputs.missing("session_feed") or not inputs.missing(*names):
+        tables = [inputs.published(name) for name in names]
+        require_nothing_missing([name for name, table in zip(names, tables) if not table] + inputs.missing(*others))
+    else:
+        inputs.require("user_accounts", "play_sessions", *others)
+        accounts, sessions, audit = inputs.raw()
+        FeatureStore(outputs, accounts, audit, FEED_DELIVERY).update(sessions, inputs["session_feed"])
+        tables = map(outputs.table, names)
+    return list(map(read_features, tables))
+
+
 def _assigned_history(inputs: Inputs) -> DataFrame:
     return with_policy(live_history(inputs["score_log"]), inputs["intervention_policies"])
 
 
 def _recommendations(inputs: Inputs) -> DataFrame:
-    inputs.require(
-        "score_log", "user_accounts", "play_sessions", "attribution_log", "driver_phrases", "intervention_policies"
-    )
+    inputs.require("score_log", *feature_inputs(inputs), "attribution_log", "driver_phrases", "intervention_policies")
     return interventions.recommendations(
         live_scores(inputs["score_log"]),
-        features.rule_labels(*inputs.raw()),
+        features_of(inputs, features.rule_labels),
         drivers.labelled_drivers(inputs["attribution_log"], inputs["driver_phrases"]),
         inputs["intervention_policies"],
     )

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import alert_history, drift, reviews
+from riskloom.operators import alert_history, drift, follow_up, reviews
 from riskloom.operators.scores import live_history, with_policy
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Inputs
+from riskloom.workspace import checkpoint
 
 
 def feature_drift(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
@@ -61,3 +62,25 @@ def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyst_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each analyst's weekly number of reviews, time per review and escalation rate."""
     return reviews.weekly_workload(Inputs(spark, data_dir)["alert_reviews"])
+
+
+def confirmed_case_recall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For each user's first upheld review and first self-exclusion: had the live model warned, and how many days ahead?
+
+    Only runs up to the case's date count, so later ones never change a row. Recall and median lead per type of case
+    are published as a report.
+    """
+    inputs = Inputs(spark, data_dir)
+    cases = follow_up.confirmed_cases(inputs["alert_reviews"], inputs["account_events"])
+    warned = checkpoint(follow_up.warnings_before(cases, live_history(inputs["score_log"])))
+    Outputs(spark, output_dir).report("confirmed_case_recall").write(follow_up.recall_per_case_type(warned))
+    return warned
+
+
+def alert_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon alerts come back after an episode ends, for users who got a review, a care message or neither.
+
+    Who got which was not left to chance, so a difference between the curves is no proof of an effect.
+    """
+    inputs = Inputs(spark, data_dir)
+    return follow_up.recurrence(live_history(inputs["score_log"]), inputs["alert_reviews"], inputs["account_events"])

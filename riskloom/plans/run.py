@@ -10,6 +10,7 @@ from riskloom.domain import InputError
 from riskloom.functions.clock import parse_date
 from riskloom.operators.interventions import DUTIES
 from riskloom.plans import stages
+from riskloom.plans.feature_source import is_refreshed
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Inputs
 
@@ -29,6 +30,14 @@ RESULT_COLUMNS = (
     "queue_position",
 )
 
+# Each stage's main output table, and the input tables that it reads.
+_STAGES = {
+    "features": ("features", ("user_accounts", "play_sessions", "audit_profiles")),
+    "training": ("predictions", ()),
+    "explanation": ("top_drivers", ("driver_phrases",)),
+    "intervention": ("recommendations", ("intervention_policies",)),
+}
+
 
 def risk_monitoring_run(
     spark: SparkSession,
@@ -39,28 +48,34 @@ def risk_monitoring_run(
 ) -> DataFrame:
     """Run the unfinished stages in order, and return every user's prediction, action and place in the queue.
 
-    Started again on the same `output_dir`, the run keeps the stages that finished; a new `run_date` begins a new run
-    there. Scores are logged under that date, which is today's for the first run unless given. Naming a `stage`
-    (features, training, explanation or intervention) runs only that one, finished or not, and returns its main
-    table; the stages after it then count as unfinished.
+    Started again on the same `output_dir`, the run keeps the stages that finished and whose inputs have not changed;
+    a new `run_date` begins a new run there. Scores are logged under that date, which is today's for the first run
+    unless given. Naming a `stage` (features, training, explanation or intervention) runs only that one, finished or
+    not, and returns its main table; the stages after it then count as unfinished.
+
+    Features that `build_user_features` stored in `output_dir` are taken as they are if a later stage is named or the
+    sessions are absent, and those of `incremental_feature_refresh` always.
     """
+    if stage is not None and stage not in _STAGES:
+        raise InputError(f"Unknown stage {stage}; the stages are {', '.join(_STAGES)}")
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    day = parse_date(run_date) or _date_of_current_run(outputs)
+    day = parse_date(run_date) or _date_of_current_run(outputs) or date.today()
     chain = {
-        "features": ("features", partial(stages.feature_stage, inputs, outputs)),
-        "training": ("predictions", partial(stages.training_stage, outputs, run_date=day)),
-        "explanation": ("top_drivers", partial(stages.explanation_stage, inputs, outputs)),
-        "intervention": ("recommendations", partial(stages.intervention_stage, inputs, outputs)),
+        "features": partial(stages.feature_stage, inputs, outputs),
+        "training": partial(stages.training_stage, outputs, run_date=day),
+        "explanation": partial(stages.explanation_stage, inputs, outputs),
+        "intervention": partial(stages.intervention_stage, inputs, outputs),
     }
-    if stage is not None and stage not in chain:
-        raise InputError(f"Unknown stage {stage}; the stages are {', '.join(chain)}")
 
-    # A marker is written after all outputs of its stage. It holds the versions of the main tables up to there,
-    # so it no longer matches once any of them is published again, by this job or another.
+    # A marker is written after all outputs of its stage. It holds the state of the stage's inputs and the versions of
+    # the main tables up to there, so it no longer matches once any of them changes, through this job or another.
     state = {"run_date": str(day)}
-    for name, (table, run) in chain.items():
-        marker = outputs.document(f"stages/{name}")
+    for name, run in chain.items():
+        marker, (table, sources) = outputs.document(f"stages/{name}"), _STAGES[name]
         state[table] = outputs.table(table).version()
+        if name == "features" and _features_are_given(inputs, outputs, stage):
+            continue
+        state["inputs"] = inputs.state(*sources)
         if stage != name and marker.exists() and marker.read() == state:
             log.info("Keeping stage %s of the run of %s", name, day)
             continue
@@ -70,6 +85,7 @@ def risk_monitoring_run(
         marker.restore(0)
         result = run()
         state[table] = outputs.table(table).version()
+        outputs.document("stages/run").write({"run_date": day})
         marker.write(state)
         if stage == name:
             return result
@@ -78,6 +94,13 @@ def risk_monitoring_run(
     return outputs.table("recommendations").read().join(positions, "user_id", "left").select(*RESULT_COLUMNS)
 
 
-def _date_of_current_run(outputs: Outputs) -> date:
-    first_marker = outputs.document("stages/features")
-    return parse_date(first_marker.read()["run_date"]) if first_marker.exists() else date.today()
+def _features_are_given(inputs: Inputs, outputs: Outputs, stage: str | None) -> bool:
+    table = outputs.table("features")
+    if stage == "features" or not table.exists():
+        return False
+    return bool(stage or is_refreshed(table) or inputs.missing("play_sessions"))
+
+
+def _date_of_current_run(outputs: Outputs) -> date | None:
+    record = outputs.document("stages/run")
+    return parse_date(record.read()["run_date"]) if record.exists() else None

@@ -20,6 +20,7 @@ from riskloom.ml.split import class_balance, with_split
 from riskloom.operators import drivers, features, interventions, metrics, overview
 from riskloom.operators.scores import PREDICTION_COLUMNS, as_log_rows, with_level
 from riskloom.operators.sizing import collect_bounded
+from riskloom.plans.feature_source import features_of, read_features
 from riskloom.session import side_by_side
 from riskloom.sources.outputs import Outputs, Report
 from riskloom.sources.tables import Inputs, require_nothing_missing
@@ -46,7 +47,7 @@ def training_stage(outputs: Outputs, candidates: Sequence[str] = CANDIDATES, run
     if not candidates or not set(candidates) <= set(MODELS):
         raise InputError(f"The candidates must be some of {', '.join(MODELS)}")
     require_nothing_missing(outputs.missing("features"))
-    stored = outputs.table("features").read()
+    stored = read_features(outputs.table("features"))
     features.check_labels(stored)
     users = with_split(stored, "risk_label")
     training, held_out = users.where("split = 'train'"), users.where("split = 'test'")
@@ -78,7 +79,7 @@ def explanation_stage(inputs: Inputs, outputs: Outputs) -> DataFrame:
     """Reload the selected model and publish why it scores each user as it does."""
     needed = ("features", "predictions", "models/risk")
     require_nothing_missing(outputs.missing(*needed) + inputs.missing("driver_phrases"))
-    stored, predictions = outputs.table("features").read(), outputs.table("predictions").read()
+    stored, predictions = read_features(outputs.table("features")), outputs.table("predictions").read()
     classifier = Classifier.from_json(outputs.model("risk").read())
     attributions = outputs.table("attribution_log").replace(classifier.attributions(stored))
     return publish_explanations(attributions, stored.count(), predictions, inputs["driver_phrases"], outputs)
@@ -92,6 +93,13 @@ def intervention_stage(inputs: Inputs, outputs: Outputs) -> DataFrame:
     return publish_interventions(interventions.recommendations(*stored, inputs["intervention_policies"]), outputs)
 
 
+def provide_features(inputs: Inputs, outputs: Outputs) -> None:
+    """Give the later stages their feature table: built from the raw tables, or taken over from another job."""
+    stored = inputs.published("features")
+    if not (stored and stored.path == outputs.table("features").path):
+        publish_features(features_of(inputs), outputs)
+
+
 def publish_features(rows: DataFrame, outputs: Outputs) -> DataFrame:
     """Check the feature table before it is written, and return it as stored."""
     features.check_feature_columns(rows)
@@ -134,12 +142,12 @@ def publish_explanations(
     )[0]
 
 
-def publish_interventions(recommended: DataFrame, outputs: Outputs) -> DataFrame:
+def publish_interventions(recommended: DataFrame, outputs: Outputs, rounded_scores: bool = False) -> DataFrame:
     """Write the recommendations, the alert queue, the summary and the totals, and return the recommendations."""
     stored = outputs.table("recommendations").replace(recommended)
 
     def write_alerts() -> None:
-        queue = interventions.queue(stored)
+        queue = checkpoint(interventions.queue(stored, rounded_scores))
         outputs.table("alerts").replace(queue)
         outputs.report("alert_queue").write(queue)
 
@@ -161,7 +169,7 @@ def publish_interventions(recommended: DataFrame, outputs: Outputs) -> DataFrame
 def _publish_predictions(scored: DataFrame, run_date: date, outputs: Outputs) -> DataFrame:
     """Replace the predictions, and enter them in the score log that the dashboard and monitoring jobs read."""
     stored = outputs.table("predictions").replace(scored)
-    outputs.table("score_log").replace_partitions(as_log_rows(stored, run_date), F.col("run_date"))
+    outputs.table("score_log", "run_date").replace_partitions(as_log_rows(stored, run_date))
     return stored
 
 

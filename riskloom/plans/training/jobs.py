@@ -16,6 +16,7 @@ from riskloom.ml.split import class_balance, with_split
 from riskloom.operators import features, metrics, reviews
 from riskloom.operators.windows import latest_start
 from riskloom.plans import stages
+from riskloom.plans.feature_source import features_of
 from riskloom.session import side_by_side
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Inputs
@@ -26,19 +27,20 @@ _LABELS_AND_SCORES = ("risk_label", "predicted_risk_label", *CLASS_SCORES)
 
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a model may see of each user, with the target: nothing that gives the rule's answer away."""
-    rows = features.user_features(*Inputs(spark, data_dir).raw())
+    rows = features_of(Inputs(spark, data_dir))
     return rows.select("user_id", *preprocess.MODEL_INPUTS, label_id("risk_label").alias("label_id"))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's side of the hold-out. A quarter of every label is 'test', the same users on every run."""
-    labelled = features.rule_labels(*Inputs(spark, data_dir).raw()).withColumn("label_id", label_id("risk_label"))
+    labelled = features_of(Inputs(spark, data_dir), features.rule_labels)
+    labelled = labelled.withColumn("label_id", label_id("risk_label"))
     return with_split(checkpoint(labelled.select("user_id", "risk_label", "label_id")), "risk_label")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users divide among the labels, and the training weights that make up for it."""
-    return class_balance(features.rule_labels(*Inputs(spark, data_dir).raw()))
+    return class_balance(features_of(Inputs(spark, data_dir), features.rule_labels))
 
 
 def preprocess_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,7 +60,7 @@ def preprocess_stats(spark: SparkSession, data_dir: str, output_dir: str | None
 def preprocess_transform(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every user's standardised and one-hot inputs as named rows. The preprocessing is saved for new users."""
     users = _features(spark, data_dir)
-    preprocessor = Preprocessor.fit(users)
+    preprocessor = Preprocessor.fit_with_every_category(users)
     Outputs(spark, output_dir).model("preprocessor").write(vars(preprocessor))
     rows = preprocessor.transform(users).withColumn("label_id", label_id("risk_label"))
     values = one_row_per_input(rows, F.col("inputs"), preprocessor.names, ["user_id", "label_id"], "value")
@@ -94,7 +96,7 @@ def train_and_score_users(
 ) -> DataFrame:
     """Store the features, then run the training stage: the better of two models and the anomaly layer score all."""
     outputs = Outputs(spark, output_dir)
-    stages.publish_features(features.user_features(*Inputs(spark, data_dir).raw()), outputs)
+    stages.provide_features(Inputs(spark, data_dir), outputs)
     return stages.training_stage(outputs, candidates)
 
 
@@ -122,7 +124,7 @@ def review_feedback_model(spark: SparkSession, data_dir: str, output_dir: str |
     """Learn from analysts' verdicts how likely each user's alert is to be upheld, from behaviour alone."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     verdicts = reviews.upheld_per_user(inputs["alert_reviews"])
-    users = with_split(materialize(features.user_features(*inputs.raw()).join(verdicts, "user_id", "left")), "upheld")
+    users = with_split(materialize(features_of(inputs).join(verdicts, "user_id", "left")), "upheld")
     model = VerdictModel.fit(users.where("split = 'train'"))
     outputs.model("review_feedback").write(model.to_json())
 
@@ -135,7 +137,7 @@ def review_feedback_model(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(features.user_features(*Inputs(spark, data_dir).raw()))
+    return materialize(features_of(Inputs(spark, data_dir)))
 
 
 def _train(spark: SparkSession, data_dir: str, output_dir: str | None, model: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import hashlib
 import os
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,8 +9,11 @@ import pytest
 
 from riskloom.domain import InputError
 from riskloom.operators import feed, sizing
+from riskloom.plans.feature_source import read_features
+from riskloom.plans.features.jobs import rule_risk_labels
 from riskloom.plans.ingestion import jobs
-from riskloom.sources.deliveries import DeliveryLedger
+from riskloom.plans.intervention.jobs import refresh_alerts_after_feed
+from riskloom.sources.deliveries import LINE_IDS_PER_FILE, DeliveryLedger
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import SESSION_FIELDS
 from tests.awkward import awkward_tables
@@ -84,8 +88,37 @@ def test_a_folder_of_csv_files_is_ingested_with_line_numbers(spark, tmp_path, co
     for _ in range(2):
         typed = jobs.ingest_session_files(spark, str(tmp_path), output, csv_folder=str(tmp_path / "drop"))
     expected = [(number, row["session_id"], "tómbola") for number, row in enumerate(sessions, 2)]
-    assert rows_of(typed, "line_id", "session_id", "product_type") == [expected[0], *expected]
-    assert rows_of(Outputs(spark, output).table("quarantine").read(), "line_id", "line") == [(3, ""), (122, "cut off")]
+    number = f"line_id % {LINE_IDS_PER_FILE}"
+    assert rows_of(typed.selectExpr(number, "session_id", "product_type")) == [expected[0], *expected]
+    quarantine = Outputs(spark, output).table("quarantine").read()
+    assert rows_of(quarantine.selectExpr(number, "line")) == [(3, ""), (122, "cut off")]
+    assert typed.select("line_id").union(quarantine.select("line_id")).distinct().count() == 123
+
+
+def test_a_touched_file_adds_nothing_and_a_corrected_one_replaces_its_rows(spark, tmp_path):
+    outputs, (a, b, c, d) = Outputs(spark, f"{tmp_path}/out"), (as_line(session(user)) for user in "abcd")
+    (drop := tmp_path / "drop").mkdir()
+
+    def ingested() -> list[list[tuple]]:
+        jobs.ingest_session_files(spark, "nowhere", outputs.folder, str(drop))
+        return [
+            rows_of(outputs.table("typed_sessions").read(), "user_id", "line_id", "received_at"),
+            rows_of(outputs.table("quarantine").read(), "line"),
+            rows_of(outputs.table("file_counts").read(), "good_lines", "bad_lines"),
+        ]
+
+    # The broken lines are made up for the test.
+    (drop / "site.csv").write_text("\n".join([a, "broken b", c]))
+    first = ingested()
+    os.utime(drop / "site.csv", (2e9, 2e9))
+    (drop / "another.csv").write_text(d)
+    second = ingested()
+    assert second[0][:2] == first[0] and second[1:] == [[("broken b",)], [(1, 0), (2, 1)]]
+
+    (drop / "site.csv").write_text("\n".join(["broken a", b]))
+    typed, *rest = ingested()
+    assert typed[0][:2] == ("b", first[0][0][1] + 1) and typed[1:] == second[0][2:]
+    assert rest == [[("broken a",)], [(1, 0), (1, 1)]]
 
 
 def test_merging_twice_leaves_the_same_sessions(spark, awkward, tmp_path):
@@ -94,12 +127,27 @@ def test_merging_twice_leaves_the_same_sessions(spark, awkward, tmp_path):
     assert rows_of(second.select("merge_action").distinct()) == [("kept",), ("unchanged",)]
 
 
-def test_a_large_merge_leaves_a_table_that_reads_without_a_join(spark, awkward, monkeypatch, capsys):
-    monkeypatch.setattr("riskloom.sources.outputs.MAX_LIGHT_UPSERT_BYTES", 100)
-    merged = jobs.upsert_sessions(spark, awkward)
-    merged.explain()
+def test_a_merge_rewrites_only_the_dates_that_it_touches(spark, tmp_path, like_a_cluster, monkeypatch, capsys):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
+    stored = [*(session("a", days) for days in (0, 1, 2, 200)), session("a", session_start=None)]
+    data = write_tables(tmp_path, user_accounts=accounts("a"), play_sessions=stored, session_feed=[])
+    output = str(tmp_path / "out")
+    before = jobs.upsert_sessions(spark, data, output)
+    moved = [row | {"session_start": CUTOFF} for row in (stored[2], stored[4])]
+    write_tables(tmp_path, session_feed=delivery("f.csv", 1, list(map(as_line, moved))))
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr("riskloom.sources.files.write_new_text", lambda *_: 1 / 0)
+        jobs.upsert_sessions(spark, data, output)
+    assert_same_rows(Outputs(spark, output).table("play_sessions").read().select(before.columns), before)
+
+    after = jobs.upsert_sessions(spark, data, output)
+    kept = {Path(file).parent.name for file in set(before.inputFiles()) & set(after.inputFiles())}
+    assert kept == {f"session_date={row['session_start'].date()}" for row in (stored[1], stored[3])}
+    assert [(CUTOFF - start).days for (start,) in rows_of(after, "session_start")] == [200, 1, 0, 0, 0]
+    after.explain()
     assert "Join" not in capsys.readouterr().out
-    assert_same_rows(merged, by_definition("upsert_sessions", awkward))
+    rule_risk_labels(spark, f"{output},{data}").explain("formatted")
+    assert "PartitionFilters: [isnotnull(session_date" in capsys.readouterr().out
 
 
 def test_a_value_that_moves_to_the_next_column_is_an_update(spark, tmp_path):
@@ -121,6 +169,40 @@ def test_a_refresh_equals_a_full_rebuild(spark, tmp_path, full_rebuild, monkeypa
         add_file(tmp_path, "session_feed", portion)
         refreshed = jobs.incremental_feature_refresh(spark, data, str(tmp_path / "out"))
     assert_same_rows(refreshed, full_rebuild.select(refreshed.columns))
+    stored = read_features(Outputs(spark, str(tmp_path / "out")).table("features"))
+    assert_same_rows(stored, full_rebuild.select(stored.columns))
+
+
+def test_refreshed_alerts_are_those_of_the_merged_sessions(spark, medium, tmp_path):
+    def by_definition_over(sessions: pa.Table, folder: Path, *names: str) -> list:
+        folder.mkdir()
+        pq.write_table(sessions, folder / "play_sessions.parquet")
+        for name in ("user_accounts", "audit_profiles", "attribution_log", *models_and_policies):
+            (folder / f"{name}.parquet").symlink_to(f"{medium}/{name}.parquet")
+        return [by_definition(name, str(folder)).to_pandas().set_index("user_id").sort_index() for name in names]
+
+    models_and_policies = ("model_leaves", "score_log", "driver_phrases", "intervention_policies")
+    first, merged = run_sql("SELECT DISTINCT * FROM play_sessions", medium), by_definition("upsert_sessions", medium)
+    before, live = by_definition_over(first, tmp_path / "before", "score_saved_trees", "prediction_scores")
+    after, reasons = by_definition_over(merged, tmp_path / "after", "score_saved_trees", "explain_saved_model")
+
+    result = refresh_alerts_after_feed(spark, medium, output := str(tmp_path / "out"))
+    users = result.toPandas().set_index("user_id").sort_index()
+    assert users.previous_predicted_label.equals(before.predicted_risk_label)
+    assert list(users.risk_score_high) == pytest.approx(list(after.risk_score_high))
+    labels = reasons.sort_values("driver_rank").groupby("user_id").driver_label
+    assert users.main_drivers.equals(labels.agg(lambda own: " | ".join(own.unique())))
+    unusual = live.anomaly_flag.reindex(users.index) == 1
+    was, is_now = ((scores.predicted_risk_label != "low") | unusual for scores in (before, after))
+    assert list(users.alert_change) == [["none", "closed", "opened", "kept"][code] for code in was + 2 * is_now]
+    queue = users[is_now].round(12).assign(level=users.predicted_risk_label.map(["high", "medium", "low"].index))
+    keys = ["level", "operational_priority_score", "risk_score_high", "user_id"]
+    assert list(queue.sort_values(keys, ascending=[1, 0, 0, 1]).queue_position) == list(range(1, len(queue) + 1))
+    assert users.alert_change.nunique() == 4 and users.queue_position.notna().equals(is_now)
+
+    with pytest.raises(InputError, match="features_before, features$"):
+        refresh_alerts_after_feed(spark, str(tmp_path / "after"))
+    assert_same_rows(refresh_alerts_after_feed(spark, f"{output},{tmp_path}/before", output), result)
 
 
 def test_a_refresh_that_stopped_before_its_record_is_redone(spark, awkward, tmp_path, full_rebuild, monkeypatch):

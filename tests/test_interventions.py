@@ -30,8 +30,10 @@ def test_the_intervention_job_publishes_everything_and_a_rerun_replaces_it(spark
     assert len(totals) == 5 and totals.items() <= by_definition("dashboard_overview", awkward).to_pylist()[0].items()
 
 
-def test_the_exported_queue_is_ordinary_csv_in_order(spark, awkward, tmp_path, like_a_cluster):
-    jobs.alert_queue(spark, awkward, str(tmp_path))
+@pytest.mark.parametrize("job", [jobs.alert_queue, jobs.recommend_interventions])
+def test_the_exported_queue_is_ordinary_csv_in_order(spark, awkward, tmp_path, like_a_cluster, monkeypatch, job):
+    monkeypatch.setattr("riskloom.operators.sizing.MAX_BROADCAST_ROWS", 0)
+    job(spark, awkward, str(tmp_path))
     parts = sorted(Path(Outputs(spark, str(tmp_path)).report("alert_queue").folder()).glob("part-*.csv"))
     rows = [row for part in parts for row in csv.DictReader(part.read_text(encoding="utf-8").splitlines(keepends=True))]
     expected = by_definition("alert_queue", awkward).sort_by("queue_position").to_pylist()

@@ -9,15 +9,18 @@ from riskloom.ml.models import AnomalyDetector, Classifier
 from riskloom.ml.split import with_split
 from riskloom.operators.scores import LIVE_MODEL_SETTING
 from riskloom.plans import stages
-from riskloom.plans.dashboard.jobs import dashboard_overview
+from riskloom.plans.catalog import all_jobs
+from riskloom.plans.dashboard.jobs import dashboard_overview, model_governance_report
 from riskloom.plans.explanation.jobs import explain_saved_model
+from riskloom.plans.features.jobs import build_user_features
 from riskloom.plans.intervention.jobs import alert_queue
 from riskloom.plans.run import risk_monitoring_run
 from riskloom.plans.training.jobs import train_and_score_users
 from riskloom.sources.outputs import Outputs, Report
 from riskloom.sources.tables import Inputs
-from tests.compare import assert_same_rows, macro_f1, rows_of
-from tests.tables import accounts, write_tables
+from tests.awkward import awkward_tables
+from tests.compare import assert_same_rows, by_definition, macro_f1, rows_of
+from tests.tables import POLICIES, accounts, session, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +32,7 @@ def finished(spark, medium, tmp_path_factory):
 @pytest.fixture
 def brief_boosting(monkeypatch):
     """For tests of the flow, in which the quality of the model plays no part."""
-    monkeypatch.setitem(stages.MODELS, "boosted", dataclasses.replace(MAIN_MODEL, steps=7))
+    monkeypatch.setitem(stages.MODELS, "boosted", dataclasses.replace(MAIN_MODEL, rounds=2))
 
 
 def test_the_whole_run_gives_every_user_an_action_and_alerts_a_place(finished):
@@ -79,6 +82,74 @@ def test_a_run_feeds_the_jobs_that_read_the_logs(spark, medium, finished, config
     assert_same_rows(alert_queue(spark, data), outputs.table("alerts").read())
 
 
+def test_a_plain_copy_of_a_runs_log_names_its_model_and_stays_live(spark, medium, finished, tmp_path, configure):
+    users, outputs = finished
+    configure(LIVE_MODEL_SETTING, "the live model of another log")
+    log = outputs.table("score_log").read()
+    assert rows_of(log.select("model").distinct()) == [(outputs.document("metrics").read()["selected_model"],)]
+    log.write.parquet(f"{tmp_path}/score_log.parquet")
+    assert all_jobs()["prediction_scores"](spark, str(tmp_path)).count() == len(users)
+
+
+def test_the_governance_page_shows_the_held_out_users_of_a_finished_run(spark, finished, tmp_path):
+    _, run = finished
+    page = model_governance_report(spark, "nowhere", str(tmp_path), run.folder).toPandas().set_index("actual_label")
+    held_out = run.table("predictions").read().where("split = 'test'").toPandas()
+    chosen = page[page.selected]
+    assert len(page) == 6 and page.top_features.notna().eq(page.selected).all()
+    for (actual, predicted), users in held_out.value_counts(["true_risk_label", "predicted_risk_label"]).items():
+        assert chosen.at[actual, f"pred_{predicted}"] == users
+    assert chosen.test_users.to_dict() == held_out.true_risk_label.value_counts().to_dict()
+    assert list(chosen.macro_f1) == pytest.approx([macro_f1(held_out)] * 3)
+
+    pushes = run.table("attribution_log").read().groupBy("feature").agg(F.expr("-sum(abs(contribution)) AS size"))
+    strongest = [feature for _, feature in rows_of(pushes, "size", "feature")[:20]]
+    written = Outputs(spark, str(tmp_path)).report("governance/global_importance").read()
+    assert set(chosen.top_features) == {" | ".join(strongest)}
+    assert rows_of(written, "importance_rank", "feature") == list(enumerate(strongest, 1))
+
+
+def test_the_governance_page_trains_a_run_or_names_what_it_lacks(spark, small, tmp_path, brief_boosting, caplog):
+    run, page = Outputs(spark, f"{tmp_path}/run"), Outputs(spark, f"{tmp_path}/page")
+    whole = model_governance_report(spark, small, run.folder)
+    run.report("global_importance").restore(0)
+    partial = model_governance_report(spark, small, page.folder, run.folder)
+    assert_same_rows(partial, whole.withColumn("top_features", F.lit(None).cast("string")))
+    tables = [f"reports/governance/{name}" for name in ("model_comparison", "confusion_matrix", "global_importance")]
+    assert page.missing(*tables) == tables[2:] and "global_importance" in caplog.text
+
+
+@pytest.fixture
+def without_sessions(spark, awkward, tmp_path) -> str:
+    """A folder with the stored features, and the tables that they are not built from."""
+    build_user_features(spark, awkward, str(tmp_path))
+    raw = ("user_accounts", "play_sessions", "audit_profiles")
+    return write_tables(tmp_path, **{name: rows for name, rows in awkward_tables().items() if name not in raw})
+
+
+def test_jobs_start_from_stored_features(spark, awkward, without_sessions):
+    names = ("score_saved_trees", "score_saved_linear", "explain_saved_model", "recommend_interventions")
+    for name in (*names, "alert_queue", "behaviour_card"):
+        assert_same_rows(all_jobs()[name](spark, without_sessions), by_definition(name, awkward))
+
+
+def test_a_run_starts_from_stored_features_and_follows_its_inputs(spark, without_sessions, tmp_path, brief_boosting):
+    outputs = Outputs(spark, without_sessions)
+
+    def run_again() -> list[int]:
+        risk_monitoring_run(spark, without_sessions, without_sessions)
+        return [outputs.table(name).version() for name in ("features", "predictions", "recommendations")]
+
+    risk_monitoring_run(spark, without_sessions, without_sessions, stage="training")
+    assert run_again() == [1, 1, 1]
+    write_tables(tmp_path, intervention_policies=[policy | {"audit_required": 1} for policy in POLICIES])
+    assert run_again() == [1, 1, 2]
+    for version in (2, 3):
+        write_tables(tmp_path, user_accounts=accounts("a"), play_sessions=[session("a")] * version)
+        assert run_again() == [version, version, version + 1]
+    assert rows_of(outputs.table("recommendations").read(), "sessions_7d") == [(3,)]
+
+
 def test_a_restart_redoes_only_what_did_not_finish(spark, small, tmp_path, monkeypatch, brief_boosting, caplog):
     def stages_run(**options) -> list[str]:
         caplog.clear()
