@@ -57,7 +57,7 @@ def _are_separate(stars: DataFrame) -> bool:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to the smallest node in its neighbourhood. Links lead from larger to smaller."""
+    """Link each node's larger neighbours to the smallest node around it. All links lead from larger to smaller."""
     lowest = links.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("lowest"))
     return links.join(lowest, "other", "left").select("node", F.coalesce("lowest", "other").alias("other")).distinct()
 

@@ -50,7 +50,8 @@ class CuckooFilter:
                 return self
             turn = np.unique(buckets, return_index=True)[1]
             free = self.slots[buckets[turn]] == 0
-            place = buckets[turn], np.where(free.any(axis=1), free.argmax(axis=1), random.integers(_SLOTS, size=len(turn)))
+            victims = random.integers(_SLOTS, size=len(turn))
+            place = buckets[turn], np.where(free.any(axis=1), free.argmax(axis=1), victims)
             self.slots[place], tags[turn] = tags[turn], self.slots[place]
             buckets[turn] = self._other(buckets[turn], tags[turn])
             tags, buckets = tags[tags != 0], buckets[tags != 0]

@@ -99,8 +99,8 @@ def _word_counts(examples: DataFrame, pre_tokenize: PreTokenizer) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, rows in _by_language(batches):
             words = pre_tokenize(rows["text"])
-            names = pa.repeat(language, len(words.distinct))
-            yield pa.record_batch([names, words.distinct.cast("string"), np.bincount(words.index)], ["lang", "word", "n"])
+            names, distinct = pa.repeat(language, len(words.distinct)), words.distinct.cast("string")
+            yield pa.record_batch({"lang": names, "word": distinct, "n": np.bincount(words.index)})
 
     counts = examples.mapInArrow(count_words, "lang string, word string, n long")
     return counts.groupBy("lang", "word").agg(F.sum("n").alias("n")).sortWithinPartitions("lang", "word")

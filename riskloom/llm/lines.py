@@ -6,7 +6,6 @@ smallest id, keeps its lines.
 """
 
 import json
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -110,8 +109,9 @@ class LineIndex:
         references = self.references.withColumn("shard", self._shard())
         even_load = min(REFERENCES_PER_TASK, references.count() / self.shards + 1)
         salts = stored(references.groupBy("shard").agg(F.ceil(F.count("*") / even_load).alias("salts")))
-        probes = references.join(salts, "shard").selectExpr("shard", "pmod(xxhash64(doc_id), salts) AS salt", "key", "doc_id")
-        copies = self.filters.join(salts, "shard").selectExpr("shard", "explode(sequence(0, salts - 1)) AS salt", "cuckoo")
+        probes, copies = references.join(salts, "shard"), self.filters.join(salts, "shard")
+        probes = probes.selectExpr("shard", "pmod(xxhash64(doc_id), salts) AS salt", "key", "doc_id")
+        copies = copies.selectExpr("shard", "explode(sequence(0, salts - 1)) AS salt", "cuckoo")
         paired = probes.groupBy("shard", "salt").cogroup(copies.groupBy("shard", "salt"))
         return paired.applyInArrow(_passing_filter, "key binary, doc_id long")
 

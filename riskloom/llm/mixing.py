@@ -79,6 +79,7 @@ def mix(docs: DataFrame, target: MixTarget = MixTarget(), seed: int = 0) -> Data
     """
     tokens = F.greatest(F.max("n_tokens").cast("long"), F.lit(1))
     named = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+    # Inside a struct, a null source joins like any other.
     docs = stored(named.agg(F.struct(F.max("source").alias("name")).alias("source"), tokens.alias("n_tokens")))
     sources = source_weights(docs, target)
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.sqrt("documents")))
@@ -92,7 +93,8 @@ def mix(docs: DataFrame, target: MixTarget = MixTarget(), seed: int = 0) -> Data
 
     middle = F.col("start") + _tokens_before("doc_id", ["source", "block", "epoch"], seed) + F.col("n_tokens") / 2
     draws = dealt.join(begun, ["source", "block"]).withColumn("progress", middle / budget).where("progress <= 1")
-    return draws.selectExpr("doc_id", "source.name AS source", "n_tokens", "epoch", "block", "progress", "weight", "exponent")
+    draws = draws.withColumn("source", F.col("source.name"))
+    return draws.select("doc_id", "source", "n_tokens", "epoch", "block", "progress", "weight", "exponent")
 
 
 def drawn_documents(docs: DataFrame, draws: DataFrame) -> DataFrame:

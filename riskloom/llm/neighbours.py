@@ -184,7 +184,8 @@ class ShardScan:
             for start in range(begin, end, _TILE_ROWS):
                 for group in np.array_split(asking, len(asking) // _TILE_ROWS + 1):
                     query, row = self.survivors(group, slice(start, min(end, start + _TILE_ROWS)))
-                    self.best.offer(query, self.ids[row], _pair_sums(np.multiply, self.queries, query, self.vectors, row))
+                    scores = _pair_sums(np.multiply, self.queries, query, self.vectors, row)
+                    self.best.offer(query, self.ids[row], scores)
         return self.best.as_table(self.query_ids)
 
     def survivors(self, asking: np.ndarray, rows: slice) -> tuple[np.ndarray, np.ndarray]:

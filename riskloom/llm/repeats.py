@@ -85,7 +85,8 @@ def _stretches(docs: DataFrame, matches: DataFrame, length: int) -> DataFrame:
             bucket, start, windows = batch["runs"].flatten().flatten()
             places = zip(*(values.to_numpy().tolist() for values in (rows, start, windows)))
             stretches = pa.array([texts[row][at : at + n + length - 1] for row, at, n in places], pa.binary())
-            yield pa.record_batch({"bucket": bucket, "stretch": stretches, "doc_id": batch["doc_id"].take(rows), "start": start})
+            doc_ids = batch["doc_id"].take(rows)
+            yield pa.record_batch({"bucket": bucket, "stretch": stretches, "doc_id": doc_ids, "start": start})
 
     runs = matches.groupBy("doc_id").agg(F.collect_list(F.struct("bucket", "start", "windows")).alias("runs"))
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
@@ -116,7 +117,8 @@ def _first_windows(stretches: DataFrame, length: int, stretches_per_bucket: int)
     firsts = together.sortWithinPartitions("bucket", "doc_id", "start").mapInArrow(compare, _RUN_COLUMNS)
     shift = F.explode(F.sequence(F.lit(0), F.length("stretch") - length))
     windows = stretches.join(crowded, "bucket", "left_semi").withColumn("shift", shift)
-    windows = windows.selectExpr(f"substring(stretch, shift + 1, {length}) AS window", "doc_id", "start + shift AS start")
+    window = f"substring(stretch, shift + 1, {length}) AS window"
+    windows = windows.selectExpr(window, "doc_id", "start + shift AS start")
     return firsts.union(windows.groupBy("window").agg(_earliest()).select("place.*", F.lit(1)))
 
 

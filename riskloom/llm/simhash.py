@@ -44,7 +44,8 @@ def near_duplicate_groups(
         return pa.array([fingerprint(text, shingle_words) for text in texts.to_pylist()], pa.int64())
 
     prints = stored(docs.select("doc_id", fingerprints(text_bytes()).alias("fingerprint")))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
+    equals = prints.groupBy("fingerprint")
+    distinct = stored(equals.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     roots = connected_components(close_links(distinct, max_distance, cell_rows))
     roots = roots.toDF("fingerprint", "root").union(roots.select("root", "root").distinct())
     # Fingerprints that stand alone stay out of the remaining steps.
@@ -117,11 +118,8 @@ def close_links(prints: DataFrame, max_distance: int, cell_rows: int = CELL_ROWS
     cell of their own. Tasks return spanning stars, not pairs.
     """
     ring = Ring(max_distance)
-    keys = [
-        F.struct(F.lit(start).alias("start"), F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)).alias("bucket"))
-        for start, mask in ring.keys
-    ]
-    members = prints.select("fingerprint", F.inline(F.array(*keys)))
+    keys = (f"struct({at} AS start, xxhash64({mask}L, fingerprint & {mask}L) AS bucket)" for at, mask in ring.keys)
+    members = prints.selectExpr("fingerprint", f"inline(array({', '.join(keys)}))")
     crowded = stored(members.groupBy("bucket").agg(F.ceil(F.count("*") / cell_rows).alias("parts")).where("parts > 1"))
     dealt = members.join(crowded, "bucket", "left").fillna({"parts": 1})
     dealt = dealt.selectExpr("*", "pmod(xxhash64(fingerprint), parts) AS own", "explode(sequence(0, parts - 1)) AS met")

@@ -1,7 +1,7 @@
 """Document fingerprints that keep every shingle hash below a fixed fraction of the hash range (FracMinHash).
 
-Unlike a sketch of fixed size, such a sketch grows with its text. It therefore estimates how much of a short text lies in
-a very long one, and the union of sketches is the sketch of the union. Everything here is built-in Spark SQL.
+Unlike a sketch of fixed size, such a sketch grows with its text. It therefore estimates how much of a short text lies
+in a very long one, and the union of sketches is the sketch of the union. Everything here is built-in Spark SQL.
 """
 
 from collections.abc import Callable

@@ -107,7 +107,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
 
 
 def _ngrams(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs (row, bucket) of the lower-cased texts' n-grams in order, or only those in `wanted` buckets."""
+    """The sorted, distinct pairs (row, bucket) of the lower-cased texts' n-grams; all, or the `wanted` buckets."""
     symbols, bounds = code_points(pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " "))
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds))
     found = [np.zeros(0, np.int64)]
