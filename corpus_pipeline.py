@@ -48,7 +48,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group. Null, empty and blank texts are one group; rows without an id stay."""
+    """Keep the smallest id of each SimHash group. Texts without words are one group; rows without an id stay."""
     return drop_near_duplicates(docs)
 
 
@@ -63,8 +63,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's id, source, language and SentencePiece ids. Null and empty texts have no tokens."""
-    encoded = encode(docs, Vocabulary())
-    return encoded.select("doc_id", "source", "lang", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "library_agrees")
+    encoded = encode(docs, Vocabulary()).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return encoded.select("doc_id", "source", "lang", "n_tokens", "token_ids", "library_agrees")
 
 
 STAGES = [
