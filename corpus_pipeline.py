@@ -12,11 +12,11 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import one_per_id, read_table, spare_name
+from riskloom.llm.corpus import one_per_id, read_table, spare_name, whole_text, with_fields
 from riskloom.llm.jobs import TOXIC_FROM, training_labels
 from riskloom.llm.lines import drop_shared_lines
 from riskloom.llm.mixing import drawn_documents, mix
-from riskloom.llm.pieces import encode
+from riskloom.llm.pieces import round_trip
 from riskloom.llm.simhash import drop_near_duplicates
 from riskloom.llm.storage import stored
 from riskloom.llm.token_counts import count_tokens
@@ -62,9 +62,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's id, source, language and SentencePiece ids. Null and empty texts have no tokens."""
-    encoded = encode(docs, Vocabulary()).withColumn("n_tokens", F.size("token_ids").cast("long"))
-    return encoded.select("doc_id", "source", "lang", "n_tokens", "token_ids", "library_agrees")
+    """Each row's id, source, language and SentencePiece ids, and whether decoding those gives its text back.
+
+    Null and empty texts have no tokens, and repeated rows stay repeated.
+    """
+    return with_fields(docs, round_trip(spark, Vocabulary())).select(
+        "doc_id",
+        "source",
+        "lang",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded") == whole_text()).alias("lossless"),
+        "library_agrees",
+    )
 
 
 STAGES = [
