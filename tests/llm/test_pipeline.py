@@ -45,3 +45,4 @@ def test_an_empty_corpus_stays_empty(spark, small, tmp_path):
         spark.read.parquet(f"{small}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.isEmpty() and "token_ids" in result.columns
+    assert rows_of(tables[-1], "doc_id", "lossless") == [(doc_id, "▁" not in (text or "")) for doc_id, text in mixed]
