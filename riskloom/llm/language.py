@@ -59,7 +59,7 @@ def fit_languages(
     model holds one number per language and piece; more than `max_languages` is an error.
     """
     limit_batches(examples.sparkSession)
-    examples = examples.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
+    examples = examples.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna(subset="lang")
     sizes = dict(sorted(collect_bounded(examples.groupBy("lang").count(), max_languages, "languages")))
     model = LanguageModel(
         PreTokenizer(vocabulary, LONGEST_PRE_TOKEN),
