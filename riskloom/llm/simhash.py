@@ -2,11 +2,12 @@
 
 Cut a fingerprint into d + 1 segments and close them into a ring. If two fingerprints differ in at most d bits, there
 is a segment from which every chain of l consecutive segments holds at most l * d / (d + 1) of the differences (Qin and
-Xiao, "Pigeonring", 2018). Chains of one and two segments make the shuffle key; longer ones prune inside a bucket.
+Xiao, "Pigeonring", 2018). Short chains make the shuffle keys, and longer ones prune inside a bucket. The more
+fingerprints there are, the longer the chains in the keys, so that buckets stay small.
 """
 
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 CELL_ROWS = 512
 _SEED = 42
+_SLICES_PER_SEGMENT = 3
+# Keys are made long enough that no more fingerprints than this share a bucket by chance.
+_CHANCE_MEMBERS = 64
 _SHINGLES_AT_ONCE = 2**15
 _PAIRS_AT_ONCE = 2**19
 
@@ -87,18 +91,32 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 class Ring:
     """The segments of a fingerprint as bit masks, and the keys under which close fingerprints must meet."""
 
-    def __init__(self, max_distance: int, slices: int = 3):
+    def __init__(self, max_distance: int):
         if not 0 <= max_distance < 16:
             raise ValueError("max_distance must lie between 0 and 15")
         self.max_distance = max_distance
         parts = np.array_split(np.arange(64), max(max_distance + 1, 2))
         self.segments = np.array([_mask(part) for part in parts])
-        # A chain's first segment is equal and its second differs in one bit at most, so in one slice at most.
-        self.keys = [
-            (start, int(self.segments[start] | _mask(np.setdiff1d(second, left_out))))
-            for start, second in enumerate(parts[1:] + parts[:1])
-            for left_out in np.array_split(second, slices)
-        ]
+        self.slices = np.array([list(map(_mask, np.array_split(part, _SLICES_PER_SEGMENT))) for part in parts])
+
+    def keys(self, length: int) -> list[tuple[int, int]]:
+        """Pairs (start, mask), such that a chain of `length` segments within its budgets is equal under some mask.
+
+        The first l segments of such a chain hold fewer than l differences. So its first segment is equal, and there
+        is a mask for each choice of the slices that the differences can spoil.
+        """
+        choices = combinations(range(length * _SLICES_PER_SEGMENT), length - 1)
+        spoilt = [list(c) for c in choices if all(place // _SLICES_PER_SEGMENT > n for n, place in enumerate(c))]
+        chains = (np.roll(self.slices, -start, axis=0)[:length].ravel() for start in range(len(self.segments)))
+        return [(start, int(np.delete(chain, lost).sum())) for start, chain in enumerate(chains) for lost in spoilt]
+
+    def keys_for(self, fingerprints: int) -> list[tuple[int, int]]:
+        """The fewest keys that keep the buckets of so many fingerprints small. Results do not depend on the choice."""
+        for length in range(2, min(len(self.segments), 4) + 1):
+            keys = self.keys(length)
+            if fingerprints * np.mean([0.5 ** (mask % 2**64).bit_count() for _, mask in keys]) <= _CHANCE_MEMBERS:
+                break
+        return keys
 
     def close(self, differences: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The places of the pairs whose chains from `starts` keep their budgets, and that then pass the full check."""
@@ -118,7 +136,8 @@ def close_links(prints: DataFrame, max_distance: int, cell_rows: int = CELL_ROWS
     cell of their own. Tasks return spanning stars, not pairs.
     """
     ring = Ring(max_distance)
-    keys = (f"struct({at} AS start, xxhash64({mask}L, fingerprint & {mask}L) AS bucket)" for at, mask in ring.keys)
+    masks = ring.keys_for(prints.count())
+    keys = (f"struct({at} AS start, xxhash64({mask}L, fingerprint & {mask}L) AS bucket)" for at, mask in masks)
     members = prints.selectExpr("fingerprint", f"inline(array({', '.join(keys)}))")
     crowded = stored(members.groupBy("bucket").agg(F.ceil(F.count("*") / cell_rows).alias("parts")).where("parts > 1"))
     dealt = members.join(crowded, "bucket", "left").fillna({"parts": 1})

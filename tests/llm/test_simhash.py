@@ -44,17 +44,21 @@ def test_fingerprints_follow_their_definition_in_sql(spark):
     assert [(n, fingerprint(text.encode())) for n, text in enumerate(texts)] == rows_of(expected)
 
 
-@pytest.mark.parametrize("distance", [0, 1, 3, 4, 7])
-def test_every_close_pair_shares_a_key_whose_chains_hold(distance):
+@pytest.mark.parametrize(("distance", "length"), [(0, 2), (1, 2), (3, 4), (4, 2), (4, 3), (4, 4), (7, 3)])
+def test_every_close_pair_shares_a_key_whose_chains_hold(distance, length):
     ring, random = Ring(distance), Random(0)
     bits = np.arange(6_000) % (distance + 3)
     differences, found = np.array([flipped(0, count, random) for count in bits]), np.zeros(len(bits), bool)
-    for start, mask in ring.keys:
+    for start, mask in ring.keys(length):
         meeting = np.flatnonzero(differences & mask == 0)
         found[meeting[ring.close(differences[meeting], np.full(len(meeting), start))]] = True
     assert found.tolist() == (bits <= distance).tolist()
 
 
+def test_more_fingerprints_get_longer_keys():
+    assert [len(Ring(4).keys_for(10**power)) for power in (3, 8, 10, 12)] == [15, 15, 60, 275]
+
+
 def test_crowded_buckets_lose_no_link(spark, like_a_cluster):
     random, chain = Random(1), [-1]
     for _ in range(60):
