@@ -64,7 +64,7 @@ def fit_toxicity(
     max_per_class: int = 25_000,
     max_features: int = 2**15,
     min_ratio: float = 1.0,
-    min_evidence: float = 10.83,
+    min_evidence: float = 6.63,
     penalty: float = 4.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of documents that `labels` (doc_id, toxic) marks 0 or 1.
@@ -72,7 +72,7 @@ def fit_toxicity(
     The fit uses a repeatable sample of at most `max_per_class` labelled documents of each class, and weighs the
     classes equally. Copies of a text count once, and a document labelled both ways is toxic. An n-gram becomes a
     feature if its log-count ratio is at least `min_ratio` in size and its G statistic reaches `min_evidence`
-    (p < 0.001); the `max_features` with most evidence stay. `penalty` is the strength of the elastic net against the
+    (p < 0.01); the `max_features` with most evidence stay. `penalty` is the strength of the elastic net against the
     summed loss. Without both classes or any feature, every text gets the smoothed share of toxic examples, and
     without examples that is below one half.
     """
