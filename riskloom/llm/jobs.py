@@ -23,7 +23,7 @@ TOXIC_FROM = 0.5
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Encode and decode every document: its number of tokens, and digests of its ids and of the decoded text."""
+    """Encode, check and decode every document: its number of tokens, and digests of its ids and the decoded text."""
     vocabulary = Vocabulary(model_path)
     numerals = pa.array([f",{number}" for number in range(len(vocabulary.pieces))], pa.large_string())
 
@@ -39,7 +39,7 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str
         return pa.record_batch(fields).to_struct_array()
 
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return with_fields(docs, digests(pieces.round_trip(spark, vocabulary))).drop("text")
+    return with_fields(docs, digests(pieces.round_trip(spark, vocabulary, check_every=1))).drop("text")
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
