@@ -11,7 +11,8 @@ HOT_USER_ROWS = 5_000
 MAX_HOT_USERS = 1_000
 SCOUTED_FRACTION = 0.01
 
-SALTS = 2_048
+# A hot user is spread over this many keys per shuffle partition, so that the spread grows with the job.
+SALTS_PER_PARTITION = 32
 SLICE_SECONDS = 600
 
 
@@ -26,7 +27,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, hot: Sequence[str], spread_b
     """Inner or left join by `user_id`. Rows of `hot` users spread over many tasks, each with their lookup rows."""
     if not hot:
         return rows.join(lookup, "user_id", how)
-    salts = F.when(F.col("user_id").isin(*hot), SALTS).otherwise(1)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col("user_id").isin(*hot), SALTS_PER_PARTITION * partitions).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, ["user_id", "_salt"], how).drop("_salt")
