@@ -104,7 +104,7 @@ def test_the_overview_publishes_its_tables(spark, awkward, tmp_path):
         assert_same_rows(Outputs(spark, str(tmp_path)).report(f"overview/{name}").read(), rows)
     shown = Outputs(spark, str(tmp_path)).report("overview/interventions").read().collect()
     assert [row.risk_level_es for row in shown] == ["Bajo", "Bajo", "Medio", "Alto"]
-    assert all(row.share_display == f"{row.users / sum(other.users for other in shown):.1%}" for row in shown)
+    assert all(row.share_display == f"{row.users / sum(other.users for other in shown):.2%}" for row in shown)
 
 
 def test_the_overview_publishes_nothing_without_its_inputs(spark, tmp_path, caplog):
