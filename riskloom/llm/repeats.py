@@ -38,6 +38,7 @@ def remove_repeats(
     """
     spark, docs = docs.sparkSession, one_per_id(docs)
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), len(docs.inputFiles()))
+    shards = min(shards, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     index = SuffixIndex(spark, new_folder(spark, "suffixes"), shards, length, min(SORTED_BYTES, length))
     cuts, doc_id = id_cuts(docs, batches), F.col("doc_id")
     for first, following in zip(cuts, [*cuts[1:], None]):
@@ -77,20 +78,22 @@ def _earliest() -> Column:
 
 
 def _stretches(docs: DataFrame, matches: DataFrame, length: int) -> DataFrame:
-    """The bytes under each matched run of windows."""
+    """The bytes under the matched runs of windows. Of equal ones in an Arrow batch, only the earliest comes out."""
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, rows = batch["text"].to_pylist(), batch["runs"].value_parent_indices()
-            bucket, start, windows = batch["runs"].flatten().flatten()
-            places = zip(*(values.to_numpy().tolist() for values in (rows, start, windows)))
-            stretches = pa.array([texts[row][at : at + n + length - 1] for row, at, n in places], pa.binary())
-            doc_ids = batch["doc_id"].take(rows)
-            yield pa.record_batch({"bucket": bucket, "stretch": stretches, "doc_id": doc_ids, "start": start})
+            runs = pa.RecordBatch.from_struct_array(batch["runs"].flatten())
+            runs = runs.append_column("doc_id", batch["doc_id"].take(rows)).append_column("row", rows)
+            runs = runs.sort_by([("doc_id", "descending"), ("start", "descending")])
+            places = zip(*(runs[name].to_numpy().tolist() for name in ("row", "start", "windows")))
+            earliest = {texts[row][at : at + n + length - 1]: run for run, (row, at, n) in enumerate(places)}
+            kept = runs.select(["bucket", "doc_id", "start"]).take(list(earliest.values()))
+            yield kept.append_column("stretch", pa.array(list(earliest), pa.binary()))
 
     runs = matches.groupBy("doc_id").agg(F.collect_list(F.struct("bucket", "start", "windows")).alias("runs"))
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    return texts.join(runs, "doc_id").mapInArrow(cut_out, "bucket long, stretch binary, doc_id long, start int")
+    return texts.join(runs, "doc_id").mapInArrow(cut_out, "bucket long, doc_id long, start int, stretch binary")
 
 
 def _first_windows(stretches: DataFrame, length: int, stretches_per_bucket: int) -> DataFrame:

@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.workspace import new_folder
 
-_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITE_SETTINGS = {
+    # Spark would otherwise keep a finished write's shuffle files until some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark would otherwise sort a sorted bucket again before it merges it with another.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+}
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once into a new Parquet folder, by default under `spark.checkpoint.dir`."""
     spark = rows.sparkSession
     path = path or new_folder(spark, "corpus")
-    with _releasing_shuffles(spark):
+    with _write_settings(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -23,7 +28,7 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
 def write_sorted_shards(rows: DataFrame, path: str, keys: Sequence[str], shards: int) -> None:
     """Write `rows` as hash buckets of `keys`, each sorted by them."""
     spark = rows.sparkSession
-    with _passing_table(spark) as name, _releasing_shuffles(spark):
+    with _passing_table(spark) as name, _write_settings(spark):
         rows.write.bucketBy(shards, *keys).sortBy(*keys).saveAsTable(name, "parquet", path=path, compression="zstd")
 
 
@@ -47,11 +52,12 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark would otherwise keep a finished write's shuffle files until some later garbage collection."""
-    before = spark.conf.get(_CLEAN_UP)
-    spark.conf.set(_CLEAN_UP, True)
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
     try:
+        for name, value in _WRITE_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_CLEAN_UP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

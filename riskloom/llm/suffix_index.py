@@ -9,7 +9,6 @@ counter, so n batches make at most log2(n) + 2 levels, and a stored suffix is ne
 
 import uuid
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +27,11 @@ SORTED_BYTES = 32
 
 # The windows that begin at `start` and the `windows` - 1 bytes after it all chose the suffix at `start` + `lead`.
 _MATCH_COLUMNS = "doc_id long, start int, windows short, lead short"
-# `copy` numbers equal prefixes within one Arrow batch. As part of the shard key it spreads out a very common prefix,
-# whose copies are known to be `repeated` anyway.
+# `copy` numbers equal prefixes within one Arrow batch; as part of the shard key it spreads out a very common prefix.
+# `repeated` says that an equal prefix is known already. The `head` stands for all equal prefixes of its level.
 _ENTRY_COLUMNS = f"prefix binary, copy int, repeated boolean, {_MATCH_COLUMNS}"
+_LEVEL_COLUMNS = f"{_ENTRY_COLUMNS}, head boolean"
+_PLACE = ("doc_id", "start", "windows", "lead")
 _KEYS = ("prefix", "copy")
 _WINDOWS_AT_ONCE = 2**15
 # 2^64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
@@ -61,7 +62,7 @@ class SuffixIndex:
     def add(self, docs: DataFrame) -> DataFrame:
         """Index documents with new, distinct ids. Returns the matches, old ones included, that concern them."""
         self._merge_equal_levels()
-        batch = self._write(_entries(docs, self.length, self.depth).repartition(self.shards, *_KEYS))
+        batch = self._write(self._suffix_array(docs))
         name = f"matches-{uuid.uuid4().hex[:12]}"
         found = stored(self._merge_scan(batch), f"{self.folder}/{name}")
         self._commit(levels=[*self._state["levels"], (batch, 1)], matches=[*self._state["matches"], name])
@@ -73,38 +74,50 @@ class SuffixIndex:
         All occurrences of a repeated window, the first one too, lie in such runs of one bucket.
         """
         paths = [f"{self.folder}/{name}" for name in self._state["matches"]]
-        return self.spark.read.schema(f"bucket long, {_MATCH_COLUMNS}").parquet(*paths)
+        return self.spark.read.schema(f"bucket long, {_MATCH_COLUMNS}").parquet(*paths).distinct()
+
+    def _suffix_array(self, docs: DataFrame) -> DataFrame:
+        entries = _entries(docs, self.length, self.depth).repartition(self.shards, *_KEYS)
+        equal = Window.partitionBy(*_KEYS).orderBy("doc_id", "start")
+        follows, precedes = (neighbour("copy").over(equal).isNotNull() for neighbour in (F.lag, F.lead))
+        flags = {"repeated": F.col("repeated") | follows | precedes, "head": (F.col("copy") == 0) & ~follows}
+        return entries.withColumns(flags)
 
     def _merge_scan(self, batch: str) -> DataFrame:
-        """The suffixes, new or old, that have an equal neighbour in the merged order for the first time."""
-        arrays = [self._read(name).withColumn("old", F.lit(1)) for name, _ in self._state["levels"]]
-        merged = reduce(DataFrame.union, [*arrays, self._read(batch).withColumn("old", F.lit(0))])
-        equal = Window.partitionBy(*_KEYS)
-        scanned = merged.withColumns({"n": F.count("*").over(equal), "n_old": F.sum("old").over(equal)})
-        found = scanned.where("if(old = 0, repeated OR n > 1, NOT repeated AND n_old = 1 AND n > 1)")
-        return found.select(F.xxhash64("prefix").alias("bucket"), "doc_id", "start", "windows", "lead")
+        """The suffixes that repeat within the batch, and those on either side that have their equal in a level."""
+        found = self._read(batch).where("repeated").select("prefix", *_PLACE)
+        for level, _ in self._state["levels"]:
+            sides = self._in_step(level, batch, "inner").select("prefix", F.inline(F.array("old", "new")))
+            found = found.union(sides.where("NOT repeated").select("prefix", *_PLACE))
+        return found.select(F.xxhash64("prefix").alias("bucket"), *_PLACE)
 
     def _merge_equal_levels(self) -> None:
-        """Carry in one pass. This waits for the next batch, so that the last one pays for no merge."""
-        levels, merging, size = list(self._state["levels"]), [], 0
-        while levels and (not merging or levels[-1][1] == size):
-            name, added = levels.pop()
-            merging, size = [*merging, name], size + added
-        if len(merging) > 1:
-            merged = self._write(reduce(DataFrame.union, map(self._read, merging)))
-            self._commit(levels=[*levels, (merged, size)])
-            for name in merging:
+        """Merges wait for the next batch, so that the last one pays for none."""
+        while len(self.level_sizes) > 1 and self.level_sizes[-1] == self.level_sizes[-2]:
+            *others, (older, size), (newer, _) = self._state["levels"]
+            repeated = "coalesce(old.repeated, new.repeated) OR (old IS NOT NULL AND new IS NOT NULL)"
+            place = (f"coalesce(old.{name}, new.{name}) AS {name}" for name in _PLACE)
+            pairs = self._in_step(older, newer, "full")
+            merged = pairs.selectExpr(*_KEYS, f"{repeated} AS repeated", *place, "true AS head")
+            self._commit(levels=[*others, (self._write(merged), 2 * size)])
+            for name in (older, newer):
                 discard(self.spark, f"{self.folder}/{name}")
 
+    def _in_step(self, older: str, newer: str, how: str) -> DataFrame:
+        """Walk the heads of two arrays side by side in each shard, pairing `old` and `new` by their prefixes."""
+        old, new = (
+            self._read(name).where("head").select(*_KEYS, F.struct("repeated", *_PLACE).alias(side))
+            for side, name in (("old", older), ("new", newer))
+        )
+        return old.join(new.hint("merge"), list(_KEYS), how)
+
     def _write(self, entries: DataFrame) -> str:
         path = new_folder(self.spark, "level", self.folder)
         write_sorted_shards(entries, path, _KEYS, self.shards)
         return path.rpartition("/")[2]
 
     def _read(self, name: str) -> DataFrame:
-        entries = read_sorted_shards(self.spark, f"{self.folder}/{name}", _ENTRY_COLUMNS, _KEYS, self.shards)
-        # Spark unites tables shard by shard only when they come as rows, not as column batches; a filter sees to that.
-        return entries.where("copy >= 0")
+        return read_sorted_shards(self.spark, f"{self.folder}/{name}", _LEVEL_COLUMNS, _KEYS, self.shards)
 
     def _commit(self, **changes) -> None:
         self._record.write(self._state | changes)
@@ -156,7 +169,8 @@ def _entries(docs: DataFrame, length: int, depth: int) -> DataFrame:
             )
 
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    return texts.mapInArrow(sample, _ENTRY_COLUMNS)
+    # `copy` depends on the batches, so a task that is run again must cut the same ones.
+    return texts.sortWithinPartitions("doc_id").mapInArrow(sample, _ENTRY_COLUMNS)
 
 
 def fixed_slices(data: np.ndarray, starts: np.ndarray, width: int) -> pa.Array:
