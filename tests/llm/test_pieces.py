@@ -71,4 +71,4 @@ def test_the_job_gives_the_digests_of_the_library(spark, small, coders):
 
     found = rows_of(jobs.sentencepiece_round_trip(spark, small))
     assert [row[:4] for row in found] == [(n, *expected(text)) for n, text in sorted(stored_texts(small).items())]
-    assert {row[4] for row in found} == {True, None}
+    assert {row[4] for row in found} == {True}
