@@ -16,7 +16,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import code_points, limit_batches, share, sums_between
+from riskloom.llm.batches import code_points, limit_batches, share, sliced, sums_between
 from riskloom.llm.corpus import whole_text
 from riskloom.llm.storage import stored
 
@@ -27,6 +27,8 @@ _WORD_BREAKS = np.array([ord(mark) for mark in "\t\n\v\f\r.,;:!?\"()[]"], np.uin
 # 2^32 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 _MIXER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 2**17
+_TEXTS_AT_ONCE = 32
+_BUCKETS_PER_BLOCK = 2**14
 
 
 @dataclass(frozen=True)
@@ -148,20 +150,31 @@ def _examples(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFra
     return texts.select(whole_text().alias("text"), "toxic").distinct()
 
 
-def _telling_ngrams(
-    examples: DataFrame, sizes: dict[int, int], max_features: int, min_ratio: float, min_evidence: float
-) -> Features:
-    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _document_counts(examples: DataFrame) -> DataFrame:
+    """The clean and toxic examples per bucket. Tasks exchange their counts in blocks, not as millions of rows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 2**_BUCKET_BITS), np.int32)
-        for batch in batches:
-            for mark in (0, 1):
-                _, buckets = _ngrams(batch["text"].filter(pc.equal(batch["toxic"], mark)))
-                np.add.at(counts[mark], buckets, np.int32(1))
+        for batch in sliced(batches, _TEXTS_AT_ONCE):
+            rows, buckets = _ngrams(batch["text"])
+            np.add.at(counts.ravel(), batch["toxic"].to_numpy()[rows] << _BUCKET_BITS | buckets, np.int32(1))
+        for first in range(0, 2**_BUCKET_BITS, _BUCKETS_PER_BLOCK):
+            block = counts[:, first : first + _BUCKETS_PER_BLOCK]
+            yield pa.record_batch({"first": [first], "counts": [block.tobytes()]})
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        counts = sum(np.frombuffer(block.as_buffer(), np.int32) for block in blocks["counts"]).reshape(2, -1)
         seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+        return pa.table([blocks["first"][0].as_py() + seen, *counts[:, seen]], ["bucket", "clean", "toxic"])
 
-    counts = examples.mapInArrow(count_documents, "bucket long, clean int, toxic int")
-    counts = stored(counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    blocks = examples.mapInArrow(count, "first long, counts binary")
+    return blocks.groupBy("first").applyInArrow(add_up, "bucket long, clean int, toxic int")
+
+
+def _telling_ngrams(
+    examples: DataFrame, sizes: dict[int, int], max_features: int, min_ratio: float, min_evidence: float
+) -> Features:
+    counts = stored(_document_counts(examples))
     clean, toxic = F.col("clean"), F.col("toxic")
     all_clean, all_toxic = (total or 1 for total in counts.agg(F.sum(clean), F.sum(toxic)).first())
     # Two added occurrences, shared like the classes' n-grams, pull the ratios of rare n-grams towards 0.
