@@ -21,8 +21,9 @@ from riskloom.llm.storage import stored
 
 _log = logging.getLogger(__name__)
 
-# Bounds on what is collected: numbers in the sample that places the lists, and queries that choose the probes.
+# Bounds on what is collected: the sample that places the lists, and the queries that choose the probes.
 SAMPLE_NUMBERS = 2**22
+SAMPLE_VECTORS_PER_LIST = 50
 CALIBRATION_QUERIES = 256
 # Bounds on a task: numbers in a shard of the index, and queries that visit it together.
 SHARD_NUMBERS = 2**21
@@ -86,10 +87,10 @@ def build_index(vectors: DataFrame, n_lists: int | None = None, block_width: int
 
     rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((dimensions + 1, dimensions + 1)))[0]
     n_blocks = -(-(dimensions + 1) // block_width)
-    sample = Layout(longest, rotation, rotation[:1], n_blocks).place(
-        _matrix(_sample(usable, SAMPLE_NUMBERS // dimensions, seed)["embedding"], dimensions)
-    )
-    n_lists = max(1, min(n_lists or round(n_rows**0.5), len(sample) // 4))
+    n_lists = n_lists or round(n_rows**0.5)
+    drawn = _sample(usable, min(SAMPLE_VECTORS_PER_LIST * n_lists, SAMPLE_NUMBERS // dimensions), seed)
+    sample = Layout(longest, rotation, rotation[:1], n_blocks).place(_matrix(drawn["embedding"], dimensions))
+    n_lists = max(1, min(n_lists, len(sample) // 4))
     layout = Layout(longest, rotation, _spherical_kmeans(sample, n_lists), n_blocks)
     shared = share(spark, layout)
 
