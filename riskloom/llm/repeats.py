@@ -57,7 +57,7 @@ def without_repeats(
     """
     limit_batches(docs.sparkSession)
     # Equal stretches are reduced to the earliest before they are shuffled, so thousands of copies cost little.
-    earliest = _stretches(docs, matches, length).groupBy("bucket", "stretch").agg(_earliest())
+    earliest = stored(_stretches(docs, matches, length)).groupBy("bucket", "stretch").agg(_earliest())
     firsts = _first_windows(stored(earliest.select("bucket", "stretch", "place.*")), length, stretches_per_bucket)
     runs = matches.select("doc_id", "start", "windows").union(firsts)
     edges = spare_name()
