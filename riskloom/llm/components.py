@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.skew import join_skewed
 from riskloom.llm.storage import stored
 
 LINK_SCHEMA = "node long, other long"
@@ -26,7 +27,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         stars = stored(portions.mapInArrow(_portion_as_stars, LINK_SCHEMA))
         if _are_separate(stars):
             return stars.withColumnRenamed("other", "root")
-        links = _small_star(_large_star(stars))
+        links = _small_star(stored(_large_star(stars)))
 
 
 def as_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,11 +59,14 @@ def _are_separate(stars: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it. All links lead from larger to smaller."""
-    lowest = links.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("lowest"))
-    return links.join(lowest, "other", "left").select("node", F.coalesce("lowest", "other").alias("other")).distinct()
+    ends = links.select(F.explode(F.array("node", "other")).alias("end"), "other")
+    around = ends.groupBy("end").agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
+    moved = join_skewed(links, stored(around.withColumnRenamed("end", "other")), "other", "degree")
+    return moved.select("node", F.col("lowest").alias("other")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    moved = links.join(links.groupBy("node").agg(F.min("other").alias("lowest")), "node")
+    around = links.groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
+    moved = join_skewed(links, stored(around), "node", "degree")
     return moved.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other").distinct()

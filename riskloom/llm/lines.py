@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import flat_bytes, limit_batches
 from riskloom.llm.corpus import one_per_id, spare_name, text_bytes, with_fields
 from riskloom.llm.cuckoo import CuckooFilter, FilterFull
+from riskloom.llm.skew import join_skewed
 from riskloom.llm.storage import stored
 from riskloom.sources import files
 
@@ -63,7 +64,7 @@ class LineIndex:
         """Add `kept_text`, `n_lines` and `n_dropped` to documents as they were inserted; others lose nothing."""
         limit_batches(docs.sparkSession)
         keys, min_chars = spare_name(), self.min_chars
-        surplus = self._maybe_shared().join(self.counts, "key").where("doc_id != owner")
+        surplus = join_skewed(stored(self._maybe_shared()), self.counts, "key", "holders").where("doc_id != owner")
         surplus = stored(surplus.groupBy("doc_id").agg(F.collect_list("key").alias(keys)))
 
         @F.arrow_udf("kept_text binary, n_lines long, n_dropped long")
@@ -108,8 +109,8 @@ class LineIndex:
         """The references that pass their shard's filter. A shard with a very common line is salted to even size."""
         references = self.references.withColumn("shard", self._shard())
         even_load = min(REFERENCES_PER_TASK, references.count() / self.shards + 1)
-        salts = stored(references.groupBy("shard").agg(F.ceil(F.count("*") / even_load).alias("salts")))
-        probes, copies = references.join(salts, "shard"), self.filters.join(salts, "shard")
+        salts = stored(references.groupBy("shard").count().withColumn("salts", F.ceil(F.col("count") / even_load)))
+        probes, copies = join_skewed(references, salts, "shard", "count"), self.filters.join(salts, "shard")
         probes = probes.selectExpr("shard", "pmod(xxhash64(doc_id), salts) AS salt", "key", "doc_id")
         copies = copies.selectExpr("shard", "explode(sequence(0, salts - 1)) AS salt", "cuckoo")
         paired = probes.groupBy("shard", "salt").cogroup(copies.groupBy("shard", "salt"))

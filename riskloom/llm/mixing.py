@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import spare_name
+from riskloom.llm.skew import join_skewed
 from riskloom.llm.storage import stored
 
 _BISECTIONS = 50
@@ -83,7 +84,8 @@ def mix(docs: DataFrame, target: MixTarget = MixTarget(), seed: int = 0) -> Data
     docs = stored(named.agg(F.struct(F.max("source").alias("name")).alias("source"), tokens.alias("n_tokens")))
     sources = source_weights(docs, target)
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.sqrt("documents")))
-    dealt = docs.join(sources, "source").select("doc_id", "source", "n_tokens", block.alias("block"))
+    sized = join_skewed(docs, sources.select("source", "documents"), "source", "documents")
+    dealt = sized.select("doc_id", "source", "n_tokens", block.alias("block"))
 
     blocks = dealt.groupBy("source", "block").agg(F.sum("n_tokens").alias("n_tokens")).join(sources, "source")
     blocks = blocks.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.floor("epochs").cast("int"))))

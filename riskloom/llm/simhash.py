@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import limit_batches, ranges, whole_groups
 from riskloom.llm.components import LINK_SCHEMA, as_stars, connected_components
 from riskloom.llm.corpus import one_per_id, text_bytes
+from riskloom.llm.skew import join_skewed
 from riskloom.llm.storage import stored
 
 SHINGLE_WORDS = 4
@@ -55,8 +56,9 @@ def near_duplicate_groups(
     # Fingerprints that stand alone stay out of the remaining steps.
     grouped = distinct.join(roots, "fingerprint", "left").where("root IS NOT NULL OR copies > 1")
     grouped = stored(grouped.withColumn("root", F.coalesce("root", "fingerprint")))
-    names = stored(grouped.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    named = prints.join(grouped.join(names, "root"), "fingerprint", "left")
+    names = stored(grouped.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members")))
+    members = stored(join_skewed(grouped, names, "root", "members").select("fingerprint", "copies", "component_id"))
+    named = join_skewed(prints, members, "fingerprint", "copies", "left")
     return named.select("doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
@@ -139,8 +141,9 @@ def close_links(prints: DataFrame, max_distance: int, cell_rows: int = CELL_ROWS
     masks = ring.keys_for(prints.count())
     keys = (f"struct({at} AS start, xxhash64({mask}L, fingerprint & {mask}L) AS bucket)" for at, mask in masks)
     members = prints.selectExpr("fingerprint", f"inline(array({', '.join(keys)}))")
-    crowded = stored(members.groupBy("bucket").agg(F.ceil(F.count("*") / cell_rows).alias("parts")).where("parts > 1"))
-    dealt = members.join(crowded, "bucket", "left").fillna({"parts": 1})
+    crowded = stored(members.groupBy("bucket").count().where(F.col("count") > cell_rows))
+    dealt = join_skewed(members, crowded, "bucket", "count", "left")
+    dealt = dealt.withColumn("parts", F.ceil(F.coalesce("count", F.lit(1)) / cell_rows))
     dealt = dealt.selectExpr("*", "pmod(xxhash64(fingerprint), parts) AS own", "explode(sequence(0, parts - 1)) AS met")
     cells = dealt.selectExpr("xxhash64(bucket, least(own, met), greatest(own, met)) AS cell", "start", "fingerprint")
 
