@@ -51,10 +51,13 @@ _PROFILE_MEANS = {
 def rule_violations(accounts: DataFrame, sessions: DataFrame, audit: DataFrame) -> DataFrame:
     """For every table and rule, how many rows were checked and how many break it."""
     known = accounts.selectExpr("user_id", "registration_date", "true AS has_account")
-    user_days = sessions.groupBy("user_id", day_of("session_start").alias("session_date")).count()
+    user_days = sessions.groupBy("user_id", day_of("session_start").alias("session_date")).agg(
+        F.expr("count(*) AS count"),
+        *(F.expr(f"count_if({broken}) AS {rule}") for rule, broken in SESSION_RULES.items()),
+    )
+    failures = {rule: rule for rule in SESSION_RULES} | _failures(SESSION_ACCOUNT_RULES, "count")
     parts = [
-        _violations(sessions, "play_sessions", SESSION_RULES),
-        _violations(user_days.join(known, "user_id", "left"), "play_sessions", SESSION_ACCOUNT_RULES, "count"),
+        _tally(user_days.join(known, "user_id", "left"), "play_sessions", failures, "count"),
         _tally(sessions.groupBy("session_id").count(), "play_sessions", {"repeated_id": "count - 1"}, "count"),
         _violations(accounts, "user_accounts", ACCOUNT_RULES),
         _violations(audit.join(known, "user_id", "left"), "audit_profiles", AUDIT_RULES),
@@ -121,8 +124,12 @@ def behaviour_by_profile(accounts: DataFrame, sessions: DataFrame, audit: DataFr
     )
 
 
-def _violations(rows: DataFrame, table: str, rules: Mapping[str, str], weight: str = "1") -> DataFrame:
-    return _tally(rows, table, {rule: f"if({broken}, {weight}, 0)" for rule, broken in rules.items()}, weight)
+def _violations(rows: DataFrame, table: str, rules: Mapping[str, str]) -> DataFrame:
+    return _tally(rows, table, _failures(rules, "1"), "1")
+
+
+def _failures(rules: Mapping[str, str], weight: str) -> dict[str, str]:
+    return {rule: f"if({broken}, {weight}, 0)" for rule, broken in rules.items()}
 
 
 def _tally(rows: DataFrame, table: str, failures: Mapping[str, str], weight: str) -> DataFrame:
