@@ -165,3 +165,9 @@ def test_verdicts_of_one_kind_give_a_constant(spark, tmp_path, outcome, probabil
     reviews = [review | {"outcome": outcome} for review in tables["alert_reviews"]]
     result = jobs.review_feedback_model(spark, write_tables(tmp_path, **tables | {"alert_reviews": reviews}))
     assert rows_of(result, "upheld_probability") == [(probability,)] * len(tables["user_accounts"])
+
+
+def test_listing_every_category_refuses_free_text(spark, small, monkeypatch):
+    monkeypatch.setattr("riskloom.ml.preprocess.MAX_CATEGORIES", 3)
+    with pytest.raises(InputError, match="More than 3 categories"):
+        jobs.preprocess_transform(spark, small)
