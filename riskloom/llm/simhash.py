@@ -12,7 +12,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import limit_batches, ranges, whole_groups
@@ -134,35 +134,70 @@ class Ring:
 def close_links(prints: DataFrame, max_distance: int, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Links (node, other) that connect the distinct values of `fingerprint` just as all close pairs would.
 
-    A bucket with more than `cell_rows` members is dealt into parts of about that size, and each two parts meet in a
-    cell of their own. Tasks return spanning stars, not pairs.
+    A bucket with more than `cell_rows` members is dealt into parts of about that size, which are searched one by one.
+    That linear work connects nearly all of a large group of near copies. Only the members that it leaves outside
+    their bucket's largest group then meet the other parts. Tasks return spanning stars, not pairs.
     """
     ring = Ring(max_distance)
     masks = ring.keys_for(prints.count())
     keys = (f"struct({at} AS start, xxhash64({mask}L, fingerprint & {mask}L) AS bucket)" for at, mask in masks)
     members = prints.selectExpr("fingerprint", f"inline(array({', '.join(keys)}))")
     crowded = stored(members.groupBy("bucket").count().where(F.col("count") > cell_rows))
+    part = _part(F.ceil(F.coalesce("count", F.lit(1)) / cell_rows))
     dealt = join_skewed(members, crowded, "bucket", "count", "left")
-    dealt = dealt.withColumn("parts", F.ceil(F.coalesce("count", F.lit(1)) / cell_rows))
-    dealt = dealt.selectExpr("*", "pmod(xxhash64(fingerprint), parts) AS own", "explode(sequence(0, parts - 1)) AS met")
-    cells = dealt.selectExpr("xxhash64(bucket, least(own, met), greatest(own, met)) AS cell", "start", "fingerprint")
+    links = _links_in_cells(dealt.withColumns({"cell": F.xxhash64("bucket", part), "settled": F.lit(False)}), ring)
+    if crowded.isEmpty():
+        return links
+    roots = connected_components(links)
+    crowds = join_skewed(members, crowded, "bucket", "count").drop("count")
+    return roots.toDF("node", "other").union(_links_in_cells(_cells_for_strays(crowds, roots, cell_rows), ring))
+
+
+def _cells_for_strays(crowds: DataFrame, roots: DataFrame, cell_rows: int) -> DataFrame:
+    """Cells in which each stray meets every other member of its bucket.
+
+    The members of a bucket's largest group are `settled`, as a link between two of them would connect nothing new.
+    The others are strays. Both kinds are dealt into parts, the strays' first, and two parts make a cell.
+    """
+    crowds = crowds.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    crowds = stored(crowds.withColumn("root", F.coalesce("root", "fingerprint")))
+    groups = crowds.groupBy("bucket", "root").count().groupBy("bucket")
+    buckets = groups.agg(F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("members"))
+    stray_parts = F.ceil((F.col("members") - F.col("largest.count")) / cell_rows)
+    settled_parts, settled = F.ceil(F.col("largest.count") / cell_rows), F.col("root") == F.col("largest.root")
+    own = F.when(settled, stray_parts + _part(settled_parts)).otherwise(_part(stray_parts))
+    to_meet = F.when(settled, stray_parts).otherwise(stray_parts + settled_parts)
+    unfinished = join_skewed(crowds, stored(buckets), "bucket", "members").where(stray_parts > 0)
+    meetings = unfinished.withColumn("met", F.explode(F.sequence(F.lit(0), to_meet - 1)))
+    cell = F.xxhash64("bucket", F.least(own, "met"), F.greatest(own, "met"))
+    return meetings.withColumns({"cell": cell, "settled": settled})
+
+
+def _part(parts: Column) -> Column:
+    """Every bucket deals differently, so a fingerprint meets other members in each of its buckets."""
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), F.greatest(parts, F.lit(1)))
+
+
+def _links_in_cells(members: DataFrame, ring: Ring) -> DataFrame:
+    """Stars that span the close pairs within each `cell`, other than pairs of two `settled` members."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):
-            cell, start, value = (column.to_numpy() for column in batch.columns)
+            cell, settled, start, value = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
             stars = value[:0], value[:0]
-            for left, right in _pairs_in_cells(cell):
+            for left, right in _pairs_in_cells(cell, settled):
                 close = ring.close(value[left] ^ value[right], start[left])
                 stars = as_stars(np.append(stars[0], value[left[close]]), np.append(stars[1], value[right[close]]))
             yield pa.record_batch(list(stars), ["node", "other"])
 
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, LINK_SCHEMA)
+    cells = members.select("cell", "settled", "start", "fingerprint").repartition("cell")
+    return cells.sortWithinPartitions("cell", "settled").mapInArrow(link, LINK_SCHEMA)
 
 
-def _pairs_in_cells(cell: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places of candidate pairs in a sorted array of cells, a bounded number at a time."""
+def _pairs_in_cells(cell: np.ndarray, settled: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of candidate pairs, a bounded number at a time. Cells are sorted, with settled members last."""
     rows = np.arange(len(cell))
-    later = np.searchsorted(cell, cell, side="right") - rows - 1
+    later = np.where(settled, 0, np.searchsorted(cell, cell, side="right") - rows - 1)
     for part in np.split(rows, np.flatnonzero(np.diff(np.cumsum(later) // _PAIRS_AT_ONCE)) + 1):
         yield np.repeat(part, later[part]), ranges(part + 1, later[part])
 

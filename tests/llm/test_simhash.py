@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm import jobs
+from riskloom.llm import jobs, simhash
 from riskloom.llm.components import LINK_SCHEMA, connected_components
 from riskloom.llm.simhash import Ring, close_links, drop_near_duplicates, fingerprint, near_duplicate_groups
 from tests.compare import rows_of
@@ -68,6 +68,18 @@ def test_crowded_buckets_lose_no_link(spark, like_a_cluster):
     assert smallest_reachable(values, rows_of(links)) == groups_by_brute_force({value: value for value in values})
 
 
+def test_only_strays_meet_the_other_parts_of_a_crowded_bucket(spark):
+    crowd, strays, cell_rows = 6_000, 3, 20
+    members = spark.range(crowd + strays).selectExpr("id AS fingerprint", "0 AS start", "7L AS bucket")
+    roots = spark.range(1, crowd).selectExpr("id AS node", "0L AS root")
+    cells = simhash._cells_for_strays(members, roots, cell_rows).groupBy("cell").agg(F.collect_set("fingerprint"))
+    cells = [set(found) for _, found in cells.collect()]
+    assert sum(map(len, cells)) < 1.2 * crowd and max(map(len, cells)) < 3 * cell_rows
+    for stray in range(crowd, crowd + strays):
+        assert len(set().union(*(cell for cell in cells if stray in cell))) == crowd + strays
+    assert simhash._cells_for_strays(members.where(f"fingerprint < {crowd}"), roots, cell_rows).isEmpty()
+
+
 def test_components_of_long_paths_and_hubs_in_small_portions(spark):
     path = Random(2).sample(range(-60, 60), 120)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(450, 550)), (900, 901), (901, 900)]
