@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.skew import join_skewed
+from riskloom.llm.storage import stored
 from riskloom.sources import files
 
 # Parquet's usual row group. A smaller file is read by one task, however Spark splits it.
@@ -52,14 +54,16 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Of rows that repeat an id, the one with the greatest content. Rows without an id all stay.
 
-    Only the ids are shuffled to find out whether any repeat.
+    Only the ids are shuffled to find out whether any repeat. The rows of a very common id are reduced where they lie.
     """
-    repeated = rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+    named, copies = rows.where(F.col(key).isNotNull()), spare_name()
+    repeated = named.groupBy(key).agg(F.count("*").alias(copies)).where(F.col(copies) > 1)
     if repeated.isEmpty():
         return rows
-    chosen = rows.join(repeated, key, "left_semi").groupBy(key).agg(F.max_by(F.struct("*"), F.struct(content)))
-    merged = rows.join(repeated, key, "left_anti").unionByName(chosen.toDF(key, "row").select("row.*"))
-    return rows.limit(0).unionByName(merged)
+    repeated = stored(repeated)
+    single, rivals = (join_skewed(named, repeated, key, copies, how) for how in ("left_anti", "inner"))
+    chosen = rivals.drop(copies).groupBy(key).agg(F.max_by(F.struct("*"), F.struct(content)))
+    return rows.where(F.col(key).isNull()).unionByName(single).unionByName(chosen.toDF(key, "row").select("row.*"))
 
 
 def id_cuts(docs: DataFrame, n_ranges: int) -> list[int]:

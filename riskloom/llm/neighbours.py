@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import bounds_of, limit_batches, ranges, share, sliced
 from riskloom.llm.corpus import one_per_id
+from riskloom.llm.skew import join_skewed
 from riskloom.llm.storage import stored
 
 _log = logging.getLogger(__name__)
@@ -145,7 +146,7 @@ def search(
 
     visits = stored(queries.mapInArrow(route, "vec_id long, embedding array<double>, shard long, lists array<long>"))
     crowds = stored(visits.groupBy("shard").agg(F.ceil(F.count("*") / queries_per_task).alias("turns")))
-    visits = visits.join(crowds, "shard").withColumn("turn", F.pmod(F.xxhash64("vec_id"), "turns"))
+    visits = join_skewed(visits, crowds, "shard", "turns").withColumn("turn", F.pmod(F.xxhash64("vec_id"), "turns"))
     first, size = (F.get(F.lit(values), F.col("list").cast("int")) for values in (bounds, sizes))
     shards = index.rows.withColumn("shard", F.floor((first + F.pmod(F.xxhash64("vec_id"), size)) / shard_rows))
     shards = shards.join(crowds, "shard").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))

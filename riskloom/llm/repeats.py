@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import flat_bytes, limit_batches, ranges, sliced, whole_groups
 from riskloom.llm.corpus import id_cuts, one_per_id, spare_name, text_bytes, with_fields
+from riskloom.llm.skew import join_skewed
 from riskloom.llm.storage import stored
 from riskloom.llm.suffix_index import MATCH_BYTES, SORTED_BYTES, SuffixIndex, fixed_slices
 from riskloom.workspace import discard, new_folder
@@ -116,10 +117,10 @@ def _first_windows(stretches: DataFrame, length: int, stretches_per_bucket: int)
             yield pa.record_batch({"doc_id": batch["doc_id"].take(row), "start": start, "windows": windows})
 
     crowded = stored(stretches.groupBy("bucket").count().where(F.col("count") > stretches_per_bucket))
-    together = stretches.join(crowded, "bucket", "left_anti").repartition("bucket")
+    together = join_skewed(stretches, crowded, "bucket", "count", "left_anti").repartition("bucket")
     firsts = together.sortWithinPartitions("bucket", "doc_id", "start").mapInArrow(compare, _RUN_COLUMNS)
     shift = F.explode(F.sequence(F.lit(0), F.length("stretch") - length))
-    windows = stretches.join(crowded, "bucket", "left_semi").withColumn("shift", shift)
+    windows = join_skewed(stretches, crowded, "bucket", "count").withColumn("shift", shift)
     window = f"substring(stretch, shift + 1, {length}) AS window"
     windows = windows.selectExpr(window, "doc_id", "start + shift AS start")
     return firsts.union(windows.groupBy("window").agg(_earliest()).select("place.*", F.lit(1)))

@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import whole_text
+from riskloom.llm.skew import join_skewed
+from riskloom.llm.storage import stored
 
 SHINGLE_WORDS = 5
 SCALE = 8
+# Stands for an empty sketch in a join. No hash is negative.
+_NO_HASH = -1
 
 
 def with_sketch(docs: DataFrame, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -72,11 +76,12 @@ def containment_in_corpus(sketched: DataFrame, merged: DataFrame) -> DataFrame:
     """(doc_id, containment): the estimated share of each document's shingles that occur in another corpus.
 
     `merged` comes from `merge_all` at the same scale. An empty sketch gives null. Rows that repeat an id, or have
-    none, are taken together.
+    none, are taken together. Each distinct hash is looked up once, however many documents have it.
     """
-    hashes = sketched.select("doc_id", F.explode_outer("sketch").alias("hash"))
-    marked = hashes.join(merged.withColumn("known", F.lit(True)), "hash", "left")
-    return marked.groupBy("doc_id").agg(F.try_divide(F.count("known"), F.count("hash")).alias("containment"))
+    hashes = stored(sketched.select("doc_id", F.explode_outer("sketch").alias("hash")).fillna({"hash": _NO_HASH}))
+    looked_up = stored(hashes.groupBy("hash").count().join(merged.withColumn("known", F.lit(True)), "hash", "left"))
+    share = F.try_divide(F.count("known"), F.count_if(F.col("hash") != _NO_HASH))
+    return join_skewed(hashes, looked_up, "hash", "count").groupBy("doc_id").agg(share.alias("containment"))
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -7,7 +7,7 @@ HOT_KEYS_PER_PARTITION = 4
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, weight: str, how: str = "inner") -> DataFrame:
-    """An inner or left join to a narrow `lookup` with one row per `key`, whose `weight` counts that key's `rows`.
+    """An inner, left or left anti join to a narrow `lookup` with one row per `key`, whose `weight` counts its `rows`.
 
     The heaviest keys, four for each shuffle partition, are broadcast, so their rows stay where they are. Every other
     key of `lookup` then holds less than a quarter of an average partition, and is joined as usual. As in any join, a
@@ -15,4 +15,5 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, weight: str, how:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = F.broadcast(lookup.orderBy(F.desc(weight), key).limit(HOT_KEYS_PER_PARTITION * partitions))
-    return rows.join(hot, key, "left_anti").join(lookup, key, how).unionByName(rows.join(hot, key))
+    ordinary = rows.join(hot, key, "left_anti").join(lookup, key, how)
+    return ordinary if how == "left_anti" else ordinary.unionByName(rows.join(hot, key))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import flat_bytes, limit_batches, ranges
 from riskloom.llm.corpus import text_bytes
+from riskloom.llm.skew import join_skewed
 from riskloom.llm.storage import read_sorted_shards, stored, write_sorted_shards
 from riskloom.sources.outputs import Document
 from riskloom.workspace import discard, new_folder
@@ -66,7 +67,9 @@ class SuffixIndex:
         name = f"matches-{uuid.uuid4().hex[:12]}"
         found = stored(self._merge_scan(batch), f"{self.folder}/{name}")
         self._commit(levels=[*self._state["levels"], (batch, 1)], matches=[*self._state["matches"], name])
-        return self.matches().join(found.select("bucket").distinct(), "bucket", "left_semi")
+        matches = self.matches()
+        touched = matches.groupBy("bucket").count().join(found.select("bucket").distinct(), "bucket")
+        return join_skewed(matches, touched, "bucket", "count").drop("count")
 
     def matches(self) -> DataFrame:
         """Every run of windows whose suffix shares `depth` bytes with another; `bucket` is the hash of those bytes.

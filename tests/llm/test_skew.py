@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.llm.corpus import one_per_id
 from riskloom.llm.skew import join_skewed
 from riskloom.llm.storage import stored
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 
 ROWS = 30_000
 
@@ -16,7 +17,7 @@ def skewed(spark):
     return rows, stored(rows.groupBy("key").count().where("key IS NULL OR key % 7 != 6"))
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_the_result_is_that_of_a_plain_join(skewed, like_a_cluster, how):
     rows, lookup = skewed
     for left, right in ((rows, lookup), (rows.limit(0), lookup), (rows, lookup.limit(0))):
@@ -33,3 +34,13 @@ def test_no_task_gets_the_hot_key_even_without_adaptive_execution(skewed, like_a
 
     assert largest_task(rows.join(lookup, "key")) > ROWS / 3
     assert largest_task(join_skewed(rows, lookup, "key", "count")) < ROWS / 8
+
+
+def test_a_very_common_id_becomes_one_row_and_rows_without_one_all_stay(skewed, like_a_cluster):
+    rows, _ = skewed
+    given = rows_of(rows, "key", "id")
+    greatest = dict(row for row in given if row[0] is not None)
+    nameless = [row for row in given if row[0] is None]
+    result = one_per_id(rows.union(rows.sparkSession.range(1).selectExpr("id", "9999 AS key")), "key", "id")
+    assert result.columns == rows.columns
+    assert rows_of(result, "key", "id") == [*nameless, *greatest.items(), (9999, 0)]
