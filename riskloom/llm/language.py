@@ -11,13 +11,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import limit_batches, share, sums_between
 from riskloom.llm.corpus import whole_text, with_fields
 from riskloom.llm.lattice import LONGEST_PRE_TOKEN, Lattice, PieceFinder
-from riskloom.llm.storage import stored
+from riskloom.llm.storage import read_arrays, stored, write_arrays
 from riskloom.llm.vocabulary import PreTokenizer, Vocabulary
 from riskloom.operators.sizing import collect_bounded
 
@@ -48,6 +48,18 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED]).take(choice)
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write what was learnt to a new folder. The vocabulary is no part of that."""
+        learnt = {"log_priors": self.log_priors, "log_probabilities": self.log_probabilities}
+        write_arrays(spark, path, languages=self.languages, **learnt)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, vocabulary: Vocabulary) -> "LanguageModel":
+        """`vocabulary` must be the one that the model was fitted with."""
+        saved = read_arrays(spark, path)
+        languages = saved.pop("languages").tolist()
+        return cls(PreTokenizer(vocabulary, LONGEST_PRE_TOKEN), PieceFinder(vocabulary), languages, **saved)
+
 
 def fit_languages(
     examples: DataFrame, vocabulary: Vocabulary, steps: int = 3, smoothing: float = 0.02, max_languages: int = 500

@@ -12,13 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import bounds_of, limit_batches, ranges, share, sliced
 from riskloom.llm.corpus import one_per_id
 from riskloom.llm.skew import join_skewed
-from riskloom.llm.storage import stored
+from riskloom.llm.storage import read_arrays, stored, write_arrays
 
 _log = logging.getLogger(__name__)
 
@@ -71,6 +71,17 @@ class VectorIndex:
     def dimensions(self) -> int:
         return len(self.layout.rotation) - 1
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. Its layout comes last, so a folder without one is unfinished."""
+        stored(self.rows, f"{path}/rows")
+        write_arrays(self.rows.sparkSession, f"{path}/layout", list_sizes=self.list_sizes, **vars(self.layout))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "VectorIndex":
+        saved = read_arrays(spark, f"{path}/layout")
+        layout = Layout(saved["longest"].item(), saved["rotation"], saved["centroids"], saved["n_blocks"].item())
+        return cls(spark.read.parquet(f"{path}/rows"), layout, saved["list_sizes"])
+
 
 def build_index(vectors: DataFrame, n_lists: int | None = None, block_width: int = 32, seed: int = 0) -> VectorIndex:
     """Index all of `vectors` (vec_id, embedding), by default in sqrt(n) lists placed by k-means on a bounded sample.

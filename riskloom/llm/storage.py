@@ -1,9 +1,13 @@
-"""Intermediate tables in shared storage, which outlive any executor and leave no shuffle files behind."""
+"""Tables and fitted models in shared storage, which outlive any executor and leave no shuffle files behind."""
 
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from io import BytesIO
 
+import numpy as np
+import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.workspace import new_folder
@@ -25,6 +29,18 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_arrays(spark: SparkSession, path: str, **arrays: ArrayLike) -> None:
+    """Write a model's arrays, which are of bounded size, as a NumPy archive in a new Parquet folder."""
+    archive = BytesIO()
+    np.savez(archive, **arrays)
+    stored(spark.createDataFrame(pa.table({"archive": [archive.getvalue()]})), path)
+
+
+def read_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    """The arrays by name. They are plain numbers and strings, so reading them runs no stored code."""
+    return dict(np.load(BytesIO(spark.read.parquet(path).first().archive), allow_pickle=False))
+
+
 def write_sorted_shards(rows: DataFrame, path: str, keys: Sequence[str], shards: int) -> None:
     """Write `rows` as hash buckets of `keys`, each sorted by them."""
     spark = rows.sparkSession

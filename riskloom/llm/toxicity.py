@@ -13,12 +13,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import code_points, limit_batches, share, sliced, sums_between
 from riskloom.llm.corpus import whole_text
-from riskloom.llm.storage import stored
+from riskloom.llm.storage import read_arrays, stored, write_arrays
 
 ORDERS = (4, 6, 8)
 _BUCKET_BITS = 22
@@ -59,6 +59,16 @@ class ToxicityModel:
         margins = self.intercept + sums_between((self.coefficients * self.features.ratios)[present], bounds)
         return np.exp(-np.logaddexp(0, -margins))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later corpora are scored without the labels."""
+        features = {"buckets": self.features.buckets, "ratios": self.features.ratios}
+        write_arrays(spark, path, **features, coefficients=self.coefficients, intercept=self.intercept)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        saved = read_arrays(spark, path)
+        return cls(Features(saved["buckets"], saved["ratios"]), saved["coefficients"], saved["intercept"].item())
+
 
 def fit_toxicity(
     docs: DataFrame,
