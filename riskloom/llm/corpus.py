@@ -1,6 +1,7 @@
 """Reading corpora, and the conventions on ids, texts and column names that all operators share."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
-def whole_text() -> Column:
+def whole_text(column: str = "text") -> Column:
     """The text as operators on characters see it: null is empty, and malformed UTF-8 becomes U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def text_bytes() -> Column:
@@ -44,6 +45,11 @@ def spare_name() -> str:
     return f"work_{uuid.uuid4().int % 10**12}"
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` computed once, rather than again for each mention or each element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """`rows` with each field of the struct `result` as a column."""
     name = spare_name()

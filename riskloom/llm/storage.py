@@ -10,7 +10,7 @@ import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.workspace import new_folder
+from riskloom.workspace import discard, new_folder
 
 _WRITE_SETTINGS = {
     # Spark would otherwise keep a finished write's shuffle files until some later garbage collection.
@@ -29,6 +29,16 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `stored`, for rows that nothing reads after the block. Their folder is removed then."""
+    folder = new_folder(rows.sparkSession, "corpus")
+    try:
+        yield stored(rows, folder)
+    finally:
+        discard(rows.sparkSession, folder)
+
+
 def write_arrays(spark: SparkSession, path: str, **arrays: ArrayLike) -> None:
     """Write a model's arrays, which are of bounded size, as a NumPy archive in a new Parquet folder."""
     archive = BytesIO()
