@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import limit_batches, share, sums_between
 from riskloom.llm.corpus import whole_text, with_fields
-from riskloom.llm.lattice import LONGEST_PRE_TOKEN, Lattice, PieceFinder
+from riskloom.llm.lattice import Lattice, PieceFinder
 from riskloom.llm.storage import read_arrays, stored, write_arrays
 from riskloom.llm.vocabulary import PreTokenizer, Vocabulary
 from riskloom.operators.sizing import collect_bounded
@@ -58,7 +58,7 @@ class LanguageModel:
         """`vocabulary` must be the one that the model was fitted with."""
         saved = read_arrays(spark, path)
         languages = saved.pop("languages").tolist()
-        return cls(PreTokenizer(vocabulary, LONGEST_PRE_TOKEN), PieceFinder(vocabulary), languages, **saved)
+        return cls(PreTokenizer(vocabulary), PieceFinder(vocabulary), languages, **saved)
 
 
 def fit_languages(
@@ -69,12 +69,15 @@ def fit_languages(
     The texts are read once, into counts of (language, pre-token); the steps run on those. Each language takes the
     share `smoothing` of its probabilities from all languages together, so pieces that none has seen favour none. The
     model holds one number per language and piece; more than `max_languages` is an error.
+
+    Texts are read whole, and a repeated row counts each time. A null or empty text adds only to its language's prior.
+    Other columns are ignored, and without examples the model knows no language.
     """
     limit_batches(examples.sparkSession)
     examples = examples.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna(subset="lang")
     sizes = dict(sorted(collect_bounded(examples.groupBy("lang").count(), max_languages, "languages")))
     model = LanguageModel(
-        PreTokenizer(vocabulary, LONGEST_PRE_TOKEN),
+        PreTokenizer(vocabulary),
         PieceFinder(vocabulary),
         languages=list(sizes),
         log_priors=np.log(list(sizes.values())),

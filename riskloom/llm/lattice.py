@@ -1,9 +1,13 @@
 """All segmentations of many pre-tokens at once, on a trie in which they share their prefixes.
 
 Each trie node stands for a prefix, and each edge of the lattice for a piece that ends there. Dynamic programs visit
-the trie one depth at a time, so a prefix is scored once however many pre-tokens begin with it.
+the trie one depth at a time, so a prefix is scored once however many pre-tokens begin with it. An unbroken run that is
+longer than the trie is deep has nothing to share, and goes through the same recurrences on its own.
 """
 
+from array import array
+from collections.abc import Iterator
+from math import exp, inf, log1p
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +17,9 @@ import pyarrow as pa
 from riskloom.llm.batches import bounds_of, code_points, ranges
 from riskloom.llm.vocabulary import Vocabulary
 
-# Unbroken runs are cut into pre-tokens of this many bytes, which bounds the depth of the trie.
-LONGEST_PRE_TOKEN = 1024
+# Each depth costs a round of array operations, however few pre-tokens reach it. Neither number changes a result.
+TRIE_DEPTH = 256
+CHARACTERS_AT_ONCE = 2**14
 _SYMBOL_BITS = 21
 
 
@@ -48,6 +53,15 @@ class PieceFinder:
             pending, states, symbols = pending[retry], self.fallback[states[retry]], symbols[retry]
         return reached
 
+    def endings(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each piece that ends in one of the states: that state's place, and the piece's length, id and tokens."""
+        counts = self.n_endings[states]
+        ending = ranges(self.first_ending[states], counts)
+        place, piece = np.repeat(np.arange(len(states), dtype=np.int32), counts), self.piece[ending]
+        # The largest code points that take one, two and three bytes in UTF-8.
+        in_bytes = 1 + np.searchsorted([0x7F, 0x7FF, 0xFFFF], symbols).astype(np.int8)
+        return place, self.length[ending], piece, np.where(piece == self.unknown_id, in_bytes[place], 1)
+
 
 class _Depth(NamedTuple):
     """The nodes at one depth, and their incoming edges grouped by node."""
@@ -67,7 +81,9 @@ class Lattice:
         symbols, bounds = code_points(words)
         lengths = np.diff(bounds)
         self.size, self.depths, self.terminal = 1, [], np.zeros(len(words), np.int64)
-        unfinished = np.flatnonzero(lengths)
+        long = np.flatnonzero(lengths > TRIE_DEPTH)
+        self.runs = {word: _Run(symbols[bounds[word] : bounds[word + 1]], finder) for word in long}
+        unfinished = np.flatnonzero((lengths > 0) & (lengths <= TRIE_DEPTH))
         place, states = np.zeros(len(unfinished), np.int64), np.zeros(1, np.int64)
         # Row i holds node i of the current depth, then its parent, and so on as far back as a piece can reach.
         lineage = np.zeros((1, finder.length.max()), np.int32)
@@ -83,19 +99,14 @@ class Lattice:
             unfinished, place = unfinished[goes_on], place[goes_on]
 
     def _edges(self, finder: PieceFinder, states: np.ndarray, symbol: np.ndarray, lineage: np.ndarray) -> _Depth:
-        counts = finder.n_endings[states]
-        ending = ranges(finder.first_ending[states], counts)
-        node = np.repeat(np.arange(len(states), dtype=np.int32), counts)
-        piece = finder.piece[ending]
-        # The largest code points that take one, two and three bytes in UTF-8.
-        in_bytes = 1 + np.searchsorted([0x7F, 0x7FF, 0xFFFF], symbol).astype(np.int8)
+        node, length, piece, tokens = finder.endings(states, symbol)
         return _Depth(
             nodes=slice(self.size, self.size + len(states)),
-            first_edge=bounds_of(counts)[:-1],
-            source=lineage[node, finder.length[ending] - 1],
+            first_edge=bounds_of(finder.n_endings[states])[:-1],
+            source=lineage[node, length - 1],
             target=self.size + node,
             piece=piece,
-            tokens=np.where(piece == finder.unknown_id, in_bytes[node], 1),
+            tokens=tokens,
         )
 
     def token_counts(self, log_probabilities: np.ndarray) -> np.ndarray:
@@ -106,11 +117,12 @@ class Lattice:
             best[depth.nodes] = np.maximum.reduceat(scores, depth.first_edge)
             offers = np.where(scores == best[depth.target], counts[depth.source] + depth.tokens, 2**62)
             counts[depth.nodes] = np.minimum.reduceat(offers, depth.first_edge)
-        return counts[self.terminal]
+        return self._by_word(counts, [run.token_count(log_probabilities) for run in self.runs.values()])
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """The logarithm of each word's probability, summed over all its segmentations."""
-        return self._forward(log_probabilities)[self.terminal]
+        of_runs = [run.forward(log_probabilities)[-1] for run in self.runs.values()]
+        return self._by_word(self._forward(log_probabilities), of_runs)
 
     def expected_uses(self, log_probabilities: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is used when every word's segmentations count by their probability."""
@@ -121,7 +133,12 @@ class Lattice:
             passing = flow[depth.target] * share
             np.add.at(flow, depth.source, passing)
             np.add.at(uses, depth.piece, passing)
-        return uses
+        return uses + sum(occurrences[word] * run.expected_uses(log_probabilities) for word, run in self.runs.items())
+
+    def _by_word(self, of_nodes: np.ndarray, of_runs: list) -> np.ndarray:
+        values = of_nodes[self.terminal]
+        values[list(self.runs)] = of_runs
+        return values
 
     def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
         forward = np.zeros(self.size)
@@ -129,3 +146,50 @@ class Lattice:
             scores = forward[depth.source] + log_probabilities[depth.piece]
             forward[depth.nodes] = np.logaddexp.reduceat(scores, depth.first_edge)
         return forward
+
+
+class _Run:
+    """The lattice of one long pre-token. Node i is its first i characters; edges are made a chunk at a time."""
+
+    def __init__(self, symbols: np.ndarray, finder: PieceFinder):
+        self.symbols, self.finder = symbols, finder
+
+    def token_count(self, log_probabilities: np.ndarray) -> int:
+        best, counts = self._unreached(), array("q", [0]) * (len(self.symbols) + 1)
+        for source, target, _, score, tokens in self._edges(log_probabilities):
+            score, tokens = best[source] + score, counts[source] + tokens
+            if score > best[target] or (score == best[target] and tokens < counts[target]):
+                best[target], counts[target] = score, tokens
+        return counts[-1]
+
+    def forward(self, log_probabilities: np.ndarray) -> array:
+        forward = self._unreached()
+        for source, target, _, score, _ in self._edges(log_probabilities):
+            score, so_far = forward[source] + score, forward[target]
+            forward[target] = max(score, so_far) + log1p(exp(-abs(score - so_far)))
+        return forward
+
+    def expected_uses(self, log_probabilities: np.ndarray) -> np.ndarray:
+        forward, uses = self.forward(log_probabilities), array("d", [0]) * len(log_probabilities)
+        flow = array("d", [0]) * len(self.symbols) + array("d", [1])
+        for source, target, piece, score, _ in self._edges(log_probabilities, step=-1):
+            passing = flow[target] * exp(forward[source] + score - forward[target])
+            flow[source] += passing
+            uses[piece] += passing
+        return np.asarray(uses)
+
+    def _unreached(self) -> array:
+        return array("d", [0]) + array("d", [-inf]) * len(self.symbols)
+
+    def _edges(self, log_probabilities: np.ndarray, step: int = 1) -> Iterator[tuple]:
+        """Each edge's source, target, piece, score and tokens, by rising target or, with `step` -1, by falling."""
+        for first in range(0, len(self.symbols), CHARACTERS_AT_ONCE)[::step]:
+            places = np.arange(first, min(first + CHARACTERS_AT_ONCE, len(self.symbols)))
+            # The automaton forgets what lies further back than its longest piece, so all places can advance together.
+            states = np.zeros(len(places), np.int64)
+            for back in reversed(range(self.finder.length.max())):
+                inside = places >= back
+                states[inside] = self.finder.advance(states[inside], self.symbols[places[inside] - back])
+            place, length, piece, tokens = self.finder.endings(states, self.symbols[places])
+            edges = places[place] + 1 - length, places[place] + 1, piece, log_probabilities[piece], tokens
+            yield from zip(*(values[::step].tolist() for values in edges))

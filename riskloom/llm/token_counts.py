@@ -6,22 +6,22 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import limit_batches, share, sums_between
 from riskloom.llm.corpus import whole_text
-from riskloom.llm.lattice import LONGEST_PRE_TOKEN, Lattice, PieceFinder
+from riskloom.llm.lattice import Lattice, PieceFinder
 from riskloom.llm.vocabulary import PreTokenizer, Vocabulary
 
 
-def count_tokens(docs: DataFrame, vocabulary: Vocabulary, longest_pre_token: int = LONGEST_PRE_TOKEN) -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `n_tokens`: the length of the text's likeliest segmentation under the vocabulary's unigram probabilities.
 
     The distinct pre-tokens of an Arrow batch go into a trie, the best score of each prefix is computed once, and a
     text adds up the counts at its pre-tokens' terminal nodes. A character outside the vocabulary counts one token per
-    byte. Of equally likely segmentations the shortest counts, and a token ends wherever an unbroken run reaches
-    `longest_pre_token` bytes. For a merge-type vocabulary the result is close to, but not, the length of `encode`.
+    byte. Of equally likely segmentations the shortest counts. For a merge-type vocabulary the result is close to, but
+    not, the length of `encode`.
 
     Each row is counted whole and on its own, also if it is repeated or has no id. Null and empty texts count 0.
     """
     limit_batches(docs.sparkSession)
-    parts = PreTokenizer(vocabulary, longest_pre_token), PieceFinder(vocabulary), vocabulary.log_probabilities()
+    parts = PreTokenizer(vocabulary), PieceFinder(vocabulary), vocabulary.log_probabilities()
     model = share(docs.sparkSession, parts)
 
     @F.arrow_udf("long")

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from riskloom.domain import InputError
-from riskloom.llm.batches import flat_bytes, ranges
+from riskloom.llm.batches import flat_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -66,13 +66,9 @@ class Vocabulary:
 
 
 class PreTokenizer:
-    """Cuts texts between characters that are neighbours in no piece, so each part can be segmented on its own.
+    """Cuts texts between characters that are neighbours in no piece, which changes no segmentation."""
 
-    Such cuts change no segmentation. With `longest`, an unbroken run is also cut after every so many bytes.
-    """
-
-    def __init__(self, vocabulary: Vocabulary, longest: int | None = None):
-        self.longest = longest
+    def __init__(self, vocabulary: Vocabulary):
         pairs = {pair for piece in map(str.encode, vocabulary.ids) for pair in zip(piece, piece[1:])}
         separates = np.ones((256, 256), bool)
         separates[tuple(zip(*pairs))] = False
@@ -86,16 +82,6 @@ class PreTokenizer:
         is_cut[1:-1] = self.separates[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        if self.longest:
-            cuts = self._with_forced_cuts(cuts, data)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = words.dictionary_encode()
         return PreTokens(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, bounds))
-
-    def _with_forced_cuts(self, cuts: np.ndarray, data: np.ndarray) -> np.ndarray:
-        long = np.flatnonzero(np.diff(cuts) > self.longest)
-        counts = (cuts[long + 1] - cuts[long] - 1) // self.longest
-        forced = np.repeat(cuts[long], counts) + self.longest * ranges(np.ones_like(counts), counts)
-        while (inside_character := data[forced] >> 6 == 2).any():
-            forced -= inside_character
-        return np.insert(cuts, np.searchsorted(cuts, forced), forced)

@@ -13,7 +13,6 @@ from riskloom.llm.corpus import held_out
 from riskloom.llm.language import fit_languages, identify_languages
 from riskloom.llm.lattice import Lattice, PieceFinder
 from riskloom.llm.token_counts import count_tokens
-from riskloom.llm.vocabulary import PreTokenizer
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, corpus, prose, stored_texts, untouched, with_clashing_columns
 
@@ -45,6 +44,23 @@ def plain_count(text: str | None, vocabulary, log_probabilities) -> int:
     return -best[-1][1]
 
 
+def plain_forward_backward(text: str, vocabulary, log_probabilities) -> tuple[float, np.ndarray]:
+    """The whole text's log likelihood and expected uses of each piece, with neither pre-tokens nor a trie."""
+    text, scores = f" {text}", log_probabilities.astype(float)
+    spans = [(start, end) for end in range(1, len(text) + 1) for start in range(max(0, end - 16), end)]
+    spans = [(start, end) for start, end in spans if end - start == 1 or text[start:end] in vocabulary.ids]
+    edges = [(start, end, vocabulary.ids.get(text[start:end], vocabulary.unknown_id)) for start, end in spans]
+    forward, backward = np.full((2, len(text) + 1), -np.inf)
+    forward[0] = backward[-1] = 0
+    for start, end, piece in edges:
+        forward[end] = np.logaddexp(forward[end], forward[start] + scores[piece])
+    uses = np.zeros(len(scores))
+    for start, end, piece in reversed(edges):
+        backward[start] = np.logaddexp(backward[start], backward[end] + scores[piece])
+        uses[piece] += np.exp(forward[start] + scores[piece] + backward[end] - forward[-1])
+    return forward[-1], uses
+
+
 def test_sums_and_expectations_cover_every_segmentation(vocabulary):
     log_probabilities, occurrences = vocabulary.log_probabilities(), np.arange(1, len(WORDS) + 1)
     totals, uses = [], np.zeros(len(log_probabilities))
@@ -60,15 +76,21 @@ def test_sums_and_expectations_cover_every_segmentation(vocabulary):
     assert lattice.expected_uses(log_probabilities, occurrences) == pytest.approx(uses)
 
 
-def test_long_runs_are_cut_between_characters_and_lose_nothing(vocabulary):
-    text = "да" * 200 + "a" * 500
-    cut = PreTokenizer(vocabulary, longest=33)(pa.array([text]))
-    parts = cut.distinct.take(cut.index).to_pylist()
-    assert "".join(parts) == " " + text and max(len(part.encode()) for part in parts) <= 36
+def test_runs_outside_the_trie_follow_the_same_recurrences(vocabulary, monkeypatch):
+    words, finder = pa.array([*WORDS, "information" * 20, "да🦩" * 50]), PieceFinder(vocabulary)
+    scores, occurrences = vocabulary.log_probabilities(), np.arange(len(words))
+    shared = Lattice(words, finder)
+    monkeypatch.setattr("riskloom.llm.lattice.TRIE_DEPTH", 3)
+    monkeypatch.setattr("riskloom.llm.lattice.CHARACTERS_AT_ONCE", 5)
+    apart = Lattice(words, finder)
+    assert not shared.runs and len(apart.runs) == 9
+    assert list(apart.token_counts(scores)) == list(shared.token_counts(scores))
+    assert apart.log_likelihoods(scores) == pytest.approx(shared.log_likelihoods(scores), rel=1e-12)
+    assert apart.expected_uses(scores, occurrences) == pytest.approx(shared.expected_uses(scores, occurrences))
 
 
 def test_counts_equal_plain_viterbi(spark, vocabulary):
-    rows = [*enumerate([*ODD_TEXTS, prose(8_000, 3)]), (4, "x"), (None, "no id")]
+    rows = [*enumerate([*ODD_TEXTS, prose(8_000, 3), "information" * 2_000]), (4, "x"), (None, "no id")]
     counted = count_tokens(with_clashing_columns(corpus(spark, rows)), vocabulary)
     found, log_probabilities = counted.collect(), vocabulary.log_probabilities()
     assert [row.n_tokens for row in found] == [plain_count(row.text, vocabulary, log_probabilities) for row in found]
@@ -82,6 +104,32 @@ def test_counts_are_close_to_the_merge_tokenisers(spark, small, vocabulary):
     assert jobs.unigram_token_counts(spark, small).agg(F.sum("n_tokens")).first()[0] == pytest.approx(merged, rel=0.03)
 
 
+def test_the_counting_job_equals_plain_viterbi_on_every_document(spark, small, vocabulary):
+    scores = vocabulary.log_probabilities()
+    expected = {doc_id: plain_count(text, vocabulary, scores) for doc_id, text in stored_texts(small).items()}
+    assert dict(rows_of(jobs.unigram_token_counts(spark, small), "doc_id", "n_tokens")) == expected
+
+
+def test_the_fit_and_its_posteriors_equal_plain_expectation_maximisation(spark, vocabulary):
+    examples = {"de": ["der Hund und die Katze", "in der Nation"], "en": ["the dog", "the dog", "information" * 2_000]}
+    scores = np.tile(vocabulary.log_probabilities(), (2, 1))
+    for _ in range(2):
+        pairs = zip(examples.values(), scores)
+        uses = np.array([sum(plain_forward_backward(text, vocabulary, row)[1] for text in own) for own, row in pairs])
+        pooled = (uses.sum(axis=0) + 1) / (uses.sum() + uses.shape[1])
+        scores = np.log(0.5 * uses / uses.sum(axis=1, keepdims=True) + 0.5 * pooled)
+    rows = spark.createDataFrame([(text, lang) for lang, own in examples.items() for text in own], ["text", "lang"])
+    model = fit_languages(rows, vocabulary, steps=2, smoothing=0.5)
+    assert model.log_probabilities == pytest.approx(scores, abs=1e-4)
+
+    texts, expected = ["zzz", "the Hund", "die dog", "a" * 20_000], []
+    for text in texts:
+        joint = np.log([2, 3]) + [plain_forward_backward(text, vocabulary, row)[0] for row in model.log_probabilities]
+        expected.append((model.languages[joint.argmax()], pytest.approx(1 / np.exp(joint - joint.max()).sum())))
+    found = rows_of(identify_languages(corpus(spark, enumerate(texts)), model), "doc_id", "lang_pred", "score")
+    assert [row[1:] for row in found] == expected and min(row[2] for row in found) < 0.9
+
+
 def test_held_out_languages_are_found_without_their_labels(spark, medium, tmp_path):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     predicted = jobs.document_languages(spark, medium)
@@ -101,7 +149,7 @@ def test_languages_of_odd_rows(spark, vocabulary):
     found = rows_of(result, "doc_id", "lang_pred", "score")
     assert [doc_id for doc_id, *verdict in found if verdict == ["und", 0]] == [0, 1, 2, 3, 7]
     assert [row[1] for row in (found[0], *found[-3:])] == ["en", "en", "at", "at"]
-    assert found[-1][2] == pytest.approx(0.5, abs=0.01) and untouched(result, "score")
+    assert found[-1][2] == pytest.approx(0.5, abs=0.01) and untouched(result, "score", "lang_pred")
 
     unlearned = fit_languages(examples.limit(0), vocabulary)
     assert set(rows_of(identify_languages(docs, unlearned), "lang_pred", "score")) == {("und", 0)}

@@ -1,3 +1,5 @@
+from random import Random
+
 import duckdb
 import numpy as np
 import pytest
@@ -46,7 +48,7 @@ def test_repeated_and_missing_ids(spark):
     rows = [(1, FOOTER), (1, FOOTER), (2, None), (2, f"own\n{FOOTER}"), (None, FOOTER)]
     result = drop_shared_lines(with_clashing_columns(corpus(spark, rows)))
     assert rows_of(result, "doc_id", "kept_text", "n_dropped") == [(None, FOOTER, 0), (1, FOOTER, 0), (2, "own", 1)]
-    assert untouched(result, "kept_text") and drop_shared_lines(corpus(spark, [])).isEmpty()
+    assert untouched(result, "kept_text", "n_lines", "n_dropped") and drop_shared_lines(corpus(spark, [])).isEmpty()
 
 
 def test_insertions_and_deletions_are_reversible(spark, tmp_path):
@@ -68,3 +70,18 @@ def test_insertions_and_deletions_are_reversible(spark, tmp_path):
     shrunk = grown.delete(spark.createDataFrame([(2,), (2,), (99,), (None,)], "doc_id long"))
     assert state(shrunk, 5, 7) == state(first, 5, 7) == ({5: 0, 7: 1}, 1)
     assert rows_of(shrunk.counts) == rows_of(first.counts)
+
+
+def test_random_lines_are_dropped_as_by_a_plain_pass_in_id_order(spark):
+    random = Random(2)
+    lines = [FOOTER, f" {FOOTER.upper()}\t\r", "ÉÉÉÉÉÉÉÉÉÉ", "éééééééééé", "ééééééééé", ""]
+    lines += [prose(4, number) for number in range(60)]
+    texts = {doc_id: "\n".join(random.choices(lines, k=5)) for doc_id in random.sample(range(-500, 500), 80)}
+    seen, expected = set(), []
+    for doc_id, text in sorted(texts.items()):
+        keys = [line.encode().strip().lower().decode() for line in text.split("\n")]
+        kept = [line for line, key in zip(text.split("\n"), keys) if len(key) < 10 or key not in seen]
+        expected.append((doc_id, 5, 5 - len(kept), "\n".join(kept)))
+        seen.update(keys)
+    cleaned = drop_shared_lines(corpus(spark, texts.items()))
+    assert rows_of(cleaned, "doc_id", "n_lines", "n_dropped", "kept_text") == expected

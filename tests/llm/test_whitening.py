@@ -74,7 +74,7 @@ def test_unusable_vectors_get_null_and_flat_directions_no_component(spark, caplo
     model = fit_whitening(rows)
     result = whiten(rows, model)
     assert [row.whitened for row in result.collect()] == [*map(pytest.approx, ([-1], [-1], [1])), *[None] * 6]
-    assert (model.n_vectors, list(model.explained)) == (2, pytest.approx([1])) and untouched(result)
+    assert (model.n_vectors, list(model.explained)) == (2, pytest.approx([1])) and untouched(result, "whitened")
     assert "1 distinct vectors do not have 3 dimensions" in caplog.text
     with pytest.raises(InputError, match="more than 2"):
         fit_whitening(rows, max_dimensions=2)

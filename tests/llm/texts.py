@@ -26,7 +26,7 @@ ODD_TEXTS = [
 # Names that the operators use for results and working columns, and one that needs quoting.
 CLASHING = (
     "score key shard count block epoch weight fingerprint component_id bucket start spans kept kept_text n_tokens "
-    "token_ids sketch row others list rank a.b"
+    "token_ids decoded lang_pred n_lines n_dropped sketch whitened formatted row others list rank a.b"
 ).split()
 
 
