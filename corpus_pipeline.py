@@ -4,7 +4,7 @@
 
 Every stage works on all that the one before it kept, and is written as Parquet before the next begins, so a lost
 executor costs only tasks of the current stage. All stages but the last return the columns that they were given, and an
-empty table stays empty.
+empty table stays empty. Every stage reads texts whole, however long they are.
 """
 
 import sys
@@ -18,11 +18,12 @@ from riskloom.llm.lines import drop_shared_lines
 from riskloom.llm.mixing import drawn_documents, mix
 from riskloom.llm.pieces import round_trip
 from riskloom.llm.simhash import drop_near_duplicates
-from riskloom.llm.storage import stored
+from riskloom.llm.storage import releasing, stored
 from riskloom.llm.token_counts import count_tokens
 from riskloom.llm.toxicity import fit_toxicity, score_toxicity
 from riskloom.llm.vocabulary import Vocabulary
 from riskloom.session import build_session
+from riskloom.workspace import discard, new_folder
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's id, source, language and SentencePiece ids, and whether decoding those gives its text back.
 
-    Null and empty texts have no tokens, and repeated rows stay repeated.
+    The sentencepiece library checks every row. Null and empty texts have no tokens, and repeated rows stay repeated.
     """
     return with_fields(docs, round_trip(spark, Vocabulary())).select(
         "doc_id",
@@ -73,7 +74,6 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
         (F.col("decoded") == whole_text()).alias("lossless"),
-        "library_agrees",
     )
 
 
@@ -87,10 +87,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` in `sf_dir`."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Apply all stages to the table `documents` in `sf_dir`. Of all that they store, only the last result stays."""
+    docs, folder = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        previous, folder = folder, new_folder(spark, name)
+        with releasing(spark):
+            docs = stored(stage(spark, docs, sf_dir), folder)
+        if previous:
+            discard(spark, previous)
     return docs
 
 

@@ -27,19 +27,18 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str
     vocabulary = Vocabulary(model_path)
     numerals = pa.array([f",{number}" for number in range(len(vocabulary.pieces))], pa.large_string())
 
-    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string, library_agrees boolean")
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(coded: pa.Array) -> pa.Array:
-        ids, agrees, decoded = coded.flatten()
+        ids, decoded = coded.flatten()
         fields = {
             "n_tokens": ids.value_lengths().cast(pa.int64()),
             "ids_sha256": [sha256(flat_bytes(numerals.take(own.values))[0][1:]).hexdigest() for own in ids],
             "decoded_sha256": [sha256(text.as_buffer()).hexdigest() for text in decoded],
-            "library_agrees": agrees,
         }
         return pa.record_batch(fields).to_struct_array()
 
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return with_fields(docs, digests(pieces.round_trip(spark, vocabulary, check_every=1))).drop("text")
+    return with_fields(docs, digests(pieces.round_trip(spark, vocabulary))).drop("text")
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

@@ -12,33 +12,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import bounds_of, code_points, flat_bytes, limit_batches, ranges, share
-from riskloom.llm.corpus import whole_text, with_fields
+from riskloom.llm.corpus import whole_text
 from riskloom.llm.vocabulary import PreTokenizer, Vocabulary
 
-CHECK_EVERY = 4
 _NONE = -1
 _LONGEST_IN_STEP = 256
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, check_every: int = CHECK_EVERY) -> DataFrame:
-    """Add `token_ids`, without begin or end ids, and `library_agrees`.
+def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add `token_ids`, without begin or end ids.
 
-    In each Arrow batch the sentencepiece library, which is several times slower, also encodes the texts whose length
-    is a multiple of `check_every`. `library_agrees` says whether it found the same ids, and is null for other texts.
+    The sentencepiece library also encodes every text of each Arrow batch, and the job fails if it finds other ids.
     Each row is encoded whole and on its own, also if it is repeated or has no id. Null and empty texts have no
     tokens. Of pairs with equal scores the leftmost merges first.
     """
     limit_batches(docs.sparkSession)
     encoder = share(docs.sparkSession, Encoder(vocabulary))
 
-    @F.arrow_udf("token_ids array<int>, library_agrees boolean")
+    @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        ids = encoder.value.encode(texts)
-        agrees = encoder.value.check(texts, ids, check_every)
-        return pa.StructArray.from_arrays([ids, agrees], ["token_ids", "library_agrees"])
+        return encoder.value.checked(texts, encoder.value.encode(texts))
 
-    return with_fields(docs, encoded(whole_text()))
+    return docs.withColumn("token_ids", encoded(whole_text()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -57,17 +53,16 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", decoded(F.col("token_ids").cast("array<int>")))
 
 
-def round_trip(spark: SparkSession, vocabulary: Vocabulary, check_every: int = CHECK_EVERY) -> Column:
+def round_trip(spark: SparkSession, vocabulary: Vocabulary) -> Column:
     """The results of `encode` and then `decode` as one struct, for which the ids need not leave the Python worker."""
     limit_batches(spark)
     coders = share(spark, (Encoder(vocabulary), Decoder(vocabulary)))
 
-    @F.arrow_udf("token_ids array<int>, library_agrees boolean, decoded string")
+    @F.arrow_udf("token_ids array<int>, decoded string")
     def there_and_back(texts: pa.Array) -> pa.Array:
         encoder, decoder = coders.value
-        ids = encoder.encode(texts)
-        parts = [ids, encoder.check(texts, ids, check_every), decoder.decode(ids)]
-        return pa.StructArray.from_arrays(parts, ["token_ids", "library_agrees", "decoded"])
+        ids = encoder.checked(texts, encoder.encode(texts))
+        return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["token_ids", "decoded"])
 
     return there_and_back(whole_text())
 
@@ -110,11 +105,12 @@ class Encoder:
         in_order = by_word.take(words.index)
         return pa.ListArray.from_arrays(in_order.offsets.take(words.bounds).cast(pa.int32()), in_order.values)
 
-    def check(self, texts: pa.Array, ids: pa.ListArray, every: int) -> pa.Array:
-        def agrees(text: str, found: pa.ListScalar) -> bool | None:
-            return None if len(text) % every else self.library.encode(text) == found.values.to_numpy().tolist()
-
-        return pa.array(map(agrees, texts.to_pylist(), ids), pa.bool_())
+    def checked(self, texts: pa.Array, ids: pa.ListArray) -> pa.ListArray:
+        """`ids`, provided that the library gives the same for every text."""
+        for text, found in zip(texts.to_pylist(), ids):
+            if self.library.encode(text) != found.values.to_numpy().tolist():
+                raise RuntimeError(f"The sentencepiece library gives other ids for a text of {len(text):,} characters")
+        return ids
 
     def _spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The words as the ids of single characters, or of their bytes if they have none, and the words' bounds."""

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from io import BytesIO
+from threading import get_ident
 
 import numpy as np
 import pyarrow as pa
@@ -19,24 +20,32 @@ _WRITE_SETTINGS = {
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
+# By thread, the folders of its innermost `releasing` block.
+_to_release: dict[int, list[str]] = {}
+
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once into a new Parquet folder, by default under `spark.checkpoint.dir`."""
     spark = rows.sparkSession
-    path = path or new_folder(spark, "corpus")
+    if path is None:
+        path = new_folder(spark, "corpus")
+        _to_release.get(get_ident(), []).append(path)
     with _write_settings(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `stored`, for rows that nothing reads after the block. Their folder is removed then."""
-    folder = new_folder(rows.sparkSession, "corpus")
+def releasing(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that `stored` chose for itself during it."""
+    outer = _to_release.get(get_ident(), [])
+    folders = _to_release[get_ident()] = []
     try:
-        yield stored(rows, folder)
+        yield
     finally:
-        discard(rows.sparkSession, folder)
+        _to_release[get_ident()] = outer
+        for folder in folders:
+            discard(spark, folder)
 
 
 def write_arrays(spark: SparkSession, path: str, **arrays: ArrayLike) -> None:

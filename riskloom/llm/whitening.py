@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskloom.domain import InputError
 from riskloom.llm.batches import bounds_of, share
 from riskloom.llm.eigen import leading_eigenpairs
-from riskloom.llm.storage import read_arrays, stored_for_now, write_arrays
+from riskloom.llm.storage import read_arrays, releasing, stored, write_arrays
 
 _log = logging.getLogger(__name__)
 
@@ -65,7 +65,8 @@ def fit_whitening(vectors: DataFrame, n_components: int = 16, max_dimensions: in
     cannot be whitened, so there may be fewer than `n_components`: none for an empty table or a single vector.
     Components of equal variance are some orthonormal basis of their space. More than `max_dimensions` is an error.
     """
-    with stored_for_now(vectors.select(_embedding()).distinct().where(is_usable(F.col("embedding")))) as distinct:
+    with releasing(vectors.sparkSession):
+        distinct = stored(vectors.select(_embedding()).where(is_usable(F.col("embedding"))).distinct())
         lengths = distinct.groupBy(F.size("embedding").alias("length")).count()
         commonest = lengths.selectExpr("*", "sum(count) OVER () - count").orderBy(F.desc("count"), "length").first()
         dimensions, n_vectors, left_out = commonest or (0, 0, 0)

@@ -40,17 +40,19 @@ def test_the_heap_and_the_stepwise_agenda_agree(coders, monkeypatch):
 
 def test_the_check_notices_wrong_ids(coders):
     ids = coders[0].encode(pa.array(["same", "else", "odd"]))
-    assert coders[0].check(pa.array(["same", "text", "odd"]), ids, every=2).to_pylist() == [True, False, None]
+    assert coders[0].checked(pa.array(["same", "else", "odd"]), ids) == ids
+    with pytest.raises(RuntimeError, match="other ids for a text of 3 characters"):
+        coders[0].checked(pa.array(["same", "else", "old"]), ids)
 
 
 def test_odd_rows_survive_the_round_trip(spark, vocabulary, coders):
     rows = [*enumerate([*ODD_TEXTS, prose(60_000, 2)]), (4, "x"), (None, "no id")]
-    encoded = pieces.encode(with_clashing_columns(corpus(spark, rows)), vocabulary, check_every=1)
+    encoded = pieces.encode(with_clashing_columns(corpus(spark, rows)), vocabulary)
     result = pieces.decode(encoded, vocabulary)
     found = result.collect()
-    assert len(found) == len(rows) and untouched(result, "token_ids")
+    assert len(found) == len(rows) and untouched(result, "token_ids", "decoded")
     for row in found:
-        assert row.token_ids == coders[2].encode(row.text or "") and row.library_agrees
+        assert row.token_ids == coders[2].encode(row.text or "")
         assert row.decoded == (row.text or "").replace("▁", " ")
 
 
@@ -70,5 +72,4 @@ def test_the_job_gives_the_digests_of_the_library(spark, small, coders):
         return len(ids), *(sha256(part.encode()).hexdigest() for part in parts)
 
     found = rows_of(jobs.sentencepiece_round_trip(spark, small))
-    assert [row[:4] for row in found] == [(n, *expected(text)) for n, text in sorted(stored_texts(small).items())]
-    assert {row[4] for row in found} == {True}
+    assert found == [(n, *expected(text)) for n, text in sorted(stored_texts(small).items())]

@@ -1,10 +1,12 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from riskloom.llm.simhash import fingerprint
 from riskloom.llm.storage import stored
+from riskloom.workspace import shared_folder
 from tests.compare import rows_of
 from tests.llm.test_simhash import groups_by_brute_force
 from tests.llm.texts import ODD_TEXTS, corpus, prose, with_clashing_columns
@@ -41,8 +43,10 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, medium, vocabulary)
     assert rows_of(tables[-1], "doc_id", "lossless") == [(doc_id, "▁" not in (text or "")) for doc_id, text in mixed]
 
 
-def test_an_empty_corpus_stays_empty(spark, small, tmp_path):
+def test_an_empty_corpus_stays_empty_and_only_the_result_stays_stored(spark, small, tmp_path):
+    before = set((shared := Path(shared_folder(spark))).iterdir())
     for name in ("documents", "labels"):
         spark.read.parquet(f"{small}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.isEmpty() and "token_ids" in result.columns
+    assert [folder.name.partition("-")[0] for folder in set(shared.iterdir()) - before] == ["sentencepiece"]
