@@ -21,6 +21,8 @@ from riskloom.llm.corpus import whole_text
 from riskloom.llm.storage import read_arrays, stored, write_arrays
 
 ORDERS = (4, 6, 8)
+# The regression reads its bounded sample as so many partitions, whatever the layout of the corpus.
+FIT_PARTITIONS = 4
 _BUCKET_BITS = 22
 # White space and sentence punctuation all read as a space.
 _WORD_BREAKS = np.array([ord(mark) for mark in "\t\n\v\f\r.,;:!?\"()[]"], np.uint32)
@@ -74,7 +76,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_per_class: int = 25_000,
-    max_features: int = 2**15,
     min_ratio: float = 1.0,
     min_evidence: float = 6.63,
     penalty: float = 4.0,
@@ -84,7 +85,7 @@ def fit_toxicity(
     The fit uses a repeatable sample of at most `max_per_class` labelled documents of each class, and weighs the
     classes equally. Copies of a text count once, and a document labelled both ways is toxic. An n-gram becomes a
     feature if its log-count ratio is at least `min_ratio` in size and its G statistic reaches `min_evidence`
-    (p < 0.01); the `max_features` with most evidence stay. `penalty` is the strength of the elastic net against the
+    (p < 0.01); only the hash space bounds their number. `penalty` is the strength of the elastic net against the
     summed loss. Without both classes or any feature, every text gets the smoothed share of toxic examples, and
     without examples that is below one half.
     """
@@ -93,7 +94,7 @@ def fit_toxicity(
     sizes = {0: 0, 1: 0} | dict(examples.groupBy("toxic").count().collect())
     features = Features(np.zeros(0, np.int64), np.zeros(0))
     if all(sizes.values()):
-        features = _telling_ngrams(examples, sizes, max_features, min_ratio, min_evidence)
+        features = _telling_ngrams(examples, sizes, min_ratio, min_evidence)
     if not len(features.buckets):
         return ToxicityModel(features, np.zeros(0), float(np.log((sizes[1] + 0.5) / (sizes[0] + 1))))
     # Standardising the features would undo their scaling.
@@ -181,9 +182,7 @@ def _document_counts(examples: DataFrame) -> DataFrame:
     return blocks.groupBy("first").applyInArrow(add_up, "bucket long, clean int, toxic int")
 
 
-def _telling_ngrams(
-    examples: DataFrame, sizes: dict[int, int], max_features: int, min_ratio: float, min_evidence: float
-) -> Features:
+def _telling_ngrams(examples: DataFrame, sizes: dict[int, int], min_ratio: float, min_evidence: float) -> Features:
     counts = stored(_document_counts(examples))
     clean, toxic = F.col("clean"), F.col("toxic")
     all_clean, all_toxic = (total or 1 for total in counts.agg(F.sum(clean), F.sum(toxic)).first())
@@ -196,7 +195,7 @@ def _telling_ngrams(
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(F.try_divide(seen, due))).otherwise(0) for seen, due in cells)
     rated = counts.select("bucket", ratio.alias("ratio"), evidence.alias("evidence"))
     telling = rated.where((F.abs("ratio") >= min_ratio) & (F.col("evidence") >= min_evidence))
-    chosen = telling.orderBy(F.desc("evidence"), "bucket").limit(max_features).toArrow().sort_by("bucket")
+    chosen = telling.drop("evidence").toArrow().sort_by("bucket")
     return Features(chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy())
 
 
@@ -220,6 +219,6 @@ def _training_rows(examples: DataFrame, features: Features, sizes: dict[int, int
 
     patterns = examples.select("toxic", present("text").alias("present")).groupBy("toxic", "present").count()
     weight = F.col("count") / F.when(F.col("toxic") == 1, sizes[1]).otherwise(sizes[0])
-    ordered = patterns.repartition(1).sortWithinPartitions("toxic", "present")
+    ordered = patterns.repartition(FIT_PARTITIONS, "present").sortWithinPartitions("toxic", "present")
     weighted = ordered.select("toxic", weight.alias("weight"), "present")
     return stored(weighted.mapInArrow(as_vectors, weighted.drop("present").schema.add("features", VectorUDT())))

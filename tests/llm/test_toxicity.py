@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -66,3 +68,38 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, medium, tmp_pa
     flipped = labels.withColumn("toxic", F.col("toxic").bitwiseXOR(held_out().cast("int")))
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
     assert_same_rows(jobs.toxicity_scores(spark, str(tmp_path)), jobs.toxicity_scores(spark, medium))
+
+
+def test_features_optimum_and_scores_equal_a_plain_computation(spark):
+    def buckets_of(text: str) -> set[int]:
+        padded, found = re.sub(r"[\t-\r.,;:!?\"()\[\]]", " ", f" {text.lower()} "), set()
+        for gram in (padded[at : at + n] for n in toxicity.ORDERS for at in range(len(padded) - n + 1)):
+            value = 0
+            for letter in gram:
+                value = ((value ^ value >> 15) + ord(letter)) * 0x9E3779B1 % 2**32
+            found.add(value >> 10)
+        return found
+
+    marks = np.arange(150) % 3 == 0
+    texts = [f"{prose(6, n)} {INSULT * (int(mark) ^ (n % 13 == 0))}, {prose(1, n % 6)}" for n, mark in enumerate(marks)]
+    docs = corpus(spark, enumerate(texts))
+    model = fit_toxicity(docs, labelled(spark, list(enumerate(map(int, marks)))))
+
+    grams = list(map(buckets_of, texts))
+    buckets = np.array(sorted(set().union(*grams)))
+    present = np.array([np.isin(buckets, list(own)) for own in grams])
+    counts, sizes = np.array([present[~marks].sum(axis=0), present[marks].sum(axis=0)]), np.bincount(marks)[:, None]
+    clean, toxic = counts / counts.sum(axis=1, keepdims=True) + 2 / counts.sum()
+    rates = present.mean(axis=0)
+    seen, due = np.array([counts, sizes - counts]), np.array([sizes * rates, sizes * (1 - rates)])
+    evidence = 2 * (seen * np.log(np.where(seen > 0, seen / np.maximum(due, 1e-300), 1))).sum(axis=(0, 1))
+    telling = (np.abs(np.log(toxic / clean)) >= 1) & (evidence >= 6.63)
+    assert list(model.features.buckets) == list(buckets[telling])
+
+    scaled, weights = (present * np.log(toxic / clean))[:, telling], model.coefficients
+    scores = 1 / (1 + np.exp(-model.intercept - scaled @ weights))
+    assert [score for _, score in rows_of(score_toxicity(docs, model), "doc_id", "score")] == pytest.approx(scores)
+    errors = (scores - marks) / (2 * sizes[marks.astype(int), 0])
+    slopes, lasso = errors @ scaled + 0.9 * 4 / 150 * weights, 0.1 * 4 / 150
+    unbalanced = np.where(weights != 0, slopes + lasso * np.sign(weights), np.maximum(np.abs(slopes) - lasso, 0))
+    assert errors.sum() == pytest.approx(0, abs=1e-3) and unbalanced == pytest.approx(0, abs=1e-3)
