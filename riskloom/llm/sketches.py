@@ -4,17 +4,18 @@ Unlike a sketch of fixed size, such a sketch grows with its text. It therefore e
 in a very long one, and the union of sketches is the sketch of the union. Everything here is built-in Spark SQL.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import whole_text
+from riskloom.llm.corpus import given, whole_text
 from riskloom.llm.skew import join_skewed
 from riskloom.llm.storage import stored
 
 SHINGLE_WORDS = 5
 SCALE = 8
+# A longer word, as in scripts written without spaces, stands for all its runs of so many characters.
+LONGEST_WORD = 32
+RUN_CHARACTERS = 6
 # Stands for an empty sketch in a join. No hash is negative.
 _NO_HASH = -1
 
@@ -27,10 +28,15 @@ def with_sketch(docs: DataFrame, scale: int = SCALE, shingle_words: int = SHINGL
 def sketch(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The distinct hashes of the text's word shingles that lie in the lowest 1 / `scale` of all hashes, in order.
 
-    Words are lower-cased and split at ASCII white space. A text with too few words is one shingle. A null or blank
-    text has an empty sketch, and so may any text of only a few times `scale` words.
+    Words are lower-cased and split at ASCII white space, and very long ones are shingled by their characters. A text
+    with too few words is one shingle. A null or blank text has an empty sketch, and so may any text of only a few
+    times `scale` words.
     """
 
+    def units(word: Column) -> Column:
+        runs = F.regexp_extract_all(word, F.lit(f"(?s)(?=(.{{{RUN_CHARACTERS}}}))."))
+        return F.when(F.length(word) > LONGEST_WORD, runs).otherwise(F.array(word))
+
     def hashes(words: Column) -> Column:
         def of_shingle(first: Column) -> Column:
             return F.shiftrightunsigned(F.xxhash64(*(F.get(words, first + n) for n in range(shingle_words))), 1)
@@ -38,7 +44,7 @@ def sketch(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS)
         firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
         return F.when(F.size(words) > 0, F.transform(firsts, of_shingle)).otherwise(F.array().cast("array<long>"))
 
-    every = _given(F.array_remove(F.split(F.lower(text), r"\s+"), ""), hashes)
+    every = given(F.flatten(F.transform(F.array_remove(F.split(F.lower(text), r"\s+"), ""), units)), hashes)
     return F.sort_array(F.array_distinct(F.filter(every, lambda value: value <= (2**63 - 1) // scale)))
 
 
@@ -67,6 +73,16 @@ def as_hex(hashes: Column) -> Column:
     return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
 
 
+def fingerprint(text: Column, hashes: Column) -> Column:
+    """A text's sketch in hex, after the hash of the whole text, which tells apart texts whose sketches are empty."""
+    return F.concat_ws(":", as_hex(F.array(F.xxhash64(text))), as_hex(hashes))
+
+
+def likeness(text: Column, hashes: Column, other_text: Column, other_hashes: Column) -> Column:
+    """`containment` in the other text, never null: a text with an empty sketch is like an equal text and no other."""
+    return F.coalesce(containment(hashes, other_hashes), (F.xxhash64(text) == F.xxhash64(other_text)).cast("double"))
+
+
 def merge_all(sketched: DataFrame) -> DataFrame:
     """The sketch of a whole corpus as one row per `hash`, since it can outgrow any array."""
     return sketched.select(F.explode_outer("sketch").alias("hash")).dropna().distinct()
@@ -82,8 +98,3 @@ def containment_in_corpus(sketched: DataFrame, merged: DataFrame) -> DataFrame:
     looked_up = stored(hashes.groupBy("hash").count().join(merged.withColumn("known", F.lit(True)), "hash", "left"))
     share = F.try_divide(F.count("known"), F.count_if(F.col("hash") != _NO_HASH))
     return join_skewed(hashes, looked_up, "hash", "count").groupBy("doc_id").agg(share.alias("containment"))
-
-
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once, rather than again for each element of an array."""
-    return F.transform(F.array(value), use)[0]

@@ -1,4 +1,5 @@
 import re
+from random import Random
 
 import pytest
 import xxhash
@@ -11,7 +12,9 @@ from tests.llm.texts import ODD_TEXTS, corpus, prose, untouched, with_clashing_c
 
 
 def plain_sketch(text: str | None, scale: int) -> list[int]:
-    words, hashes = re.findall(r"\S+", (text or "").lower(), re.ASCII), set()
+    words, hashes = [], set()
+    for word in re.findall(r"\S+", (text or "").lower(), re.ASCII):
+        words += [word[at : at + 6] for at in range(len(word) - 5)] if len(word) > 32 else [word]
     for first in range(max(len(words) - 4, bool(words))):
         value = 42
         for word in words[first : first + 5]:
@@ -54,3 +57,18 @@ def test_containment_in_a_merged_corpus(spark):
     probes = with_sketch(corpus(spark, enumerate([f"{first} {second}", prose(400, 7), None])))
     found = rows_of(sketches.containment_in_corpus(probes, merged))
     assert found == [(0, pytest.approx(1, abs=0.04)), (1, 0), (2, None)]
+
+
+def test_likeness_equals_plain_containment_and_sees_through_text_without_spaces(spark):
+    def plain_likeness(text: str, other: str) -> float:
+        own, others = (set(plain_sketch(one, sketches.SCALE)) for one in (text, other))
+        return len(own & others) / len(own) if own else float(text == other)
+
+    unspaced = "".join(Random(0).choices("日本語文字列漢𠮷🙂", k=3_000))
+    texts = [unspaced, f"{unspaced[:1_500]}改{unspaced[1_501:]}", "", "x", prose(300, 8), prose(600, 8)]
+    pairs = spark.createDataFrame([(text, other) for text in texts for other in texts], "text string, other string")
+    own, other = ((F.col(name), sketch(F.col(name))) for name in pairs.columns)
+    is_same = sketches.fingerprint(*own) == sketches.fingerprint(*other)
+    for text, other_text, found, same in pairs.select("*", sketches.likeness(*own, *other), is_same).collect():
+        assert (found, same) == (plain_likeness(text, other_text), text == other_text)
+    assert 0.98 < plain_likeness(*texts[:2]) and len(plain_sketch(unspaced, sketches.SCALE)) > 300
