@@ -10,12 +10,17 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have Spark close an Arrow batch at BATCH_BYTES, so that a worker's memory follows that and the longest text."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    """Have Spark close an Arrow batch at BATCH_BYTES, so that a worker's memory follows that and the longest text.
+
+    A session that has chosen its own limit keeps it.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def share(spark: SparkSession, model: Any) -> Broadcast:

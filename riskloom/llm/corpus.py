@@ -1,5 +1,6 @@
 """Reading corpora, and the conventions on ids, texts and column names that all operators share."""
 
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -10,6 +11,8 @@ from riskloom.llm.skew import join_skewed
 from riskloom.llm.storage import stored
 from riskloom.sources import files
 
+_log = logging.getLogger(__name__)
+
 # Parquet's usual row group. A smaller file is read by one task, however Spark splits it.
 _ROW_GROUP_BYTES = 128 * 2**20
 _SAMPLES_PER_RANGE = 16
@@ -60,6 +63,7 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Of rows that repeat an id, the one with the greatest content. Rows without an id all stay.
 
+    If the contents tie, the row whose JSON form is greatest stays. A warning says how many rows went.
     Only the ids are shuffled to find out whether any repeat. The rows of a very common id are reduced where they lie.
     """
     named, copies = rows.where(F.col(key).isNotNull()), spare_name()
@@ -67,8 +71,9 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     if repeated.isEmpty():
         return rows
     repeated = stored(repeated)
+    _log.warning("%d rows give way to another with their %s", repeated.agg(F.sum(F.col(copies) - 1)).first()[0], key)
     single, rivals = (join_skewed(named, repeated, key, copies, how) for how in ("left_anti", "inner"))
-    chosen = rivals.drop(copies).groupBy(key).agg(F.max_by(F.struct("*"), F.struct(content)))
+    chosen = rivals.drop(copies).groupBy(key).agg(F.max_by(F.struct("*"), F.struct(content, F.to_json(F.struct("*")))))
     return rows.where(F.col(key).isNull()).unionByName(single).unionByName(chosen.toDF(key, "row").select("row.*"))
 
 

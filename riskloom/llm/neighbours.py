@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.domain import InputError
 from riskloom.llm.batches import bounds_of, limit_batches, ranges, share, sliced
 from riskloom.llm.corpus import one_per_id
 from riskloom.llm.skew import join_skewed
@@ -87,22 +88,28 @@ def build_index(vectors: DataFrame, n_lists: int | None = None, block_width: int
     """Index all of `vectors` (vec_id, embedding), by default in sqrt(n) lists placed by k-means on a bounded sample.
 
     A vector takes no part if it is null or zero, has no id, holds a null or non-finite number, or is not of the most
-    common length. Of rows that repeat an id, the greatest usable vector counts. Other columns are ignored.
+    common length; a warning counts the last kind. Of rows that repeat an id, the greatest usable vector counts. Other
+    columns are ignored. It is an error to ask for more `n_lists` than the sample can place with four vectors each.
     """
     spark = vectors.sparkSession
     limit_batches(spark)
     usable = _usable(vectors)
     length = F.aggregate("embedding", F.lit(0.0), lambda total, value: F.hypot(total, value))
     shapes = usable.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("rows"), F.max(length))
-    dimensions, n_rows, longest = shapes.orderBy(F.desc("rows"), "size").first() or (1, 0, 1.0)
+    commonest = shapes.selectExpr("*", "sum(rows) OVER () - rows").orderBy(F.desc("rows"), "size").first()
+    dimensions, n_rows, longest, left_out = commonest or (1, 0, 1.0, 0)
+    if left_out:
+        _log.warning("%d vectors do not have %d dimensions and are not indexed", left_out, dimensions)
     usable = usable.where(F.size("embedding") == dimensions)
 
     rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((dimensions + 1, dimensions + 1)))[0]
     n_blocks = -(-(dimensions + 1) // block_width)
-    n_lists = n_lists or round(n_rows**0.5)
+    most_lists = max(1, min(n_rows, SAMPLE_NUMBERS // dimensions) // 4)
+    if n_lists and n_lists > most_lists:
+        raise InputError(f"These vectors can place {most_lists:,} lists, not {n_lists:,}")
+    n_lists = n_lists or min(max(1, round(n_rows**0.5)), most_lists)
     drawn = _sample(usable, min(SAMPLE_VECTORS_PER_LIST * n_lists, SAMPLE_NUMBERS // dimensions), seed)
     sample = Layout(longest, rotation, rotation[:1], n_blocks).place(_matrix(drawn["embedding"], dimensions))
-    n_lists = max(1, min(n_lists, len(sample) // 4))
     layout = Layout(longest, rotation, _spherical_kmeans(sample, n_lists), n_blocks)
     shared = share(spark, layout)
 

@@ -3,6 +3,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom.domain import InputError
 from riskloom.llm import jobs
 from riskloom.llm.neighbours import ShardScan, build_index, measure_recall, search
 from tests.compare import rows_of
@@ -58,13 +59,16 @@ def test_most_candidates_are_abandoned_after_the_first_block(clustered):
     assert len(scan.survivors(np.array([0]), slice(0, 1_500))[1]) < 300
 
 
-def test_odd_vectors(spark):
+def test_odd_vectors(spark, caplog):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1.0, 2.0, 3.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-1e6, 0.0]), (4, [1e-6, 5.0]), (3, [1e-6, -5.0])]
     usable.append((None, [1.0, 1.0]))
     rows = with_clashing_columns(spark.createDataFrame([*enumerate(unusable, 10), *usable], SCHEMA))
     found = search(build_index(rows), rows.where("vec_id = 1 OR vec_id >= 10"), 20)
     assert rows_of(found) == [(1, 1, 3, 1e-6), (1, 2, 4, 1e-6), (1, 3, 2, -1e6)]
+    assert "1 vectors do not have 2 dimensions" in caplog.text
+    with pytest.raises(InputError, match="1 lists, not 3"):
+        build_index(rows, n_lists=3)
 
 
 @pytest.mark.parametrize("rows", [[], [(20, [1.0])], [(1, [1.0]), (2, [2.0])]])

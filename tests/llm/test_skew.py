@@ -44,3 +44,10 @@ def test_a_very_common_id_becomes_one_row_and_rows_without_one_all_stay(skewed,
     result = one_per_id(rows.union(rows.sparkSession.range(1).selectExpr("id", "9999 AS key")), "key", "id")
     assert result.columns == rows.columns
     assert rows_of(result, "key", "id") == [*nameless, *greatest.items(), (9999, 0)]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_rows_with_the_same_id_and_text_give_way_in_a_fixed_order_and_are_counted(spark, caplog, step):
+    rows = [(1, "same", "a", {"k": 1}), (1, "same", "b", {"k": 2}), (1, "same", "b", {"k": 1}), (1, "less", "z", None)]
+    docs = spark.createDataFrame(rows[::step], "doc_id long, text string, source string, tags map<string,int>")
+    assert one_per_id(docs.coalesce(1)).collect() == [rows[1]] and "3 rows give way" in caplog.text
