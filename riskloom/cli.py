@@ -45,7 +45,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder with the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             option = "--" + parameter.name.replace("_", "-")
-            command.add_argument(option, default=parameter.default, **_parsed_as(parameter.annotation))
+            fallback = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+            command.add_argument(option, **fallback, **_parsed_as(parameter.annotation))
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
         command.add_argument("--to-table", metavar="PATH", help="also publish the result as a Parquet table")
         command.add_argument("--to-csv", metavar="PATH", help="also publish the result as CSV")

@@ -1,4 +1,8 @@
-"""Bridges between array columns, long tables and the NumPy matrices that tasks work on."""
+"""Bridges between array columns, long tables and the NumPy matrices that tasks work on.
+
+A user's model inputs are two array columns. `inputs` has the numbers. `categories` has, for each text column, the
+position of the one input that is 1, so a row is no wider with a million categories than with two.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -9,23 +13,43 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.literals import constant
 
+# The position of a category that is not among the inputs.
+UNSEEN = -1
+
+
+class InputMatrix:
+    """A batch with one row per input and one column per user. The one-hot rows, after the numbers, are implied."""
+
+    def __init__(self, numbers: np.ndarray, categories: np.ndarray):
+        self.numbers, self.categories, self.users = numbers, categories, numbers.shape[1]
+
+    def __getitem__(self, position: int) -> np.ndarray:
+        return self.numbers[position] if position < len(self.numbers) else (self.categories == position).any(axis=0)
+
+    def pick(self, positions: np.ndarray) -> np.ndarray:
+        """For each user, the value of an input of their own."""
+        values = (self.categories == positions).any(axis=0).astype(float)
+        users = np.flatnonzero(positions < len(self.numbers))
+        values[users] = self.numbers.take(positions[users] * self.users + users)
+        return values
+
 
 def by_input(rows: pa.ListArray) -> np.ndarray:
-    """A batch of equally long arrays as a matrix with one contiguous row per input and one column per user."""
+    """A batch of equally long arrays as a matrix with one contiguous row per element and one column per user."""
     values = rows.flatten().to_numpy(zero_copy_only=False)
     return np.ascontiguousarray(values.reshape(len(rows), len(values) // max(len(rows), 1)).T)
 
 
-def map_inputs(compute: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """Apply `compute` to each Arrow batch of the `inputs` column. It takes and returns a matrix as in `by_input`."""
+def map_inputs(compute: Callable[[InputMatrix], np.ndarray]) -> Column:
+    """Apply `compute` to the inputs of each Arrow batch. It returns a matrix with one column per user."""
 
-    def per_batch(rows: pa.Array) -> pa.Array:
-        result = compute(by_input(rows))
-        offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(result)
+    def per_batch(numbers: pa.Array, categories: pa.Array) -> pa.Array:
+        result = compute(InputMatrix(by_input(numbers), by_input(categories)))
+        offsets = np.arange(len(numbers) + 1, dtype=np.int32) * len(result)
         return pa.ListArray.from_arrays(offsets, result.T.ravel())
 
     # Otherwise the optimiser may copy the call into a filter and evaluate the model twice.
-    return F.arrow_udf(per_batch, "array<double>").asNondeterministic()("inputs")
+    return F.arrow_udf(per_batch, "array<double>").asNondeterministic()("inputs", "categories")
 
 
 def exploded(rows: DataFrame, values: Column, keep: Sequence[str] = (), alias: str = "value") -> DataFrame:

@@ -1,6 +1,7 @@
 """Correcting high-risk scores so that they match the rate at which users are audited as high."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -60,7 +61,8 @@ def fit_sigmoids(audited: DataFrame) -> DataFrame:
             break
         for model, loss, gradient, hessian in _newton_sums(_at_trial(standardised, searches)).collect():
             # Where all scores are equal the slope has no gradient, and this keeps it at 0.
-            searches[model].advance(loss, np.array(gradient), np.array(hessian) + 1e-12 * np.eye(2))
+            solve = partial(np.linalg.solve, np.array(hessian) + 1e-12 * np.eye(2))
+            searches[model].advance(loss, np.array(gradient), solve)
     else:
         raise ArithmeticError("The sigmoid calibration did not converge")
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.domain import SEED, InputError
-from riskloom.ml.arrays import by_input, map_inputs
+from riskloom.ml.arrays import UNSEEN, InputMatrix, by_input, map_inputs
 from riskloom.operators.ordering import ranked
 
 TREES = 250
@@ -32,21 +32,20 @@ class IsolationForest:
         trees = [_padded(np.array(tree), depth) for tree in self.trees]
         usual_length = _average_path_length(self.sample_size)
 
-        def relative_path_length(values: np.ndarray) -> np.ndarray:
-            users = np.arange(values.shape[1])
-            lengths = np.zeros(len(users))
+        def relative_path_length(values: InputMatrix) -> np.ndarray:
+            lengths = np.zeros(values.users)
             for inputs, thresholds, path_lengths in trees:
-                nodes = np.ones(len(users), np.intp)
+                nodes = np.ones(values.users, np.intp)
                 for _ in range(depth):
-                    nodes = 2 * nodes + (values.take(inputs.take(nodes) * len(users) + users) > thresholds.take(nodes))
+                    nodes = 2 * nodes + (values.pick(inputs.take(nodes)) > thresholds.take(nodes))
                 lengths += path_lengths.take(nodes)
-            return np.atleast_2d(lengths / (len(trees) * usual_length) if usual_length else np.ones(len(users)))
+            return np.atleast_2d(lengths / (len(trees) * usual_length) if usual_length else np.ones(values.users))
 
         return F.pow(2.0, -map_inputs(relative_path_length)[0])
 
 
 def fit_isolation_forest(training: DataFrame, trees: int = TREES, seed: int = SEED) -> IsolationForest:
-    """`training` has `user_id` and `inputs`. Every tree draws from all users, of whom only the ids are sorted."""
+    """`training` has `user_id`, `inputs` and `categories`. Every tree draws from all users; only ids are sorted."""
     users = training.count()
     if not users:
         raise InputError("There are no users to train on")
@@ -59,19 +58,23 @@ def fit_isolation_forest(training: DataFrame, trees: int = TREES, seed: int = SE
 
     def grow(sample: pa.Table) -> pa.Table:
         tree = sample["tree"][0].as_py()
-        nodes = _grow_tree(by_input(sample["inputs"].combine_chunks()), np.random.default_rng([seed, tree]))
+        values = InputMatrix(*(by_input(sample[name].combine_chunks()) for name in ("inputs", "categories")))
+        nodes = _grow_tree(values, np.random.default_rng([seed, tree]))
         return pa.table({"tree": [tree], "nodes": pa.array([nodes], pa.list_(pa.list_(pa.float64())))})
 
     # Both broadcasts have one row per tree and draw.
     drawn = numbered.join(F.broadcast(training.sparkSession.createDataFrame(draws)), "position")
-    samples = training.join(F.broadcast(drawn.select("user_id", "tree")), "user_id").select("tree", "inputs")
-    grown = samples.groupBy("tree").applyInArrow(grow, "tree bigint, nodes array<array<double>>").collect()
+    samples = training.join(F.broadcast(drawn.select("user_id", "tree")), "user_id")
+    by_tree = samples.select("tree", "inputs", "categories").groupBy("tree")
+    grown = by_tree.applyInArrow(grow, "tree bigint, nodes array<array<double>>").collect()
     return IsolationForest([nodes for _, nodes in sorted(grown)], sample_size)
 
 
-def _grow_tree(values: np.ndarray, random: np.random.Generator) -> list[list[float]]:
-    limit = _depth_limit(values.shape[1])
-    nodes, waiting = [], [(1, 0, values)]
+def _grow_tree(values: InputMatrix, random: np.random.Generator) -> list[list[float]]:
+    """A category that nobody in the sample holds cannot part it, so only the others are spelt out."""
+    inputs = [*range(len(values.numbers)), *np.setdiff1d(values.categories, UNSEEN)]
+    limit = _depth_limit(values.users)
+    nodes, waiting = [], [(1, 0, np.array([values[position] for position in inputs], float))]
     while waiting:
         node, depth, members = waiting.pop()
         low, high = members.min(axis=1), members.max(axis=1)
@@ -82,7 +85,7 @@ def _grow_tree(values: np.ndarray, random: np.random.Generator) -> list[list[flo
         index = varying[random.integers(len(varying))]
         threshold = min(random.uniform(low[index], high[index]), np.nextafter(high[index], -np.inf))
         right = members[index] > threshold
-        nodes.append([node, int(index), float(threshold)])
+        nodes.append([node, int(inputs[index]), float(threshold)])
         waiting += [(2 * node, depth + 1, members[:, ~right]), (2 * node + 1, depth + 1, members[:, right])]
     return nodes
 

@@ -1,51 +1,45 @@
-"""Linear models: fitted from distributed sums, then scored and explained with plain column expressions."""
+"""Multinomial logistic regression by Newton's method with conjugate gradients, at any number of inputs.
+
+The Hessian is never formed. Its product with a vector is one pass over the data, in which a user touches only their
+numbers and their own categories. Tasks and driver hold a few values per input, and one block of fixed size.
+"""
 
-from collections import defaultdict
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.literals import constant
-from riskloom.ml.newton import NewtonSearch
+from riskloom.ml.arrays import UNSEEN
+from riskloom.ml.newton import NewtonSearch, conjugate_gradients
 from riskloom.ml.passes import Block, balanced_weights, cached_blocks, class_counts, spread, summed
 
 MAX_ITERATIONS = 2_000
 
+# The overlapping windows make the numbers nearly collinear, so that plain conjugate gradients or L-BFGS would take
+# hundreds of passes. The preconditioner therefore solves for so many first terms jointly, and for each other alone.
+JOINT_TERMS = 160
+
 # The margin of a class that training never saw. Its probability is exactly 0.
 UNSEEN_CLASS_MARGIN = -1e9
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """One intercept and one row of coefficients per class, over the `inputs` column."""
-
-    intercepts: list[float]
-    coefficients: list[list[float]]
-
-    def margins(self) -> Column:
-        """An array with the margin of each class."""
-        sums = (
-            F.aggregate(self.contributions(class_id), F.lit(intercept), lambda total, term: total + term)
-            for class_id, intercept in enumerate(self.intercepts)
-        )
-        return F.array(*sums)
+    """For each class, an intercept and a row with the coefficient of every input."""
 
-    def contributions(self, class_id: int) -> Column:
-        """Each input's term in the class's margin. For centred inputs, that is its push away from the mean user."""
-        coefficients = constant(self.coefficients[class_id], "array<double>")
-        return F.zip_with("inputs", coefficients, lambda value, coefficient: value * coefficient)
+    intercepts: np.ndarray
+    coefficients: np.ndarray
 
 
 def fit_logistic(training: DataFrame, width: int, classes: int, balanced: bool = True) -> LinearModel:
     """Minimise the weighted sum of log losses plus half the squared coefficients.
 
-    `training` has `user_id`, `class_id` and `inputs` of `width` elements. The overlapping windows make the inputs
-    nearly collinear, so that L-BFGS would take hundreds of passes; Newton's method takes twenty or thirty.
+    `training` has `user_id`, `class_id`, and the `inputs` and `categories` of `width` inputs in all.
     """
     counts = class_counts(training, classes)
     seen = np.flatnonzero(counts)
@@ -53,43 +47,104 @@ def fit_logistic(training: DataFrame, width: int, classes: int, balanced: bool =
     parameters[counts == 0, 0] = UNSEEN_CLASS_MARGIN
     if len(seen) > 1:
         among_seen = F.array_position(constant(seen.tolist(), "array<int>"), F.col("class_id")) - 1
-        rows = spread(training.withColumn("class_id", among_seen), counts.sum())
         weights = balanced_weights(counts)[seen] if balanced else np.ones(len(seen))
-        parameters[seen] = _by_newton(rows, weights, width)
-    return LinearModel(parameters[:, 0].tolist(), parameters[:, 1:].tolist())
-
-
-def _by_newton(rows: DataFrame, weights: np.ndarray, width: int) -> np.ndarray:
-    unit = np.eye(len(weights))
-    contrasts = {(a, b): np.outer(unit[a] - unit[b], unit[a] - unit[b]) for a, b in combinations(range(len(unit)), 2)}
-    penalised = np.tile(np.arange(1 + width) > 0, len(weights))
-    # Moving all intercepts alike changes nothing. Some curvature in that direction keeps the system solvable.
-    curvature = np.diag(penalised * 1.0) + np.outer(~penalised, ~penalised)
-    search = NewtonSearch(np.zeros(len(penalised)))
-    with cached_blocks(rows) as blocks:
-        for _ in range(MAX_ITERATIONS):
-            at_trial = partial(_loss_sums, search.trial.reshape(len(weights), -1), weights)
-            sums = summed(blocks, at_trial, len(contrasts) + 2).collectAsMap()
-            hessian = sum(np.kron(contrast, sums[pair]) for pair, contrast in contrasts.items())
-            shrunk = search.trial * penalised
-            search.advance(sums["loss"] + shrunk @ shrunk / 2, sums["gradient"].ravel() + shrunk, hessian + curvature)
-            if search.converged:
-                break
-    return search.trial.reshape(len(weights), -1)
-
-
-def _loss_sums(parameters: np.ndarray, class_weights: np.ndarray, blocks: Iterable[Block]) -> Iterable[tuple]:
-    """One partition's weighted log loss, its gradient, and its curvature between each pair of classes."""
-    sums = defaultdict(float)
-    for values, class_ids, _ in blocks:
-        design = np.vstack([np.ones(len(class_ids)), values])
-        weights, truth = class_weights[class_ids], class_ids == np.arange(len(parameters))[:, None]
-        margins = parameters @ design
-        log_scores = margins - np.logaddexp.reduce(margins)
-        scores = np.exp(log_scores)
-        sums["loss"] -= (weights * truth * log_scores).sum()
-        sums["gradient"] += (weights * (scores - truth)) @ design.T
-        for a, b in combinations(range(len(parameters)), 2):
-            scaled = design * np.sqrt(weights * scores[a] * scores[b])
-            sums[a, b] += scaled @ scaled.T
-    return sums.items()
+        with cached_blocks(spread(training.withColumn("class_id", among_seen), counts.sum())) as blocks:
+            parameters[seen] = _by_newton(blocks, weights, 1 + width)
+    return LinearModel(parameters[:, 0], parameters[:, 1:])
+
+
+def _by_newton(blocks: RDD, class_weights: np.ndarray, terms: int) -> np.ndarray:
+    shape = len(class_weights), terms
+    search = NewtonSearch(np.zeros(shape).ravel())
+    for _ in range(MAX_ITERATIONS):
+        point = _Loss(search.trial.reshape(shape), class_weights)
+        loss, gradient, *curvature = summed(blocks, point.derivatives)
+        shrunk = point.parameters * (np.arange(terms) > 0)
+        loss, gradient = loss + np.vdot(shrunk, shrunk) / 2, gradient + shrunk
+        search.advance(loss, gradient.ravel(), partial(_newton_step, blocks, point, curvature, loss))
+        if search.converged:
+            break
+    return search.trial.reshape(shape)
+
+
+def _newton_step(blocks: RDD, point: "_Loss", curvature: list, loss: float, gradient: np.ndarray) -> np.ndarray:
+    """The gradient divided by the Hessian: roughly while the optimum is far, and ever more exactly as it comes near."""
+
+    def times_hessian(direction: np.ndarray) -> np.ndarray:
+        (product,) = summed(blocks, partial(point.times_hessian, direction))
+        # Moving all intercepts alike changes nothing. Some curvature in that direction keeps the system solvable.
+        return product + np.column_stack([np.full(len(direction), direction[:, 0].sum()), direction[:, 1:]])
+
+    target, precondition = gradient.reshape(point.parameters.shape), _Preconditioner(len(point.parameters), *curvature)
+    tolerance = min(0.1, (np.vdot(target, precondition(target)) / max(loss, 1)) ** 0.25)
+    return conjugate_gradients(times_hessian, precondition, target, tolerance).ravel()
+
+
+class _Preconditioner:
+    """The inverse of the Hessian, if that had no entries between terms other than among the first few."""
+
+    def __init__(self, classes: int, joint: np.ndarray, single: np.ndarray):
+        unit, self.size = np.eye(classes), joint.shape[1]
+        contrasts = np.array([np.outer(first - second, first - second) for first, second in combinations(unit, 2)])
+        penalised = np.tile(np.arange(self.size) > 0, classes)
+        penalty = np.diag(penalised * 1.0) + np.outer(~penalised, ~penalised)
+        # Applying a triangular factor twice keeps the result positive definite, however ill-conditioned the block.
+        self.factor = np.linalg.inv(np.linalg.cholesky(sum(map(np.kron, contrasts, joint)) + penalty))
+        self.inverses = np.linalg.inv(np.einsum("pt,pab->tab", single[:, self.size :], contrasts) + unit)
+
+    def __call__(self, residual: np.ndarray) -> np.ndarray:
+        first = self.factor.T @ (self.factor @ residual[:, : self.size].ravel())
+        others = np.einsum("tab,bt->at", self.inverses, residual[:, self.size :])
+        return np.hstack([first.reshape(-1, self.size), others])
+
+
+class _Loss:
+    """The weighted log loss of one block of users at the given `parameters`, which have a row per class."""
+
+    def __init__(self, parameters: np.ndarray, class_weights: np.ndarray):
+        self.parameters, self.class_weights = parameters, class_weights
+
+    def derivatives(self, block: Block) -> tuple:
+        """The loss, its gradient and, for each pair of classes, the curvature among the first terms and of each."""
+        design, weights, log_scores = self._scored(block)
+        scores, truth = np.exp(log_scores), block.class_ids == np.arange(len(log_scores))[:, None]
+        bends = np.array([weights * first * second for first, second in combinations(scores, 2)])
+        first_terms = design.first_rows(JOINT_TERMS)
+        joint = np.array([(scaled := first_terms * np.sqrt(bend)) @ scaled.T for bend in bends])
+        gradient = design.by_term(weights * (scores - truth))
+        return -(weights * truth * log_scores).sum(), gradient, joint, design.by_term(bends, power=2)
+
+    def times_hessian(self, direction: np.ndarray, block: Block) -> tuple:
+        design, weights, log_scores = self._scored(block)
+        scores, moves = np.exp(log_scores), design.by_user(direction)
+        return (design.by_term(weights * scores * (moves - (scores * moves).sum(axis=0))),)
+
+    def _scored(self, block: Block) -> tuple["_Design", np.ndarray, np.ndarray]:
+        design = _Design(block, self.parameters.shape[1])
+        margins = design.by_user(self.parameters)
+        return design, self.class_weights[block.class_ids], margins - np.logaddexp.reduce(margins)
+
+
+class _Design:
+    """A block as a matrix of terms by users: dense rows for the intercept and the numbers, then the places of 1s."""
+
+    def __init__(self, block: Block, terms: int):
+        self.terms, self.users = terms, len(block.class_ids)
+        self.dense = np.vstack([np.ones(self.users), block.numbers])
+        is_known = block.categories != UNSEEN
+        self.held, self.holders = 1 + block.categories[is_known], np.nonzero(is_known)[1]
+
+    def by_user(self, by_term: np.ndarray) -> np.ndarray:
+        of_categories = [np.bincount(self.holders, row[self.held], self.users) for row in by_term]
+        return by_term[:, : len(self.dense)] @ self.dense + of_categories
+
+    def by_term(self, by_user: np.ndarray, power: int = 1) -> np.ndarray:
+        sums = np.array([np.bincount(self.held, row[self.holders], self.terms) for row in by_user], float)
+        sums[:, : len(self.dense)] = by_user @ (self.dense if power == 1 else self.dense**power).T
+        return sums
+
+    def first_rows(self, count: int) -> np.ndarray:
+        rows, inside = np.zeros((min(count, self.terms), self.users)), self.held < count
+        rows[: len(self.dense)] = self.dense[:count]
+        rows[self.held[inside], self.holders[inside]] = 1
+        return rows

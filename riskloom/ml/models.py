@@ -1,69 +1,54 @@
-"""Fitted models together with their preprocessing. They score feature rows and survive being saved as JSON."""
+"""Fitting models on feature rows, and publishing them so that later jobs need nothing of the training."""
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.domain import CLASS_SCORES, HIGH, LABELS
-from riskloom.functions.labels import label_id, top_label
-from riskloom.ml.arrays import one_row_per_input
+from riskloom.domain import LABELS, InputError
+from riskloom.functions.labels import label_id
 from riskloom.ml.boosting import BoostingSettings, fit_boosted
 from riskloom.ml.isolation import IsolationForest, fit_isolation_forest
-from riskloom.ml.linear import LinearModel, fit_logistic
+from riskloom.ml.linear import fit_logistic
 from riskloom.ml.preprocess import Preprocessor
-from riskloom.ml.trees import TreeEnsemble
+from riskloom.ml.saved import SavedLinear, SavedTrees
 from riskloom.operators.ordering import exact_percentile
+from riskloom.session import side_by_side
+from riskloom.sources import files
+from riskloom.sources.outputs import Output
 
 # The percentile of the training users' isolation scores above which a user counts as unusual.
 ANOMALY_PERCENTILE = 96
 
-MARGINS = tuple(f"margin_{label}" for label in LABELS)
+# The parts of a published model. It has one of the two classifiers at most.
+INPUTS, FOREST = "model_inputs.parquet", "anomaly_forest.json"
+LEAVES, TERMS = CLASSIFIERS = {f"{kind.table_name}.parquet": kind for kind in (SavedTrees, SavedLinear)}
 
+Classifier = SavedTrees | SavedLinear
 
-def with_class_scores(rows: DataFrame, margins: Column) -> DataFrame:
-    """Replace `inputs` by the three margins and their softmax, which stays finite however large they are."""
-    odds = [f"exp({margin} - greatest({', '.join(MARGINS)}))" for margin in MARGINS]
-    return (
-        rows.withColumn("margins", margins)
-        .selectExpr("* EXCEPT (inputs, margins)", *(f"margins[{n}] AS {name}" for n, name in enumerate(MARGINS)))
-        .selectExpr("*", *(f"{own} / ({' + '.join(odds)}) AS {name}" for own, name in zip(odds, CLASS_SCORES)))
-    )
 
+def fit_classifier(training: DataFrame, preprocessor: Preprocessor, boosting: BoostingSettings | None) -> Classifier:
+    """Learn `risk_label` by boosted trees with these settings, or by the logistic baseline without any."""
+    rows = preprocessor.transform(training).withColumn("class_id", label_id("risk_label"))
+    if boosting:
+        return SavedTrees.of_fit(fit_boosted(rows, preprocessor.width, boosting), preprocessor)
+    return SavedLinear.of_fit(fit_logistic(rows, preprocessor.width, len(LABELS)), preprocessor)
 
-@dataclass(frozen=True)
-class Classifier:
-    """Predicts the risk label."""
 
-    preprocessor: Preprocessor
-    model: LinearModel | TreeEnsemble
+def fit_verdicts(training: DataFrame) -> SavedLinear:
+    """Learn whether analysts `upheld` a user's alert. Classes are not reweighted, so the estimate is a true rate."""
+    preprocessor = Preprocessor.fit(training)
+    rows = preprocessor.transform(training).withColumn("class_id", F.col("upheld"))
+    model = fit_logistic(rows, preprocessor.width, classes=2, balanced=False)
+    return SavedLinear.of_fit(model, preprocessor, ("dismissed", "upheld"))
 
-    @classmethod
-    def fit(cls, training: DataFrame, preprocessor: Preprocessor, boosting: BoostingSettings | None) -> "Classifier":
-        """Fit boosted trees with these settings, or the logistic baseline without any."""
-        rows = preprocessor.transform(training).select("user_id", label_id("risk_label").alias("class_id"), "inputs")
-        width = len(preprocessor.names)
-        model = fit_boosted(rows, width, boosting) if boosting else fit_logistic(rows, width, len(LABELS))
-        return cls(preprocessor, model)
-
-    def score(self, features: DataFrame) -> DataFrame:
-        """Add the three class probabilities and `predicted_risk_label`."""
-        scored = with_class_scores(self.preprocessor.transform(features), self.model.margins())
-        return scored.drop(*MARGINS).withColumn("predicted_risk_label", top_label())
 
-    def attributions(self, features: DataFrame) -> DataFrame:
-        """Every input's additive `contribution` to each user's margin of the high class."""
-        rows, contributions = self.preprocessor.transform(features), self.model.contributions(HIGH)
-        return one_row_per_input(rows, contributions, self.preprocessor.names, ["user_id"], "contribution")
-
-    def to_json(self) -> dict[str, Any]:
-        return {"preprocessor": vars(self.preprocessor), "model": vars(self.model)}
-
-    @classmethod
-    def from_json(cls, saved: dict[str, Any]) -> "Classifier":
-        rebuild = TreeEnsemble.from_lists if "leaves" in saved["model"] else LinearModel
-        return cls(Preprocessor(**saved["preprocessor"]), rebuild(**saved["model"]))
+def with_upheld_probability(features: DataFrame, model: SavedLinear) -> DataFrame:
+    probability = "1 / (1 + exp(margins[0] - margins[1])) AS upheld_probability"
+    return model.with_margins(features).selectExpr("* EXCEPT (margins)", probability)
 
 
 @dataclass(frozen=True)
@@ -88,46 +73,52 @@ class AnomalyDetector:
             self.preprocessor.transform(features)
             .withColumn("isolation_score", self.forest.isolation_score())
             .withColumn("anomaly_score", F.col("isolation_score") - self.threshold)
-            .selectExpr("* EXCEPT (inputs)", "int(anomaly_score > 0) AS anomaly_flag")
+            .selectExpr("* EXCEPT (inputs, categories)", "int(anomaly_score > 0) AS anomaly_flag")
         )
 
-    def to_json(self) -> dict[str, Any]:
-        return {"preprocessor": vars(self.preprocessor), "forest": vars(self.forest), "threshold": self.threshold}
-
-    @classmethod
-    def from_json(cls, saved: dict[str, Any]) -> "AnomalyDetector":
-        return cls(Preprocessor(**saved["preprocessor"]), IsolationForest(**saved["forest"]), saved["threshold"])
-
 
 @dataclass(frozen=True)
-class VerdictModel:
-    """Estimates how likely analysts are to uphold a user's alert. It has no model until there are verdicts."""
+class TrainedModel:
+    """What a training hands over: its preprocessing, and the classifier or the anomaly layer fitted on it, or both.
 
-    preprocessor: Preprocessor
-    model: LinearModel | None
+    All parts go into one folder and become current with one commit, so a reader never mixes two trainings.
+    """
 
-    @classmethod
-    def fit(cls, training: DataFrame) -> "VerdictModel":
-        """`training` holds the features and `upheld`. Classes are not reweighted, so the estimate is a true rate."""
-        if training.isEmpty():
-            return cls(Preprocessor({}, {}), None)
-        preprocessor = Preprocessor.fit(training)
-        rows = preprocessor.transform(training).selectExpr("user_id", "upheld AS class_id", "inputs")
-        return cls(preprocessor, fit_logistic(rows, len(preprocessor.names), classes=2, balanced=False))
+    name: str
+    preprocessor: Preprocessor
+    classifier: Classifier | None = None
+    detector: AnomalyDetector | None = None
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Add `upheld_probability`."""
-        if self.model is None:
-            return features.selectExpr("*", "double(NULL) AS upheld_probability")
-        return (
-            self.preprocessor.transform(features)
-            .withColumn("margins", self.model.margins())
-            .selectExpr("* EXCEPT (inputs, margins)", "1 / (1 + exp(margins[0] - margins[1])) AS upheld_probability")
-        )
-
-    def to_json(self) -> dict[str, Any]:
-        return {"preprocessor": vars(self.preprocessor), "model": self.model and vars(self.model)}
+        """Add the classifier's scores, its label once more as `risk_level`, and the anomaly layer's verdict."""
+        scored = self.classifier.score(features).withColumn("risk_level", F.col("predicted_risk_label"))
+        return self.detector.score(scored)
+
+    def publish(self, output: Output) -> None:
+        def write(folder: str) -> None:
+            parts = [partial(self.preprocessor.table.hint("rebalance").write.parquet, f"{folder}/{INPUTS}")]
+            if self.classifier:
+                writer = self.classifier.table.hint("rebalance").write
+                parts.append(partial(writer.parquet, f"{folder}/{self.classifier.table_name}.parquet"))
+            if self.detector:
+                forest = json.dumps({"forest": vars(self.detector.forest), "threshold": self.detector.threshold})
+                files.write_new_text(output.spark, f"{folder}/{FOREST}", forest)
+            side_by_side(output.spark, *parts)
+
+        kept = [INPUTS, self.classifier and f"{self.classifier.table_name}.parquet", self.detector and FOREST]
+        output.publish(write, notes={"model": self.name, "parts": list(filter(None, kept))})
 
     @classmethod
-    def from_json(cls, saved: dict[str, Any]) -> "VerdictModel":
-        return cls(Preprocessor(**saved["preprocessor"]), saved["model"] and LinearModel(**saved["model"]))
+    def load(cls, output: Output, needed: Sequence[str] = ()) -> "TrainedModel":
+        """The model that is current at `output`. One error names its lost parts, and those `needed` that it lacks."""
+        spark, (folder, notes) = output.spark, output.current()
+        wanted = dict.fromkeys([*notes["parts"], *needed])
+        if missing := [part for part in wanted if not files.exists(spark, f"{folder}/{part}")]:
+            raise InputError(f"Parts missing from the {notes['model']} model at {output.path}: {', '.join(missing)}")
+        preprocessor, classifier, detector = Preprocessor(spark.read.parquet(f"{folder}/{INPUTS}")), None, None
+        for part in wanted.keys() & CLASSIFIERS:
+            classifier = CLASSIFIERS[part].load(spark.read.parquet(f"{folder}/{part}"), preprocessor)
+        if FOREST in wanted:
+            saved = json.loads(files.read_text(spark, f"{folder}/{FOREST}"))
+            detector = AnomalyDetector(preprocessor, IsolationForest(**saved["forest"]), saved["threshold"])
+        return cls(notes["model"], preprocessor, classifier, detector)

@@ -1,40 +1,35 @@
-"""Turning feature rows into model inputs: fill gaps, standardise numbers and one-hot encode text."""
+"""Turning feature rows into model inputs: fill gaps, standardise numbers and give every category an input.
+
+What was fitted is a table with one row per input. Users find their categories in it by a join and carry only their
+positions, so no category is ever dropped, and none makes a row wider.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Any
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.domain import InputError
-from riskloom.functions.literals import constant
+from riskloom.functions.literals import constant, text_sql
+from riskloom.ml.arrays import UNSEEN
+from riskloom.ml.categories import one_row_per_term, text_columns, with_entries
 from riskloom.operators.columns import require_columns
 from riskloom.operators.features import FEATURE_COLUMNS
-from riskloom.operators.ordering import exact_percentile
+from riskloom.operators.ordering import exact_percentile, ranked
 from riskloom.operators.rule import SIGNS
+from riskloom.operators.sizing import local_if_small
 from riskloom.session import side_by_side
+from riskloom.workspace import materialize
 
 # Identifiers, and everything that would give the rule's label away.
 EXCLUDED = ("user_id", "registration_date", "risk_label", "risk_score_rule", *SIGNS)
 MODEL_INPUTS = tuple(column for column in FEATURE_COLUMNS if column not in EXCLUDED)
 
-# Each category becomes an input of every user. A model takes this many from a column, the most common ones, and treats
-# rarer spellings like values that it has not seen.
-MODEL_CATEGORIES = 256
-
-# Beyond this many values, a column is free text rather than a category.
-MAX_CATEGORIES = 20_000
-
-
-def text_columns(features: DataFrame, inputs: Sequence[str]) -> list[str]:
-    """The inputs that are categories rather than numbers."""
-    types = dict(features.dtypes)
-    return [name for name in inputs if types[name] in ("string", "boolean")]
 
-
-def numeric_statistics(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, medians: bool = True) -> DataFrame:
-    """One row per numeric input with its mean, population standard deviation and, if asked for, exact median."""
+def numeric_statistics(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    """One row per numeric input with its exact median, mean and population standard deviation."""
     require_columns(features, inputs, "the model")
     text = text_columns(features, inputs)
     names = [name for name in inputs if name not in text]
@@ -44,12 +39,10 @@ def numeric_statistics(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS
         F.expr("avg(value) AS mean"),
         F.expr("if(min(value) = max(value), 0D, stddev_pop(value)) AS std"),
     )
-    if medians:
-        moments = moments.join(exact_percentile(values, "value", 50, ["input"]), "input", "left")
-    return moments.select(
+    return moments.join(exact_percentile(values, "value", 50, ["input"]), "input", "left").select(
         constant(names, "array<string>")[F.col("input")].alias("feature"),
         "null_count",
-        F.expr("percentile" if medians else "double(NULL)").alias("median"),
+        F.col("percentile").alias("median"),
         "mean",
         "std",
     )
@@ -75,74 +68,129 @@ def input_statistics(numeric: DataFrame, categories: DataFrame) -> DataFrame:
     return numbers.unionByName(text, allowMissingColumns=True)
 
 
-@dataclass(frozen=True)
 class Preprocessor:
-    """Fitted values by column: `median`, `mean` and `std` of numbers; `most_frequent` and `categories` of text."""
+    """`table` has a row for each model input: its position `input`, its name `feature`, and its `source_column`.
 
-    numeric: dict[str, dict[str, float | None]]
-    categorical: dict[str, dict[str, Any]]
+    The numbers come first, and have no `category`. Their `fill` is their median, and `centre` and `spread` are their
+    mean and standard deviation. The categories follow from the commonest down, and are not scaled. Their `fill` is 1
+    for the commonest of each column, which stands in for a gap, and 0 for the others.
+    """
 
-    @classmethod
-    def fit(
-        cls, features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, max_categories: int = MODEL_CATEGORIES
-    ) -> "Preprocessor":
-        """Medians take a sort, so they are fitted only if there are gaps. Otherwise the mean fills any later gap."""
-        require_columns(features, inputs, "the model")
-        numbers = set(inputs) - set(text_columns(features, inputs))
-        has_gaps = not features.where(" OR ".join(f"{name} IS NULL" for name in sorted(numbers)) or "false").isEmpty()
-        statistics = numeric_statistics(features, inputs, medians=has_gaps), category_counts(features, inputs)
-        return cls.from_statistics(*statistics, inputs, max_categories)
+    def __init__(self, table: DataFrame):
+        self.table = local_if_small(table)
+        # This is one row for each source column.
+        heads = sorted(self.table.where("category IS NULL OR fill = 1").collect(), key=lambda row: row.input)
+        self.numbers = [row for row in heads if row.category is None]
+        self.commonest = {row.source_column: row.category for row in heads if row.category is not None}
 
     @classmethod
-    def fit_with_every_category(cls, features: DataFrame) -> "Preprocessor":
-        """For listing all inputs of all users, where no spelling may be left out."""
-        fitted = cls.fit(features, max_categories=MAX_CATEGORIES + 1)
-        if any(len(fit["categories"]) > MAX_CATEGORIES for fit in fitted.categorical.values()):
-            raise InputError(f"More than {MAX_CATEGORIES:,} categories in a column")
-        return fitted
+    def fit(cls, features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> "Preprocessor":
+        """A text column without any value gives no input."""
+        return cls.from_statistics(numeric_statistics(features, inputs), category_counts(features, inputs), inputs)
 
     @classmethod
     def from_statistics(
-        cls,
-        numeric: DataFrame,
-        categories: DataFrame,
-        inputs: Sequence[str] = MODEL_INPUTS,
-        max_categories: int = MODEL_CATEGORIES,
+        cls, numeric: DataFrame, categories: DataFrame, inputs: Sequence[str] = MODEL_INPUTS
     ) -> "Preprocessor":
         """From the results of `numeric_statistics` and `category_counts`."""
-        order = Window.partitionBy("feature").orderBy(F.isnull("category"), F.desc("users"), "category")
-        common = categories.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_categories)
-        numbers, counts = side_by_side(numeric.sparkSession, numeric.collect, common.collect)
-        scaling = {row.feature: {"median": row.median, "mean": row.mean, "std": row.std} for row in numbers}
-        encoding = {}
-        for name in {row.feature for row in counts}:
-            users = {row.category: row.users for row in counts if row.feature == name and row.category is not None}
-            values = sorted(users)
-            encoding[name] = {"most_frequent": max(values, key=users.get, default=None), "categories": values}
-        return cls(*({name: fitted[name] for name in inputs if name in fitted} for fitted in (scaling, encoding)))
+        by_use = partial(ranked, categories.where("category IS NOT NULL"), [F.desc("users"), "feature", "category"])
+        numeric, categories = side_by_side(numeric.sparkSession, partial(local_if_small, numeric), by_use)
+        names = sorted((row.feature for row in numeric.collect()), key=list(inputs).index)
+        position = F.array_position(constant(names, "array<string>"), F.col("feature"))
+        numbers = numeric.withColumn("position", position).selectExpr(
+            "int(position - 1) AS input",
+            "feature",
+            "feature AS source_column",
+            "string(NULL) AS category",
+            "median AS fill",
+            "mean AS centre",
+            "std AS spread",
+        )
+        # This is one row for each text column.
+        firsts = F.broadcast(categories.groupBy("feature").agg(F.min("position").alias("first")))
+        one_hot = categories.join(firsts, "feature").selectExpr(
+            f"int({len(names)} + position - 1)",
+            "concat(feature, '_', category)",
+            "feature",
+            "category",
+            "double(position = first)",
+            "0D",
+            "1D",
+        )
+        return cls(materialize(numbers.union(one_hot)))
 
-    @property
-    def columns(self) -> list[str]:
-        """The feature columns that `transform` needs."""
-        return [*self.numeric, *self.categorical]
+    @classmethod
+    def passing_on(cls, spark: SparkSession, columns: Sequence[str]) -> "Preprocessor":
+        """For a model that takes these numeric columns as they are."""
+        named = spark.range(0, 1, 1, 1).select(F.posexplode(constant(list(columns), "array<string>")))
+        unchanged = "string(NULL) AS category", "double(NULL) AS fill", "0D AS centre", "1D AS spread"
+        return cls(named.selectExpr("pos AS input", "col AS feature", "col AS source_column", *unchanged))
 
     @property
-    def names(self) -> list[str]:
-        """The name of each element of `inputs`."""
-        one_hot = (f"{name}_{value}" for name, fit in self.categorical.items() for value in fit["categories"])
-        return [*self.numeric, *one_hot]
-
-    def transform(self, features: DataFrame) -> DataFrame:
-        """Add `inputs`, an array of doubles. A constant column gives 0, and an unseen category all zeros."""
+    def columns(self) -> list[str]:
+        """The feature columns that the inputs are made from."""
+        return [*(row.source_column for row in self.numbers), *self.commonest]
+
+    @cached_property
+    def width(self) -> int:
+        """The number of inputs."""
+        return self.table.count()
+
+    def names_at(self, positions: Sequence[int]) -> dict[int, str]:
+        """The names of the inputs at these positions."""
+        return self._translate(pa.table({"input": pa.array(positions, pa.int32())}), "feature")
+
+    def positions_of(self, names: Sequence[str]) -> dict[str, int]:
+        """The positions of the inputs with these names."""
+        return self._translate(pa.table({"feature": pa.array(names, pa.string())}), "input")
+
+    def unscaled(self, position: int, value: float) -> float:
+        """The value that an input had before it was standardised to `value`."""
+        if position >= len(self.numbers):
+            return value
+        return value * self.numbers[position].spread + self.numbers[position].centre
+
+    def fill(self, features: DataFrame) -> DataFrame:
+        """Put the fitted median or commonest category into every gap, whether or not the fit saw any gaps."""
         require_columns(features, self.columns, "the model")
-        standardised = (_standardised(name, **fit) for name, fit in self.numeric.items())
-        parts = [F.expr(f"CAST(array({', '.join(standardised)}) AS array<double>)")]
-        for name, fit in self.categorical.items():
-            value = F.coalesce(F.col(name).cast("string"), F.lit(fit["most_frequent"]))
-            categories = constant(fit["categories"], "array<string>")
-            parts.append(F.transform(categories, lambda category: (category == value).cast("double")))
-        return features.withColumn("inputs", F.concat(*parts))
-
+        filled = {name: f"{sql} AS {name}" for name, sql in self._filled().items()}
+        return features.selectExpr(*(filled.get(name, f"`{name}`") for name in features.columns))
 
-def _standardised(name: str, median: float | None, mean: float | None, std: float | None) -> str:
-    return f"(coalesce({name}, {mean if median is None else median}D) - ({mean}D)) / {std}D" if std else "0D"
+    def transform(self, features: DataFrame, scaled: bool = True) -> DataFrame:
+        """Add the arrays `inputs` and `categories`. A constant column scales to 0, and a new category is `UNSEEN`."""
+        require_columns(features, self.columns, "the model")
+        filled = self._filled()
+        numbers = [filled[row.source_column] for row in self.numbers]
+        if scaled:
+            pairs = zip(numbers, self.numbers)
+            numbers = [f"({sql} - ({row.centre}D)) / {row.spread}D" if row.spread else "0D" for sql, row in pairs]
+        # The lookup goes by filled copies of the text columns, so that the caller's own stay as they are.
+        copies = {f"_filled_{name}": F.expr(filled[name]) for name in self.commonest}
+        positions = self.table.where("category IS NOT NULL").selectExpr(
+            "concat('_filled_', source_column) AS source_column", "category", "input AS entry"
+        )
+        rows = with_entries(features.withColumns(copies), list(copies), positions, "categories").drop(*copies)
+        return rows.withColumns(
+            {
+                "inputs": F.expr(f"CAST(array({', '.join(numbers)}) AS array<double>)"),
+                "categories": F.transform("categories", lambda position: F.coalesce(position, F.lit(UNSEEN))),
+            }
+        )
+
+    def named_values(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Every input of every user as a row of `keep`, `feature` and `value`, zeros included."""
+        rows = one_row_per_term(self.fill(features), self.columns, self.table, keep)
+        return rows.selectExpr(*keep, "feature", "if(spread > 0, (feature_value - centre) / spread, 0) AS value")
+
+    def _filled(self) -> dict[str, str]:
+        """SQL for each column without its gaps."""
+        medians = {row.source_column: "NULL" if row.fill is None else f"{row.fill}D" for row in self.numbers}
+        text = {name: f"coalesce(string({name}), {text_sql(value)})" for name, value in self.commonest.items()}
+        return {name: f"coalesce(double({name}), {median})" for name, median in medians.items()} | text
+
+    def _translate(self, keys: pa.Table, into: str) -> dict:
+        (key,) = keys.column_names
+        found = dict(self.table.join(self.table.sparkSession.createDataFrame(keys), key).select(key, into).collect())
+        if missing := [str(value) for value in keys[key].to_pylist() if value not in found]:
+            raise InputError(f"The model uses inputs that its preprocessing lacks: {', '.join(missing)}")
+        return found

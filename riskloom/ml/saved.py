@@ -1,123 +1,223 @@
-"""Models that were fitted elsewhere and delivered as tables of leaves or terms."""
+"""Models in the form in which they are stored and applied: tables of leaves or terms over unscaled, named features.
 
+Such a table may come from elsewhere or from a fit here. In the second case it comes with the fit's preprocessing,
+which says what fills a gap and which of a tree's features are categories.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from riskloom.domain import CLASS_SCORES, HIGH, LABELS
 from riskloom.functions.labels import top_label
-from riskloom.functions.literals import constant, text_sql
+from riskloom.functions.literals import constant
 from riskloom.ml.arrays import one_row_per_input
+from riskloom.ml.categories import held_values, one_row_per_term, text_columns, with_entries, with_term_key
 from riskloom.ml.linear import LinearModel
-from riskloom.ml.models import MARGINS, with_class_scores
-from riskloom.ml.preprocess import text_columns
+from riskloom.ml.preprocess import Preprocessor
 from riskloom.ml.trees import Leaf, Split, TreeEnsemble
 from riskloom.operators.columns import require_columns
-from riskloom.operators.sizing import collect_bounded
+from riskloom.operators.sizing import collect_bounded, local_if_small
+from riskloom.sources.schemas import SCHEMAS, ddl
+from riskloom.workspace import materialize
 
-# A model is sent to every task, so its size is checked. These are far beyond any model in use.
+# Leaves and numeric terms are sent to every task, so their number is checked. Categories are joined, and have no limit.
 MAX_LEAVES = 200_000
-MAX_TERMS = 20_000
+MAX_NUMERIC_TERMS = 20_000
+
+# In an explanation, lacking a category is a push only if at least this share of the users hold it. So a user has a
+# bounded number of contributions, however many categories there are.
+NOTABLE_SHARE = 0.005
+
+MARGINS = tuple(f"margin_{label}" for label in LABELS)
+SCORE_COLUMNS = (*MARGINS, *CLASS_SCORES, "predicted_risk_label", "risk_score")
+
+
+class Explanation(NamedTuple):
+    """A user's `attributions` (user_id, feature, contribution) and the `base_value` add up to their high margin."""
+
+    attributions: DataFrame
+    base_value: float
 
 
 @dataclass(frozen=True)
 class SavedTrees:
-    """A tree ensemble whose splits name unscaled feature columns."""
+    """A tree ensemble whose thresholds apply to the preprocessor's inputs before scaling."""
 
-    columns: list[str]
+    table_name: ClassVar[str] = "model_leaves"
+
+    preprocessor: Preprocessor
     ensemble: TreeEnsemble
 
     @classmethod
-    def load(cls, leaves: DataFrame) -> "SavedTrees":
+    def of_fit(cls, ensemble: TreeEnsemble, preprocessor: Preprocessor) -> "SavedTrees":
+        """From trees that were grown on standardised inputs."""
+
+        def unscaled(split: Split) -> Split:
+            return split._replace(threshold=preprocessor.unscaled(split.input, split.threshold))
+
+        leaves = [leaf._replace(splits=list(map(unscaled, leaf.splits))) for leaf in ensemble.leaves]
+        return cls(preprocessor, TreeEnsemble(leaves))
+
+    @classmethod
+    def load(cls, leaves: DataFrame, preprocessor: Preprocessor | None = None) -> "SavedTrees":
         """From a `model_leaves` table. Leaves are ordered by id, so margins add up the same way every time."""
         rows = collect_bounded(leaves.where(f"class_label IN {LABELS}"), MAX_LEAVES, "leaves in the saved model")
-        columns = sorted({split.feature for row in rows for split in row.splits})
-        position = {name: index for index, name in enumerate(columns)}
+        names = sorted({split[0] for row in rows for split in row.splits})
+        preprocessor = preprocessor or Preprocessor.passing_on(leaves.sparkSession, names)
+        position = preprocessor.positions_of(names)
 
         def leaf(row: Row) -> Leaf:
             splits = [Split(position[name], *step) for name, *step in row.splits]
-            return Leaf(LABELS.index(row.class_label), row.leaf_value, splits)
+            return Leaf(LABELS.index(row.class_label), row.leaf_value, splits, row.tree_id)
+
+        return cls(preprocessor, TreeEnsemble([leaf(row) for row in sorted(rows, key=lambda row: row.leaf_id)]))
 
-        return cls(columns, TreeEnsemble([leaf(row) for row in sorted(rows, key=lambda row: row.leaf_id)]))
+    @property
+    def table(self) -> DataFrame:
+        """The model as a `model_leaves` table. A split on a category names its one-hot input and cuts it at a half."""
+        names, columns = self.preprocessor.names_at(self.ensemble.inputs), SCHEMAS[self.table_name]
+        rows = (
+            (number, leaf.tree, LABELS[leaf.class_id], leaf.value, [(names[at], *step) for at, *step in leaf.splits])
+            for number, leaf in enumerate(self.ensemble.leaves)
+        )
+        schema = to_arrow_schema(StructType.fromDDL(ddl(columns)))
+        spark = self.preprocessor.table.sparkSession
+        return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema))
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Per user: the margins, class probabilities, winning label and its probability."""
-        return _predictions(self._inputs(features), self.ensemble.margins())
+        """Add the margins, the class probabilities, the winning label and its probability."""
+        rows = self.preprocessor.transform(features, scaled=False).withColumn("margins", self.ensemble.margins())
+        return with_class_scores(rows.drop("inputs", "categories"))
 
     def attributions(self, features: DataFrame) -> DataFrame:
         """Per user and feature of the high trees: `value`, `contribution`, `base_value` and `margin_high`."""
         high = self.ensemble.of_class(HIGH)
-        used = {self.columns[split.input] for leaf in high.leaves for split in leaf.splits}
-        rows = self._inputs(features).withColumns(
-            {"margin_high": high.margins()[HIGH], "contributions": high.contributions(HIGH)}
+        names = self.preprocessor.names_at(high.inputs)
+        values = F.transform(
+            constant(high.inputs, "array<int>"),
+            lambda at: F.when(at < F.size("inputs"), F.get("inputs", at)).otherwise(
+                F.array_contains("categories", at).cast("double")
+            ),
         )
-        pairs = F.arrays_zip("inputs", "contributions")
-        return (
-            one_row_per_input(rows, pairs, self.columns, ["user_id", "margin_high"], "pair")
-            .where(F.col("feature").isin(*used))
-            .select(
-                "user_id",
-                "feature",
-                F.col("pair.inputs").alias("value"),
-                F.col("pair.contributions").alias("contribution"),
-                F.lit(high.base_value(HIGH)).alias("base_value"),
-                "margin_high",
-            )
+        rows = self.preprocessor.transform(features, scaled=False).withColumns(
+            {"margin_high": high.margins()[HIGH], "contribution": high.contributions(HIGH), "value": values}
         )
+        pairs = F.arrays_zip("value", "contribution")
+        named = one_row_per_input(rows, pairs, list(map(names.get, high.inputs)), ["user_id", "margin_high"], "pair")
+        return named.select("user_id", "feature", "pair.*", F.lit(self.base_value).alias("base_value"), "margin_high")
 
-    def _inputs(self, features: DataFrame) -> DataFrame:
-        require_columns(features, self.columns, "the saved tree model")
-        return features.selectExpr("user_id", f"CAST(array({', '.join(self.columns)}) AS array<double>) AS inputs")
+    def explain(self, features: DataFrame) -> Explanation:
+        return Explanation(self.attributions(features).select("user_id", "feature", "contribution"), self.base_value)
+
+    @property
+    def base_value(self) -> float:
+        return self.ensemble.base_value(HIGH)
 
 
 @dataclass(frozen=True)
 class SavedLinear:
-    """A linear model whose terms each carry their source column, category and scaling."""
+    """A linear model whose terms each carry their source column, category, scaling and a `coef_` for every class."""
+
+    table_name: ClassVar[str] = "model_terms"
 
-    terms: list[Row]
+    table: DataFrame
+    columns: list[str]
+    preprocessor: Preprocessor | None
 
     @classmethod
-    def load(cls, terms: DataFrame) -> "SavedLinear":
+    def of_fit(cls, model: LinearModel, preprocessor: Preprocessor, classes: Sequence[str] = LABELS) -> "SavedLinear":
+        """From coefficients by position, which are joined to the names and scaling of the inputs."""
+        spark, names = preprocessor.table.sparkSession, [f"coef_{name}" for name in classes]
+        by_position = pa.table({"input": range(preprocessor.width), **dict(zip(names, model.coefficients))})
+        terms = preprocessor.table.join(spark.createDataFrame(by_position), "input").selectExpr(
+            "feature AS term",
+            "source_column",
+            "coalesce(category, '') AS category",
+            "coalesce(centre, 0) AS centre",
+            # A constant column has no coefficient, so any spread will do.
+            "if(spread > 0, spread, 1) AS spread",
+            *names,
+        )
+        intercept = ("intercept", "intercept", "", 0.0, 1.0, *model.intercepts.tolist())
+        return cls.load(materialize(terms.union(spark.range(0, 1, 1, 1).select(*map(F.lit, intercept)))), preprocessor)
+
+    @classmethod
+    def load(cls, terms: DataFrame, preprocessor: Preprocessor | None = None) -> "SavedLinear":
         """From a `model_terms` table."""
-        return cls(sorted(collect_bounded(terms, MAX_TERMS, "terms in the saved model"), key=lambda row: row.term))
+        terms = local_if_small(terms)
+        sources = terms.where("source_column != 'intercept'").select("source_column").distinct()
+        columns = sorted(name for (name,) in collect_bounded(sources, MAX_NUMERIC_TERMS, "columns in the saved model"))
+        return cls(terms, columns, preprocessor)
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Per user: the margins, class probabilities, winning label and its probability. Nothing is refitted."""
-        scaling = constant([[term.centre, term.spread] for term in self.terms], "array<array<double>>")
-        inputs = F.zip_with(_term_values(features, self.terms), scaling, lambda value, by: (value - by[0]) / by[1])
-        model = LinearModel([0.0] * len(LABELS), [[term[f"coef_{label}"] for term in self.terms] for label in LABELS])
-        return _predictions(features.select("user_id", inputs.alias("inputs")), model.margins())
+        """Add the margins, the class probabilities, the winning label and its probability. Nothing is refitted."""
+        return with_class_scores(self.with_margins(features))
+
+    def with_margins(self, features: DataFrame) -> DataFrame:
+        """Add `margins`, by class: what a user without any category would get, plus what their own categories add."""
+        filled, coefficients = self._filled(features), [name for name in self.table.columns if name.startswith("coef_")]
+        text = text_columns(filled, self.columns)
+        is_category = F.col("source_column").isin(*text)
+        numeric = sorted(collect_bounded(self.table.where(~is_category), MAX_NUMERIC_TERMS, "numeric terms"))
+        categories = self.table.where(is_category)
+        at_zero = categories.selectExpr(*(f"coalesce(sum(-centre / spread * {name}), 0)" for name in coefficients))
+        steps = F.array(*(F.sum(F.col(name) / F.col("spread")) for name in coefficients)).alias("entry")
+
+        values = ", ".join("1" if term.source_column == "intercept" else term.source_column for term in numeric)
+        scaling = constant([[term.centre, term.spread] for term in numeric], "array<array<double>>")
+        unscaled = F.expr(f"CAST(array({values}) AS array<double>)")
+        inputs = F.zip_with(unscaled, scaling, lambda value, by: (value - by[0]) / by[1])
+        margins = []
+        for class_id, (name, start) in enumerate(zip(coefficients, at_zero.first())):
+            weights = constant([term[name] for term in numeric], "array<double>")
+            own = F.transform("steps", lambda step: F.coalesce(step[class_id], F.lit(0.0)))
+            terms = F.concat(F.zip_with("inputs", weights, lambda value, weight: value * weight), own)
+            margins.append(F.aggregate(terms, F.lit(start), lambda total, term: total + term))
+        rows = with_entries(filled, text, categories.groupBy("source_column", "category").agg(steps), "steps")
+        return rows.withColumn("inputs", inputs).withColumn("margins", F.array(*margins)).drop("inputs", "steps")
 
     def attributions(self, features: DataFrame) -> DataFrame:
-        """Each term's push on the high margin, away from the mean user. `features` is read twice."""
-        terms = [term for term in self.terms if term.source_column != "intercept"]
-        values = features.select("user_id", F.posexplode(_term_values(features, terms)).alias("term", "feature_value"))
-        means = dict(values.groupBy("term").avg("feature_value").collect())
-        fitted = [[means.get(position), term.coef_high, term.spread] for position, term in enumerate(terms)]
-        mean, coefficient, spread = (constant(fitted, "array<array<double>>")[F.col("term")][n] for n in range(3))
-        return values.select(
-            "user_id",
-            constant([term.term for term in terms], "array<string>")[F.col("term")].alias("feature"),
-            "feature_value",
-            (coefficient * (F.col("feature_value") - mean) / spread).alias("contribution"),
-        )
-
-
-def _term_values(features: DataFrame, terms: list[Row]) -> Column:
-    """The unscaled value of each term: 1 for the intercept, an indicator for a category, else the column itself."""
-    sources = [term.source_column for term in terms if term.source_column != "intercept"]
-    require_columns(features, sources, "the saved linear model")
-    text = text_columns(features, sources)
-
-    def value(term: Row) -> str:
-        if term.source_column in text:
-            return f"int({term.source_column} <=> {text_sql(term.category)})"
-        return "1" if term.source_column == "intercept" else term.source_column
-
-    return F.expr(f"CAST(array({', '.join(map(value, terms))}) AS array<double>)")
-
-
-def _predictions(rows: DataFrame, margins: Column) -> DataFrame:
-    winner = {"predicted_risk_label": top_label(MARGINS), "risk_score": F.greatest(*CLASS_SCORES)}
-    return with_class_scores(rows, margins).withColumns(winner)
+        """Every term's push on each user's high margin, away from the mean user. `features` is read several times."""
+        return self._pushes(features, self._with_baselines(features, least_share=0))
+
+    def explain(self, features: DataFrame) -> Explanation:
+        """Like `attributions`, but a category below `NOTABLE_SHARE` is measured from 0, and pushes only its holders."""
+        terms = self._with_baselines(features, NOTABLE_SHARE)
+        base_value = terms.selectExpr("coalesce(sum(coef_high * (baseline - centre) / spread), 0)").first()[0]
+        return Explanation(self._pushes(features, terms).drop("feature_value"), base_value)
+
+    def _with_baselines(self, features: DataFrame, least_share: float) -> DataFrame:
+        filled = self._filled(features)
+        text, users = text_columns(filled, self.columns), max(filled.count(), 1)
+        mean = (F.sum("feature_value") / users).alias("mean")
+        means = held_values(filled, self.columns).groupBy("term_key").agg(mean)
+        terms = with_term_key(self.table, text).join(means, "term_key", "left").fillna(0, ["mean"])
+        terms = terms.withColumn("centred", ~F.col("source_column").isin(*text) | (F.col("mean") >= least_share))
+        baseline = F.expr("CASE WHEN source_column = 'intercept' THEN 1 WHEN centred THEN mean ELSE 0 END")
+        return local_if_small(materialize(terms.withColumn("baseline", baseline).drop("term_key")))
+
+    def _pushes(self, features: DataFrame, terms: DataFrame) -> DataFrame:
+        rows = one_row_per_term(self._filled(features), self.columns, terms, ["user_id"], zeros_for="centred")
+        push = "coef_high * (feature_value - baseline) / spread AS contribution"
+        return rows.selectExpr("user_id", "term AS feature", "feature_value", push)
+
+    def _filled(self, features: DataFrame) -> DataFrame:
+        require_columns(features, self.columns, "the saved linear model")
+        return self.preprocessor.fill(features) if self.preprocessor else features
+
+
+def with_class_scores(rows: DataFrame) -> DataFrame:
+    """Replace `margins` by the `SCORE_COLUMNS`. The softmax stays finite however large the margins are."""
+    odds = [f"exp({margin} - greatest({', '.join(MARGINS)}))" for margin in MARGINS]
+    return (
+        rows.selectExpr("* EXCEPT (margins)", *(f"margins[{place}] AS {name}" for place, name in enumerate(MARGINS)))
+        .selectExpr("*", *(f"{own} / ({' + '.join(odds)}) AS {name}" for own, name in zip(odds, CLASS_SCORES)))
+        .withColumns({"predicted_risk_label": top_label(MARGINS), "risk_score": F.greatest(*CLASS_SCORES)})
+    )

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column
 
 from riskloom.domain import LABELS
-from riskloom.ml.arrays import map_inputs
+from riskloom.ml.arrays import InputMatrix, map_inputs
 
 # A leaf with up to this many features is solved once for every way of meeting its conditions, then looked up.
 MAX_TABULATED_FEATURES = 8
@@ -22,7 +22,7 @@ class Split(NamedTuple):
     goes_left: bool
     share: float
 
-    def holds(self, values: np.ndarray) -> np.ndarray:
+    def holds(self, values: InputMatrix) -> np.ndarray:
         left = values[self.input] < self.threshold
         return left if self.goes_left else ~left
 
@@ -33,30 +33,32 @@ class Leaf(NamedTuple):
     class_id: int
     value: float
     splits: list[Split]
+    tree: int = 0
 
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """The leaves of all trees. Their splits refer to positions in the `inputs` column."""
+    """The leaves of all trees. Their splits refer to inputs by position."""
 
     leaves: list[Leaf]
 
-    @classmethod
-    def from_lists(cls, leaves: list) -> "TreeEnsemble":
-        return cls([Leaf(class_id, value, [Split(*split) for split in splits]) for class_id, value, splits in leaves])
+    @property
+    def inputs(self) -> list[int]:
+        """The inputs that any split uses, in order."""
+        return sorted({split.input for leaf in self.leaves for split in leaf.splits})
 
     def margins(self) -> Column:
         """An array with the margin of each class: the sum of the leaves that the user reaches."""
-        def per_class(values: np.ndarray) -> np.ndarray:
-            margins = np.zeros((len(LABELS), values.shape[1]))
-            for leaf in self.leaves:
-                reached = True
-                for split in leaf.splits:
-                    reached = reached & split.holds(values)
-                margins[leaf.class_id] += leaf.value * reached
-            return margins
+        return map_inputs(self.margins_of)
 
-        return map_inputs(per_class)
+    def margins_of(self, values: InputMatrix) -> np.ndarray:
+        margins = np.zeros((len(LABELS), values.users))
+        for leaf in self.leaves:
+            reached = True
+            for split in leaf.splits:
+                reached = reached & split.holds(values)
+            margins[leaf.class_id] += leaf.value * reached
+        return margins
 
     def of_class(self, class_id: int) -> "TreeEnsemble":
         return TreeEnsemble([leaf for leaf in self.leaves if leaf.class_id == class_id])
@@ -66,14 +68,19 @@ class TreeEnsemble:
         return sum((leaf.value * prod(s.share for s in leaf.splits) for leaf in self.of_class(class_id).leaves), 0.0)
 
     def contributions(self, class_id: int) -> Column:
-        """Each input's path-dependent Shapley value (Lundberg et al. 2020). They add up to margin minus base value."""
-        games = [_LeafGame(leaf) for leaf in self.of_class(class_id).leaves if leaf.splits]
+        """The path-dependent Shapley value (Lundberg et al. 2020) of each of the `inputs` of the class's trees.
 
-        def per_input(values: np.ndarray) -> np.ndarray:
-            contributions = np.zeros(values.shape)
+        They add up to the margin minus the base value.
+        """
+        own = self.of_class(class_id)
+        games = [_LeafGame(leaf) for leaf in own.leaves if leaf.splits]
+        places = {player: place for place, player in enumerate(own.inputs)}
+
+        def per_input(values: InputMatrix) -> np.ndarray:
+            contributions = np.zeros((len(places), values.users))
             for game in games:
                 for player, payoff in zip(game.players, game.payoffs(values)):
-                    contributions[player] += payoff
+                    contributions[places[player]] += payoff
             # What is left of terms that cancel exactly must not count as a push.
             return np.where(np.abs(contributions) <= 1e-12, 0.0, contributions)
 
@@ -92,7 +99,7 @@ class _LeafGame:
         if len(self.players) <= MAX_TABULATED_FEATURES:
             self.table = self._solve(np.arange(2 ** len(self.players)) >> np.arange(len(self.players))[:, None] & 1)
 
-    def payoffs(self, values: np.ndarray) -> np.ndarray:
+    def payoffs(self, values: InputMatrix) -> np.ndarray:
         met = [np.logical_and.reduce([split.holds(values) for split in splits]) for splits in self.splits]
         if self.table is None:
             return self._solve(np.array(met))

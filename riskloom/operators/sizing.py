@@ -17,12 +17,18 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def small_copy(rows: DataFrame) -> DataFrame | None:
-    """`rows` computed once and marked for broadcast, or None when they are too large for that."""
+def local_if_small(rows: DataFrame) -> DataFrame:
+    """`rows` as a constant of the plan if they prove small, so that using them again starts no job."""
     head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+        return rows
+    return rows.sparkSession.createDataFrame(head, rows.schema)
+
+
+def small_copy(rows: DataFrame) -> DataFrame | None:
+    """`rows` computed once and marked for broadcast, or None when they are too large for that."""
+    local = local_if_small(rows)
+    return None if local is rows else F.broadcast(local)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -1,46 +1,67 @@
-"""Why users score high: contributions under the saved models, and the drivers recorded for the live one."""
+"""Why users score high: contributions under the saved models, and the drivers recorded for the live one.
+
+With `model_dir`, the output folder of a training, the saved model is the one that it published.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.domain import SEED
-from riskloom.ml.saved import SavedLinear, SavedTrees
+from riskloom.ml import minimisation
 from riskloom.operators import drivers, interventions
 from riskloom.operators.scores import live_scores
 from riskloom.plans.feature_source import feature_inputs, features_of
+from riskloom.plans.model_source import saved_linear, saved_trees
 from riskloom.plans.stages import publish_explanations
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Inputs
-from riskloom.workspace import materialize
+from riskloom.workspace import checkpoint, materialize
 
 
-def explain_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def explain_saved_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Publish each user's top drivers, and the global importance of features, under the saved tree model."""
     inputs = Inputs(spark, data_dir)
-    inputs.require(*feature_inputs(inputs), "model_leaves", "score_log", "driver_phrases")
-    model = SavedTrees.load(inputs["model_leaves"])
+    inputs.require(*feature_inputs(inputs), *([] if model_dir else ["model_leaves"]), "score_log", "driver_phrases")
+    model = saved_trees(inputs, model_dir)
     users = materialize(features_of(inputs))
     anomalies = live_scores(inputs["score_log"]).select("user_id", "anomaly_score", "anomaly_flag")
     predictions = model.score(users).join(anomalies, "user_id", "left")
-    attributions = materialize(model.attributions(users).select("user_id", "feature", "contribution"))
+    attributions = materialize(model.explain(users).attributions)
     outputs = Outputs(spark, output_dir)
     return publish_explanations(attributions, users.count(), predictions, inputs["driver_phrases"], outputs)
 
 
-def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_attributions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every user's high margin under the saved tree model, split exactly among the features by Shapley values."""
-    return _tree_attributions(Inputs(spark, data_dir)).drop("value")
+    return _tree_attributions(Inputs(spark, data_dir), model_dir).drop("value")
 
 
-def attribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_profile(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Whether low or high values of each feature push towards high risk under the saved tree model, over all users."""
-    return drivers.push_by_value(_tree_attributions(Inputs(spark, data_dir)))
+    return drivers.push_by_value(_tree_attributions(Inputs(spark, data_dir), model_dir))
 
 
-def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_attributions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How each term of the saved linear model moves a user's high margin away from the mean user's."""
     inputs = Inputs(spark, data_dir)
-    return SavedLinear.load(inputs["model_terms"]).attributions(materialize(features_of(inputs)))
+    return saved_linear(inputs, model_dir).attributions(materialize(features_of(inputs)))
+
+
+def input_minimisation_review(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Which numeric inputs the saved tree model needs, and which could stop being collected.
+
+    Each input in turn is set to its median for everyone, and all users are scored again. Beside what that changes
+    stands the input's strongest correlation with another, which shows whether a refitted model could do without it.
+    """
+    inputs = Inputs(spark, data_dir)
+    model = saved_trees(inputs, model_dir)
+    review = checkpoint(minimisation.review(materialize(features_of(inputs)), model))
+    Outputs(spark, output_dir).report("input_minimisation").write(review)
+    return review
 
 
 def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,5 +106,5 @@ def explanation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.coverage(alerts, inputs["attribution_log"], inputs["driver_phrases"])
 
 
-def _tree_attributions(inputs: Inputs) -> DataFrame:
-    return SavedTrees.load(inputs["model_leaves"]).attributions(features_of(inputs))
+def _tree_attributions(inputs: Inputs, model_dir: str | None) -> DataFrame:
+    return saved_trees(inputs, model_dir).attributions(features_of(inputs))

@@ -1,13 +1,15 @@
 """Where a job gets its features: from a table that another job stored in the data folders, else from the raw tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from riskloom.functions.clock import parse_moment
 from riskloom.operators.features import features_from_state, user_features
-from riskloom.sources.outputs import Table
-from riskloom.sources.tables import Inputs
+from riskloom.plans.ingestion.stores import FeatureStore
+from riskloom.sources.deliveries import FEED_DELIVERY
+from riskloom.sources.outputs import Outputs, Table
+from riskloom.sources.tables import Inputs, require_nothing_missing
 
 
 def features_of(inputs: Inputs, build: Callable[..., DataFrame] = user_features) -> DataFrame:
@@ -21,6 +23,23 @@ def feature_inputs(inputs: Inputs) -> tuple[str, ...]:
     return () if inputs.published("features") else ("user_accounts", "play_sessions")
 
 
+def features_around_feed(inputs: Inputs, outputs: Outputs, others: Sequence[str]) -> list[DataFrame]:
+    """The stored features from before and after the feed, which is applied under `outputs` if there are none.
+
+    One error names whatever is missing of their sources and of the input tables `others`.
+    """
+    names = ("features_before", "features")
+    if inputs.missing("session_feed") or not inputs.missing(*names):
+        tables = [inputs.published(name) for name in names]
+        require_nothing_missing([name for name, table in zip(names, tables) if not table] + inputs.missing(*others))
+    else:
+        inputs.require("user_accounts", "play_sessions", *others)
+        accounts, sessions, audit = inputs.raw()
+        FeatureStore(outputs, accounts, audit, FEED_DELIVERY).update(sessions, inputs["session_feed"])
+        tables = map(outputs.table, names)
+    return list(map(read_features, tables))
+
+
 def read_features(table: Table) -> DataFrame:
     """A feature table, whether it was written whole or is kept current by the refresh."""
     rows = table.read()

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import parse_date
-from riskloom.ml.saved import SavedTrees
-from riskloom.operators import alert_history, drivers, features, interventions
+from riskloom.ml.saved import SCORE_COLUMNS
+from riskloom.operators import alert_history, drivers, features, interventions, trail
 from riskloom.operators.scores import live_history, live_scores, with_policy
-from riskloom.plans.feature_source import feature_inputs, features_of, read_features
-from riskloom.plans.ingestion.stores import FeatureStore
-from riskloom.plans.stages import publish_explanations, publish_interventions
-from riskloom.sources.deliveries import FEED_DELIVERY
+from riskloom.plans.feature_source import feature_inputs, features_around_feed, features_of
+from riskloom.plans.model_source import deployed_model, saved_trees
+from riskloom.plans.stages import publish_alerts, publish_interventions, scoring_stage
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.tables import Inputs, require_nothing_missing
+from riskloom.sources.tables import Inputs
 from riskloom.workspace import checkpoint, materialize
 
 
@@ -21,25 +20,33 @@ def recommend_interventions(spark: SparkSession, data_dir: str, output_dir: str
     return publish_interventions(_recommendations(Inputs(spark, data_dir)), Outputs(spark, output_dir))
 
 
-def refresh_alerts_after_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_alerts_after_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """The daily job between trainings: rescore and explain everyone, republish the queue, and show what it changed.
 
     It reads the tables `features_before` and `features` that `incremental_feature_refresh` stores, and then needs
-    neither sessions nor feed. Without them it applies the feed first. The saved tree model is not refitted, and each
-    user's anomaly score stays that of the newest live run.
+    neither sessions nor feed. Without them it applies the feed first. Nothing is refitted. With `model_dir`, the
+    output folder of a training, it applies whichever model that published last, and its anomaly layer. Otherwise it
+    applies `model_leaves`, and each user's anomaly score stays that of the newest live run.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    others = ("model_leaves", "score_log", "driver_phrases", "intervention_policies")
-    before, after = _features_around_feed(inputs, outputs, others)
-    model = SavedTrees.load(inputs["model_leaves"])
-    previous = model.score(before).selectExpr("user_id", "predicted_risk_label AS previous_predicted_label")
-    anomalies = live_scores(inputs["score_log"]).select("user_id", "anomaly_score", "anomaly_flag")
-    scored = model.score(after).join(anomalies, "user_id", "left").fillna(0, ["anomaly_flag"])
-    predictions = outputs.table("predictions").replace(scored.withColumn("risk_level", F.col("predicted_risk_label")))
-    attributions = materialize(model.attributions(after).select("user_id", "feature", "contribution"))
-    reasons = publish_explanations(attributions, predictions.count(), predictions, inputs["driver_phrases"], outputs)
-    recommended = interventions.recommendations(predictions, after, reasons, inputs["intervention_policies"])
-    recommended = publish_interventions(recommended, outputs, rounded_scores=True)
+    others = (*([] if model_dir else ["model_leaves", "score_log"]), "driver_phrases", "intervention_policies")
+    before, after = features_around_feed(inputs, outputs, others)
+    if model_dir:
+        model = deployed_model(spark, model_dir)
+        previous, recommended = model.score(before), scoring_stage(model, after, inputs, outputs, rounded_scores=True)
+    else:
+        trees = saved_trees(inputs)
+        anomalies = live_scores(inputs["score_log"]).select("user_id", "anomaly_score", "anomaly_flag")
+        previous, scored = (
+            trees.score(users).select("user_id", *SCORE_COLUMNS).join(anomalies, "user_id", "left")
+            for users in (before, after)
+        )
+        scored = scored.fillna(0, ["anomaly_flag"]).withColumn("risk_level", F.col("predicted_risk_label"))
+        predictions = outputs.table("predictions").replace(scored)
+        attributions = materialize(trees.explain(after).attributions)
+        recommended = publish_alerts(predictions, attributions, after, inputs, outputs, rounded_scores=True)
     return interventions.alert_changes(recommended, previous, outputs.table("alerts").read())
 
 
@@ -114,18 +121,18 @@ def suppression_audit(spark: SparkSession, data_dir: str, output_dir: str | None
     return Outputs(spark, output_dir).table("suppression_breaches").replace(breaches)
 
 
-def _features_around_feed(inputs: Inputs, outputs: Outputs, others: tuple[str, ...]) -> list[DataFrame]:
-    """The features before and after the feed. One error names whatever is missing of their sources and of `others`."""
-    names = ("features_before", "features")
-    if inputs.missing("session_feed") or not inputs.missing(*names):
-        tables = [inputs.published(name) for name in names]
-        require_nothing_missing([name for name, table in zip(names, tables) if not table] + inputs.missing(*others))
-    else:
-        inputs.require("user_accounts", "play_sessions", *others)
-        accounts, sessions, audit = inputs.raw()
-        FeatureStore(outputs, accounts, audit, FEED_DELIVERY).update(sessions, inputs["session_feed"])
-        tables = map(outputs.table, names)
-    return list(map(read_features, tables))
+def alert_action_trail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish, for every alert ever raised, what was recommended, what was done while it stood, and what was not.
+
+    An alert stands until the user's next live score. The report `alert_duties` gives, per run and policy, the share of
+    alerts that met every duty: a review, a care message, and no promotion, wherever the policy asks for these.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    inputs.require("score_log", "intervention_policies", "alert_reviews", "account_events")
+    followed = trail.alert_trail(_assigned_history(inputs), inputs["alert_reviews"], inputs["account_events"])
+    stored = outputs.table("alert_trail").replace(followed)
+    outputs.report("alert_duties").write(trail.duties_met(stored), decimals=4)
+    return stored
 
 
 def _assigned_history(inputs: Inputs) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from riskloom.domain import LABELS, SEED, InputError
 from riskloom.functions.labels import label_id
 from riskloom.ml.boosting import FALLBACK_MODEL, MAIN_MODEL
-from riskloom.ml.models import AnomalyDetector, Classifier
+from riskloom.ml.models import AnomalyDetector, TrainedModel, fit_classifier
 from riskloom.ml.preprocess import EXCLUDED, MODEL_INPUTS, Preprocessor
+from riskloom.ml.saved import MARGINS
 from riskloom.ml.split import class_balance, with_split
 from riskloom.operators import drivers, features, interventions, metrics, overview
-from riskloom.operators.scores import PREDICTION_COLUMNS, as_log_rows, with_level
+from riskloom.operators.scores import PREDICTION_COLUMNS, as_log_rows
 from riskloom.operators.sizing import collect_bounded
 from riskloom.plans.feature_source import features_of, read_features
 from riskloom.session import side_by_side
@@ -56,7 +57,7 @@ def training_stage(outputs: Outputs, candidates: Sequence[str] = CANDIDATES, run
     detector, *fitted = side_by_side(
         outputs.spark,
         partial(AnomalyDetector.fit, training, preprocessor),
-        *(partial(Classifier.fit, training, preprocessor, MODELS[name]) for name in candidates),
+        *(partial(fit_classifier, training, preprocessor, MODELS[name]) for name in candidates),
     )
     classifiers = dict(zip(candidates, fitted))
     cases = reduce(DataFrame.union, (as_cases(model.score(held_out), name) for name, model in classifiers.items()))
@@ -64,13 +65,14 @@ def training_stage(outputs: Outputs, candidates: Sequence[str] = CANDIDATES, run
     # With too few users to hold any out, the first candidate stands.
     selected = comparison[0]["model"] if comparison else candidates[0]
 
-    scored = with_level(detector.score(classifiers[selected].score(users))).selectExpr(
+    model = TrainedModel(selected, preprocessor, classifiers[selected], detector)
+    scored = model.score(users).selectExpr(
         "user_id", "split", f"'{selected}' AS model", "risk_label AS true_risk_label", *PREDICTION_COLUMNS[1:]
     )
     return side_by_side(
         outputs.spark,
         partial(_publish_predictions, scored, run_date or date.today(), outputs),
-        partial(_publish_models, classifiers[selected], detector, outputs),
+        partial(_publish_model, model, outputs),
         partial(_publish_metrics, selected, comparison, stored, outputs),
     )[0]
 
@@ -80,8 +82,9 @@ def explanation_stage(inputs: Inputs, outputs: Outputs) -> DataFrame:
     needed = ("features", "predictions", "models/risk")
     require_nothing_missing(outputs.missing(*needed) + inputs.missing("driver_phrases"))
     stored, predictions = read_features(outputs.table("features")), outputs.table("predictions").read()
-    classifier = Classifier.from_json(outputs.model("risk").read())
-    attributions = outputs.table("attribution_log").replace(classifier.attributions(stored))
+    model = TrainedModel.load(outputs.model("risk"))
+    attributions = outputs.table("attribution_log").replace(model.classifier.explain(stored).attributions)
+    attributions = with_every_input(attributions, model)
     return publish_explanations(attributions, stored.count(), predictions, inputs["driver_phrases"], outputs)
 
 
@@ -93,6 +96,40 @@ def intervention_stage(inputs: Inputs, outputs: Outputs) -> DataFrame:
     return publish_interventions(interventions.recommendations(*stored, inputs["intervention_policies"]), outputs)
 
 
+def scoring_stage(
+    model: TrainedModel, users: DataFrame, inputs: Inputs, outputs: Outputs, rounded_scores: bool = False
+) -> DataFrame:
+    """Between trainings: score and explain the feature rows `users`, and publish all that follows from the scores."""
+    explanation = model.classifier.explain(users)
+    scored = model.score(users).select(*PREDICTION_COLUMNS, *MARGINS)
+    scored = scored.withColumns({"model": F.lit(model.name), "base_value": F.lit(explanation.base_value)})
+    predictions, attributions = side_by_side(
+        outputs.spark,
+        partial(outputs.table("predictions").replace, scored),
+        partial(outputs.table("attributions").replace, explanation.attributions),
+    )
+    return publish_alerts(predictions, with_every_input(attributions, model), users, inputs, outputs, rounded_scores)
+
+
+def with_every_input(attributions: DataFrame, model: TrainedModel) -> DataFrame:
+    """Add a row without a contribution for each input, so that the global importance also lists unused ones."""
+    return attributions.unionByName(model.preprocessor.table.select("feature"), allowMissingColumns=True)
+
+
+def publish_alerts(
+    predictions: DataFrame,
+    attributions: DataFrame,
+    users: DataFrame,
+    inputs: Inputs,
+    outputs: Outputs,
+    rounded_scores: bool = False,
+) -> DataFrame:
+    """From stored predictions and attributions, write drivers, recommendations and alerts. Returns the second."""
+    reasons = publish_explanations(attributions, predictions.count(), predictions, inputs["driver_phrases"], outputs)
+    recommended = interventions.recommendations(predictions, users, reasons, inputs["intervention_policies"])
+    return publish_interventions(recommended, outputs, rounded_scores)
+
+
 def provide_features(inputs: Inputs, outputs: Outputs) -> None:
     """Give the later stages their feature table: built from the raw tables, or taken over from another job."""
     stored = inputs.published("features")
@@ -173,14 +210,15 @@ def _publish_predictions(scored: DataFrame, run_date: date, outputs: Outputs) ->
     return stored
 
 
-def _publish_models(classifier: Classifier, detector: AnomalyDetector, outputs: Outputs) -> None:
-    outputs.model("risk").write(classifier.to_json())
-    outputs.model("anomaly").write(detector.to_json())
+def _publish_model(model: TrainedModel, outputs: Outputs) -> None:
+    model.publish(outputs.model("risk"))
+    # Like the fit itself, this list takes the driver a few values for each input.
+    names = model.preprocessor.table.select("input", "feature").toArrow().sort_by("input")["feature"].to_pylist()
     outputs.model("metadata").write(
         {
             "label_ids": {label: class_id for class_id, label in enumerate(LABELS)},
             "input_columns": MODEL_INPUTS,
-            "transformed_columns": classifier.preprocessor.names,
+            "transformed_columns": names,
             "excluded_columns": EXCLUDED,
         }
     )

@@ -4,13 +4,11 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.domain import CLASS_SCORES
 from riskloom.functions.labels import label_id
 from riskloom.ml import preprocess
-from riskloom.ml.arrays import one_row_per_input
-from riskloom.ml.models import AnomalyDetector, Classifier, VerdictModel
+from riskloom.ml.models import AnomalyDetector, TrainedModel, fit_classifier, fit_verdicts, with_upheld_probability
 from riskloom.ml.preprocess import Preprocessor
 from riskloom.ml.split import class_balance, with_split
 from riskloom.operators import features, metrics, reviews
@@ -60,10 +58,9 @@ def preprocess_stats(spark: SparkSession, data_dir: str, output_dir: str | None
 def preprocess_transform(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every user's standardised and one-hot inputs as named rows. The preprocessing is saved for new users."""
     users = _features(spark, data_dir)
-    preprocessor = Preprocessor.fit_with_every_category(users)
-    Outputs(spark, output_dir).model("preprocessor").write(vars(preprocessor))
-    rows = preprocessor.transform(users).withColumn("label_id", label_id("risk_label"))
-    values = one_row_per_input(rows, F.col("inputs"), preprocessor.names, ["user_id", "label_id"], "value")
+    preprocessor = Preprocessor.fit(users)
+    TrainedModel("preprocessing", preprocessor).publish(Outputs(spark, output_dir).model("preprocessor"))
+    values = preprocessor.named_values(users.withColumn("label_id", label_id("risk_label")), ["user_id", "label_id"])
     return values.select("user_id", "feature", "value", "label_id")
 
 
@@ -87,7 +84,8 @@ def anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str | None =
     users = with_split(_features(spark, data_dir), "risk_label")
     training = users.where("split = 'train'")
     detector = AnomalyDetector.fit(training, Preprocessor.fit(training))
-    Outputs(spark, output_dir).model("anomaly").write(detector.to_json())
+    model = TrainedModel("anomaly", detector.preprocessor, detector=detector)
+    model.publish(Outputs(spark, output_dir).model("anomaly"))
     return detector.score(users).select("user_id", "split", "isolation_score", "anomaly_score", "anomaly_flag")
 
 
@@ -112,7 +110,7 @@ def out_of_time_validation(
         lambda: materialize(features.user_features(accounts, sessions, audit, then)),
         lambda: materialize(features.user_features(accounts, sessions, audit, now)),
     )
-    classifier = Classifier.fit(earlier, Preprocessor.fit(earlier), stages.MODELS["boosted"])
+    classifier = fit_classifier(earlier, Preprocessor.fit(earlier), stages.MODELS["boosted"])
     scored = checkpoint(classifier.score(today).select("user_id", *_LABELS_AND_SCORES))
     report = metrics.class_report(stages.as_cases(scored, "boosted"))
     Outputs(spark, output_dir).report("out_of_time_classification_report").write(report)
@@ -125,10 +123,14 @@ def review_feedback_model(spark: SparkSession, data_dir: str, output_dir: str |
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     verdicts = reviews.upheld_per_user(inputs["alert_reviews"])
     users = with_split(materialize(features_of(inputs).join(verdicts, "user_id", "left")), "upheld")
-    model = VerdictModel.fit(users.where("split = 'train'"))
-    outputs.model("review_feedback").write(model.to_json())
-
-    scored = checkpoint(model.score(users).select("user_id", "upheld", "split", "upheld_probability"))
+    if (training := users.where("split = 'train'")).isEmpty():
+        scored = users.selectExpr("*", "double(NULL) AS upheld_probability")
+    else:
+        model = fit_verdicts(training)
+        TrainedModel("review feedback", model.preprocessor, model).publish(outputs.model("review_feedback"))
+        scored = with_upheld_probability(users, model)
+
+    scored = checkpoint(scored.select("user_id", "upheld", "split", "upheld_probability"))
     held_out = scored.where("split = 'test'").selectExpr("upheld_probability AS score", "upheld AS outcome")
     errors = held_out.selectExpr("count(*) AS cases", "avg(pow(score - outcome, 2)) AS brier_score")
     areas = metrics.curve_areas(held_out)
@@ -144,8 +146,8 @@ def _train(spark: SparkSession, data_dir: str, output_dir: str | None, model: st
     outputs = Outputs(spark, output_dir and f"{output_dir}/{model}")
     users = with_split(_features(spark, data_dir), "risk_label")
     training = users.where("split = 'train'")
-    classifier = Classifier.fit(training, Preprocessor.fit(training), stages.MODELS[model])
-    outputs.model("risk").write(classifier.to_json())
+    classifier = fit_classifier(training, Preprocessor.fit(training), stages.MODELS[model])
+    TrainedModel(model, classifier.preprocessor, classifier).publish(outputs.model("risk"))
     scored = checkpoint(classifier.score(users).select("user_id", "split", *_LABELS_AND_SCORES))
     stages.publish_evaluation(stages.as_cases(scored.where("split = 'test'"), model), outputs)
     return scored.withColumnRenamed("risk_label", "true_risk_label")

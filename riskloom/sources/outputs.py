@@ -54,7 +54,12 @@ class Output:
 
     def folder(self) -> str:
         """Where an output that is always replaced as a whole lies now."""
-        return f"{self.path}/{self._published_state()['folders'][0]}"
+        return self.current()[0]
+
+    def current(self) -> tuple[str, dict[str, Any]]:
+        """The `folder` and the `notes` of one and the same commit."""
+        state = self._published_state()
+        return f"{self.path}/{state['folders'][0]}", state["notes"]
 
     def publish(self, write: Callable[[str], None], **details: Any) -> None:
         """Replace the output with whatever `write` puts into the folder that it is given."""

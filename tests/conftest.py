@@ -1,8 +1,10 @@
+import dataclasses
 import os
 from pathlib import Path
 
 import pytest
 
+from riskloom.plans import stages
 from riskloom.session import build_session
 from riskloom.sources.schemas import SCHEMAS
 from tests.awkward import awkward_tables
@@ -57,6 +59,12 @@ def like_a_cluster(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def brief_boosting(monkeypatch):
+    """For tests of the flow, in which the quality of the model plays no part."""
+    monkeypatch.setitem(stages.MODELS, "boosted", dataclasses.replace(stages.MODELS["boosted"], rounds=2))
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
     """About 100 users."""

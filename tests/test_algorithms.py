@@ -1,6 +1,7 @@
 """The distributed fits and explanations against brute force on one machine."""
 
 import dataclasses
+import tracemalloc
 from itertools import combinations
 from math import factorial, prod
 
@@ -10,6 +11,7 @@ import pytest
 
 from riskloom.domain import HIGH, InputError
 from riskloom.ml import boosting
+from riskloom.ml.arrays import UNSEEN
 from riskloom.ml.boosting import BoostingSettings, fit_boosted
 from riskloom.ml.isolation import fit_isolation_forest
 from riskloom.ml.linear import fit_logistic
@@ -26,13 +28,23 @@ def problem() -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([values, values[:, 0], np.zeros(400), np.arange(400) == 7]), class_ids
 
 
-def training_rows(spark, values: np.ndarray, class_ids=None):
+def training_rows(spark, values: np.ndarray, class_ids=None, categories=None):
+    held = pa.array([[]] * len(values) if categories is None else categories.tolist(), pa.list_(pa.int32()))
     class_ids = np.zeros(len(values)) if class_ids is None else class_ids
     users = [f"{number:04d}" for number in range(len(values))]
-    columns = {"user_id": users, "class_id": class_ids.astype("int32"), "inputs": list(values)}
+    columns = {"user_id": users, "class_id": class_ids.astype("int32"), "inputs": list(values), "categories": held}
     return spark.createDataFrame(pa.table(columns))
 
 
+def with_categories(problem, spellings: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two text columns as positions, and all inputs spelt out. The very last spelling marks many high users."""
+    (values, class_ids), random = problem, np.random.default_rng(2)
+    many = np.where((class_ids == HIGH) & (random.random(400) < 0.8), spellings, random.integers(0, spellings, 400))
+    categories = np.column_stack([random.choice([UNSEEN, 6, 7, 8], 400), 9 + many])
+    one_hot = (categories[:, :, None] == np.arange(6, 10 + spellings)).any(axis=1)
+    return categories, np.column_stack([values, one_hot])
+
+
 def evaluated(rows, column) -> np.ndarray:
     return np.array([value for _, value in sorted(rows.select("user_id", column).collect())])
 
@@ -42,23 +54,41 @@ def softmax(margins: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def assert_logistic_optimum(model, values: np.ndarray, class_ids: np.ndarray) -> None:
+    weights = (len(values) / 3 / np.bincount(class_ids))[class_ids]
+    errors = (softmax(values @ model.coefficients.T + model.intercepts) - np.eye(3)[class_ids]) * weights[:, None]
+    assert errors.sum(axis=0) == pytest.approx(0, abs=1e-6)
+    assert np.abs(errors.T @ values + model.coefficients).max() <= 1e-6
+
+
 @pytest.mark.parametrize("rare_flags", [0, 700])
 def test_the_logistic_fit_is_the_optimum_of_its_stated_loss_at_any_width(spark, problem, rare_flags):
     values, class_ids = np.column_stack([problem[0], np.eye(400, rare_flags)]), problem[1]
-    rows = training_rows(spark, values, class_ids)
-    model = fit_logistic(rows, values.shape[1], 3)
-    weights = (len(values) / 3 / np.bincount(class_ids))[class_ids]
-    errors = (softmax(evaluated(rows, model.margins())) - np.eye(3)[class_ids]) * weights[:, None]
-    assert errors.sum(axis=0) == pytest.approx(0, abs=1e-6)
-    assert errors.T @ values + model.coefficients == pytest.approx(0, abs=1e-6)
+    model = fit_logistic(training_rows(spark, values, class_ids), values.shape[1], 3)
+    assert_logistic_optimum(model, values, class_ids)
+
+
+def test_the_logistic_fit_takes_any_number_of_categories_in_linear_memory(spark, problem):
+    categories, spelt_out = with_categories(problem, 50_000)
+    rows = training_rows(spark, *problem, categories)
+    tracemalloc.start()
+    try:
+        model = fit_logistic(rows, spelt_out.shape[1], 3)
+        # The Hessian alone would take 180 GB.
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+    assert_logistic_optimum(model, spelt_out, problem[1])
+    assert model.coefficients[HIGH].argmax() == spelt_out.shape[1] - 1
 
 
 @pytest.mark.parametrize("seen", [[0, 2], [1]])
 def test_a_class_that_training_lacks_is_never_predicted(spark, problem, seen):
     values, class_ids = (array[np.isin(problem[1], seen)] for array in problem)
     rows = training_rows(spark, values, class_ids)
-    for model in (fit_logistic(rows, 6, 3), fit_boosted(rows, 6, BoostingSettings(2, 0.3, 1.0, depth=2))):
-        assert softmax(evaluated(rows, model.margins()))[:, seen].sum(axis=1) == pytest.approx(1)
+    linear, trees = fit_logistic(rows, 6, 3), fit_boosted(rows, 6, BoostingSettings(2, 0.3, 1.0, depth=2))
+    for margins in (values @ linear.coefficients.T + linear.intercepts, evaluated(rows, trees.margins())):
+        assert softmax(margins)[:, seen].sum(axis=1) == pytest.approx(1)
 
 
 def test_fits_refuse_an_empty_table(spark, problem):
@@ -77,7 +107,8 @@ def boosted_by_exhaustive_search(values: np.ndarray, class_ids: np.ndarray, sett
         sides = [pair for pair in sides if min(hessians[side].sum() for side in pair) >= settings.min_child_weight]
         gains = [sum(worth(gradients[side], hessians[side]) for side in pair) for pair in sides]
         if gains and max(gains) > worth(gradients[members], hessians[members]) + 1e-6:
-            return sum(grown(side, gradients, hessians, depth - 1) for side in sides[np.argmax(gains)])
+            # Of splits that tie the first wins, not the one that rounding favours.
+            return sum(grown(side, gradients, hessians, depth - 1) for side in sides[np.round(gains, 9).argmax()])
         return members * -gradients[members].sum() / (hessians[members].sum() + settings.l2_penalty)
 
     margins = np.zeros((len(values), 3))
@@ -96,6 +127,35 @@ def test_boosting_matches_an_exhaustive_search(spark, problem, rounds, depth):
     assert scores == pytest.approx(softmax(boosted_by_exhaustive_search(*problem, settings)), abs=1e-6)
 
 
+def test_boosting_on_sparse_categories_matches_an_exhaustive_search_of_one_hot_columns(spark, problem):
+    settings = BoostingSettings(3, 0.3, 1.5, depth=3, min_child_weight=3, balanced=True)
+    categories, spelt_out = with_categories(problem, 400)
+    rows = training_rows(spark, *problem, categories)
+    model = fit_boosted(rows, spelt_out.shape[1], settings)
+    margins = evaluated(rows, model.margins())
+    expected = boosted_by_exhaustive_search(spelt_out, problem[1], settings)
+    assert softmax(margins) == pytest.approx(softmax(expected), abs=1e-6) and 409 in model.inputs
+    pushes = evaluated(rows, model.contributions(HIGH))
+    assert model.base_value(HIGH) + pushes.sum(axis=1) == pytest.approx(margins[:, HIGH])
+
+
+def test_bins_go_by_rank_so_an_extreme_value_moves_no_other_cut(spark, like_a_cluster):
+    amounts = np.append(np.zeros(2_000), np.sort(np.random.default_rng(3).lognormal(4, 1, 2_000).round(2)))
+    few = np.minimum(np.arange(4_000), 200)
+
+    def cuts_in_money(largest: float) -> np.ndarray:
+        given = np.append(amounts[:-1], largest)
+        rows = training_rows(spark, np.column_stack([(given - given.mean()) / given.std(), few]))
+        cuts, between_few = boosting.cut_points(rows, len(given))
+        assert list(between_few) == list(np.arange(200) + 0.5)
+        return cuts * given.std() + given.mean()
+
+    usual = cuts_in_money(amounts[-1])
+    assert cuts_in_money(999_999_999) == pytest.approx(usual, abs=1e-6) and np.abs(usual - 50).min() < 1
+    users = np.bincount(np.searchsorted(usual, amounts))
+    assert len(usual) > 250 and users[0] >= 2_000 and users[1:].max() <= 10
+
+
 def test_every_round_adds_one_tree_per_class_on_fresh_samples(spark, problem):
     leaves = fit_boosted(training_rows(spark, *problem), 6, dataclasses.replace(boosting.MAIN_MODEL, rounds=5)).leaves
     leftmost = [leaf for leaf in leaves if leaf.splits and all(split.goes_left for split in leaf.splits)]
@@ -156,6 +216,14 @@ def test_isolation_scores_follow_the_trees_and_single_out_the_extreme_user(spark
     assert scores == pytest.approx(2 ** (-lengths / 10.2448), rel=1e-5) and scores.argmax() == 0
 
 
+def test_the_forest_on_sparse_categories_is_the_one_on_one_hot_columns(spark, problem):
+    categories, spelt_out = with_categories(problem, 300)
+    sparse, dense = training_rows(spark, *problem, categories), training_rows(spark, spelt_out)
+    forest = fit_isolation_forest(sparse, trees=10)
+    assert forest == fit_isolation_forest(dense, trees=10)
+    assert list(evaluated(sparse, forest.isolation_score())) == list(evaluated(dense, forest.isolation_score()))
+
+
 @pytest.mark.parametrize("users", [1, 2, 30])
 def test_identical_users_are_not_unusual(spark, users):
     rows = training_rows(spark, np.ones((users, 2)))

@@ -116,7 +116,17 @@ def test_results_do_not_depend_on_who_counts_as_hot(spark, awkward, monkeypatch,
 
 
 @pytest.mark.parametrize(
-    "name", ["upsert_sessions", "intervention_effect", "score_drift", "analyst_workload", "confusion_matrix"]
+    "name",
+    [
+        "upsert_sessions",
+        "intervention_effect",
+        "score_drift",
+        "analyst_workload",
+        "confusion_matrix",
+        "preprocess_transform",
+        "score_saved_linear",
+        "linear_attributions",
+    ],
 )
 def test_results_do_not_depend_on_what_fits_a_broadcast(spark, awkward, monkeypatch, name):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)

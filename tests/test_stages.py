@@ -1,11 +1,8 @@
-import dataclasses
-
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.domain import CLASS_SCORES, HIGH, LABELS, InputError
-from riskloom.ml.boosting import MAIN_MODEL
-from riskloom.ml.models import AnomalyDetector, Classifier
+from riskloom.domain import CLASS_SCORES, LABELS, InputError
+from riskloom.ml.models import TrainedModel
 from riskloom.ml.split import with_split
 from riskloom.operators.scores import LIVE_MODEL_SETTING
 from riskloom.plans import stages
@@ -29,12 +26,6 @@ def finished(spark, medium, tmp_path_factory):
     return risk_monitoring_run(spark, medium, outputs.folder).toArrow().to_pandas(), outputs
 
 
-@pytest.fixture
-def brief_boosting(monkeypatch):
-    """For tests of the flow, in which the quality of the model plays no part."""
-    monkeypatch.setitem(stages.MODELS, "boosted", dataclasses.replace(MAIN_MODEL, rounds=2))
-
-
 def test_the_whole_run_gives_every_user_an_action_and_alerts_a_place(finished):
     users, _ = finished
     assert len(users) == users.user_id.nunique() == 1_001 and macro_f1(users) >= 0.7
@@ -65,13 +56,12 @@ def test_training_reports_its_choice(finished):
 def test_the_saved_models_reproduce_the_predictions_and_explain_their_margins(finished):
     _, outputs = finished
     features, columns = outputs.table("features").read(), ["user_id", *CLASS_SCORES, "anomaly_score"]
-    classifier = Classifier.from_json(outputs.model("risk").read())
-    scored = AnomalyDetector.from_json(outputs.model("anomaly").read()).score(classifier.score(features))
+    model = TrainedModel.load(outputs.model("risk"))
+    scored = model.score(features)
     assert_same_rows(scored.select(columns), outputs.table("predictions").read().select(columns), tolerance=0)
 
-    margins = classifier.preprocessor.transform(features).withColumn("margin", classifier.model.margins()[HIGH])
-    pushes = classifier.attributions(features).groupBy("user_id").agg(F.sum("contribution").alias("pushes"))
-    assert margins.join(pushes, "user_id").selectExpr("stddev(margin - pushes)").first()[0] < 1e-9
+    pushes = outputs.table("attribution_log").read().groupBy("user_id").agg(F.sum("contribution").alias("pushes"))
+    assert scored.join(pushes, "user_id").selectExpr("stddev(margin_high - pushes)").first()[0] < 1e-9
 
 
 def test_a_run_feeds_the_jobs_that_read_the_logs(spark, medium, finished, configure):

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.domain import CLASS_SCORES, LABELS, InputError
-from riskloom.ml.models import AnomalyDetector, Classifier, VerdictModel
-from riskloom.ml.preprocess import MODEL_CATEGORIES, MODEL_INPUTS, Preprocessor
+from riskloom.ml.arrays import UNSEEN
+from riskloom.ml.models import TrainedModel, with_upheld_probability
+from riskloom.ml.preprocess import MODEL_INPUTS, Preprocessor
 from riskloom.ml.saved import SavedLinear, SavedTrees
 from riskloom.ml.split import with_split
+from riskloom.operators import sizing
 from riskloom.operators.features import user_features
 from riskloom.plans.training import jobs
 from riskloom.sources.outputs import Outputs
@@ -50,26 +52,39 @@ def test_preprocessing_fills_gaps_and_ignores_unseen_categories(spark):
     columns = "amount double, same int, unknown double, colour string, nothing string"
     fitted_on = [(-1.0, 7, None, "b", None), (1.0, 7, None, "a", None), (None, 7, None, None, None)]
     preprocessor = Preprocessor.fit(rows := spark.createDataFrame(fitted_on, columns), rows.columns)
-    assert preprocessor.names == ["amount", "same", "unknown", "colour_a", "colour_b"]
+    names = ["amount", "same", "unknown", "colour_a", "colour_b"]
+    assert rows_of(preprocessor.table, "input", "feature") == list(enumerate(names))
     newcomers = spark.createDataFrame([(None, 9, 1.0, None, "x"), (3.0, None, None, "c", None)], columns)
-    assert rows_of(preprocessor.transform(newcomers), "inputs") == [([0, 0, 0, 1, 0],), ([3, 0, 0, 0, 0],)]
+    transformed = rows_of(preprocessor.transform(newcomers), "inputs", "categories", "colour")
+    assert transformed == [([0, 0, 0], [3], None), ([3, 0, 0], [UNSEEN], "c")]
+    listed = rows_of(preprocessor.named_values(newcomers, ["nothing"]), "nothing", "feature", "value")
+    assert len(listed) == 10 and [row for row in listed if row[2]] == [(None, "amount", 3), ("x", "colour_a", 1)]
 
 
-def test_stray_spellings_cannot_widen_a_model_without_bound(spark):
-    rows = spark.range(30_000).selectExpr("id % 2 AS amount", "if(id < 5, 'usual', string(id)) AS colour")
+def test_a_later_gap_takes_the_median_even_if_training_had_none(spark):
+    preprocessor = Preprocessor.fit(spark.createDataFrame([(1,), (2,), (99,)], "amount int"), ["amount"])
+    gap = spark.createDataFrame([(None,)], "amount int")
+    assert rows_of(preprocessor.transform(gap, scaled=False), "inputs", "categories") == [([2], [])]
+
+
+@pytest.mark.parametrize("broadcast_rows", [sizing.MAX_BROADCAST_ROWS, 100])
+def test_every_one_of_thousands_of_spellings_is_an_input(spark, like_a_cluster, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", broadcast_rows)
+    rows = spark.range(45_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 'usual', string(id)) AS colour")
     preprocessor = Preprocessor.fit(rows, rows.columns)
-    assert len(preprocessor.names) == 1 + MODEL_CATEGORIES and preprocessor.names[-1] == "colour_usual"
-    newcomer = spark.createDataFrame([(None, "9999")], "amount long, colour string")
-    assert not any(preprocessor.transform(newcomer).first().inputs)
+    assert preprocessor.names_at([1, preprocessor.width - 1]) == {1: "colour_usual", 30_001: "colour_9998"}
+    transformed = preprocessor.transform(rows)
+    found = transformed.selectExpr("colour", "categories[0] AS input", "spark_partition_id() AS task").toPandas()
+    assert dict(zip(found.input, found.colour)) == dict(rows_of(preprocessor.table.dropna(), "input", "category"))
+    assert len(found) == 45_000 and found.task.value_counts(normalize=True).max() < 0.2
 
 
 def test_saved_preprocessing_reproduces_the_inputs(spark, awkward, tmp_path):
     jobs.preprocess_stats(spark, awkward, str(tmp_path))
     saved = (Outputs(spark, str(tmp_path)).table(f"preprocessing/{kind}").read() for kind in ("numeric", "categories"))
     preprocessor = Preprocessor.from_statistics(*saved)
-    user = preprocessor.transform(features_in(spark, awkward)).first()
-    expected = by_definition("preprocess_transform", awkward).to_pandas().query("user_id == @user.user_id")
-    assert dict(zip(preprocessor.names, user.inputs)) == pytest.approx(dict(zip(expected.feature, expected.value)))
+    values = preprocessor.named_values(features_in(spark, awkward), ["user_id"])
+    assert_same_rows(values, by_definition("preprocess_transform", awkward).drop_columns("label_id"))
 
 
 def test_models_name_the_columns_that_they_miss(spark, awkward):
@@ -101,7 +116,7 @@ def test_held_out_quality_and_reload(spark, large, tmp_path, job, name, least_f1
     written = outputs.report("model_comparison").read().first()
     assert written.cases == len(held_out)
     assert (written.macro_f1, written.recall_high) == pytest.approx((macro_f1(held_out), recall))
-    reloaded = Classifier.from_json(outputs.model("risk").read()).score(features_in(spark, large))
+    reloaded = TrainedModel.load(outputs.model("risk")).classifier.score(features_in(spark, large))
     assert_same_rows(reloaded.select("user_id", *CLASS_SCORES), result.select("user_id", *CLASS_SCORES), tolerance=0)
 
 
@@ -125,7 +140,7 @@ def test_anomalies_are_few_and_extreme(spark, medium, tmp_path):
     distance = (((numbers - numbers.mean()) / numbers.std()) ** 2).sum(axis=1)
     assert (distance[scores.query("anomaly_flag == 1").index] >= distance.quantile(0.8)).mean() >= 0.8
 
-    reloaded = AnomalyDetector.from_json(Outputs(spark, str(tmp_path)).model("anomaly").read())
+    reloaded = TrainedModel.load(Outputs(spark, str(tmp_path)).model("anomaly")).detector
     expected = result.drop("split")
     assert_same_rows(reloaded.score(features_in(spark, medium)).select(expected.columns), expected, tolerance=0)
 
@@ -155,7 +170,8 @@ def test_verdicts_can_be_learnt_from_behaviour(spark, large, tmp_path):
     area = (np.sign(upheld[:, None] - dismissed).mean() + 1) / 2
     outputs = Outputs(spark, str(tmp_path))
     assert area >= 0.7 and outputs.document("review_feedback_metrics").read()["roc_auc"] == pytest.approx(area)
-    reloaded = VerdictModel.from_json(outputs.model("review_feedback").read()).score(features_in(spark, large))
+    saved = TrainedModel.load(outputs.model("review_feedback")).classifier
+    reloaded = with_upheld_probability(features_in(spark, large), saved)
     assert_same_rows(*(rows.select("user_id", "upheld_probability") for rows in (reloaded, result)), tolerance=0)
 
 
@@ -165,9 +181,3 @@ def test_verdicts_of_one_kind_give_a_constant(spark, tmp_path, outcome, probabil
     reviews = [review | {"outcome": outcome} for review in tables["alert_reviews"]]
     result = jobs.review_feedback_model(spark, write_tables(tmp_path, **tables | {"alert_reviews": reviews}))
     assert rows_of(result, "upheld_probability") == [(probability,)] * len(tables["user_accounts"])
-
-
-def test_listing_every_category_refuses_free_text(spark, small, monkeypatch):
-    monkeypatch.setattr("riskloom.ml.preprocess.MAX_CATEGORIES", 3)
-    with pytest.raises(InputError, match="More than 3 categories"):
-        jobs.preprocess_transform(spark, small)
