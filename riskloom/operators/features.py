@@ -48,18 +48,29 @@ _SUMMARY_MEANS = (
 
 
 def user_features(
-    accounts: DataFrame, sessions: DataFrame, audit: DataFrame | None = None, cutoff: datetime | None = None
+    accounts: DataFrame,
+    sessions: DataFrame,
+    audit: DataFrame | None = None,
+    cutoff: datetime | None = None,
+    summaries: DataFrame | None = None,
 ) -> DataFrame:
-    """The feature table at `cutoff`, by default the newest session start. Later sessions are ignored."""
+    """The feature table at `cutoff`, by default the newest session start. Later sessions are ignored.
+
+    With the `summaries` of expired sessions, it is the same as if those were still there.
+    """
     cutoff = cutoff or windows.latest_start(sessions)
-    return features_from_state(feature_state(accounts, sessions, audit, cutoff), cutoff)
+    return features_from_state(feature_state(accounts, sessions, audit, cutoff, summaries), cutoff)
 
 
 def feature_state(
-    accounts: DataFrame, sessions: DataFrame, audit: DataFrame | None, cutoff: datetime | None
+    accounts: DataFrame,
+    sessions: DataFrame,
+    audit: DataFrame | None,
+    cutoff: datetime | None,
+    summaries: DataFrame | None = None,
 ) -> DataFrame:
     """The features with `last_session_start` in place of recency. Such a row stays true while its windows do."""
-    return _derive(windows.with_all_measures(_users(accounts, audit), sessions, cutoff))
+    return _derive(windows.with_all_measures(_users(accounts, audit), sessions, cutoff, summaries=summaries))
 
 
 def features_from_state(state: DataFrame, cutoff: datetime | None) -> DataFrame:
@@ -75,10 +86,16 @@ def changed_accounts(accounts: DataFrame, audit: DataFrame | None, state: DataFr
 
 
 def user_behaviour(
-    accounts: DataFrame, sessions: DataFrame, audit: DataFrame | None = None, cutoff: datetime | None = None
+    accounts: DataFrame,
+    sessions: DataFrame,
+    audit: DataFrame | None = None,
+    cutoff: datetime | None = None,
+    summaries: DataFrame | None = None,
 ) -> DataFrame:
     """The features except recency and the distinct counts: cheaper, and enough for everything but the models."""
     cutoff = cutoff or windows.latest_start(sessions)
+    if summaries is not None:
+        return feature_state(accounts, sessions, audit, cutoff, summaries)
     wanted = {name: span for name, span in WINDOWS.items() if name != "14d"}
     return _derive(windows.with_totals(_users(accounts, audit), sessions, cutoff, wanted))
 
@@ -88,12 +105,12 @@ def rule_labels(
 ) -> DataFrame:
     """The rule's inputs, flags, score and label for every account, from the last 97 days alone."""
     cutoff = cutoff or windows.latest_start(sessions)
-    return rule_labels_of_bands(accounts, windows.band_totals(sessions, cutoff, RULE_WINDOWS.values()), audit)
+    return with_rule(windows.with_totals(_users(accounts, audit), sessions, cutoff, RULE_WINDOWS))
 
 
-def rule_labels_of_bands(accounts: DataFrame, bands: DataFrame, audit: DataFrame | None) -> DataFrame:
-    """`rule_labels` from the band totals of `RULE_WINDOWS`."""
-    return apply_rule(_with_weekly_ratios(windows.with_totals_of_bands(_users(accounts, audit), bands, RULE_WINDOWS)))
+def with_rule(measured: DataFrame) -> DataFrame:
+    """Add the weekly ratios and the rule's verdict to the measures of `RULE_WINDOWS`. Works on streams too."""
+    return apply_rule(_with_weekly_ratios(measured))
 
 
 def weekly_labels(
@@ -105,7 +122,7 @@ def weekly_labels(
     cutoff = cutoff or windows.latest_start(sessions)
     users = _users(accounts, audit).select("user_id", "cancelled_limit_recently")
     totals = windows.totals_by_shift(users, sessions, cutoff, RULE_WINDOWS, range(0, 7 * weeks, 7))
-    labelled = apply_rule(_with_weekly_ratios(totals)).selectExpr(
+    labelled = with_rule(totals).selectExpr(
         "user_id",
         f"{timestamp_sql(cutoff)} - make_dt_interval(shift) AS cutoff",
         "sessions_7d",
@@ -116,9 +133,11 @@ def weekly_labels(
     return labelled.where("cutoff IS NOT NULL")
 
 
-def recency(accounts: DataFrame, sessions: DataFrame) -> DataFrame:
+def recency(accounts: DataFrame, sessions: DataFrame, summaries: DataFrame | None = None) -> DataFrame:
     """When each user last played, and how long before the newest session of anyone."""
     cutoff = windows.latest_start(sessions)
+    if summaries is not None:
+        sessions = sessions.select("user_id", "session_start").union(summaries.select("user_id", "last_start"))
     last = sessions.groupBy("user_id").agg(F.max("session_start").alias("last_session_start"))
     return accounts.join(last, "user_id", "left").select(
         "user_id",

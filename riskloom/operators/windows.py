@@ -122,8 +122,8 @@ def condensed(sessions: DataFrame, by: str = "session_date") -> DataFrame:
     Such rows can stand in for the sessions in all window measures, as long as no edge of a window cuts through one.
     """
     placed = sessions.where("user_id IS NOT NULL AND session_start IS NOT NULL")
-    totals = _totals(placed, ["user_id", "product_type", "channel", by]).drop(by)
-    return totals.selectExpr("*", "last_start AS session_start", "date(last_start) AS session_date")
+    summed = totals(placed, ["user_id", "product_type", "channel", by]).drop(by)
+    return summed.selectExpr("*", "last_start AS session_start", "date(last_start) AS session_date")
 
 
 def recent(sessions: DataFrame, end: datetime | None, days: int) -> DataFrame:
@@ -141,24 +141,26 @@ def with_totals(
     users: DataFrame, sessions: DataFrame, cutoff: datetime | None, windows: Mapping[str, Span]
 ) -> DataFrame:
     """Add `last_session_start` and, as `MEASURE_WINDOW`, the eleven measures that need no distinct count."""
-    return with_totals_of_bands(users, band_totals(sessions, cutoff, windows.values()), windows)
+    return _attach(users, _roll_up(_by_user(band_totals(sessions, cutoff, windows.values())), total_measures(windows)))
 
 
 def band_totals(sessions: DataFrame, cutoff: datetime | None, spans: Iterable[Span], *keys: str) -> DataFrame:
     """The totals of the sessions per user, band and any further `keys`."""
-    return _totals(_banded(sessions, cutoff, spans), ["user_id", "band", *keys])
-
-
-def with_totals_of_bands(users: DataFrame, bands: DataFrame, windows: Mapping[str, Span]) -> DataFrame:
-    """`with_totals` from the result of `band_totals`."""
-    return _attach(users, _roll_up(_by_user(bands), _total_measures(windows)))
+    return totals(_banded(sessions, cutoff, spans), ["user_id", "band", *keys])
 
 
 def with_all_measures(
-    users: DataFrame, sessions: DataFrame, cutoff: datetime | None, windows: Mapping[str, Span] = WINDOWS
+    users: DataFrame,
+    sessions: DataFrame,
+    cutoff: datetime | None,
+    windows: Mapping[str, Span] = WINDOWS,
+    summaries: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `last_session_start` and all fourteen measures as `MEASURE_WINDOW`. Idle users get zeros."""
-    return _attach(users, _all_measures(_banded(sessions, cutoff, windows.values()), cutoff, windows))
+    """Add `last_session_start` and all fourteen measures as `MEASURE_WINDOW`. Idle users get zeros.
+
+    `summaries` stand in for expired sessions, which must be older than every edge of the windows.
+    """
+    return _attach(users, _all_measures(_banded(sessions, cutoff, windows.values()), cutoff, windows, summaries))
 
 
 def totals_by_shift(
@@ -171,7 +173,7 @@ def totals_by_shift(
         .withColumn("shift", F.explode(constant(list(shifts), "array<int>")))
         .withColumn("band", F.expr("band - shift"))
         .groupBy(*users.columns, "shift")
-        .agg(*(F.expr(f"coalesce({sql}, 0) AS {name}") for name, sql in _total_measures(windows).items()))
+        .agg(*(F.expr(f"coalesce({sql}, 0) AS {name}") for name, sql in total_measures(windows).items()))
     )
 
 
@@ -212,21 +214,23 @@ def _banded(sessions: DataFrame, cutoff: datetime | None, spans: Iterable[Span])
     return sessions.selectExpr("*", f"CASE {branches} END AS band")
 
 
-def _totals(rows: DataFrame, keys: Sequence[str], more: Sequence[Column] = ()) -> DataFrame:
+def totals(rows: DataFrame, keys: Sequence[str], more: Sequence[Column] = ()) -> DataFrame:
     """The totals of sessions, or of their `condensed` rows, per key."""
     if "plays" in rows.columns:
-        totals = {name: f"{'sum' if name in ADDITIVE_TOTALS else 'max'}({name})" for name in _BAND_TOTALS}
+        wanted = {name: f"{'sum' if name in ADDITIVE_TOTALS else 'max'}({name})" for name in _BAND_TOTALS}
     else:
         money = ("amount_wagered", "net_loss", "avg_bet_amount", "deposit_amount")
-        totals, rows = _BAND_TOTALS, rows.withColumns({name: cents(name) for name in money})
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()), *more)
+        wanted, rows = _BAND_TOTALS, rows.withColumns({name: cents(name) for name in money})
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in wanted.items()), *more)
 
 
-def _all_measures(banded: DataFrame, cutoff: datetime | None, windows: Mapping[str, Span]) -> DataFrame:
+def _all_measures(
+    banded: DataFrame, cutoff: datetime | None, windows: Mapping[str, Span], summaries: DataFrame | None = None
+) -> DataFrame:
     days_ago = f"datediff(date({timestamp_sql(cutoff)}), date(session_start))"
     keys = {"day_block": f"{days_ago} DIV {_MASK_BITS}"}
     masks = {"day_mask": f"shiftleft(1L, {days_ago} % {_MASK_BITS})"}
-    measures = _total_measures(windows) | _active_days(windows)
+    measures = total_measures(windows) | _active_days(windows)
     seen_in = []
     for measure, (column, usual) in _SWITCHES.items():
         bits = " ".join(f"WHEN '{value}' THEN {2**place}L" for place, value in enumerate(usual))
@@ -235,15 +239,31 @@ def _all_measures(banded: DataFrame, cutoff: datetime | None, windows: Mapping[s
         seen_in.append(f"lag(band) OVER (PARTITION BY user_id, stray_{column} ORDER BY band) AS {column}_seen_in")
         measures |= {f"{measure}_{name}": _switches(column, span) for name, span in windows.items()}
 
-    keyed = banded.withColumns({name: F.expr(sql) for name, sql in keys.items()})
-    united = [F.expr(f"bit_or({sql}) AS {name}") for name, sql in masks.items()]
-    bands = _totals(keyed, ["user_id", "band", *keys], united)
+    def by_band(rows: DataFrame, *more: Column) -> DataFrame:
+        keyed = rows.withColumns({name: F.expr(sql) for name, sql in keys.items()})
+        united = [F.expr(f"bit_or({sql}) AS {name}") for name, sql in masks.items()]
+        return totals(keyed, ["user_id", "band", *keys], [*united, *more])
+
+    bands = by_band(banded)
+    if summaries is not None:
+        oldest = _one_row_per_kind(summaries).withColumn("band", F.lit(edges(windows.values())[-1]))
+        bands = bands.unionByName(by_band(oldest, F.expr("sum(active_days) AS counted_days")), allowMissingColumns=True)
+        for name, span in windows.items():
+            measures[f"active_days_{name}"] += f" + coalesce(sum({_within(span, 'counted_days')}), 0)"
     # The rows that stray spellings add to a band must not count a date again.
     before = "PARTITION BY user_id, band, day_block ORDER BY day_mask ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     new_days = f"day_mask & ~coalesce(bit_or(day_mask) OVER ({before}), 0) AS day_mask"
     return _roll_up(_by_user(bands).selectExpr("* EXCEPT (day_mask)", new_days, *seen_in), measures)
 
 
+def _one_row_per_kind(summaries: DataFrame) -> DataFrame:
+    """Summaries in the shape of `condensed` rows without a start. A user's first row carries their totals."""
+    once = (f"if(place = 0, {name}, NULL) AS {name}" for name in (*_BAND_TOTALS, "active_days"))
+    named = "get(products, place) AS product_type", "get(channels, place) AS channel"
+    places = summaries.selectExpr("*", "explode(sequence(0, greatest(size(products), size(channels), 1) - 1)) AS place")
+    return places.selectExpr("user_id", *named, f"{timestamp_sql(None)} AS session_start", *once)
+
+
 def _by_user(bands: DataFrame) -> DataFrame:
     """A user's few bands are narrower than partial rows of all measures, so they are shuffled first."""
     return bands.repartition("user_id")
@@ -265,7 +285,7 @@ def _within(span: Span, value: str, condition: str = "true") -> str:
     return f"if({span.covers_band()} AND {condition}, {value}, NULL)"
 
 
-def _total_measures(windows: Mapping[str, Span]) -> dict[str, str]:
+def total_measures(windows: Mapping[str, Span]) -> dict[str, str]:
     return {
         f"{measure}_{name}": sql.format_map({total: _within(span, total) for total in _BAND_TOTALS})
         for name, span in windows.items()

@@ -130,11 +130,12 @@ def user_review_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_profile(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
     """The profile page as captioned lines of text, for one user or for all: verdict, drivers and behaviour."""
     inputs = Inputs(spark, data_dir)
-    tables = [*inputs.raw(), inputs["attribution_log"], _assigned(inputs)]
+    tables = [inputs["user_accounts"], inputs.optional("audit_profiles"), inputs["attribution_log"], _assigned(inputs)]
     if user_id is not None:
         tables = [table.where(F.col("user_id") == user_id) for table in tables]
-    *raw, attributions, assigned = tables
-    behaviour = features.user_behaviour(*raw, cutoff=latest_start(inputs["play_sessions"]))
+    accounts, audit, attributions, assigned = tables
+    sessions, cutoff = _sessions_of(inputs, user_id), latest_start(inputs["play_sessions"])
+    behaviour = features.user_behaviour(accounts, sessions, audit, cutoff, inputs.expired_sessions())
     return profiles.page_lines(assigned, drivers.labelled_drivers(attributions, inputs["driver_phrases"]), behaviour)
 
 
@@ -150,7 +151,7 @@ def user_case_file(spark: SparkSession, data_dir: str, user_id: str | None = Non
         "user_id", "predicted_risk_label", "risk_score_high", "action_detail", "human_review_required"
     )
     account = inputs["user_accounts"].where(is_user).select("user_id", "channel_preference")
-    history = profiles.session_history(inputs["play_sessions"], user_id)
+    history = profiles.session_history(inputs.of_user("play_sessions", user_id), user_id)
     return history.join(F.broadcast(verdict), "user_id", "left").join(F.broadcast(account), "user_id", "left")
 
 
@@ -212,8 +213,7 @@ def _report_or_empty(run: Outputs, name: str) -> DataFrame:
 
 
 def _sessions_of(inputs: Inputs, user_id: str | None) -> DataFrame:
-    sessions = inputs["play_sessions"]
-    return sessions if user_id is None else sessions.where(F.col("user_id") == user_id)
+    return inputs["play_sessions"] if user_id is None else inputs.of_user("play_sessions", user_id)
 
 
 def _assigned(inputs: Inputs) -> DataFrame:

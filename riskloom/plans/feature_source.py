@@ -14,8 +14,10 @@ from riskloom.sources.tables import Inputs, require_nothing_missing
 
 def features_of(inputs: Inputs, build: Callable[..., DataFrame] = user_features) -> DataFrame:
     """The stored `features`; without them, what `build` makes of the raw tables."""
-    stored = inputs.published("features")
-    return read_features(stored) if stored else build(*inputs.raw())
+    if stored := inputs.published("features"):
+        return read_features(stored)
+    summaries = inputs.expired_sessions()
+    return build(*inputs.raw()) if summaries is None else user_features(*inputs.raw(), summaries=summaries)
 
 
 def feature_inputs(inputs: Inputs) -> tuple[str, ...]:

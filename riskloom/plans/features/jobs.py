@@ -20,8 +20,10 @@ def build_user_features(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def window_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fourteen measures for every user in three trailing and two historical windows."""
-    accounts, sessions, _ = Inputs(spark, data_dir).raw()
-    measured = windows.with_all_measures(accounts.select("user_id"), sessions, windows.latest_start(sessions))
+    inputs = Inputs(spark, data_dir)
+    users, sessions = inputs["user_accounts"].select("user_id"), inputs["play_sessions"]
+    cutoff = windows.latest_start(sessions)
+    measured = windows.with_all_measures(users, sessions, cutoff, summaries=inputs.expired_sessions())
     return windows.one_row_per_window(measured)
 
 
@@ -33,19 +35,21 @@ def window_measures_as_of(spark: SparkSession, data_dir: str, moment: str = "202
 
 def user_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since each user last played; 999 for those who never did."""
-    accounts, sessions, _ = Inputs(spark, data_dir).raw()
-    return features.recency(accounts, sessions)
+    inputs = Inputs(spark, data_dir)
+    return features.recency(inputs["user_accounts"], inputs["play_sessions"], inputs.expired_sessions())
 
 
 def change_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's last week against their own history, in frequency, stake, deposits and losses."""
-    accounts, sessions, _ = Inputs(spark, data_dir).raw()
-    return features.user_behaviour(accounts, sessions).select("user_id", *features.RATIOS)
+    inputs = Inputs(spark, data_dir)
+    behaviour = features.user_behaviour(*inputs.raw()[:2], summaries=inputs.expired_sessions())
+    return behaviour.select("user_id", *features.RATIOS)
 
 
 def protection_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each user has a limit, excluded themselves, cooled off or recently cancelled a limit."""
-    behaviour = features.user_behaviour(*Inputs(spark, data_dir).raw())
+    inputs = Inputs(spark, data_dir)
+    behaviour = features.user_behaviour(*inputs.raw(), summaries=inputs.expired_sessions())
     return behaviour.select("user_id", "limit_configured", *features.PROTECTION_FLAGS)
 
 

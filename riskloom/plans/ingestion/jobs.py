@@ -2,17 +2,20 @@
 
 import logging
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.domain import InputError
-from riskloom.operators import feed, privacy, quality
-from riskloom.plans.ingestion.stores import FeatureStore, merge_sessions
+from riskloom.operators import features, feed, privacy, quality, retention
+from riskloom.operators.windows import MEASURES
+from riskloom.plans.ingestion.stores import FeatureStore, expire_sessions, merge_sessions, session_table
 from riskloom.session import side_by_side
-from riskloom.sources.deliveries import FEED_DELIVERY, FILE_DELIVERY, DeliveryLedger, read_delivered_lines
+from riskloom.sources.deliveries import FEED_DELIVERY, FILE_DELIVERY, DeliveryLedger, read_delivered_lines, unread_files
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.tables import Inputs
+from riskloom.sources.tables import Inputs, session_summaries
 from riskloom.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -47,19 +50,19 @@ def ingest_session_files(
 ) -> DataFrame:
     """Type the good lines of the feed, quarantine the bad ones, count both per file, and return the typed table.
 
-    With `csv_folder`, the lines come from the CSV files there. A delivery that is already stored is skipped, and one
-    that comes again with other lines replaces all its earlier rows.
+    With `csv_folder`, the lines come from the CSV files there, of which only new and changed ones are opened. A
+    delivery that is already stored is skipped, and one that comes again with other lines replaces all its earlier rows.
     """
     outputs = Outputs(spark, output_dir)
     steps = {"typed_sessions": feed.good_rows, "quarantine": feed.bad_lines, "file_counts": feed.line_counts}
     tables = {name: outputs.table(name) for name in steps}
     ledger = DeliveryLedger(outputs.table("ingested_deliveries"), tables, _delivery(csv_folder))
-    lines = ledger.pending(_feed_lines(data_dir, csv_folder, outputs))
-    if lines is not None:
-        if (corrected := ledger.corrected(lines)) is not None:
-            side_by_side(spark, *(partial(table.delete, corrected) for table in tables.values()))
-        side_by_side(spark, *(partial(tables[name].append, step(lines)) for name, step in steps.items()))
-        ledger.record(lines)
+    with _feed_lines(data_dir, csv_folder, outputs, "ingestion") as offered:
+        if (lines := ledger.pending(offered)) is not None:
+            if (corrected := ledger.corrected(lines)) is not None:
+                side_by_side(spark, *(partial(table.delete, corrected) for table in tables.values()))
+            side_by_side(spark, *(partial(tables[name].append, step(lines)) for name, step in steps.items()))
+            ledger.record(lines)
     return tables["typed_sessions"].read()
 
 
@@ -69,14 +72,14 @@ def upsert_sessions(
     """Merge new, late and corrected sessions into the stored session table, and return that table.
 
     The first run stores `play_sessions`, under that name so that other jobs can read it as their input. The table is
-    partitioned by date, and a merge rewrites only the dates that the feed touches.
+    partitioned by date and sorted by user, and a merge writes only the sessions that the feed mentions.
     """
     outputs = Outputs(spark, output_dir)
-    sessions = outputs.table("play_sessions", "session_date")
-    rows = feed.good_rows(_feed_lines(data_dir, csv_folder, outputs))
-    if not sessions.exists():
-        sessions.replace(feed.as_stored(Inputs(spark, data_dir)["play_sessions"]))
-    merge_sessions(sessions, rows)
+    sessions = session_table(outputs)
+    with _feed_lines(data_dir, csv_folder, outputs, "merge") as lines:
+        if not sessions.exists():
+            sessions.replace(feed.as_stored(Inputs(spark, data_dir)["play_sessions"].distinct()))
+        merge_sessions(sessions, feed.good_rows(lines))
     return sessions.read().drop("line_id", "session_date")
 
 
@@ -92,10 +95,51 @@ def incremental_feature_refresh(
     accounts, sessions, audit = Inputs(spark, data_dir).raw()
     outputs = Outputs(spark, output_dir)
     store = FeatureStore(outputs, accounts, audit, _delivery(csv_folder))
-    store.update(sessions, _feed_lines(data_dir, csv_folder, outputs))
+    with _feed_lines(data_dir, csv_folder, outputs, "refresh") as lines:
+        store.update(sessions, lines)
     return store.label_changes()
 
 
+def enforce_session_retention(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention_days: int = retention.SHORTEST_PERIOD
+) -> DataFrame:
+    """Take expired sessions out of the stored session table, and keep of them only one summary per user.
+
+    A session expires when its date lies more than `retention_days` before that of the newest start. The table is the
+    one that `upsert_sessions` maintains under `output_dir`. If there is none, `play_sessions` is stored there, with the
+    period applied on the way in. Jobs that read their sessions from that folder find the summaries too, and build the
+    same features as before; the result shows the ones that look beyond the period, and each user's row counts.
+
+    The report `session_retention` counts all rows, also those without an account. It names the folders that the table
+    no longer uses, which are due for deletion: like every job, this one leaves files of earlier runs in place.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    accounts, sessions = inputs["user_accounts"], session_table(outputs)
+    current = sessions.read() if sessions.exists() else feed.as_stored(inputs["play_sessions"])
+    expire_sessions(outputs, current, retention_days)
+
+    kept, summaries = sessions.read(), session_summaries(sessions)
+    counts = checkpoint(retention.rows_per_user(kept, summaries))
+    strangers = counts.join(accounts, "user_id", "left_anti")
+    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in ("removed_sessions", "kept_sessions")]
+    unused = sessions.superseded() + outputs.table("session_summaries").superseded()
+    outputs.document("session_retention").write(
+        {
+            "kept_from": sessions.notes()["kept_from"],
+            **counts.selectExpr(sums).first().asDict(),
+            "without_account": strangers.selectExpr(sums).first().asDict(),
+            "due_for_deletion": unused,
+        }
+    )
+    if unused:
+        log.warning("%d folders of earlier runs are due for deletion; see the report session_retention", len(unused))
+
+    users = features.user_features(accounts, kept, inputs.optional("audit_profiles"), summaries=summaries)
+    history = (f"{measure}_hist_before_7d" for measure in MEASURES)
+    derived = ("days_since_last_session", "stake_increase_ratio", "cooling_off_used", "risk_label")
+    return users.join(counts, "user_id", "left").select(*counts.columns, *history, *derived).fillna(0)
+
+
 def pseudonymised_export(
     spark: SparkSession,
     data_dir: str,
@@ -126,10 +170,16 @@ def pseudonymised_export(
     return exported
 
 
-def _feed_lines(data_dir: str, csv_folder: str | None, outputs: Outputs) -> DataFrame:
-    if csv_folder:
-        return read_delivered_lines(outputs.spark, csv_folder, outputs.table("delivered_files"))
-    return Inputs(outputs.spark, data_dir)["session_feed"]
+@contextmanager
+def _feed_lines(data_dir: str, csv_folder: str | None, outputs: Outputs, reader: str) -> Iterator[DataFrame]:
+    """The feed, or the lines of the CSV files that are new to `reader`. They count as read once the block succeeds."""
+    if not csv_folder:
+        yield Inputs(outputs.spark, data_dir)["session_feed"]
+        return
+    read_before = outputs.table(f"files_read/{reader}")
+    unread = unread_files(outputs.spark, csv_folder, read_before)
+    yield read_delivered_lines(unread, outputs.table("delivered_files"))
+    read_before.upsert(unread, ["path"])
 
 
 def _delivery(csv_folder: str | None) -> tuple[str, ...]:

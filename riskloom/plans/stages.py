@@ -38,7 +38,7 @@ def feature_stage(inputs: Inputs, outputs: Outputs) -> DataFrame:
     """Check the raw tables, then publish the feature table and its summary."""
     audit = [] if inputs.missing("audit_profiles") else ["audit_profiles"]
     inputs.validate("user_accounts", "play_sessions", *audit)
-    stored = publish_features(features.user_features(*inputs.raw()), outputs)
+    stored = publish_features(features.user_features(*inputs.raw(), summaries=inputs.expired_sessions()), outputs)
     outputs.report("feature_summary").write(features.label_summary(stored), decimals=4)
     return stored
 

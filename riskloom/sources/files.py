@@ -56,5 +56,11 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
+    put_in_place(spark, draft.toString(), path)
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name. Anything that has that name already is an error."""
+    system, location = locate(spark, path)
+    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was written by another job")

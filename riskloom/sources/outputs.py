@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,12 @@ CSV_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": F
 # A table, or a partition of one, that lies in more folders than this has its newest ones merged.
 MAX_FOLDERS = 16
 
+# An upserted row with this column true takes its key out of the table.
+TOMBSTONE = "tombstone"
+
+# A lookup in a sorted table reads whole pages, so they are kept far shorter than Parquet's usual 20,000 rows.
+ROWS_PER_PAGE = 256
+
 # Folders are named like partitions of this column, so that one scan reads them all and knows their order.
 _WRITE = "write_id"
 # Spark's name for the partition of null values.
@@ -76,9 +82,12 @@ class Output:
 
     def superseded(self) -> list[str]:
         """Folders that the current state does not use. Ask while no job is writing this output."""
-        in_use = {folder.split("/")[0] for folder in self._state()["folders"]}
-        names = files.names_matching(self.spark, f"{self.path}/{_WRITE}=*")
-        return [f"{self.path}/{name}" for name in names if name not in in_use]
+        in_use = set(self._state()["folders"])
+        partly_used, unused = {folder.split("/")[0] for folder in in_use} - in_use, []
+        for name in files.names_matching(self.spark, f"{self.path}/{_WRITE}=*"):
+            parts = files.names_matching(self.spark, f"{self.path}/{name}/*=*") if name in partly_used else None
+            unused += [name] if parts is None else [f"{name}/{part}" for part in parts]
+        return [f"{self.path}/{folder}" for folder in unused if folder not in in_use]
 
     @staticmethod
     def _new_name(previous_version: int) -> str:
@@ -132,16 +141,22 @@ class Report(Output):
 class Table(Output):
     """A Parquet table, which its writer may have partitioned by the date or plain text in the column `partition`.
 
+    With `sorted_by`, it writes each partition in the order of those columns, and with a Bloom filter on the first.
+    A filter on that column then skips all other files and pages.
+
     Keyword arguments of the writing methods are committed with the rows, as notes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition: str | None = None, sorted_by: Sequence[str] = ()):
         super().__init__(spark, path)
-        self.partition = partition
+        self.partition, self.sorted_by = partition, sorted_by
 
-    def read(self) -> DataFrame:
+    def read(self, **equal_to: Any) -> DataFrame:
+        """All rows, or those with the given values. A value of a key column also narrows the scan of the upserts."""
         state = self._published_state()
-        return self._rows(state, state["folders"])
+        in_key = {name: value for name, value in equal_to.items() if name in (state.get("key") or ())}
+        rows = _matching(self._rows(state, state["folders"], **in_key), equal_to)
+        return rows.where(f"{TOMBSTONE} IS NOT TRUE").drop(TOMBSTONE) if TOMBSTONE in rows.columns else rows
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -152,10 +167,10 @@ class Table(Output):
         self._add(rows, [], notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
-        """Insert or replace rows by a unique, non-null key that includes any partition. Only `rows` are written."""
+        """Insert, replace or remove rows by a unique key that includes any partition. Only `rows` are written."""
         self._add(rows, list(key), notes)
 
-    def replace_partitions(self, rows: DataFrame, emptied: Iterable[Any] = ()) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame, emptied: Iterable[Any] = (), **notes: Any) -> DataFrame:
         """Replace the partitions that `rows` fall into or `emptied` names, and no other. Returns `rows` as stored."""
         state = self._state()
         named = {f"{self.partition}={_NULL_PARTITION if value is None else value}" for value in emptied}
@@ -164,8 +179,13 @@ class Table(Output):
             replaced = named | set(map(_partition_of, written))
             return [folder for folder in state["folders"] if _partition_of(folder) not in replaced] + written
 
-        written = self._write(state, rows, with_others)
-        return self._rows(self._state(), written)
+        written = self._write(state, rows, with_others, key=state.get("key"), notes=notes)
+        return self._rows(self._state(), written).drop(TOMBSTONE)
+
+    def partitions(self) -> list[str]:
+        """The values, other than null, that have a partition."""
+        values = {_partition_of(folder).partition("=")[2] for folder in self._state()["folders"]}
+        return sorted(values - {"", _NULL_PARTITION})
 
     def delete(self, keys: DataFrame) -> None:
         """Take the rows that match `keys` out of an appended table without partitions, by rewriting their folders."""
@@ -201,29 +221,49 @@ class Table(Output):
         """Write `rows`, commit the folders that `all_folders` makes of the new ones, and return the new ones."""
         name = self._new_name(state["version"])
         path, written = f"{self.path}/{name}", [name]
+        self._writer(rows).parquet(path, partitionBy=self.partition)
         if self.partition:
-            rows.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(path)
             written = [f"{name}/{part}" for part in files.names_matching(self.spark, f"{path}/{self.partition}=*")]
-        else:
-            rows.write.parquet(path)
-        folders = all_folders(written) or [name]
+        folders = all_folders(written)
+        # An empty folder stands in for a partitioned table only for as long as that has no rows.
+        folders = [folder for folder in folders if _partition_of(folder) or not self.partition] or [name]
         self._commit(state["version"], folders=folders, schema=rows.schema.jsonValue(), **details)
         return written or [name]
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self.sorted_by:
+            return rows.hint("rebalance", self.partition).write if self.partition else rows.write
+        order = [name for name in (self.partition, *self.sorted_by) if name]
+        skipping = {
+            "parquet.page.row.count.limit": ROWS_PER_PAGE,
+            f"parquet.bloom.filter.enabled#{self.sorted_by[0]}": True,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            "parquet.bloom.filter.candidates.number": 10,
+        }
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order).write.options(**skipping)
+
     def _scan(self, state: dict[str, Any], folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(state["schema"]).add(_WRITE, "string"))
-        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        schema = StructType.fromJson(state["schema"])
+        if state.get("key") and TOMBSTONE not in schema.names:
+            schema.add(TOMBSTONE, "boolean")
+        reader = self.spark.read.schema(schema.add(_WRITE, "string")).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
 
-    def _rows(self, state: dict[str, Any], folders: list[str]) -> DataFrame:
+    def _rows(self, state: dict[str, Any], folders: list[str], **equal_to: Any) -> DataFrame:
         """The rows in `folders`; with a key, the newest of each. A partition's first folder is only filtered."""
-        columns, key = StructType.fromJson(state["schema"]).names, state.get("key")
-        later = [folder for own in _by_partition(folders) for folder in own[1:]]
+        key, later = state.get("key"), [folder for own in _by_partition(folders) for folder in own[1:]]
         if not (key and later):
-            return self._scan(state, folders).select(columns)
-        first, changes = self._scan(state, [own[0] for own in _by_partition(folders)]), self._scan(state, later)
+            return self._scan(state, folders).drop(_WRITE)
+        first = self._scan(state, [own[0] for own in _by_partition(folders)])
+        changes = _matching(self._scan(state, later), equal_to)
         age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_WRITE)))
-        newest = changes.withColumn("_age", age).where("_age = 1")
-        return first.join(changes.select(key), key, "left_anti").select(columns).union(newest.select(columns))
+        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        # Only across a plain equality does Spark pass on a filter that skips partitions.
+        has_nulls = any(folder.endswith(_NULL_PARTITION) for folder in later)
+        never_null = None if has_nulls else _partition_of(later[0]).partition("=")[0]
+        same = [F.expr(f"first.{name} {'=' if name == never_null else '<=>'} changed.{name}") for name in key]
+        unchanged = first.alias("first").join(changes.alias("changed"), same, "left_anti")
+        return unchanged.union(newest).drop(_WRITE)
 
 
 class Outputs:
@@ -233,8 +273,8 @@ class Outputs:
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else new_folder(spark, "outputs")
 
-    def table(self, name: str, partition: str | None = None) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", partition)
+    def table(self, name: str, partition: str | None = None, sorted_by: Sequence[str] = ()) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", partition, sorted_by)
 
     def report(self, name: str) -> Report:
         return Report(self.spark, f"{self.folder}/reports/{name}")
@@ -250,6 +290,12 @@ class Outputs:
         return [path for path in paths if not Output(self.spark, f"{self.folder}/{path}").exists()]
 
 
+def _matching(rows: DataFrame, equal_to: dict[str, Any]) -> DataFrame:
+    for name, value in equal_to.items():
+        rows = rows.where(F.col(name) == F.lit(value))
+    return rows
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 

@@ -5,6 +5,7 @@ from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.domain import InputError
 from riskloom.session import side_by_side
@@ -34,6 +35,18 @@ class Inputs:
             return _conformed(Table(self.spark, path).read(), name)
         return _conformed(self._configured(self.spark.read, name, path).load(path), name)
 
+    def of_user(self, name: str, user_id: str | None) -> DataFrame:
+        """One user's rows. Of a published table that is sorted by user, only the pages that hold them are read."""
+        path = self._required_path(name)
+        if path.endswith(name):
+            return _conformed(Table(self.spark, path).read(user_id=user_id), name)
+        return self[name].where(F.col("user_id") == F.lit(user_id))
+
+    def expired_sessions(self) -> DataFrame | None:
+        """The per-user summaries that stand in for the sessions that retention took out of `play_sessions`, if any."""
+        path = self._path("play_sessions")
+        return session_summaries(Table(self.spark, path)) if path and path.endswith("play_sessions") else None
+
     def raw(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Accounts, sessions and the optional audit profiles: what features are built from."""
         return self["user_accounts"], self["play_sessions"], self.optional("audit_profiles")
@@ -118,6 +131,12 @@ class Inputs:
         return path
 
 
+def session_summaries(sessions: Table) -> DataFrame | None:
+    """The summaries that the session table's current state names. So both change with the same commit."""
+    folder = sessions.notes().get("summaries")
+    return folder and sessions.spark.read.parquet(f"{sessions.path.rpartition('/')[0]}/{folder}")
+
+
 def require_nothing_missing(missing: list[str]) -> None:
     if missing:
         raise InputError(f"Missing inputs: {', '.join(missing)}")

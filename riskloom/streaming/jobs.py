@@ -5,21 +5,18 @@ where it stopped, and neither loses nor repeats a row. `files_per_batch` limits
 an interval such as '1 minute', a job keeps running instead of returning.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.clock import day_of, parse_moment, timestamp_sql
-from riskloom.operators import activity, alert_history, features, feed, losses, refresh
+from riskloom.functions.clock import day_of, timestamp_sql
+from riskloom.operators import activity, alert_history, features, feed, losses
 from riskloom.operators.scores import live_history, with_policy
-from riskloom.operators.sizing import broadcast_if_small
-from riskloom.operators.windows import dates_of, latest_start, on_dates
+from riskloom.operators.windows import dates_of, on_dates
 from riskloom.sources.outputs import Outputs, Table
 from riskloom.sources.tables import Inputs
 from riskloom.streaming.history import Arrival, earlier_rows, remember
-from riskloom.streaming.sinks import append_once, appends, catch_up, computed_once, each_batch, merge_once, upserts
+from riskloom.streaming.rule_labels import LABEL_COLUMNS, RuleLabels
+from riskloom.streaming.sinks import appends, catch_up, computed_once, each_batch, merge_once, upserts
 
-_LABEL_COLUMNS = ("sessions_7d", "sessions_30d", "net_loss_7d", "deposit_amount_7d", "risk_score_rule", "risk_label")
 _AUDIT_COLUMNS = ("user_id", "run_date", "predicted_risk_label", "risk_score_high", "policy_key", "recommended_action")
 
 
@@ -30,19 +27,16 @@ def stream_feed_upsert(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the newest version of every session in the feed, and quarantine the bad lines."""
+    """Keep the newest version of every session in the feed, and quarantine the bad lines.
+
+    The state store finds each session's version so far by its id, so a batch never reads the stored table.
+    """
     outputs = Outputs(spark, output_dir)
     lines = Inputs(spark, data_dir).stream("session_feed", files_per_batch)
-    table, quarantine = outputs.table("feed_sessions"), outputs.table("feed_quarantine")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(feed.with_status(batch)) as judged:
-            append_once(quarantine, feed.bad_lines(judged), batch_id)
-            rows = feed.good_rows(judged).selectExpr("* EXCEPT (file_name)", "1L AS versions")
-            merge_once(table, rows, ["session_id"], feed.newest_versions, batch_id)
-
-    catch_up(spark, each_batch(lines, merge, table), every=every)
-    return _stored(table, feed.newest_versions(feed.good_rows(lines)))
+    newest, table = feed.newest_versions(feed.good_rows(lines)), outputs.table("feed_sessions")
+    quarantine = appends(feed.bad_lines(lines), outputs.table("feed_quarantine"))
+    catch_up(spark, upserts(newest, table, ["session_id"]), quarantine, every=every)
+    return _stored(table, newest)
 
 
 def stream_daily_totals(
@@ -152,42 +146,17 @@ def stream_rule_labels(
 ) -> DataFrame:
     """Keep every user's rule score and label at the newest session start seen so far.
 
-    Each user's sums per window are stored. A batch adds its own sessions to them and moves those that the advancing
-    windows pass over, so it reads no other date, and relabels only these users. Accounts and audit profiles are read
-    at each start, and the first batch after it takes in new accounts and changed values.
+    Each user's sums per window lie in the state store. A batch adds its own sessions to them and moves those that the
+    advancing windows pass over, so it reads no others, and relabels only these users. If accounts or audit profiles
+    have changed at a start, the first batch after it takes in the new accounts and changed values.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    accounts, all_sessions, audit = inputs.raw()
-    history, totals = outputs.table("rule_label_history", "session_date"), outputs.table("rule_totals")
-    table = outputs.table("rule_labels")
-    edited = [features.changed_accounts(accounts, audit, table.read())] if table.exists() else []
-
-    def relabel(batch: DataFrame, batch_id: int) -> None:
-        old_cutoff = parse_moment(table.notes().get("cutoff"))
-        cutoff = max(filter(None, [old_cutoff, latest_start(batch.select("session_start"))]), default=None)
-        changes = [refresh.rule_totals(batch, cutoff)]
-        if (earlier := earlier_rows(history, batch_id)) is not None:
-            swept = refresh.swept_sessions(earlier, features.RULE_WINDOWS, old_cutoff, cutoff)
-            changes += [refresh.rule_totals(swept, old_cutoff, sign=-1), refresh.rule_totals(swept, cutoff)]
-        changes = reduce(DataFrame.union, changes)
-        remember(history, batch, batch_id)
-        merge_once(totals, changes, refresh.RULE_TOTALS_KEY, refresh.summed_rule_totals, batch_id)
-
-        users, sums = accounts, totals.read()
-        if table.exists():
-            stale = broadcast_if_small(reduce(DataFrame.union, [changes.select("user_id"), *edited]).distinct())
-            users, sums = (rows.join(stale, "user_id", "left_semi") for rows in (users, sums))
-            edited.clear()
-        labels = refresh.labels_of_rule_totals(users, sums, audit)
-        kept = labels.select("user_id", "cancelled_limit_recently", *_LABEL_COLUMNS)
-        table.upsert(kept, ["user_id"], batch_id=batch_id, cutoff=cutoff)
-
+    inputs = Inputs(spark, data_dir)
     unused = ("session_id", "channel", "product_type", "amount_won", "num_bets", "received_at")
-    needed = _dated(inputs.stream("play_sessions", files_per_batch)).drop(*unused)
-    catch_up(spark, each_batch(needed, relabel, table), every=every)
-    stored = table.read() if table.exists() else features.rule_labels(accounts, all_sessions, audit)
-    final_cutoff = timestamp_sql(parse_moment(table.notes().get("cutoff")))
-    return stored.selectExpr("user_id", f"{final_cutoff} AS cutoff", *_LABEL_COLUMNS)
+    sessions = _dated(inputs.stream("play_sessions", files_per_batch)).drop(*unused)
+    stream = RuleLabels(sessions, inputs, Outputs(spark, output_dir), files_per_batch)
+    stream.run(every)
+    stored = stream.labels.read() if stream.labels.exists() else features.rule_labels(*inputs.raw())
+    return stored.selectExpr("user_id", f"{timestamp_sql(stream.cutoff())} AS cutoff", *LABEL_COLUMNS)
 
 
 def _stored(table: Table, like: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.operators.sizing import broadcast_if_small
+from riskloom.sources import files
 from riskloom.sources.outputs import Table
+from riskloom.workspace import new_folder
 
 # No row is dropped as late, so state grows with the keys seen. RocksDB keeps it off the heap, and its
 # changelog spares each batch a full snapshot. A session that names its own provider keeps it.
@@ -68,6 +70,26 @@ def appends(stream: DataFrame, table: Table) -> DataStreamWriter:
     return each_batch(stream, partial(append_once, table), table)
 
 
+class Relay:
+    """A folder through which one stream's batches reach another, each whole and exactly once."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def send(self, rows: DataFrame, batch_id: int) -> bool:
+        """Pass `rows` on, unless this batch was sent before a stop. Returns whether they were."""
+        target = f"{self.folder}/batch-{batch_id:010d}"
+        if is_new := not files.exists(self.spark, target):
+            draft = new_folder(self.spark, "draft", self.folder)
+            rows.write.parquet(draft)
+            files.put_in_place(self.spark, draft, target)
+        return is_new
+
+    def stream(self, schema: str, files_per_batch: int | None = None) -> DataFrame:
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        return self.spark.readStream.schema(schema).options(**limit).parquet(f"{self.folder}/batch-*")
+
+
 def catch_up(spark: SparkSession, *writers: DataStreamWriter, every: str | None = None) -> None:
     """Process all input that is there and stop; or, with an interval such as '1 minute', keep going."""
     trigger = {"processingTime": every} if every else {"availableNow": True}

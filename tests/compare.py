@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from riskloom.definitions import definition
@@ -51,6 +52,18 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in rows.select(*columns or "*").collect()), key=_nulls_first)
 
 
+def rows_in(folder: Path) -> int:
+    """The rows in all Parquet files under a folder, whether any table uses them or not."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a query, with adaptive execution off, and count the rows that its scans decode."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
 def _nulls_first(row: tuple) -> list[tuple]:
     return [(value is not None, value) for value in row]
 

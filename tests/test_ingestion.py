@@ -6,19 +6,22 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.domain import InputError
-from riskloom.operators import feed, sizing
+from riskloom.operators import feed, profiles, sizing
+from riskloom.plans.dashboard.jobs import user_case_file
 from riskloom.plans.feature_source import read_features
 from riskloom.plans.features.jobs import rule_risk_labels
 from riskloom.plans.ingestion import jobs
+from riskloom.plans.ingestion.stores import merge_sessions, session_table
 from riskloom.plans.intervention.jobs import refresh_alerts_after_feed
 from riskloom.sources.deliveries import LINE_IDS_PER_FILE, DeliveryLedger
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import SESSION_FIELDS
 from tests.awkward import awkward_tables
-from tests.compare import assert_same_rows, by_definition, rows_of, run_sql
-from tests.tables import CUTOFF, accounts, add_file, as_line, delivery, frame, session, write_tables
+from tests.compare import assert_same_rows, by_definition, rows_in, rows_of, rows_scanned, run_sql
+from tests.tables import CUTOFF, POLICIES, accounts, add_file, as_line, delivery, frame, score, session, write_tables
 
 HEADER = ",".join(SESSION_FIELDS)
 
@@ -127,7 +130,7 @@ def test_merging_twice_leaves_the_same_sessions(spark, awkward, tmp_path):
     assert rows_of(second.select("merge_action").distinct()) == [("kept",), ("unchanged",)]
 
 
-def test_a_merge_rewrites_only_the_dates_that_it_touches(spark, tmp_path, like_a_cluster, monkeypatch, capsys):
+def test_a_merge_leaves_all_stored_files_in_use(spark, tmp_path, like_a_cluster, monkeypatch, capsys):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
     stored = [*(session("a", days) for days in (0, 1, 2, 200)), session("a", session_start=None)]
     data = write_tables(tmp_path, user_accounts=accounts("a"), play_sessions=stored, session_feed=[])
@@ -141,15 +144,71 @@ def test_a_merge_rewrites_only_the_dates_that_it_touches(spark, tmp_path, like_a
     assert_same_rows(Outputs(spark, output).table("play_sessions").read().select(before.columns), before)
 
     after = jobs.upsert_sessions(spark, data, output)
-    kept = {Path(file).parent.name for file in set(before.inputFiles()) & set(after.inputFiles())}
-    assert kept == {f"session_date={row['session_start'].date()}" for row in (stored[1], stored[3])}
+    assert set(before.inputFiles()) < set(after.inputFiles())
     assert [(CUTOFF - start).days for (start,) in rows_of(after, "session_start")] == [200, 1, 0, 0, 0]
-    after.explain()
-    assert "Join" not in capsys.readouterr().out
     rule_risk_labels(spark, f"{output},{data}").explain("formatted")
     assert "PartitionFilters: [isnotnull(session_date" in capsys.readouterr().out
 
 
+def test_a_merge_writes_about_as_many_rows_as_the_feed_mentions(spark, medium, tmp_path):
+    merged = jobs.upsert_sessions(spark, medium, str(tmp_path))
+    stored, written = (rows_in(folder) for folder in sorted(tmp_path.glob("play_sessions/write_id=*")))
+    mentioned = merged.where("merge_action != 'kept'").count()
+    assert mentioned <= written <= 1.1 * mentioned < 0.1 * stored
+
+
+def test_a_session_that_keeps_moving_is_stored_once_also_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("riskloom.sources.outputs.MAX_FOLDERS", 2)
+    restless, others = session(None), [session("b", seconds_ago=number) for number in range(3_000)]
+    table = session_table(Outputs(spark, str(tmp_path)))
+    table.replace(feed.as_stored(frame(spark, "play_sessions", [restless, *others])))
+    for day, (user_id, days_ago) in enumerate([("a", 0), ("a", 5), ("c", 0), ("a", 9)]):
+        start = CUTOFF - timedelta(days_ago)
+        lines = delivery("f.csv", day, [as_line(restless | {"user_id": user_id, "session_start": start})])
+        merge_sessions(table, feed.good_rows(frame(spark, "session_feed", lines)))
+        assert rows_of(table.read().where("NOT user_id <=> 'b'"), "user_id", "session_start") == [(user_id, start)]
+    assert [table.read(user_id=user_id).count() for user_id in "abc"] == [1, 3_000, 0] and table.superseded()
+
+
+def test_one_users_case_file_reads_a_small_share_of_the_stored_sessions(spark, tmp_path, monkeypatch, configure):
+    table = session_table(Outputs(spark, f"{tmp_path}/out"))
+    template = frame(spark, "play_sessions", [session("a")]).selectExpr("*", "explode(sequence(0L, 99999)) AS id")
+    varied = {
+        "session_id": F.expr("string(id)"),
+        "user_id": F.expr("'U' || id % 4999"),
+        "session_start": F.expr("session_start - make_dt_interval(int(id % 4))"),
+    }
+    table.replace(feed.as_stored(template.withColumns(varied)))
+    merge_sessions(table, template.withColumns(varied).where("id % 5 = 0").withColumnRenamed("id", "line_id"))
+    others = {"user_accounts": [], "score_log": [score("U7", "high")], "intervention_policies": POLICIES}
+
+    looked_up, rank = [], profiles.ranked
+    monkeypatch.setattr(profiles, "ranked", lambda rows, order: looked_up.append(rows) or rank(rows, order))
+    configure("spark.sql.adaptive.enabled", False)
+    assert user_case_file(spark, f"{tmp_path}/out,{write_tables(tmp_path, **others)}").count() == 21
+    assert 21 <= rows_scanned(*looked_up) <= 4_000
+
+
+def test_only_new_and_changed_files_are_opened_and_none_is_lost_to_a_stop(spark, tmp_path, monkeypatch):
+    (drop := tmp_path / "drop").mkdir()
+    old, new = drop / "old.csv", drop / "new {1} [é] 100%*.csv"
+
+    def ingested() -> list[tuple]:
+        return rows_of(jobs.ingest_session_files(spark, "nowhere", f"{tmp_path}/out", str(drop)), "user_id")
+
+    old.write_text(as_line(session("a")))
+    assert ingested() == [("a",)]
+    # The file is altered for the test so that only opening it could show the change.
+    listed = old.stat()
+    old.write_text(old.read_text().replace(",a,", ",x,"))
+    os.utime(old, ns=(listed.st_atime_ns, listed.st_mtime_ns))
+    new.write_text(as_line(session("b")))
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(DeliveryLedger, "record", lambda *_: 1 / 0)
+        ingested()
+    assert ingested() == [("a",), ("b",)]
+
+
 def test_a_value_that_moves_to_the_next_column_is_an_update(spark, tmp_path):
     stored = session("a", amount_wagered=5.0)
     lines = delivery("f.csv", 1, [as_line(stored | {"amount_wagered": None, "amount_won": 5.0})])

@@ -7,16 +7,18 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from riskloom.definitions import definition
-from riskloom.operators import feed, sizing
-from riskloom.sources.outputs import Outputs, Table
+from riskloom.functions.clock import epoch_seconds, timestamp_sql
+from riskloom.operators import features, feed, refresh, sizing
+from riskloom.sources.outputs import ROWS_PER_PAGE, Outputs, Table
 from riskloom.sources.tables import Inputs
 from riskloom.streaming import jobs
 from riskloom.streaming.sinks import STATE_SETTINGS
 from tests.awkward import awkward_tables
-from tests.compare import assert_same_rows, by_definition, rows_of, run_sql
-from tests.tables import CUTOFF, POLICIES, accounts, add_file, session, write_tables
+from tests.compare import assert_same_rows, by_definition, rows_of, rows_scanned, run_sql
+from tests.tables import CUTOFF, POLICIES, accounts, add_file, as_line, delivery, session, write_tables
 
 SOURCES = {
     "stream_feed_upsert": "session_feed",
@@ -118,6 +120,48 @@ def test_a_late_row_costs_only_its_surroundings(
     assert sum(pq.read_metadata(file).num_rows for file in set(output.rglob("*.parquet")) - before) <= most_written
 
 
+def written_by_one_more_batch(spark, job, data: str, output, table: str, *spared: str) -> list[dict]:
+    """The job's stored tables are ruined for the test, so reading any but the `spared` files would fail."""
+    ruined = set(output.rglob("*.parquet")) - {file for pattern in spared for file in output.rglob(pattern)}
+    for file in ruined:
+        file.write_bytes(b"ruined")
+    job(spark, data, str(output))
+    written = set(output.glob(f"{table}/*/*.parquet")) - ruined
+    return [row for file in written for row in pq.ParquetFile(file).read().to_pylist()]
+
+
+def test_a_feed_batch_finds_earlier_versions_without_reading_any_table(spark, tmp_path):
+    sessions = [session("a", num_bets=1) for _ in range(500)]
+    add_file(tmp_path, "session_feed", delivery("newer.csv", 2, list(map(as_line, sessions))))
+    jobs.stream_feed_upsert(spark, str(tmp_path), f"{tmp_path}/out")
+    add_file(tmp_path, "session_feed", delivery("older.csv", 1, [as_line(sessions[7] | {"num_bets": 2})]))
+    (row,) = written_by_one_more_batch(spark, jobs.stream_feed_upsert, str(tmp_path), tmp_path / "out", "feed_sessions")
+    assert (row["session_id"], row["num_bets"], row["versions"]) == (sessions[7]["session_id"], 1, 2)
+
+
+def test_a_session_that_moves_the_windows_reads_only_what_their_edges_pass(spark, tmp_path):
+    users = [f"user {number:02d}" for number in range(50)]
+    data = write_tables(tmp_path, user_accounts=accounts(*users))
+    rows = [session(user, days, 100) for user in users for days in range(10)]
+    add_file(tmp_path, "play_sessions", [*rows, session(users[1], 7, 50)])
+    jobs.stream_rule_labels(spark, data, f"{tmp_path}/out")
+    add_file(tmp_path, "play_sessions", [session(users[0])])
+    edges = (f"session_date={CUTOFF.date() - timedelta(days)}/*.parquet" for days in (0, 7))
+    written = written_by_one_more_batch(spark, jobs.stream_rule_labels, data, tmp_path / "out", "rule_labels", *edges)
+    assert {row["user_id"]: row["sessions_7d"] for row in written} == {users[0]: 8, users[1]: 7}
+
+
+@pytest.mark.parametrize("sessions_per_day", [2_000, 40_000])
+def test_a_short_sweep_reads_the_same_few_pages_of_any_history(spark, tmp_path, configure, sessions_per_day):
+    start = F.expr(f"{timestamp_sql(CUTOFF)} - make_dt_interval(7, 0, 0, id - 1000)")
+    rows = spark.range(sessions_per_day).select(start.alias("session_start"), start.cast("date").alias("session_date"))
+    history = Table(spark, str(tmp_path), "session_date", sorted_by=["start_second"])
+    stored = history.replace(rows.withColumn("start_second", epoch_seconds("session_start")))
+    configure("spark.sql.adaptive.enabled", False)
+    swept = refresh.swept_sessions(stored, features.RULE_WINDOWS, CUTOFF, CUTOFF + timedelta(seconds=5))
+    assert swept.count() == 5 and rows_scanned(swept) <= 2 * ROWS_PER_PAGE
+
+
 def after_each(spark, job, folder, batches: list[list[dict]], *columns: str) -> list[list[tuple]]:
     results = []
     for batch in batches:
