@@ -71,7 +71,7 @@ def policy_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All current alerts in the order in which to work on them, also exported as CSV."""
-    queue = interventions.queue(_recommendations(Inputs(spark, data_dir)))
+    queue = checkpoint(interventions.queue(_recommendations(Inputs(spark, data_dir))))
     Outputs(spark, output_dir).report("alert_queue").write(queue)
     return queue
 
