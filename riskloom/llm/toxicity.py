@@ -16,13 +16,15 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import code_points, limit_batches, share, sliced, sums_between
+from riskloom.llm.batches import bounds_of, code_points, limit_batches, share, sliced, sums_between
 from riskloom.llm.corpus import whole_text
 from riskloom.llm.storage import read_arrays, stored, write_arrays
 
 ORDERS = (4, 6, 8)
-# The regression reads its bounded sample as so many partitions, whatever the layout of the corpus.
-FIT_PARTITIONS = 4
+# These two shape the work of the regression, but not its optimum.
+EXAMPLES_PER_TASK = 2**13
+FIRST_WORKING_SET = 2**14
+_LASSO_SHARE = 0.1
 _BUCKET_BITS = 22
 # White space and sentence punctuation all read as a space.
 _WORD_BREAKS = np.array([ord(mark) for mark in "\t\n\v\f\r.,;:!?\"()[]"], np.uint32)
@@ -57,7 +59,10 @@ class ToxicityModel:
     intercept: float
 
     def predict(self, texts: pa.Array) -> np.ndarray:
-        present, bounds = self.features.present_in(texts)
+        return self.of_features(*self.features.present_in(texts))
+
+    def of_features(self, present: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The scores of texts, given the result of `Features.present_in`."""
         margins = self.intercept + sums_between((self.coefficients * self.features.ratios)[present], bounds)
         return np.exp(-np.logaddexp(0, -margins))
 
@@ -92,15 +97,12 @@ def fit_toxicity(
     limit_batches(docs.sparkSession)
     examples = stored(_examples(docs, labels, max_per_class))
     sizes = {0: 0, 1: 0} | dict(examples.groupBy("toxic").count().collect())
-    features = Features(np.zeros(0, np.int64), np.zeros(0))
+    features, evidence = Features(np.zeros(0, np.int64), np.zeros(0)), np.zeros(0)
     if all(sizes.values()):
-        features = _telling_ngrams(examples, sizes, min_ratio, min_evidence)
+        features, evidence = _telling_ngrams(examples, sizes, min_ratio, min_evidence)
     if not len(features.buckets):
         return ToxicityModel(features, np.zeros(0), float(np.log((sizes[1] + 0.5) / (sizes[0] + 1))))
-    # Standardising the features would undo their scaling.
-    regression = LogisticRegression(labelCol="toxic", weightCol="weight", standardization=False, elasticNetParam=0.1)
-    fitted = regression.setRegParam(penalty / sum(sizes.values())).fit(_training_rows(examples, features, sizes))
-    return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
+    return _regression(_patterns(examples, features, sizes), features, evidence, penalty / sum(sizes.values()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
@@ -182,7 +184,10 @@ def _document_counts(examples: DataFrame) -> DataFrame:
     return blocks.groupBy("first").applyInArrow(add_up, "bucket long, clean int, toxic int")
 
 
-def _telling_ngrams(examples: DataFrame, sizes: dict[int, int], min_ratio: float, min_evidence: float) -> Features:
+def _telling_ngrams(
+    examples: DataFrame, sizes: dict[int, int], min_ratio: float, min_evidence: float
+) -> tuple[Features, np.ndarray]:
+    """The features, and the evidence for each."""
     counts = stored(_document_counts(examples))
     clean, toxic = F.col("clean"), F.col("toxic")
     all_clean, all_toxic = (total or 1 for total in counts.agg(F.sum(clean), F.sum(toxic)).first())
@@ -195,30 +200,81 @@ def _telling_ngrams(examples: DataFrame, sizes: dict[int, int], min_ratio: float
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(F.try_divide(seen, due))).otherwise(0) for seen, due in cells)
     rated = counts.select("bucket", ratio.alias("ratio"), evidence.alias("evidence"))
     telling = rated.where((F.abs("ratio") >= min_ratio) & (F.col("evidence") >= min_evidence))
-    chosen = telling.drop("evidence").toArrow().sort_by("bucket")
-    return Features(chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy())
+    chosen = telling.toArrow().sort_by("bucket")
+    return Features(chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()), chosen["evidence"].to_numpy()
+
+
+def _regression(patterns: DataFrame, features: Features, evidence: np.ndarray, strength: float) -> ToxicityModel:
+    """The optimum of the elastic net over all features, found on a growing working set of them.
 
+    The lasso holds most coefficients at 0. So the solver begins with the features with most evidence, and takes in
+    others for as long as the slope of any would overcome the lasso.
+    """
+    # Standardising the features would undo their scaling.
+    regression = LogisticRegression(
+        labelCol="toxic", weightCol="weight", standardization=False, regParam=strength, elasticNetParam=_LASSO_SHARE
+    )
+    working = np.sort(np.argsort(-evidence, kind="stable")[:FIRST_WORKING_SET])
+    while True:
+        fitted, coefficients = regression.fit(_as_vectors(patterns, features, working)), np.zeros(len(evidence))
+        coefficients[working] = fitted.coefficients.toArray()
+        model = ToxicityModel(features, coefficients, fitted.intercept)
+        if len(working) == len(evidence):
+            return model
+        # Features that come close join as well, which spares further fits.
+        numbers, slopes = _steep_features(patterns, model, strength * _LASSO_SHARE / 2)
+        if np.isin(numbers[slopes > strength * _LASSO_SHARE], working).all():
+            return model
+        working = np.union1d(working, numbers)
+
+
+def _steep_features(patterns: DataFrame, model: ToxicityModel, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The features along whose coefficient the loss has a slope above `least` in size, and those sizes."""
+    shared = share(patterns.sparkSession, model)
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ratios = shared.value.features.ratios
+        slopes = np.zeros(len(ratios))
+        for batch in batches:
+            present, lengths = batch["present"].flatten().to_numpy(), batch["present"].value_lengths().to_numpy()
+            errors = shared.value.of_features(present, bounds_of(lengths)) - batch["toxic"].to_numpy()
+            slopes += np.bincount(present, np.repeat(errors * batch["weight"].to_numpy(), lengths), len(ratios))
+        yield pa.record_batch({"number": np.arange(len(slopes)), "slope": slopes * ratios})
 
-def _training_rows(examples: DataFrame, features: Features, sizes: dict[int, int]) -> DataFrame:
+    sizes = patterns.mapInArrow(per_task, "number long, slope double").groupBy("number").agg(F.abs(F.sum("slope")))
+    steep = sizes.toDF("number", "size").where(F.col("size") > least).toArrow()
+    return steep["number"].to_numpy(), steep["size"].to_numpy()
+
+
+def _patterns(examples: DataFrame, features: Features, sizes: dict[int, int]) -> DataFrame:
     """One weighted row per class and set of features, in a fixed order so that the same sample gives the same model."""
-    shared, ratios = share(examples.sparkSession, features), features.ratios
+    shared = share(examples.sparkSession, features)
 
     @F.arrow_udf("array<int>")
     def present(texts: pa.Array) -> pa.Array:
         numbers, bounds = shared.value.present_in(texts)
         return pa.ListArray.from_arrays(bounds.astype(np.int32), numbers.astype(np.int32))
 
-    def as_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    patterns = examples.select("toxic", present("text").alias("present")).groupBy("toxic", "present").count()
+    weight = F.col("count") / F.when(F.col("toxic") == 1, 2 * sizes[1]).otherwise(2 * sizes[0])
+    tasks = -(-sum(sizes.values()) // EXAMPLES_PER_TASK)
+    ordered = patterns.repartition(tasks, "present").sortWithinPartitions("toxic", "present")
+    return stored(ordered.select("toxic", weight.alias("weight"), "present"))
+
+
+def _as_vectors(patterns: DataFrame, features: Features, working: np.ndarray) -> DataFrame:
+    """The patterns with their `working` features in the stored form of Spark ML's sparse vectors."""
+    ratios = features.ratios[working]
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers, rows = batch["present"], len(batch)
-            values = pa.ListArray.from_arrays(numbers.offsets, ratios[numbers.values.to_numpy()])
-            # The stored form of Spark ML's sparse vectors.
-            parts = [np.zeros(rows, np.int8), np.full(rows, len(ratios), np.int32), numbers, values]
+            present, rows = batch["present"].flatten().to_numpy(), len(batch)
+            kept = np.flatnonzero(np.isin(present, working))
+            bounds = np.searchsorted(kept, bounds_of(batch["present"].value_lengths())).astype(np.int32)
+            places = np.searchsorted(working, present[kept]).astype(np.int32)
+            lists = (pa.ListArray.from_arrays(bounds, values) for values in (places, ratios[places]))
+            parts = [np.zeros(rows, np.int8), np.full(rows, len(working), np.int32), *lists]
             vectors = pa.StructArray.from_arrays(parts, ["type", "size", "indices", "values"])
             yield batch.drop_columns("present").append_column("features", vectors)
 
-    patterns = examples.select("toxic", present("text").alias("present")).groupBy("toxic", "present").count()
-    weight = F.col("count") / F.when(F.col("toxic") == 1, sizes[1]).otherwise(sizes[0])
-    ordered = patterns.repartition(FIT_PARTITIONS, "present").sortWithinPartitions("toxic", "present")
-    weighted = ordered.select("toxic", weight.alias("weight"), "present")
-    return stored(weighted.mapInArrow(as_vectors, weighted.drop("present").schema.add("features", VectorUDT())))
+    return stored(patterns.mapInArrow(convert, patterns.drop("present").schema.add("features", VectorUDT())))

@@ -70,7 +70,10 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, medium, tmp_pa
     assert_same_rows(jobs.toxicity_scores(spark, str(tmp_path)), jobs.toxicity_scores(spark, medium))
 
 
-def test_features_optimum_and_scores_equal_a_plain_computation(spark):
+def test_features_optimum_and_scores_equal_a_plain_computation(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "FIRST_WORKING_SET", 2)
+    monkeypatch.setattr(toxicity, "EXAMPLES_PER_TASK", 60)
+
     def buckets_of(text: str) -> set[int]:
         padded, found = re.sub(r"[\t-\r.,;:!?\"()\[\]]", " ", f" {text.lower()} "), set()
         for gram in (padded[at : at + n] for n in toxicity.ORDERS for at in range(len(padded) - n + 1)):
