@@ -7,6 +7,7 @@ Approximate Nearest Neighbor Search: with Reliable and Efficient Distance Compar
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ CALIBRATION_QUERIES = 256
 # Bounds on a task: numbers in a shard of the index, and queries that visit it together.
 SHARD_NUMBERS = 2**21
 QUERIES_PER_TASK = 4096
+# The share of its probes from which a query gets its first bound.
+OPENING_SHARE = 1 / 8
 
 _MATCHES = "query_id long, vec_id long, score double"
 _KMEANS_STEPS = 10
@@ -145,7 +148,8 @@ def search(
     sample queries reach `target_recall` against brute force. Higher `caution` abandons candidates later.
 
     Lists are laid end to end and cut into shards of equal size, so a crowded list spans several. A query goes only
-    to shards with a list that it probes, and a shard with many visitors is copied for each block of them.
+    to shards with a list that it probes, and a shard with many visitors is copied for each block of them. It scans
+    its very nearest lists first, and takes their k-th best score to all other shards as the one to beat.
     """
     spark, sizes, dimensions = queries.sparkSession, index.list_sizes, index.dimensions
     if not sizes.sum():
@@ -156,20 +160,31 @@ def search(
     shard_rows = int(min(SHARD_NUMBERS // dimensions, sizes.sum() // spark.sparkContext.defaultParallelism)) + 1
     bounds, layout = bounds_of(sizes), share(spark, index.layout)
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_visits(tile, layout.value, bounds, shard_rows, probes, k) for tile in sliced(batches, _TILE_ROWS))
+    first, size = (F.get(F.lit(values), F.col("list").cast("int")) for values in (bounds, sizes))
+    sharded = index.rows.withColumn("shard", F.floor((first + F.pmod(F.xxhash64("vec_id"), size)) / shard_rows))
 
     def scan(visitors: pa.Table, shard: pa.Table) -> pa.Table:
         return ShardScan(visitors, shard, layout.value, k, caution).matches()
 
-    visits = stored(queries.mapInArrow(route, "vec_id long, embedding array<double>, shard long, lists array<long>"))
-    crowds = stored(visits.groupBy("shard").agg(F.ceil(F.count("*") / queries_per_task).alias("turns")))
-    visits = join_skewed(visits, crowds, "shard", "turns").withColumn("turn", F.pmod(F.xxhash64("vec_id"), "turns"))
-    first, size = (F.get(F.lit(values), F.col("list").cast("int")) for values in (bounds, sizes))
-    shards = index.rows.withColumn("shard", F.floor((first + F.pmod(F.xxhash64("vec_id"), size)) / shard_rows))
-    shards = shards.join(crowds, "shard").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
-    meetings = visits.drop("turns").groupBy("shard", "turn").cogroup(shards.drop("turns").groupBy("shard", "turn"))
-    return _top(meetings.applyInArrow(scan, _MATCHES), k)
+    def visit(asking: DataFrame, done: int, due: int) -> DataFrame:
+        """The matches in the lists that `due` probes cover and `done` probes did not."""
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tiles = sliced(batches, _TILE_ROWS)
+            return (_visits(tile, layout.value, bounds, shard_rows, (done, due), k) for tile in tiles)
+
+        visits = stored(asking.mapInArrow(route, f"{asking.schema.toDDL()}, shard long, lists array<long>"))
+        crowds = stored(visits.groupBy("shard").agg(F.ceil(F.count("*") / queries_per_task).alias("turns")))
+        visits = join_skewed(visits, crowds, "shard", "turns").withColumn("turn", F.pmod(F.xxhash64("vec_id"), "turns"))
+        shards = sharded.join(crowds, "shard").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
+        meetings = visits.drop("turns").groupBy("shard", "turn").cogroup(shards.drop("turns").groupBy("shard", "turn"))
+        return meetings.applyInArrow(scan, _MATCHES)
+
+    opening = math.ceil(probes * OPENING_SHARE)
+    nearest = stored(_top(visit(queries, 0, opening), k))
+    to_beat = nearest.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS to_beat")
+    further = visit(queries.join(to_beat, "vec_id"), opening, probes)
+    return _top(further.unionByName(nearest.drop("rank")), k)
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, found: DataFrame, k: int, sample: int = 1000) -> float:
@@ -195,6 +210,8 @@ class ShardScan:
         self.allowance = np.minimum(1, seen / seen[-1] * (1 + caution / np.sqrt(seen)) ** 2)
         self.full_score = np.hypot.reduce(np.abs(self.queries), axis=1) * layout.longest
         self.best = _Best(len(visitors), k)
+        is_bounded = "to_beat" in visitors.column_names
+        self.to_beat = visitors["to_beat"].to_numpy() if is_bounded else np.full(len(visitors), -np.inf)
 
     def matches(self) -> pa.Table:
         lists, probed = self.shard["list"].to_numpy(), self.visitors["lists"].combine_chunks()
@@ -210,7 +227,7 @@ class ShardScan:
 
     def survivors(self, asking: np.ndarray, rows: slice) -> tuple[np.ndarray, np.ndarray]:
         """The pairs (query, row) that no test abandons. Each further block is read only for pairs still alive."""
-        radius = 2 - 2 * self.best.scores[asking, -1] / self.full_score[asking]
+        radius = 2 - 2 * np.maximum(self.best.scores[asking, -1], self.to_beat[asking]) / self.full_score[asking]
         left, right = self.query_blocks[0][asking], self.blocks[0][rows]
         partial = np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1) - 2 * left @ right.T
         is_other = self.query_ids[asking, None] != self.ids[rows]
@@ -291,14 +308,15 @@ def _spherical_kmeans(points: np.ndarray, n_lists: int) -> np.ndarray:
 
 
 def _visits(
-    queries: pa.RecordBatch, layout: Layout, bounds: np.ndarray, shard_rows: int, probes: int, k: int
+    queries: pa.RecordBatch, layout: Layout, bounds: np.ndarray, shard_rows: int, probes: tuple[int, int], k: int
 ) -> pa.RecordBatch:
-    """One row for each query and shard that it must visit, with the lists to scan there."""
+    """One row for each query and shard that it must visit to get from one number of probes to the next."""
     aims = layout.aim(_matrix(queries["embedding"], len(layout.rotation) - 1))
     order = _nearest(aims, layout.centroids, len(layout.centroids))
     sizes = np.diff(bounds)[order]
-    is_needed = (np.arange(order.shape[1]) < probes) | (np.cumsum(sizes, axis=1) - sizes <= k)
-    query, place = np.nonzero(is_needed & (sizes > 0))
+    too_few_before = np.cumsum(sizes, axis=1) - sizes <= k
+    done, due = ((np.arange(order.shape[1]) < count) | (too_few_before & (count > 0)) for count in probes)
+    query, place = np.nonzero(due & ~done & (sizes > 0))
     lists = order[query, place]
     first = bounds[lists] // shard_rows
     spanned = (bounds[lists + 1] - 1) // shard_rows - first + 1

@@ -58,6 +58,11 @@ def test_most_candidates_are_abandoned_after_the_first_block(clustered):
     scan.blocks = scan.blocks[:1]
     assert len(scan.survivors(np.array([0]), slice(0, 1_500))[1]) < 300
 
+    informed = visitor.append_column("to_beat", [scan.best.scores[:, -1]])
+    fresh = ShardScan(informed, index.rows.toArrow(), index.layout, 5, caution=2.1)
+    fresh.blocks = fresh.blocks[:1]
+    assert len(fresh.survivors(np.array([0]), slice(0, 1_500))[1]) < 300
+
 
 def test_odd_vectors(spark, caplog):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1.0, 2.0, 3.0]]
