@@ -5,10 +5,11 @@ bytes rather than by hashes, so the result is exact.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import flat_bytes, limit_batches, ranges, sliced, whole_groups
@@ -18,7 +19,9 @@ from riskloom.llm.storage import stored
 from riskloom.llm.suffix_index import MATCH_BYTES, SORTED_BYTES, SuffixIndex, fixed_slices
 from riskloom.workspace import discard, new_folder
 
-STRETCHES_PER_BUCKET = 20_000
+STRETCHES_PER_BUCKET = 500
+# The stretches of a more crowded bucket are cut into runs of so many windows, in turn.
+_RUN_WIDTHS = (8, 1)
 _STRETCHES_AT_ONCE = 1000
 _RUN_COLUMNS = "doc_id long, start int, windows int"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -58,8 +61,7 @@ def without_repeats(
     """
     limit_batches(docs.sparkSession)
     # Equal stretches are reduced to the earliest before they are shuffled, so thousands of copies cost little.
-    earliest = stored(_stretches(docs, matches, length)).groupBy("bucket", "stretch").agg(_earliest())
-    firsts = _first_windows(stored(earliest.select("bucket", "stretch", "place.*")), length, stretches_per_bucket)
+    firsts = _first_windows(_earliest(stored(_stretches(docs, matches, length))), length, stretches_per_bucket)
     runs = matches.select("doc_id", "start", "windows").union(firsts)
     edges = spare_name()
     ends = F.array("start", F.col("start") + F.col("windows"))
@@ -74,8 +76,9 @@ def without_repeats(
     return with_fields(docs.join(by_document, "doc_id", "left"), cut(text_bytes(), edges)).drop(edges)
 
 
-def _earliest() -> Column:
-    return F.min(F.struct("doc_id", "start")).alias("place")
+def _earliest(stretches: DataFrame) -> DataFrame:
+    first = F.min(F.struct("doc_id", "start", "lead")).alias("place")
+    return stored(stretches.groupBy("bucket", "stretch").agg(first).select("bucket", "stretch", "place.*"))
 
 
 def _stretches(docs: DataFrame, matches: DataFrame, length: int) -> DataFrame:
@@ -89,19 +92,20 @@ def _stretches(docs: DataFrame, matches: DataFrame, length: int) -> DataFrame:
             runs = runs.sort_by([("doc_id", "descending"), ("start", "descending")])
             places = zip(*(runs[name].to_numpy().tolist() for name in ("row", "start", "windows")))
             earliest = {texts[row][at : at + n + length - 1]: run for run, (row, at, n) in enumerate(places)}
-            kept = runs.select(["bucket", "doc_id", "start"]).take(list(earliest.values()))
+            kept = runs.select(["bucket", "doc_id", "start", "lead"]).take(list(earliest.values()))
             yield kept.append_column("stretch", pa.array(list(earliest), pa.binary()))
 
-    runs = matches.groupBy("doc_id").agg(F.collect_list(F.struct("bucket", "start", "windows")).alias("runs"))
+    runs = matches.groupBy("doc_id").agg(F.collect_list(F.struct("bucket", "start", "windows", "lead")).alias("runs"))
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    return texts.join(runs, "doc_id").mapInArrow(cut_out, "bucket long, doc_id long, start int, stretch binary")
+    columns = "bucket long, doc_id long, start int, lead short, stretch binary"
+    return texts.join(runs, "doc_id").mapInArrow(cut_out, columns)
 
 
 def _first_windows(stretches: DataFrame, length: int, stretches_per_bucket: int) -> DataFrame:
     """The runs of windows that occur nowhere earlier.
 
     The stretches of a bucket are compared in one task. If there are too many for that, as around the ends of a very
-    common passage, their windows are shuffled one by one instead.
+    common passage, they are cut into shorter ones, in buckets that share more bytes; at last into single windows.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,14 +120,34 @@ def _first_windows(stretches: DataFrame, length: int, stretches_per_bucket: int)
             windows = np.diff(begins, append=len(places)).astype(np.int32)
             yield pa.record_batch({"doc_id": batch["doc_id"].take(row), "start": start, "windows": windows})
 
-    crowded = stored(stretches.groupBy("bucket").count().where(F.col("count") > stretches_per_bucket))
-    together = join_skewed(stretches, crowded, "bucket", "count", "left_anti").repartition("bucket")
-    firsts = together.sortWithinPartitions("bucket", "doc_id", "start").mapInArrow(compare, _RUN_COLUMNS)
-    shift = F.explode(F.sequence(F.lit(0), F.length("stretch") - length))
-    windows = join_skewed(stretches, crowded, "bucket", "count").withColumn("shift", shift)
-    window = f"substring(stretch, shift + 1, {length}) AS window"
-    windows = windows.selectExpr(window, "doc_id", "start + shift AS start")
-    return firsts.union(windows.groupBy("window").agg(_earliest()).select("place.*", F.lit(1)))
+    firsts = []
+    for width in _RUN_WIDTHS:
+        crowded = stored(stretches.groupBy("bucket").count().where(F.col("count") > stretches_per_bucket))
+        together = join_skewed(stretches, crowded, "bucket", "count", "left_anti").repartition("bucket")
+        firsts.append(together.sortWithinPartitions("bucket", "doc_id", "start").mapInArrow(compare, _RUN_COLUMNS))
+        if crowded.isEmpty():
+            break
+        stretches = _earliest(_cut(join_skewed(stretches, crowded, "bucket", "count"), length, width))
+    else:
+        firsts.append(stretches.select("doc_id", "start", F.lit(1)))
+    return reduce(DataFrame.union, firsts)
+
+
+def _cut(stretches: DataFrame, length: int, width: int) -> DataFrame:
+    """Cut stretches where the distance from a window to its chosen suffix passes a multiple of `width`.
+
+    Equal windows have the same distance. So they get the same new bucket: the hash of the bytes that every window
+    between two such cuts holds.
+    """
+    last = F.explode(F.expr(f"sequence(lead % {width}, length(stretch) - {length} + {width - 1}, {width})"))
+    first = f"greatest(last - {width - 1}, 0)"
+    return stretches.withColumn("last", last).selectExpr(
+        f"xxhash64(substring(stretch, last + 1, {length - width + 1})) AS bucket",
+        f"substring(stretch, {first} + 1, last - {first} + {length}) AS stretch",
+        "doc_id",
+        f"start + {first} AS start",
+        f"lead - {first} AS lead",
+    )
 
 
 def _spans(edges: np.ndarray, length: int) -> list[tuple[int, int]]:

@@ -12,11 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import flat_bytes, limit_batches, ranges
+from riskloom.llm.batches import flat_bytes, limit_batches
 from riskloom.llm.corpus import text_bytes
 from riskloom.llm.skew import join_skewed
 from riskloom.llm.storage import read_sorted_shards, stored, write_sorted_shards
@@ -28,12 +29,13 @@ SORTED_BYTES = 32
 
 # The windows that begin at `start` and the `windows` - 1 bytes after it all chose the suffix at `start` + `lead`.
 _MATCH_COLUMNS = "doc_id long, start int, windows short, lead short"
-# `copy` numbers equal prefixes within one Arrow batch; as part of the shard key it spreads out a very common prefix.
+# `copy` is 0 unless the task has just seen the prefix. Then it is a salt, which spreads out a very common prefix.
 # `repeated` says that an equal prefix is known already. The `head` stands for all equal prefixes of its level.
 _ENTRY_COLUMNS = f"prefix binary, copy int, repeated boolean, {_MATCH_COLUMNS}"
 _LEVEL_COLUMNS = f"{_ENTRY_COLUMNS}, head boolean"
 _PLACE = ("doc_id", "start", "windows", "lead")
 _KEYS = ("prefix", "copy")
+_SALTS = 2**20
 _WINDOWS_AT_ONCE = 2**15
 # 2^64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -146,6 +148,7 @@ def _entries(docs: DataFrame, length: int, depth: int) -> DataFrame:
     limit_batches(docs.sparkSession)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = pa.array([], pa.binary(depth))
         for batch in batches:
             data, bounds = flat_bytes(batch["text"])
             leads = chosen_suffixes(data, length, depth)
@@ -156,16 +159,19 @@ def _entries(docs: DataFrame, length: int, depth: int) -> DataFrame:
             if not len(start):
                 continue
             prefixes = fixed_slices(data, start + leads[start], depth)
-            kind = prefixes.dictionary_encode().indices.to_numpy()
-            copies, copy = np.bincount(kind), np.empty(len(kind), np.int32)
-            copy[np.argsort(kind, kind="stable")] = ranges(np.zeros_like(copies), copies)
+            coded = prefixes.dictionary_encode()
+            kind, doc_ids, offsets = coded.indices.to_numpy(), batch["doc_id"].to_numpy()[row], start - bounds[row]
+            was_common = pc.is_in(coded.dictionary, common).to_numpy(zero_copy_only=False)
+            is_common = was_common | (np.bincount(kind) > 1)
+            common = coded.dictionary.filter(is_common)
+            is_first = (np.diff(np.maximum.accumulate(kind), prepend=-1) > 0) & ~was_common[kind]
             yield pa.record_batch(
                 {
                     "prefix": prefixes.cast(pa.binary()),
-                    "copy": copy,
-                    "repeated": copies[kind] > 1,
-                    "doc_id": batch["doc_id"].take(row),
-                    "start": (start - bounds[row]).astype(np.int32),
+                    "copy": np.where(is_first, 0, 1 + (doc_ids ^ offsets) % _SALTS).astype(np.int32),
+                    "repeated": is_common[kind],
+                    "doc_id": doc_ids,
+                    "start": offsets.astype(np.int32),
                     "windows": windows.astype(np.int16),
                     "lead": leads[start],
                 }

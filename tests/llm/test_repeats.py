@@ -56,6 +56,13 @@ def test_overlapping_passages_equal_brute_force(spark, like_a_cluster, configure
     assert rows_of(result, "doc_id", "spans", "kept") == by_brute_force(texts, length)
 
 
+def test_the_crowded_ends_of_a_passage_in_every_document_equal_brute_force(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 25)
+    texts = {number: f"{prose(25, number)} {prose(40, -1)} {prose(25, 1_000 + number)}" for number in range(2, 300)}
+    result = remove_repeats(corpus(spark, texts.items()), batches=1, stretches_per_bucket=20)
+    assert rows_of(result, "doc_id", "spans", "kept") == by_brute_force(texts)
+
+
 def test_odd_rows_and_the_exact_length(spark):
     passage, long = prose(40, 8).replace("ñ", "n").replace("é", "e"), prose(30_000, 9)
     edge_cases = [passage, f"<{passage[:99]}>", f"[{passage[:100]}]", passage[:60], passage[60:130], long, long + long]
