@@ -58,4 +58,4 @@ def _parsed_as(annotation: Any) -> dict[str, Any]:
         (annotation,) = set(get_args(annotation)) - {NoneType}
     if get_origin(annotation) is Sequence:
         return {"type": get_args(annotation)[0], "nargs": "*"}
-    return {"type": annotation}
+    return {"action": "store_true"} if annotation is bool else {"type": annotation}

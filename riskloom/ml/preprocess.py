@@ -122,9 +122,9 @@ class Preprocessor:
     @classmethod
     def passing_on(cls, spark: SparkSession, columns: Sequence[str]) -> "Preprocessor":
         """For a model that takes these numeric columns as they are."""
-        named = spark.range(0, 1, 1, 1).select(F.posexplode(constant(list(columns), "array<string>")))
+        named = pa.table({"input": pa.array(range(len(columns)), "int32"), "feature": pa.array(columns, "string")})
         unchanged = "string(NULL) AS category", "double(NULL) AS fill", "0D AS centre", "1D AS spread"
-        return cls(named.selectExpr("pos AS input", "col AS feature", "col AS source_column", *unchanged))
+        return cls(spark.createDataFrame(named).selectExpr("*", "feature AS source_column", *unchanged))
 
     @property
     def columns(self) -> list[str]:
@@ -138,11 +138,11 @@ class Preprocessor:
 
     def names_at(self, positions: Sequence[int]) -> dict[int, str]:
         """The names of the inputs at these positions."""
-        return self._translate(pa.table({"input": pa.array(positions, pa.int32())}), "feature")
+        return self._translate(positions, "input", "feature")
 
     def positions_of(self, names: Sequence[str]) -> dict[str, int]:
         """The positions of the inputs with these names."""
-        return self._translate(pa.table({"feature": pa.array(names, pa.string())}), "input")
+        return self._translate(names, "feature", "input")
 
     def unscaled(self, position: int, value: float) -> float:
         """The value that an input had before it was standardised to `value`."""
@@ -188,9 +188,11 @@ class Preprocessor:
         text = {name: f"coalesce(string({name}), {text_sql(value)})" for name, value in self.commonest.items()}
         return {name: f"coalesce(double({name}), {median})" for name, median in medians.items()} | text
 
-    def _translate(self, keys: pa.Table, into: str) -> dict:
-        (key,) = keys.column_names
-        found = dict(self.table.join(self.table.sparkSession.createDataFrame(keys), key).select(key, into).collect())
-        if missing := [str(value) for value in keys[key].to_pylist() if value not in found]:
+    def _translate(self, values: Sequence, column: str, into: str) -> dict:
+        found = {row[column]: row[into] for row in self.numbers}
+        if categories := [value for value in values if value not in found]:
+            wanted = self.table.sparkSession.createDataFrame(pa.table({column: categories}))
+            found.update(self.table.join(wanted, column).select(column, into).collect())
+        if missing := [str(value) for value in values if value not in found]:
             raise InputError(f"The model uses inputs that its preprocessing lacks: {', '.join(missing)}")
-        return found
+        return {value: found[value] for value in values}

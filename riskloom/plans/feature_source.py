@@ -36,8 +36,7 @@ def features_around_feed(inputs: Inputs, outputs: Outputs, others: Sequence[str]
         require_nothing_missing([name for name, table in zip(names, tables) if not table] + inputs.missing(*others))
     else:
         inputs.require("user_accounts", "play_sessions", *others)
-        accounts, sessions, audit = inputs.raw()
-        FeatureStore(outputs, accounts, audit, FEED_DELIVERY).update(sessions, inputs["session_feed"])
+        FeatureStore(inputs, outputs, FEED_DELIVERY).update(inputs["session_feed"])
         tables = map(outputs.table, names)
     return list(map(read_features, tables))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import parse_moment
-from riskloom.operators import features, rule, windows
+from riskloom.operators import features, retention, rule, windows
 from riskloom.plans.stages import feature_stage
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.tables import Inputs
@@ -29,8 +29,9 @@ def window_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_measures_as_of(spark: SparkSession, data_dir: str, moment: str = "2026-03-02 00:00:00") -> DataFrame:
     """The 30-day measures as they were known at a past moment, and what arrived later; for audits and back-tests."""
-    accounts, sessions, _ = Inputs(spark, data_dir).raw()
-    return windows.measures_as_known(accounts.select("user_id"), sessions, parse_moment(moment))
+    inputs, end, days = Inputs(spark, data_dir), parse_moment(moment), 30
+    inputs.require_sessions_back_to(end, days)
+    return windows.measures_as_known(inputs["user_accounts"].select("user_id"), inputs["play_sessions"], end, days)
 
 
 def user_recency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,10 @@ def weekly_label_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, weeks: int = 12, until: str | None = None
 ) -> DataFrame:
     """Every user's rule score and label at weekly cutoffs up to `until`. Each cutoff replaces only its own snapshot."""
-    labels = features.weekly_labels(*Inputs(spark, data_dir).raw(), weeks, parse_moment(until))
+    inputs = Inputs(spark, data_dir)
+    cutoff = parse_moment(until) or windows.latest_start(inputs["play_sessions"])
+    inputs.require_sessions_back_to(cutoff, 7 * (weeks - 1) + retention.SHORTEST_PERIOD)
+    labels = features.weekly_labels(*inputs.raw(), weeks, cutoff)
     snapshots = Outputs(spark, output_dir).table("weekly_labels", "snapshot")
     named = labels.withColumn("snapshot", F.expr("translate(string(cutoff), ' :', 'T')"))
     return snapshots.replace_partitions(named).drop("snapshot")

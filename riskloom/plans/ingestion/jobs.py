@@ -67,12 +67,18 @@ def ingest_session_files(
 
 
 def upsert_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_folder: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Merge new, late and corrected sessions into the stored session table, and return that table.
 
     The first run stores `play_sessions`, under that name so that other jobs can read it as their input. The table is
-    partitioned by date and sorted by user, and a merge writes only the sessions that the feed mentions.
+    partitioned by date and sorted by user, and a merge writes only the sessions that the feed mentions. Readers join
+    those to the stored ones until a date is compacted. That happens when its folders pile up or, with `compact`, now:
+    worth it before jobs that read the whole table many times.
     """
     outputs = Outputs(spark, output_dir)
     sessions = session_table(outputs)
@@ -80,6 +86,8 @@ def upsert_sessions(
         if not sessions.exists():
             sessions.replace(feed.as_stored(Inputs(spark, data_dir)["play_sessions"].distinct()))
         merge_sessions(sessions, feed.good_rows(lines))
+    if compact:
+        sessions.compact()
     return sessions.read().drop("line_id", "session_date")
 
 
@@ -92,11 +100,10 @@ def incremental_feature_refresh(
     recomputed, from stored daily sums, and written. The result is that of a full rebuild, in whatever portions and
     order the feed comes. Jobs that need features can read them from `output_dir`.
     """
-    accounts, sessions, audit = Inputs(spark, data_dir).raw()
     outputs = Outputs(spark, output_dir)
-    store = FeatureStore(outputs, accounts, audit, _delivery(csv_folder))
+    store = FeatureStore(Inputs(spark, data_dir), outputs, _delivery(csv_folder))
     with _feed_lines(data_dir, csv_folder, outputs, "refresh") as lines:
-        store.update(sessions, lines)
+        store.update(lines)
     return store.label_changes()
 
 

@@ -12,6 +12,7 @@ from riskloom.ml.models import AnomalyDetector, TrainedModel, fit_classifier, fi
 from riskloom.ml.preprocess import Preprocessor
 from riskloom.ml.split import class_balance, with_split
 from riskloom.operators import features, metrics, reviews
+from riskloom.operators.retention import SHORTEST_PERIOD
 from riskloom.operators.windows import latest_start
 from riskloom.plans import stages
 from riskloom.plans.feature_source import features_of
@@ -102,13 +103,15 @@ def out_of_time_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 28
 ) -> DataFrame:
     """Fit the main model on the users as they were `days` ago, and see how well it labels them today."""
-    accounts, sessions, audit = Inputs(spark, data_dir).raw()
+    inputs = Inputs(spark, data_dir)
+    (accounts, sessions, audit), summaries = inputs.raw(), inputs.expired_sessions()
     now = latest_start(sessions)
     then = now - timedelta(days=days) if now else None
+    inputs.require_sessions_back_to(then, SHORTEST_PERIOD)
     earlier, today = side_by_side(
         spark,
-        lambda: materialize(features.user_features(accounts, sessions, audit, then)),
-        lambda: materialize(features.user_features(accounts, sessions, audit, now)),
+        lambda: materialize(features.user_features(accounts, sessions, audit, then, summaries)),
+        lambda: materialize(features.user_features(accounts, sessions, audit, now, summaries)),
     )
     classifier = fit_classifier(earlier, Preprocessor.fit(earlier), stages.MODELS["boosted"])
     scored = checkpoint(classifier.score(today).select("user_id", *_LABELS_AND_SCORES))

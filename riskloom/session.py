@@ -20,8 +20,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# This shortens every Python task, but the temporary paths of cluster containers can be too long for such sockets.
-LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+LOCAL_SETTINGS = {
+    # This shortens every Python task, but the temporary paths of cluster containers can be too long for such sockets.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # On one machine, listing a few years of date folders takes less than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2048",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

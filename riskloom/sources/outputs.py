@@ -10,6 +10,7 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
@@ -155,8 +156,7 @@ class Table(Output):
         """All rows, or those with the given values. A value of a key column also narrows the scan of the upserts."""
         state = self._published_state()
         in_key = {name: value for name, value in equal_to.items() if name in (state.get("key") or ())}
-        rows = _matching(self._rows(state, state["folders"], **in_key), equal_to)
-        return rows.where(f"{TOMBSTONE} IS NOT TRUE").drop(TOMBSTONE) if TOMBSTONE in rows.columns else rows
+        return _alive(_matching(self._rows(state, state["folders"], **in_key), equal_to))
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -180,7 +180,13 @@ class Table(Output):
             return [folder for folder in state["folders"] if _partition_of(folder) not in replaced] + written
 
         written = self._write(state, rows, with_others, key=state.get("key"), notes=notes)
-        return self._rows(self._state(), written).drop(TOMBSTONE)
+        return _alive(self._rows(self._state(), written))
+
+    def compact(self) -> None:
+        """Rewrite each partition that lies in several folders as one, so that reading it takes no join."""
+        state = self._published_state()
+        if folders := [folder for own in _by_partition(state["folders"]) if len(own) > 1 for folder in own]:
+            self._rewrite(state, folders, _alive(self._rows(state, folders)))
 
     def partitions(self) -> list[str]:
         """The values, other than null, that have a partition."""
@@ -250,11 +256,18 @@ class Table(Output):
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
 
     def _rows(self, state: dict[str, Any], folders: list[str], **equal_to: Any) -> DataFrame:
-        """The rows in `folders`; with a key, the newest of each. A partition's first folder is only filtered."""
-        key, later = state.get("key"), [folder for own in _by_partition(folders) for folder in own[1:]]
-        if not (key and later):
-            return self._scan(state, folders).drop(_WRITE)
-        first = self._scan(state, [own[0] for own in _by_partition(folders)])
+        """The rows in `folders`; with a key, the newest of each. Only partitions with upserts take part in a join."""
+        key = state.get("key")
+        changed = [own for own in _by_partition(folders) if key and len(own) > 1]
+        settled = sorted(set(folders).difference(*changed))
+        parts = [self._scan(state, settled)] if settled else []
+        parts += [self._with_upserts(state, changed, equal_to)] if changed else []
+        return reduce(DataFrame.union, parts).drop(_WRITE)
+
+    def _with_upserts(self, state: dict[str, Any], partitions: list[list[str]], equal_to: dict[str, Any]) -> DataFrame:
+        """A partition's first folder is only filtered; its later ones are reduced to the newest row of each key."""
+        key, later = state["key"], [folder for own in partitions for folder in own[1:]]
+        first = self._scan(state, [own[0] for own in partitions])
         changes = _matching(self._scan(state, later), equal_to)
         age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_WRITE)))
         newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
@@ -263,7 +276,7 @@ class Table(Output):
         never_null = None if has_nulls else _partition_of(later[0]).partition("=")[0]
         same = [F.expr(f"first.{name} {'=' if name == never_null else '<=>'} changed.{name}") for name in key]
         unchanged = first.alias("first").join(changes.alias("changed"), same, "left_anti")
-        return unchanged.union(newest).drop(_WRITE)
+        return unchanged.union(newest)
 
 
 class Outputs:
@@ -290,6 +303,10 @@ class Outputs:
         return [path for path in paths if not Output(self.spark, f"{self.folder}/{path}").exists()]
 
 
+def _alive(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{TOMBSTONE} IS NOT TRUE").drop(TOMBSTONE) if TOMBSTONE in rows.columns else rows
+
+
 def _matching(rows: DataFrame, equal_to: dict[str, Any]) -> DataFrame:
     for name, value in equal_to.items():
         rows = rows.where(F.col(name) == F.lit(value))

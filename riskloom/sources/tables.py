@@ -1,6 +1,7 @@
 """Finding and reading the input tables."""
 
 from collections.abc import Container, Mapping
+from datetime import date, datetime, timedelta
 from functools import lru_cache
 
 from pyspark.errors import AnalysisException
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.domain import InputError
+from riskloom.functions.clock import parse_date
 from riskloom.session import side_by_side
 from riskloom.sources import files
 from riskloom.sources.outputs import CSV_READ_OPTIONS, Table
@@ -44,8 +46,19 @@ class Inputs:
 
     def expired_sessions(self) -> DataFrame | None:
         """The per-user summaries that stand in for the sessions that retention took out of `play_sessions`, if any."""
-        path = self._path("play_sessions")
-        return session_summaries(Table(self.spark, path)) if path and path.endswith("play_sessions") else None
+        stored = self._stored_sessions()
+        return stored and session_summaries(stored)
+
+    def sessions_kept_from(self) -> date | None:
+        """The date before which the sessions of `play_sessions` have expired, if retention has been applied."""
+        stored = self._stored_sessions()
+        return stored and parse_date(stored.notes().get("kept_from"))
+
+    def require_sessions_back_to(self, end: datetime | None, days: int) -> None:
+        """Stop if any session of the `days` before `end` has expired."""
+        kept_from = self.sessions_kept_from()
+        if kept_from and end and (needed := end.date() - timedelta(days)) < kept_from:
+            raise InputError(f"The job needs the sessions since {needed}, but those before {kept_from} have expired")
 
     def raw(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Accounts, sessions and the optional audit profiles: what features are built from."""
@@ -97,6 +110,10 @@ class Inputs:
         found = side_by_side(self.spark, *(lambda name=name: self._problems(name) for name in names))
         _refuse([problem for table in found for problem in table])
 
+    def _stored_sessions(self) -> Table | None:
+        path = self._path("play_sessions")
+        return Table(self.spark, path) if path and path.endswith("play_sessions") else None
+
     def _problems(self, name: str) -> list[str]:
         path = self._path(name)
         return _mismatches(self._stored_columns(name, path), name) if path else [f"{name} is missing"]

@@ -130,7 +130,7 @@ def test_merging_twice_leaves_the_same_sessions(spark, awkward, tmp_path):
     assert rows_of(second.select("merge_action").distinct()) == [("kept",), ("unchanged",)]
 
 
-def test_a_merge_leaves_all_stored_files_in_use(spark, tmp_path, like_a_cluster, monkeypatch, capsys):
+def test_only_compaction_rewrites_the_dates_that_a_merge_touches(spark, tmp_path, like_a_cluster, monkeypatch, capsys):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
     stored = [*(session("a", days) for days in (0, 1, 2, 200)), session("a", session_start=None)]
     data = write_tables(tmp_path, user_accounts=accounts("a"), play_sessions=stored, session_feed=[])
@@ -149,6 +149,13 @@ def test_a_merge_leaves_all_stored_files_in_use(spark, tmp_path, like_a_cluster,
     rule_risk_labels(spark, f"{output},{data}").explain("formatted")
     assert "PartitionFilters: [isnotnull(session_date" in capsys.readouterr().out
 
+    compacted = jobs.upsert_sessions(spark, write_tables(tmp_path, session_feed=[]), output, compact=True)
+    assert_same_rows(compacted, after)
+    kept = {Path(file).parent.name for file in set(before.inputFiles()) & set(compacted.inputFiles())}
+    assert kept == {f"session_date={row['session_start'].date()}" for row in (stored[1], stored[3])}
+    compacted.explain()
+    assert "Join" not in capsys.readouterr().out
+
 
 def test_a_merge_writes_about_as_many_rows_as_the_feed_mentions(spark, medium, tmp_path):
     merged = jobs.upsert_sessions(spark, medium, str(tmp_path))

@@ -53,6 +53,13 @@ def test_merges_and_retention_share_one_table_and_nothing_expired_returns(spark,
     assert report["without_account"] == {"removed_sessions": 1, "kept_sessions": 1}
     assert "session_id" not in Inputs(spark, output).expired_sessions().columns
 
+    all_jobs()["incremental_feature_refresh"](spark, f"{output},{data}", f"{tmp_path}/daily")
+    refreshed = Outputs(spark, f"{tmp_path}/daily").table("features").read()
+    assert rows_of(refreshed, "user_id", "sessions_hist_before_7d") == [("a", 3), ("idle", 0)]
+    for name in ("weekly_label_backfill", "out_of_time_validation"):
+        with pytest.raises(InputError, match="those before 2025-12-22 have expired"):
+            all_jobs()[name](spark, f"{output},{data}")
+
 
 def test_a_period_that_the_windows_outlast_is_refused(spark, small):
     with pytest.raises(InputError, match="97 days at least"):
