@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import ranked
-from riskloom.operators.sizing import broadcast_if_small, small_copy
-from riskloom.operators.skew import spread_join
+from riskloom.operators.sizing import broadcast_if_small
+from riskloom.operators.skew import lookup_join
 
 
 def text_columns(features: DataFrame, names: Sequence[str]) -> list[str]:
@@ -22,13 +22,11 @@ def text_columns(features: DataFrame, names: Sequence[str]) -> list[str]:
 
 def with_entries(users: DataFrame, columns: Sequence[str], table: DataFrame, name: str) -> DataFrame:
     """Add the array `name`: the table's `entry` for the user's category in each of `columns`, or null without one."""
-    small, entries = small_copy(table), [f"_entry_{place}" for place in range(len(columns))]
+    entries = [f"_entry_{place}" for place in range(len(columns))]
     for column, entry in zip(columns, entries):
-        own = (small or table).where(F.col("source_column") == column)
-        own = own.selectExpr("category AS _category", f"entry AS {entry}")
+        own = table.where(F.col("source_column") == column).selectExpr("category AS _category", f"entry AS {entry}")
         keyed = users.withColumn("_category", F.col(column).cast("string"))
-        joined = keyed.join(own, "_category", "left") if small else spread_join(keyed, own, "_category", "left")
-        users = joined.drop("_category")
+        users = lookup_join(keyed, own, "_category", "left").drop("_category")
     found = F.array(*entries).cast(f"array<{dict(table.dtypes)['entry']}>")
     return users.withColumn(name, found).drop(*entries)
 
@@ -57,9 +55,7 @@ def one_row_per_term(
     Both tables are read more than once.
     """
     text = text_columns(users, columns)
-    held, keyed = held_values(users, columns, keep), with_term_key(terms, text)
-    small = small_copy(keyed)
-    held = held.join(small, "term_key") if small else spread_join(held, keyed, "term_key", "inner")
+    held = lookup_join(held_values(users, columns, keep), with_term_key(terms, text), "term_key", "inner")
     result = [*keep, "feature_value", *terms.columns]
 
     listed = ranked(terms.where(F.col("source_column").isin(*text)).where(zeros_for), ["source_column", "category"])

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.domain import SEED
+from riskloom.operators.sizing import small_copy
 from riskloom.workspace import checkpoint
 
 HOT_USER_ROWS = 5_000
@@ -35,12 +36,15 @@ def salted_join(rows: DataFrame, lookup: DataFrame, hot: Sequence[str], spread_b
     return spread.join(copied, ["user_id", "_salt"], how).drop("_salt")
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Inner or left join to a `lookup` of any size, where one key, or null, may hold a large share of the `rows`.
 
-    A key with more rows than a shuffle partition should hold is dealt out over as many as it needs. There are fewer
-    such keys than partitions, which bounds the broadcast of their hashes and the copies made of their lookup rows.
+    A small lookup is broadcast. Otherwise a key with more rows than a shuffle partition should hold is dealt out over
+    as many as it needs. There are fewer such keys than partitions, which bounds the broadcast of their hashes and the
+    copies made of their lookup rows.
     """
+    if (small := small_copy(lookup)) is not None:
+        return rows.join(small, key, how)
     even_share = max(rows.count(), 1) / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(F.xxhash64(key).alias("_hash")).count().where(F.col("count") > even_share)
     salts = F.ceil(SALTS_PER_PARTITION * F.col("count") / even_share).cast("int").alias("_salts")

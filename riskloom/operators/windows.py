@@ -98,11 +98,16 @@ _SWITCHES = {"product_switch_count": ("product_type", PRODUCTS), "channel_switch
 _MASK_BITS = 64
 
 
-def latest_start(sessions: DataFrame) -> datetime | None:
-    """The newest session start, from which windows are measured by default. Of date partitions, one is read."""
+def latest_start(sessions: DataFrame, partitions: Sequence[str] = ()) -> datetime | None:
+    """The newest session start, from which windows are measured by default. Of date partitions, one is read.
+
+    A caller that knows the dates of the `partitions` spares the search for the last one, unless that is empty.
+    """
+    if partitions and (found := _newest(sessions.where(f"session_date >= DATE '{max(partitions)}'"))):
+        return found
     if "session_date" in sessions.columns:
         sessions = on_dates(sessions, sessions.agg(F.max("session_date")).collect()[0])
-    return sessions.agg(F.max("session_start")).collect()[0][0]
+    return _newest(sessions)
 
 
 def dates_of(rows: DataFrame, column: str = "session_date") -> list[date | None]:
@@ -203,6 +208,10 @@ def edges(spans: Iterable[Span]) -> list[int]:
     return sorted({edge for span in spans for edge in span if edge is not None})
 
 
+def _newest(sessions: DataFrame) -> datetime | None:
+    return sessions.agg(F.max("session_start")).collect()[0][0]
+
+
 def _banded(sessions: DataFrame, cutoff: datetime | None, spans: Iterable[Span]) -> DataFrame:
     """The sessions that the spans can reach, each with its `band`."""
     spans, end = list(spans), timestamp_sql(cutoff)

@@ -134,7 +134,7 @@ def user_profile(spark: SparkSession, data_dir: str, user_id: str | None = None)
     if user_id is not None:
         tables = [table.where(F.col("user_id") == user_id) for table in tables]
     accounts, audit, attributions, assigned = tables
-    sessions, cutoff = _sessions_of(inputs, user_id), latest_start(inputs["play_sessions"])
+    sessions, cutoff = _sessions_of(inputs, user_id), latest_start(inputs["play_sessions"], inputs.session_dates())
     behaviour = features.user_behaviour(accounts, sessions, audit, cutoff, inputs.expired_sessions())
     return profiles.page_lines(assigned, drivers.labelled_drivers(attributions, inputs["driver_phrases"]), behaviour)
 

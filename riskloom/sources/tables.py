@@ -49,6 +49,11 @@ class Inputs:
         stored = self._stored_sessions()
         return stored and session_summaries(stored)
 
+    def session_dates(self) -> list[str]:
+        """The date partitions of `play_sessions`, if it is a published table."""
+        stored = self._stored_sessions()
+        return stored.partitions() if stored else []
+
     def sessions_kept_from(self) -> date | None:
         """The date before which the sessions of `play_sessions` have expired, if retention has been applied."""
         stored = self._stored_sessions()
