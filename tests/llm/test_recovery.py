@@ -8,24 +8,35 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.chat import format_chats
 from riskloom.llm.language import LanguageModel, fit_languages
 from riskloom.llm.lines import drop_shared_lines
 from riskloom.llm.mixing import mix
 from riskloom.llm.neighbours import VectorIndex, build_index, search
+from riskloom.llm.prefix_trie import build_trie
 from riskloom.llm.repeats import remove_repeats
 from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.toxicity import ToxicityModel, fit_toxicity
+from riskloom.llm.whitening import fit_whitening, whiten
 from tests.compare import rows_of
 from tests.llm.texts import ODD_TEXTS, corpus, prose
 
+AS_TURNS = ("doc_id % 21 AS conv_id", "doc_id AS turn", "'user' AS role", "left(text, 20) AS text")
 OPERATORS = {
     "lines": drop_shared_lines,
     "simhash": near_duplicate_groups,
     "repeats": lambda docs: remove_repeats(docs, batches=2).select("doc_id", F.hex("kept")),
     "mixing": lambda docs: mix(docs.selectExpr("doc_id", "string(doc_id % 3) AS source", "length(text) AS n_tokens")),
+    "trie": lambda docs: build_trie(docs.selectExpr(*AS_TURNS), turns_per_shard=3).nodes.fillna(-1),
+    "chats": lambda docs: format_chats(docs.selectExpr(*AS_TURNS)),
+    "whitening": lambda docs: whitened(docs.selectExpr("doc_id", "array(doc_id, length(text)) AS embedding")),
 }
 
 
+def whitened(vectors: DataFrame) -> DataFrame:
+    return whiten(vectors, fit_whitening(vectors)).selectExpr("doc_id", "CAST(whitened AS array<decimal(9, 6)>)")
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The first attempt of every task that reads these rows hands them all on, and then fails."""
 
