@@ -206,7 +206,7 @@ def publish_interventions(recommended: DataFrame, outputs: Outputs, rounded_scor
 def _publish_predictions(scored: DataFrame, run_date: date, outputs: Outputs) -> DataFrame:
     """Replace the predictions, and enter them in the score log that the dashboard and monitoring jobs read."""
     stored = outputs.table("predictions").replace(scored)
-    outputs.table("score_log", "run_date").replace_partitions(as_log_rows(stored, run_date))
+    outputs.table("score_log", "run_date", sorted_by=["user_id"]).replace_partitions(as_log_rows(stored, run_date))
     return stored
 
 

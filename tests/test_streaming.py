@@ -196,3 +196,21 @@ def test_a_restart_takes_in_new_accounts_and_cancelled_limits(spark, tmp_path):
     write_tables(tmp_path, user_accounts=accounts("idle", "new"), audit_profiles=audit)
     labels = after_each(spark, jobs.stream_rule_labels, tmp_path, [[session("other")]], "user_id", "risk_label")
     assert labels == [[("idle", "medium"), ("new", "low")]]
+
+
+def test_both_steps_of_the_labels_keep_running_side_by_side(spark, tmp_path, monkeypatch):
+    data = write_tables(tmp_path, user_accounts=accounts("a"))
+    add_file(tmp_path, "play_sessions", [session("a", 8)])
+    upsert = failing_after(Table.upsert, 2)
+
+    def upsert_then_deliver(*arguments, **notes):
+        upsert(*arguments, **notes)
+        add_file(tmp_path / "arriving", "play_sessions", [session("a")])
+        (file,) = tmp_path.glob("arriving/*/*")
+        file.rename(tmp_path / "play_sessions.parquet" / file.name)
+
+    monkeypatch.setattr(Table, "upsert", upsert_then_deliver)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        jobs.stream_rule_labels(spark, data, f"{tmp_path}/out", every="1 second")
+    labels = Outputs(spark, f"{tmp_path}/out").table("rule_labels").read()
+    assert rows_of(labels, "sessions_7d", "sessions_30d") == [(1, 2)]
