@@ -4,6 +4,9 @@ One more coordinate brings all vectors to the same length, which turns largest i
 After a random rotation, the distance over the first d coordinates estimates the whole distance, and a hypothesis test
 abandons a candidate as soon as that estimate is clearly beyond the k-th best so far (Gao and Long, "High-Dimensional
 Approximate Nearest Neighbor Search: with Reliable and Efficient Distance Comparison Operations", 2023).
+
+Between nearly orthogonal vectors, most of that estimate's noise comes from the lengths of their first d coordinates.
+Those are known, so a second test takes them out of the partial distance and judges the inner product that remains.
 """
 
 import logging
@@ -39,6 +42,8 @@ _KMEANS_STEPS = 10
 _TILE_ROWS = 256
 # More than the rounding error of single-precision distances, so that ties reach the exact comparison.
 _SLACK = 1e-5
+# Standard deviations that the test of the inner product allows for each unit of caution.
+_DEVIATIONS = 1.25
 
 
 @dataclass(frozen=True)
@@ -208,6 +213,12 @@ class ShardScan:
         # The share of the k-th best squared distance that a candidate may have used up after each block.
         seen = np.cumsum(widths)
         self.allowance = np.minimum(1, seen / seen[-1] * (1 + caution / np.sqrt(seen)) ** 2)
+        self.seen_share = seen / seen[-1]
+        self.leeway = _DEVIATIONS * caution * np.sqrt(self.seen_share * (1 - self.seen_share) / seen[-1])
+        self.query_squares, self.row_squares = (
+            np.cumsum([np.square(block).sum(axis=1) for block in side], axis=0)
+            for side in (self.query_blocks, self.blocks)
+        )
         self.full_score = np.hypot.reduce(np.abs(self.queries), axis=1) * layout.longest
         self.best = _Best(len(visitors), k)
         is_bounded = "to_beat" in visitors.column_names
@@ -221,23 +232,29 @@ class ShardScan:
             for start in range(begin, end, _TILE_ROWS):
                 for group in np.array_split(asking, len(asking) // _TILE_ROWS + 1):
                     query, row = self.survivors(group, slice(start, min(end, start + _TILE_ROWS)))
-                    scores = _pair_sums(np.multiply, self.queries, query, self.vectors, row)
+                    scores = _pair_products(self.queries, query, self.vectors, row)
                     self.best.offer(query, self.ids[row], scores)
         return self.best.as_table(self.query_ids)
 
     def survivors(self, asking: np.ndarray, rows: slice) -> tuple[np.ndarray, np.ndarray]:
         """The pairs (query, row) that no test abandons. Each further block is read only for pairs still alive."""
-        radius = 2 - 2 * np.maximum(self.best.scores[asking, -1], self.to_beat[asking]) / self.full_score[asking]
-        left, right = self.query_blocks[0][asking], self.blocks[0][rows]
-        partial = np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1) - 2 * left @ right.T
-        is_other = self.query_ids[asking, None] != self.ids[rows]
-        query, row = np.nonzero(is_other & (partial <= radius[:, None] * self.allowance[0] + _SLACK))
-        partial, radius, query, row = partial[query, row], radius[query], asking[query], rows.start + row
-        for left, right, allowance in zip(self.query_blocks[1:], self.blocks[1:], self.allowance[1:]):
-            partial += _pair_sums(lambda a, b: np.square(a - b), left, query, right, row)
-            alive = partial <= radius * allowance + _SLACK
-            partial, radius, query, row = partial[alive], radius[alive], query[alive], row[alive]
-        return query, row
+        cosine = np.maximum(self.best.scores[asking, -1], self.to_beat[asking]) / self.full_score[asking]
+        farthest = np.outer(self.allowance, 2 - 2 * cosine) + _SLACK
+        least = np.outer(self.seen_share, cosine) - np.outer(self.leeway, np.hypot(1, cosine.clip(-1, 1))) - _SLACK
+
+        def is_alive(block: int, product: np.ndarray, place: np.ndarray, row: np.ndarray) -> np.ndarray:
+            distance = self.query_squares[block, asking[place]] + self.row_squares[block, row] - 2 * product
+            return (distance <= farthest[block, place]) & (product >= least[block, place])
+
+        place, row = np.ogrid[: len(asking), rows]
+        product = self.query_blocks[0][asking] @ self.blocks[0][rows].T
+        place, row = np.nonzero(is_alive(0, product, place, row) & (self.query_ids[asking, None] != self.ids[rows]))
+        product, row = product[place, row], rows.start + row
+        for block in range(1, len(self.blocks)):
+            product += _pair_products(self.query_blocks[block], asking[place], self.blocks[block], row)
+            alive = is_alive(block, product, place, row)
+            product, place, row = product[alive], place[alive], row[alive]
+        return asking[place], row
 
 
 class _Best:
@@ -261,12 +278,12 @@ class _Best:
         return pa.table({"query_id": query_ids[found[0]], "vec_id": self.ids[found], "score": self.scores[found]})
 
 
-def _pair_sums(term, left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
-    """The sum of `term` over the coordinates of each pair of rows, with few pairs in memory at a time."""
+def _pair_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """The inner product of each pair of rows, with few pairs in memory at a time."""
     sums, step = np.empty(len(left_rows), left.dtype), 2**16 // left.shape[1] + 1
     for start in range(0, len(sums), step):
         part = slice(start, start + step)
-        sums[part] = term(left.take(left_rows[part], axis=0), right.take(right_rows[part], axis=0)).sum(axis=1)
+        sums[part] = (left.take(left_rows[part], axis=0) * right.take(right_rows[part], axis=0)).sum(axis=1)
     return sums
 
 
