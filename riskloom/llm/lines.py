@@ -53,7 +53,7 @@ class LineIndex:
         return cls(nothing, counts, filters, shards, min_chars)._with(references, _shared(references))
 
     def insert(self, docs: DataFrame) -> "LineIndex":
-        """Add documents, or replace those with the same ids. Only the keys that they hold or held are counted anew."""
+        """Add documents, or replace those with the same ids. Only the keys that they hold or held change."""
         return self._changed(docs.select("doc_id"), stored(_references(docs, self.min_chars)))
 
     def delete(self, doc_ids: DataFrame) -> "LineIndex":
@@ -93,7 +93,8 @@ class LineIndex:
             remaining = stored(remaining.join(withdrawn.select("doc_id").distinct(), "doc_id", "left_anti"))
         references = remaining.unionByName(added)
         touched = stored(withdrawn.select("key").union(added.select("key")).distinct())
-        recounted = _shared(references.join(touched, "key", "left_semi"))
+        # Counting first reduces a very common line where it lies. Spark filters first if `touched` can be broadcast.
+        recounted = _shared(references).join(touched, "key", "left_semi")
         return self._with(references, self.counts.join(touched, "key", "left_anti").unionByName(recounted))
 
     def _with(self, references: DataFrame, counts: DataFrame) -> "LineIndex":
