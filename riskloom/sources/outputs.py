@@ -166,9 +166,12 @@ class Table(Output):
     def append(self, rows: DataFrame, **notes: Any) -> None:
         self._add(rows, [], notes)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
-        """Insert, replace or remove rows by a unique key that includes any partition. Only `rows` are written."""
-        self._add(rows, list(key), notes)
+    def upsert(self, rows: DataFrame, key: Sequence[str], tasks: int | None = None, **notes: Any) -> None:
+        """Insert, replace or remove rows by a unique key that includes any partition. Only `rows` are written.
+
+        Spark sizes tasks by bytes. For few rows in many partitions of a sorted table, say how many `tasks` write them.
+        """
+        self._add(rows, list(key), notes, tasks)
 
     def replace_partitions(self, rows: DataFrame, emptied: Iterable[Any] = (), **notes: Any) -> DataFrame:
         """Replace the partitions that `rows` fall into or `emptied` names, and no other. Returns `rows` as stored."""
@@ -201,9 +204,9 @@ class Table(Output):
             rows = self._rows(state, folders)
             self._rewrite(state, folders, rows.join(keys, keys.columns, "left_anti").select(rows.columns))
 
-    def _add(self, rows: DataFrame, key: list[str], notes: dict[str, Any]) -> None:
+    def _add(self, rows: DataFrame, key: list[str], notes: dict[str, Any], tasks: int | None = None) -> None:
         before = self._state()
-        self._write(before, rows, lambda written: before["folders"] + written, key=key, notes=notes)
+        self._write(before, rows, lambda written: before["folders"] + written, tasks, key=key, notes=notes)
         state = self._state()
         crowded = (folders for folders in _by_partition(state["folders"]) if len(folders) > MAX_FOLDERS)
         if merging := [folder for folders in crowded for folder in self._worth_merging(folders)]:
@@ -222,12 +225,17 @@ class Table(Output):
         self._write(state, rows, lambda written: others + written, key=state.get("key"), notes=state["notes"])
 
     def _write(
-        self, state: dict[str, Any], rows: DataFrame, all_folders: Callable[[list[str]], list[str]], **details: Any
+        self,
+        state: dict[str, Any],
+        rows: DataFrame,
+        all_folders: Callable[[list[str]], list[str]],
+        tasks: int | None = None,
+        **details: Any,
     ) -> list[str]:
         """Write `rows`, commit the folders that `all_folders` makes of the new ones, and return the new ones."""
         name = self._new_name(state["version"])
         path, written = f"{self.path}/{name}", [name]
-        self._writer(rows).parquet(path, partitionBy=self.partition)
+        self._writer(rows, tasks).parquet(path, partitionBy=self.partition)
         if self.partition:
             written = [f"{name}/{part}" for part in files.names_matching(self.spark, f"{path}/{self.partition}=*")]
         folders = all_folders(written)
@@ -236,7 +244,7 @@ class Table(Output):
         self._commit(state["version"], folders=folders, schema=rows.schema.jsonValue(), **details)
         return written or [name]
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, tasks: int | None) -> DataFrameWriter:
         if not self.sorted_by:
             return rows.hint("rebalance", self.partition).write if self.partition else rows.write
         order = [name for name in (self.partition, *self.sorted_by) if name]
@@ -246,7 +254,8 @@ class Table(Output):
             "parquet.bloom.filter.adaptive.enabled": True,
             "parquet.bloom.filter.candidates.number": 10,
         }
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order).write.options(**skipping)
+        ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+        return ranges.sortWithinPartitions(*order).write.options(**skipping)
 
     def _scan(self, state: dict[str, Any], folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(state["schema"])
