@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from riskloom.domain import HIGH, InputError
-from riskloom.ml import boosting
+from riskloom.ml import boosting, passes
 from riskloom.ml.arrays import UNSEEN
 from riskloom.ml.boosting import BoostingSettings, fit_boosted
 from riskloom.ml.isolation import fit_isolation_forest
@@ -139,6 +139,35 @@ def test_boosting_on_sparse_categories_matches_an_exhaustive_search_of_one_hot_c
     assert model.base_value(HIGH) + pushes.sum(axis=1) == pytest.approx(margins[:, HIGH])
 
 
+@pytest.mark.parametrize("settings", [boosting.MAIN_MODEL, boosting.FALLBACK_MODEL])
+def test_categories_too_light_for_any_split_take_no_sums_and_change_no_tree(spark, problem, monkeypatch, settings):
+    categories, spelt_out = with_categories(problem, 2_000)
+    rows, width = training_rows(spark, *problem, categories), spelt_out.shape[1]
+    settings, grow, widths = dataclasses.replace(settings, rounds=3), boosting._grow_one_level, []
+
+    def watched(scored, newest, weights, trees):
+        widths.append(len(trees[0].sampled))
+        grow(scored, newest, weights, trees)
+
+    monkeypatch.setattr(boosting, "_grow_one_level", watched)
+    model = fit_boosted(rows, width, settings)
+    monkeypatch.setattr(boosting, "_splittable", lambda *_: np.arange(width))
+    assert model == fit_boosted(rows, width, settings) and width - 1 in model.inputs
+    assert widths[0] < 60 and widths[-1] == width
+
+
+@pytest.mark.parametrize(("tasks", "stages"), [(passes.FAN_IN, 1), (passes.FAN_IN + 4, 2)])
+def test_a_pass_shuffles_only_when_its_tasks_are_too_many_for_the_driver(spark, tasks, stages):
+    context, group = spark.sparkContext, f"sum of {tasks}"
+    context.setJobGroup(group, group)
+    try:
+        assert passes.reduced(context.range(100, numSlices=tasks), np.add) == 4950
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    (job,) = context.statusTracker().getJobIdsForGroup(group)
+    assert len(context.statusTracker().getJobInfo(job).stageIds) == stages
+
+
 def test_bins_go_by_rank_so_an_extreme_value_moves_no_other_cut(spark, like_a_cluster):
     amounts = np.append(np.zeros(2_000), np.sort(np.random.default_rng(3).lognormal(4, 1, 2_000).round(2)))
     few = np.minimum(np.arange(4_000), 200)
@@ -171,7 +200,9 @@ def test_boosting_gives_the_same_trees_in_any_layout_and_after_losing_its_cache(
 
     grow = boosting._grow_one_level
     monkeypatch.setattr(boosting, "_grow_one_level", lambda blocks, *rest: grow(blocks.unpersist(blocking=True), *rest))
-    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CACHE", 1)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(passes, "FAN_IN", 2)
     monkeypatch.setattr("riskloom.ml.passes.MAX_ROWS_PER_TASK", 90)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 33)
     assert fit_boosted(rows.orderBy("inputs"), 6, settings) == undisturbed
