@@ -1,35 +1,65 @@
 """Correcting high-risk scores so that they match the rate at which users are audited as high."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.domain import InputError
 from riskloom.functions.literals import constant
 from riskloom.ml.newton import NewtonSearch
+from riskloom.ml.passes import FAN_IN
 from riskloom.operators.metrics import MAX_MODELS
 from riskloom.operators.sizing import collect_bounded
 from riskloom.workspace import checkpoint
 
 MAX_NEWTON_PASSES = 200
 
+# The steps of an isotonic map are distinct fractions. So n cases make about n^(2/3) at most, and a billion stay within.
+MAX_STEPS = 1_000_000
+
 
 def fit_isotonic(audited: DataFrame) -> IsotonicRegressionModel | None:
-    """The best order-preserving map from `risk_score_high` to `outcome`; None without cases."""
-    # One weighted point per score, so that the many users who share a score do not meet in one task.
-    points = checkpoint(
-        audited.groupBy("risk_score_high").agg(F.expr("avg(outcome) AS rate"), F.expr("double(count(*)) AS cases"))
-    )
-    if points.isEmpty():
+    """The best order-preserving map from `risk_score_high` to `outcome`; None without cases.
+
+    The cases are pooled across the cluster. Spark ML, whose fit ends on the driver, gets only the ends of the steps.
+    """
+    steps = isotonic_steps(audited)
+    if not (count := steps.count()):
         return None
+    if count > MAX_STEPS:
+        raise InputError(f"More than {MAX_STEPS:,} steps in the calibration map")
+    points = steps.selectExpr(
+        "explode(array_distinct(array(low, high))) AS risk_score_high", "hits / cases AS rate", "double(cases) AS cases"
+    )
     return IsotonicRegression(
         featuresCol="risk_score_high", labelCol="rate", weightCol="cases", predictionCol="calibrated_score"
     ).fit(points)
 
 
+def isotonic_steps(audited: DataFrame) -> DataFrame:
+    """The ranges of scores, `low` to `high`, on which the best map is flat, with their `cases` and `hits`.
+
+    Pooling neighbours whose rates do not rise gives the same steps in any order. So each task pools a range of its
+    own, and then ever fewer tasks pool what is left of wider ranges.
+    """
+    # One point per score, so that the many users who share a score do not meet in one task.
+    points = audited.groupBy(F.col("risk_score_high").alias("low")).agg(
+        F.expr("max(risk_score_high) AS high"), F.expr("count(*) AS cases"), F.expr("count_if(outcome = 1) AS hits")
+    )
+    ranges = points.repartitionByRange("low")
+    while True:
+        steps = checkpoint(ranges.sortWithinPartitions("low").mapInArrow(_pooled, points.schema))
+        if (tasks := steps.rdd.getNumPartitions()) <= 1:
+            return steps
+        ranges = steps.repartitionByRange(math.ceil(tasks / FAN_IN), "low")
+
+
 def with_calibrated_score(scores: DataFrame, mapping: IsotonicRegressionModel | None) -> DataFrame:
     """Add `calibrated_score`, which is null without a map."""
     return mapping.transform(scores) if mapping else scores.selectExpr("*", "double(NULL) AS calibrated_score")
@@ -80,6 +110,19 @@ def fit_sigmoids(audited: DataFrame) -> DataFrame:
     )
 
 
+def _pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge ascending steps until their rates rise. Rates are compared as exact fractions."""
+    steps = []
+    for batch in batches:
+        for low, high, cases, hits in zip(*batch.to_pydict().values()):
+            while steps and steps[-1]["hits"] * cases >= hits * steps[-1]["cases"]:
+                below = steps.pop()
+                low, cases, hits = below["low"], cases + below["cases"], hits + below["hits"]
+            steps.append({"low": low, "high": high, "cases": cases, "hits": hits})
+    if steps:
+        yield pa.RecordBatch.from_pylist(steps)
+
+
 def _by_model(values: Mapping[str, Sequence[float]], fields: Sequence[str]) -> Column:
     """The values of the row's model, as a struct."""
     structs = {model: dict(zip(fields, own)) for model, own in values.items()}

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.regression import IsotonicRegressionModel
 
 from riskloom.definitions import definition
+from riskloom.domain import InputError
 from riskloom.ml import calibration
 from riskloom.operators import metrics
 from riskloom.plans.evaluation import jobs
@@ -59,6 +60,18 @@ def test_isotonic_calibration_matches_the_min_max_formula(spark, data, tmp_path)
     assert_same_rows(saved.transform(result.drop("calibrated_score")), result)
 
 
+def test_isotonic_steps_pool_across_tasks_and_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(calibration, "FAN_IN", 2)
+    # The rate rises in tenths, until a crowd without any hit at the top pulls most of the steps down.
+    cases = [(tenth / 10, int(case < tenth)) for tenth in range(10) for case in range(10)] + [(1.0, 0)] * 100
+    audited = spark.createDataFrame(cases, "risk_score_high double, outcome int")
+    expected = [(0.0, 0.0, 10, 0), (0.1, 0.1, 10, 1), (0.2, 0.2, 10, 2), (0.3, 1.0, 170, 42)]
+    assert rows_of(calibration.isotonic_steps(audited)) == expected
+    monkeypatch.setattr(calibration, "MAX_STEPS", 3)
+    with pytest.raises(InputError, match="More than 3 steps"):
+        calibration.fit_isotonic(audited)
+
+
 def test_calibration_without_cases(spark, idle):
     scores = spark.createDataFrame([(0.5, 1)], "risk_score_high double, outcome int")
     mapping = calibration.fit_isotonic(scores.limit(0))
