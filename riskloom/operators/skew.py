@@ -6,31 +6,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.domain import SEED
+from riskloom.functions.literals import constant
 from riskloom.operators.sizing import small_copy
 from riskloom.workspace import checkpoint
 
 HOT_USER_ROWS = 5_000
-MAX_HOT_USERS = 1_000
+HOT_USERS_PER_PARTITION = 4
 SCOUTED_FRACTION = 0.01
 
-# A hot user is spread over this many keys per shuffle partition, so that the spread grows with the job.
+# A user with all rows would be spread over this many keys per shuffle partition, so the spread grows with the job.
 SALTS_PER_PARTITION = 32
 SLICE_SECONDS = 600
 
 
 def hot_users(rows: DataFrame) -> list[str]:
-    """The heaviest users, estimated from a sample. The list steers the layout of work and never a result."""
+    """The heaviest users from the top down, estimated from a sample. They steer the layout of work, never a result.
+
+    The list grows with the job: a user who is left off it has few rows, or under a quarter of a shuffle partition's.
+    """
     counts = rows.select("user_id").sample(SCOUTED_FRACTION, SEED).groupBy("user_id").count()
     heavy = counts.where(f"user_id IS NOT NULL AND count >= {HOT_USER_ROWS * SCOUTED_FRACTION}")
-    return [row.user_id for row in heavy.orderBy(F.desc("count")).limit(MAX_HOT_USERS).collect()]
+    heaviest = heavy.orderBy(F.desc("count")).limit(HOT_USERS_PER_PARTITION * _partitions(rows))
+    return [row.user_id for row in heaviest.collect()]
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, hot: Sequence[str], spread_by: str, how: str) -> DataFrame:
-    """Inner or left join by `user_id`. Rows of `hot` users spread over many tasks, each with their lookup rows."""
+    """Inner or left join by `user_id`. Rows of `hot` users spread over many tasks, each with their lookup rows.
+
+    The n-th heaviest user holds an n-th of the rows at most, and gets that share of the salts.
+    """
     if not hot:
         return rows.join(lookup, "user_id", how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col("user_id").isin(*hot), SALTS_PER_PARTITION * partitions).otherwise(1)
+    rank = F.array_position(constant(list(hot), "array<string>"), F.col("user_id"))
+    share = F.ceil(SALTS_PER_PARTITION * _partitions(rows) / F.greatest(rank, F.lit(1))).cast("int")
+    salts = F.when(F.col("user_id").isin(*hot), share).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, ["user_id", "_salt"], how).drop("_salt")
@@ -45,7 +54,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataF
     """
     if (small := small_copy(lookup)) is not None:
         return rows.join(small, key, how)
-    even_share = max(rows.count(), 1) / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_share = max(rows.count(), 1) / _partitions(rows)
     counts = rows.groupBy(F.xxhash64(key).alias("_hash")).count().where(F.col("count") > even_share)
     salts = F.ceil(SALTS_PER_PARTITION * F.col("count") / even_share).cast("int").alias("_salts")
     crowds = F.broadcast(checkpoint(counts.select("_hash", salts)))
@@ -92,3 +101,7 @@ def running_per_user(
         .where("_opening IS NULL")
         .drop("_slice", "_opening")
     )
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

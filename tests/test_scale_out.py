@@ -107,11 +107,24 @@ def test_a_shared_account_is_found_and_spread_over_tasks(spark, skewed_sessions)
     assert largest_share(skew.salted_join(skewed_sessions, lookup, ["shared"], "session_id", "inner")) < 0.2
 
 
+def test_a_larger_job_splits_more_users_and_copies_few_lookup_rows(spark, skewed_sessions, monkeypatch, configure):
+    monkeypatch.setattr(skew, "SCOUTED_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_USER_ROWS", 1)
+    configure("spark.sql.shuffle.partitions", 300)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", True)
+    hot = skew.hot_users(skewed_sessions)
+    assert len(hot) == 1_200 and hot[0] == "shared"
+    lookup = skewed_sessions.select("user_id").distinct()
+    assert skew.salted_join(skewed_sessions, lookup, hot, "session_id", "inner").count() == 90_000
+    # Joined to nothing, every copy of a lookup row comes out once. Equal salts for all would make 11 million.
+    assert skew.salted_join(skewed_sessions.limit(0), lookup, hot, "session_id", "right").count() < 80_000
+
+
 @pytest.mark.parametrize("name", ["loss_returns", "intervention_effect", "suppression_audit", "pseudonymised_export"])
 def test_results_do_not_depend_on_who_counts_as_hot(spark, awkward, monkeypatch, name):
     monkeypatch.setattr(skew, "SCOUTED_FRACTION", 1.0)
     monkeypatch.setattr(skew, "HOT_USER_ROWS", 1)
-    monkeypatch.setattr(skew, "MAX_HOT_USERS", 20)
+    monkeypatch.setattr(skew, "HOT_USERS_PER_PARTITION", 3)
     assert_same_rows(all_jobs()[name](spark, awkward), by_definition(name, awkward))
 
 
