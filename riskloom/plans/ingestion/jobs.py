@@ -92,18 +92,30 @@ def upsert_sessions(
 
 
 def incremental_feature_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_folder: str | None = None,
+    retention_days: int | None = None,
 ) -> DataFrame:
     """Apply new deliveries to the stored sessions and features, and show whose label is not what it first was.
 
     Only users whose account or sessions changed, or who have a session that a moving window edge passed over, are
     recomputed, from stored daily sums, and written. The result is that of a full rebuild, in whatever portions and
     order the feed comes. Jobs that need features can read them from `output_dir`.
+
+    With `retention_days`, the job's own copy of the sessions and their daily sums expire as in
+    `enforce_session_retention`, and the features stay the same. An expired session can no longer be corrected: a line
+    for an expired date is ignored, and one that gives it a kept date is a new session. The report `refresh_retention`
+    names the folders that are due for deletion.
     """
     outputs = Outputs(spark, output_dir)
     store = FeatureStore(Inputs(spark, data_dir), outputs, _delivery(csv_folder))
     with _feed_lines(data_dir, csv_folder, outputs, "refresh") as lines:
-        store.update(lines)
+        store.update(lines, retention_days)
+    if retention_days is not None:
+        report = {"kept_from": store.kept_from(), "due_for_deletion": store.superseded()}
+        outputs.document("refresh_retention").write(report)
     return store.label_changes()
 
 

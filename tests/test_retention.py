@@ -6,7 +6,9 @@ import pytest
 
 from riskloom.domain import InputError
 from riskloom.plans.catalog import all_jobs
-from riskloom.plans.ingestion.jobs import enforce_session_retention, upsert_sessions
+from riskloom.plans.feature_source import read_features
+from riskloom.plans.ingestion.jobs import enforce_session_retention, incremental_feature_refresh, upsert_sessions
+from riskloom.sources.deliveries import DeliveryLedger
 from riskloom.sources.outputs import Outputs, Table
 from riskloom.sources.tables import Inputs
 from tests.awkward import awkward_tables
@@ -61,6 +63,43 @@ def test_merges_and_retention_share_one_table_and_nothing_expired_returns(spark,
             all_jobs()[name](spark, f"{output},{data}")
 
 
+def test_the_refresh_lets_its_own_sessions_expire_and_still_equals_a_full_rebuild(spark, tmp_path, monkeypatch):
+    ages = [(0, "slots"), (40, "slots"), (90, "bingo"), (96, "lottery"), (99, "poker"), (150, "slots")]
+    stored = [
+        session(user, days, product_type=product, amount_wagered=days + 0.5, net_loss=3.25)
+        for user in ("a", "b", None)
+        for days, product in ages
+    ]
+    stored += [session("gone", 120, channel="retail"), *(session("a", days, session_start=None) for days in (1, 91))]
+    soon, later = [session("a", -2)], [session("a", -12), session("gone", -11, channel="online")]
+    first, second = (delivery(f"{day}.csv", day, list(map(as_line, rows))) for day, rows in ((2, soon), (12, later)))
+    tables = {"user_accounts": accounts("a", "b", "gone", "idle"), "audit_profiles": []}
+    data, outputs = write_tables(tmp_path, **tables, play_sessions=stored), Outputs(spark, f"{tmp_path}/out")
+
+    def refresh(feed: list[dict]) -> None:
+        write_tables(tmp_path, session_feed=feed)
+        incremental_feature_refresh(spark, data, outputs.folder, retention_days=97)
+
+    refresh(first)
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(DeliveryLedger, "record", lambda *_: 1 / 0)
+        refresh(first + second)
+    refresh(first + second + delivery("again.csv", 12, [as_line(stored[4])]))
+
+    everything = write_tables(tmp_path / "all", **tables, play_sessions=stored + soon + later)
+    assert_same_rows(read_features(outputs.table("features")), by_definition("build_user_features", everything))
+    report, sessions = outputs.document("refresh_retention").read(), outputs.table("refresh/sessions")
+    kept_dates = [str(CUTOFF.date() - timedelta(days)) for days in (40, 0, -2, -11, -12)]
+    assert sessions.partitions() == outputs.table("refresh/days").partitions() == kept_dates
+    assert sessions.read().count() == 10 and report["kept_from"] == str(CUTOFF.date() - timedelta(85))
+    due = sum(rows_in(tmp_path / folder) for folder in report["due_for_deletion"] if "/sessions/" in folder)
+    assert rows_in(tmp_path / sessions.path) - due == 10
+
+    moved_back = [as_line(row | {"session_start": CUTOFF}) for row in later]
+    with pytest.raises(InputError, match="move the newest start back"):
+        refresh(delivery("back.csv", 13, moved_back))
+
+
 def test_a_period_that_the_windows_outlast_is_refused(spark, small):
     with pytest.raises(InputError, match="97 days at least"):
         enforce_session_retention(spark, small, retention_days=96)
