@@ -69,7 +69,10 @@ def build_trie(
 
     ordered = _paths(turns, conversations).repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
     parts = stored(ordered.mapInArrow(shard_tries, _PARTS))
-    inner, boundary = parts.where("key IS NULL"), stored(_counted_once(parts.where("key IS NOT NULL")))
+    inner, outer = parts.where("key IS NULL"), parts.where("key IS NOT NULL")
+    # All parts of a node meet in one task. Their lists of ids stay behind, since a crowd of copies fills many of them.
+    boundary = stored(_counted_once(outer.drop("ended")))
+    named_lists = outer.select("shard", "key", "ended").join(boundary, ["shard", "key"])
 
     sums = (F.sum(name).alias(name) for name in _TOTALS)
     merged = boundary.groupBy("conv_id", "depth", "n_chars", "parent_key").agg(F.min("shard").alias("shard"), *sums)
@@ -79,7 +82,7 @@ def build_trie(
     renamed = nodes.drop("parent_conv_id").join(names, ["shard", "parent_key"])
     return PrefixTrie(
         nodes.where("parent_key IS NULL").select(*_NODE_COLUMNS).union(renamed.select(*_NODE_COLUMNS)),
-        inner.unionByName(boundary).where("size(ended) > 0").select("conv_id", "depth", "ended"),
+        inner.unionByName(named_lists).where("size(ended) > 0").select("conv_id", "depth", "ended"),
     )
 
 

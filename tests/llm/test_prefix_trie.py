@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.llm import prefix_trie
 from riskloom.llm.prefix_trie import PrefixTrie, build_trie
 from riskloom.llm.ternary import ROOT, TernaryTree
 from tests.llm.chats import as_rows, trie_by_brute_force, turn_rows
@@ -72,3 +73,12 @@ def test_very_deep_conversations_and_a_crowd_of_copies(spark):
     assert (root.conv_id, root.n_convs, root.n_children, root.n_leaves) == (-2, 30_002, 2, 2)
     assert root.saved_chars == 20_000 * 3 + 29_999 * 4 and trie.nodes.count() == 20_002
     assert trie.endings.selectExpr("max(size(ended))", "sum(size(ended))").first() == (1_000, 30_002)
+
+
+def test_merging_a_crowded_node_moves_its_totals_but_none_of_its_ids(spark, monkeypatch):
+    count_once, merged = prefix_trie._counted_once, []
+    monkeypatch.setattr(prefix_trie, "_counted_once", lambda parts: merged.append(parts.toArrow()) or count_once(parts))
+    copies = spark.range(50_000).selectExpr("id AS conv_id", "0 AS turn", "'user' AS role", "'hi' AS text")
+    trie = build_trie(copies, turns_per_shard=5_000)
+    assert described(trie)[0, 1] == (0, 50_000, 0, 1, 2 * 49_999, list(range(50_000)))
+    assert merged[0].nbytes < 10_000
