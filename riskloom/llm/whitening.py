@@ -22,6 +22,8 @@ _log = logging.getLogger(__name__)
 
 # The covariance of so many dimensions takes 128 MB.
 MAX_DIMENSIONS = 4096
+# Every task hands on a whole matrix. With so many vectors per dimension, that is a small share of what it has read.
+VECTORS_PER_DIMENSION = 32
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,8 @@ def fit_whitening(vectors: DataFrame, n_components: int = 16, max_dimensions: in
     Components of equal variance are some orthonormal basis of their space. More than `max_dimensions` is an error.
     """
     with releasing(vectors.sparkSession):
-        distinct = stored(vectors.select(_embedding()).where(is_usable(F.col("embedding"))).distinct())
+        # Single precision is widened only after the shuffle, which it would otherwise double.
+        distinct = stored(vectors.select("embedding").where(is_usable(_embedding())).distinct()).select(_embedding())
         lengths = distinct.groupBy(F.size("embedding").alias("length")).count()
         commonest = lengths.selectExpr("*", "sum(count) OVER () - count").orderBy(F.desc("count"), "length").first()
         dimensions, n_vectors, left_out = commonest or (0, 0, 0)
@@ -76,7 +79,9 @@ def fit_whitening(vectors: DataFrame, n_components: int = 16, max_dimensions: in
             raise InputError(f"The vectors have {dimensions:,} dimensions, more than {max_dimensions:,}")
         if not n_vectors:
             return Whitening(0, np.zeros(0), np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
-        fitted = distinct.where(F.size("embedding") == dimensions)
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, n_vectors // (VECTORS_PER_DIMENSION * dimensions))
+        fitted = distinct.where(F.size("embedding") == dimensions).coalesce(min(tasks, 2**31 - 1))
 
         sums = _summed(fitted, lambda rows: rows.sum(axis=0))
         remainder, covariance = _moments(fitted, lambda rows: rows - sums / n_vectors, dimensions)

@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 
 from riskloom.domain import InputError
+from riskloom.llm import whitening
 from riskloom.llm.eigen import leading_eigenpairs, tridiagonalise
 from riskloom.llm.whitening import Whitening, fit_whitening, whiten
 from tests.llm.texts import untouched, with_clashing_columns
@@ -67,6 +68,24 @@ def test_whitening_equals_a_dense_solution_despite_an_offset_and_a_crowd_of_copi
     assert 0 < model.identity_error == reloaded.identity_error < 1e-12
 
 
+def test_wide_single_precision_vectors_are_summed_in_few_tasks_and_in_double_precision(
+    spark, like_a_cluster, configure, monkeypatch
+):
+    cores, summed, tasks = spark.sparkContext.defaultParallelism, whitening._summed, []
+    configure("spark.sql.shuffle.partitions", 4 * cores)
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+
+    def watched(vectors, of_batch):
+        tasks.append(vectors.rdd.getNumPartitions())
+        return summed(vectors, of_batch)
+
+    monkeypatch.setattr(whitening, "_summed", watched)
+    vectors = (np.random.default_rng(2).standard_normal((300, 96)) + 1e4).astype(np.float32).astype(float)
+    model = fit_whitening(embeddings(spark, [*vectors] * 2).selectExpr("CAST(embedding AS array<float>)"), 4)
+    assert model.variances == pytest.approx(np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[:-5:-1], rel=1e-12)
+    assert model.n_vectors == 300 and set(tasks) == {cores}
+
+
 def test_unusable_vectors_get_null_and_flat_directions_no_component(spark, caplog):
     unusable = [None, [], [1.0, None, 0.0], [np.nan, 0, 0], [np.inf, 0, 0], [1.0, 2.0]]
     rows = embeddings(spark, [[0.0, 0, 5], [-0.0, 0, 5], [2.0, 2, 5], *unusable], [None, 1, 1, *range(2, 8)])
