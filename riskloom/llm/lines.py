@@ -5,8 +5,10 @@ A key of at least `min_chars` characters that two or more documents hold is shar
 smallest id, keeps its lines.
 """
 
-import json
+import uuid
 from dataclasses import dataclass, replace
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,27 +21,42 @@ from riskloom.llm.corpus import one_per_id, spare_name, text_bytes, with_fields
 from riskloom.llm.cuckoo import CuckooFilter, FilterFull
 from riskloom.llm.skew import join_skewed
 from riskloom.llm.storage import stored
-from riskloom.sources import files
+from riskloom.sources.outputs import Document
 
 MIN_CHARS = 10
 REFERENCES_PER_TASK = 1_000_000
 _MIN_SHARDS = 32
-_TABLES = ("references", "counts", "filters")
 
 
-@dataclass(frozen=True)
-class LineIndex:
-    """What is known of a corpus's lines. Every change returns a new index and leaves this one usable.
+class _Layer(NamedTuple):
+    """One change to an index.
 
-    * `references` (key, doc_id): which document holds which key.
-    * `counts` (key, holders, owner): the exact reference count of every shared key.
-    * `filters` (shard, cuckoo): for each shard of the keys, a cuckoo filter of the shared ones. A key enters when its
-      count rises to two and leaves when it falls to one. Most lines are unique, and never get past the filter.
+    It voids the earlier references of the `withdrawn` documents and adds its own. It holds the counts and the filter
+    of each shard in which a count changed, and of no other.
     """
 
+    withdrawn: DataFrame
     references: DataFrame
     counts: DataFrame
     filters: DataFrame
+
+    def write(self, path: str) -> str:
+        """Write the tables to a new folder under `path`, and return its name."""
+        folder = f"layer-{_new_name()}"
+        for table, rows in self._asdict().items():
+            stored(rows, f"{path}/{folder}/{table}")
+        return folder
+
+
+@dataclass(frozen=True)
+class LineIndex:
+    """What is known of a corpus's lines. Every change returns a new index and leaves this one usable.
+
+    A change stores one more of the `layers`, whose size follows the change and not the corpus. Readers combine the
+    layers by a join, so take the `compacted` index once they have piled up.
+    """
+
+    layers: dict[str, _Layer]
     shards: int
     min_chars: int
 
@@ -47,10 +64,33 @@ class LineIndex:
     def of(cls, docs: DataFrame, min_chars: int = MIN_CHARS, shards: int | None = None) -> "LineIndex":
         """A new index with `docs` inserted. Set `shards`, one per million lines, if it will grow many times larger."""
         references = stored(_references(docs, min_chars))
-        shards = shards or max(_MIN_SHARDS, references.count() // REFERENCES_PER_TASK)
-        nothing = references.limit(0)
-        counts, filters = _shared(nothing), nothing.selectExpr("0 AS shard", "key AS cuckoo")
-        return cls(nothing, counts, filters, shards, min_chars)._with(references, _shared(references))
+        empty = cls({}, shards or max(_MIN_SHARDS, references.count() // REFERENCES_PER_TASK), min_chars)
+        counts, nothing = stored(_shared(references)), references.limit(0)
+        filters = empty._updated(nothing.selectExpr("0 AS shard", "key AS cuckoo"), _shared(nothing), counts)
+        return empty._with(_Layer(nothing.select("doc_id"), references, counts, filters))
+
+    @cached_property
+    def references(self) -> DataFrame:
+        """(key, doc_id): which document holds which key."""
+        rows = self._stacked("references")
+        if len(self.layers) > 1:
+            voided = self._stacked("withdrawn").groupBy("doc_id").agg(F.max("layer").alias("valid_from"))
+            rows = rows.join(voided, "doc_id", "left").where("layer >= coalesce(valid_from, 0)")
+        return rows.select("key", "doc_id")
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        """(key, holders, owner): the exact reference count of every shared key."""
+        return self._current(self._stacked("counts").withColumn("shard", self._shard())).drop("shard")
+
+    @cached_property
+    def filters(self) -> DataFrame:
+        """(shard, cuckoo): for each shard of the keys, a cuckoo filter of the shared ones.
+
+        A key enters when its count rises to two and leaves when it falls to one. Most lines are unique, and never get
+        past the filter.
+        """
+        return self._current(self._stacked("filters"))
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Add documents, or replace those with the same ids. Only the keys that they hold or held change."""
@@ -75,36 +115,65 @@ class LineIndex:
         result = with_fields(docs.join(surplus, "doc_id", "left"), without_lines(text_bytes(), keys)).drop(keys)
         return result.withColumn("kept_text", F.col("kept_text").cast("string"))
 
+    def compacted(self) -> "LineIndex":
+        """The same index in one layer."""
+        tables = map(stored, (self.references, self.counts, self.filters))
+        return replace(self, layers={})._with(_Layer(self.references.select("doc_id").limit(0), *tables))
+
     def save(self, path: str) -> None:
-        """Write the index to a new folder. Its settings come last, so a folder without them is unfinished."""
-        for name in _TABLES:
-            stored(getattr(self, name), f"{path}/{name}")
-        settings = json.dumps({"shards": self.shards, "min_chars": self.min_chars})
-        files.write_new_text(self.counts.sparkSession, f"{path}/index.json", settings)
+        """Make this the index at `path`. Only layers that it lacks are written, and a stop leaves it as it was."""
+        record = Document(self.counts.sparkSession, f"{path}/state")
+        saved = record.read()["folders"] if record.exists() else {}
+        folders = {name: saved.get(name) or layer.write(path) for name, layer in self.layers.items()}
+        record.write({"shards": self.shards, "min_chars": self.min_chars, "folders": folders})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LineIndex":
-        settings = json.loads(files.read_text(spark, f"{path}/index.json"))
-        return cls(*(spark.read.parquet(f"{path}/{name}") for name in _TABLES), **settings)
+        state = Document(spark, f"{path}/state").read()
+        layers = {
+            name: _Layer(*(spark.read.parquet(f"{path}/{folder}/{table}") for table in _Layer._fields))
+            for name, folder in state["folders"].items()
+        }
+        return cls(layers, state["shards"], state["min_chars"])
 
     def _changed(self, doc_ids: DataFrame, added: DataFrame) -> "LineIndex":
-        withdrawn, remaining = stored(self.references.join(doc_ids, "doc_id", "left_semi")), self.references
-        if not withdrawn.isEmpty():
-            remaining = stored(remaining.join(withdrawn.select("doc_id").distinct(), "doc_id", "left_anti"))
-        references = remaining.unionByName(added)
-        touched = stored(withdrawn.select("key").union(added.select("key")).distinct())
+        lost = stored(self.references.join(doc_ids, "doc_id", "left_semi"))
+        withdrawn = lost.select("doc_id").distinct()
+        references = self.references.join(withdrawn, "doc_id", "left_anti").unionByName(added)
+        touched = stored(lost.select("key").union(added.select("key")).distinct())
         # Counting first reduces a very common line where it lies. Spark filters first if `touched` can be broadcast.
-        recounted = _shared(references).join(touched, "key", "left_semi")
-        return self._with(references, self.counts.join(touched, "key", "left_anti").unionByName(recounted))
-
-    def _with(self, references: DataFrame, counts: DataFrame) -> "LineIndex":
-        """Store the new counts, and insert or delete in the filters the keys that began or ceased to be shared."""
-        counts = stored(counts)
-        before, after = self.counts.selectExpr("key", "true AS before"), counts.selectExpr("key", "true AS after")
+        old, new = (stored(counts.join(touched, "key", "left_semi")) for counts in (self.counts, _shared(references)))
+        shards = stored(old.subtract(new).union(new.subtract(old)).select(self._shard().alias("shard")).distinct())
+        before, after = (
+            counts.withColumn("shard", self._shard()).join(shards, "shard", "left_semi").drop("shard")
+            for counts in (self.counts, self.counts.join(touched, "key", "left_anti").unionByName(new))
+        )
+        after = stored(after)
+        filters = self._updated(self.filters.join(shards, "shard", "left_semi"), before, after)
+        return self._with(_Layer(withdrawn, added, after, filters))
+
+    def _updated(self, filters: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+        """Insert or delete in the filters the keys that began or ceased to be shared between two tables of counts."""
+        before, after = before.selectExpr("key", "true AS before"), after.selectExpr("key", "true AS after")
         keys = before.join(after, "key", "full").fillna(False).withColumn("shard", self._shard())
-        filters = keys.groupBy("shard").cogroup(self.filters.groupBy("shard"))
-        filters = stored(filters.applyInArrow(_updated_filter, "shard int, cuckoo binary"))
-        return replace(self, references=references, counts=counts, filters=filters)
+        paired = keys.groupBy("shard").cogroup(filters.groupBy("shard"))
+        return stored(paired.applyInArrow(_updated_filter, "shard int, cuckoo binary"))
+
+    def _with(self, layer: _Layer) -> "LineIndex":
+        return replace(self, layers=self.layers | {_new_name(): layer})
+
+    def _stacked(self, table: str) -> DataFrame:
+        """A table of all layers, with each one's number as `layer`."""
+        parts = (getattr(layer, table) for layer in self.layers.values())
+        return reduce(DataFrame.unionByName, (rows.withColumn("layer", F.lit(n)) for n, rows in enumerate(parts)))
+
+    def _current(self, stacked: DataFrame) -> DataFrame:
+        """Of each `shard`, the rows of the last layer that changed it."""
+        if len(self.layers) > 1:
+            # This is one row for each shard.
+            newest = F.broadcast(self._stacked("filters").groupBy("shard").agg(F.max("layer").alias("layer")))
+            stacked = stacked.join(newest, ["shard", "layer"])
+        return stacked.drop("layer")
 
     def _maybe_shared(self) -> DataFrame:
         """The references that pass their shard's filter. A shard with a very common line is salted to even size."""
@@ -132,6 +201,10 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     return LineIndex.of(docs, min_chars).deduplicate(docs)
 
 
+def _new_name() -> str:
+    return uuid.uuid4().hex[:12]
+
+
 def _key(line: bytes, min_chars: int) -> bytes | None:
     plain = line.strip().lower()
     is_long = len(plain) >= 4 * min_chars or len(plain.decode(errors="replace")) >= min_chars

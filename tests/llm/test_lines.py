@@ -8,7 +8,8 @@ from riskloom.definitions import definition
 from riskloom.llm import jobs
 from riskloom.llm.cuckoo import CuckooFilter, FilterFull
 from riskloom.llm.lines import LineIndex, drop_shared_lines
-from tests.compare import assert_same_rows, rows_of
+from riskloom.sources.outputs import Document
+from tests.compare import assert_same_rows, rows_in, rows_of
 from tests.llm.texts import ODD_TEXTS, corpus, prose, untouched, with_clashing_columns
 
 FOOTER = "All rights reserved"
@@ -72,6 +73,34 @@ def test_insertions_and_deletions_are_reversible(spark, tmp_path):
     assert rows_of(shrunk.counts) == rows_of(first.counts)
 
 
+def test_a_change_writes_only_its_shards_and_equals_a_new_index(spark, tmp_path, monkeypatch):
+    texts = {doc_id: f"{prose(5, doc_id // 2)}\n{prose(5, 1_000 + doc_id)}" for doc_id in range(600)}
+    LineIndex.of(corpus(spark, texts.items()), shards=64).save(str(tmp_path))
+    (first,) = tmp_path.glob("layer-*")
+
+    # One document leaves its partner and copies a line that was unique. Another one goes.
+    texts[0] = prose(5, 1_007)
+    del texts[20]
+    changed = LineIndex.load(spark, str(tmp_path)).insert(corpus(spark, [(0, texts[0])]))
+    changed = changed.delete(spark.createDataFrame([(20,)], "doc_id long"))
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(Document, "write", lambda *_: 1 / 0)
+        changed.save(str(tmp_path))
+    assert LineIndex.load(spark, str(tmp_path)).counts.count() == rows_in(first / "counts") == 300
+
+    earlier = set(tmp_path.glob("layer-*"))
+    changed.save(str(tmp_path))
+    written = set(tmp_path.glob("layer-*")) - earlier
+    assert len(written) == 2 and sum(rows_in(layer / "filters") for layer in written) <= 3
+    assert sum(map(rows_in, written)) < rows_in(first) / 30
+
+    docs, reloaded = corpus(spark, texts.items()), LineIndex.load(spark, str(tmp_path))
+    anew = LineIndex.of(docs, shards=64)
+    for index in (reloaded, reloaded.compacted()):
+        assert rows_of(index.references) == rows_of(anew.references) and rows_of(index.counts) == rows_of(anew.counts)
+    assert rows_of(reloaded.deduplicate(docs)) == rows_of(anew.deduplicate(docs))
+
+
 def test_random_lines_are_dropped_as_by_a_plain_pass_in_id_order(spark):
     random = Random(2)
     lines = [FOOTER, f" {FOOTER.upper()}\t\r", "ÉÉÉÉÉÉÉÉÉÉ", "éééééééééé", "ééééééééé", ""]
