@@ -6,7 +6,7 @@ probabilities.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from riskloom.llm.corpus import whole_text
 from riskloom.llm.storage import read_arrays, stored, write_arrays
 
 ORDERS = (4, 6, 8)
+MAX_PER_CLASS = 25_000
 # These two shape the work of the regression, but not its optimum.
 EXAMPLES_PER_TASK = 2**13
 FIRST_WORKING_SET = 2**14
@@ -80,7 +81,7 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_per_class: int = 25_000,
+    max_per_class: int = MAX_PER_CLASS,
     min_ratio: float = 1.0,
     min_evidence: float = 6.63,
     penalty: float = 4.0,
@@ -121,6 +122,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     return docs.withColumn(column, toxicity(whole_text()))
 
 
+def cross_validated_scores(
+    docs: DataFrame, labels: DataFrame, folds: int = 3, max_per_class: int = MAX_PER_CLASS, **settings: float
+) -> DataFrame:
+    """Each example of `fit_toxicity` (text, toxic) with its `fold` and its `score` from a fit on the other folds.
+
+    Compare `settings` by these scores, so that labels kept back for a final test play no part in choosing them. Texts
+    are dealt to the folds by their hash, so no model scores a copy of what it learnt from. No labels give no rows.
+    """
+    named = _examples(docs, labels, max_per_class).withColumn("doc_id", F.xxhash64("text"))
+    examples, parts = stored(named.withColumn("fold", F.pmod("doc_id", F.lit(folds)))), []
+    for fold in range(folds):
+        others = examples.where(F.col("fold") != fold)
+        model = fit_toxicity(others, others, max_per_class, **settings)
+        parts.append(score_toxicity(examples.where(F.col("fold") == fold), model))
+    return reduce(DataFrame.union, parts).drop("doc_id")
+
+
 def _ngrams(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct pairs (row, bucket) of the lower-cased texts' n-grams; all, or the `wanted` buckets."""
     symbols, bounds = code_points(pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " "))

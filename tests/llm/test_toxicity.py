@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import jobs, toxicity
 from riskloom.llm.corpus import held_out
-from riskloom.llm.toxicity import fit_toxicity, score_toxicity
+from riskloom.llm.toxicity import cross_validated_scores, fit_toxicity, score_toxicity
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, corpus, prose, untouched, with_clashing_columns
 
@@ -56,6 +56,16 @@ def test_too_few_labels_give_a_constant(spark, marks, score):
     assert fit_toxicity(docs, labelled(spark, marks)).predict(pa.array(["", "anything"])) == pytest.approx(score)
 
 
+def test_cross_validation_scores_each_text_once_by_a_model_that_never_saw_it(spark):
+    texts = [prose(12, n % 60) + f" {INSULT}" * (n % 2) for n in range(90)]
+    docs, marks = corpus(spark, enumerate(texts)), [(n, n % 2) for n in range(90)]
+    scored = rows_of(cross_validated_scores(docs, labelled(spark, marks), folds=2, penalty=1), "text", "fold", "score")
+    assert [text for text, *_ in scored] == sorted(set(texts))
+    first = {text: score for text, fold, score in scored if fold == 0}
+    model = fit_toxicity(docs, labelled(spark, [mark for mark in marks if texts[mark[0]] not in first]), penalty=1)
+    assert list(first.values()) == pytest.approx(model.predict(pa.array(list(first))))
+
+
 def test_held_out_accuracy(spark, large):
     cases = jobs.toxicity_scores(spark, large).join(spark.read.parquet(f"{large}/labels.parquet"), "doc_id")
     rates = dict(cases.where("held_out").groupBy("toxic").avg("predicted").collect())
