@@ -1,6 +1,7 @@
 """The distributed fits and explanations against brute force on one machine."""
 
 import dataclasses
+import pickle
 import tracemalloc
 from itertools import combinations
 from math import factorial, prod
@@ -8,6 +9,7 @@ from math import factorial, prod
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 
 from riskloom.domain import HIGH, InputError
 from riskloom.ml import boosting, passes
@@ -211,6 +213,34 @@ def test_boosting_gives_the_same_trees_in_any_layout_and_after_losing_its_cache(
     assert undisturbed.base_value(HIGH) + pushes.sum(axis=1) == pytest.approx(margins[:, HIGH])
 
 
+@pytest.mark.parametrize("rows_per_task", [2_000, 500])
+@pytest.mark.parametrize("settings", [boosting.MAIN_MODEL, boosting.FALLBACK_MODEL])
+def test_boosting_sends_the_driver_splits_and_no_histograms(spark, monkeypatch, settings, rows_per_task):
+    values = np.random.default_rng(4).normal(size=(2_000, 8))
+    rows = training_rows(spark, values, np.digitize(values[:, :4].sum(axis=1), [0, 2]))
+    collect, received = RDD.collect, []
+
+    def weighed(rdd):
+        received.append(len(pickle.dumps(found := collect(rdd))))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", weighed)
+    monkeypatch.setattr(passes, "MAX_ROWS_PER_TASK", rows_per_task)
+    leaves = fit_boosted(rows, 8, dataclasses.replace(settings, rounds=2)).leaves
+    assert max(len(leaf.splits) for leaf in leaves) == 4
+    # One node's histogram takes 32 kB.
+    assert len(received) >= 8 and max(received) < 3_000
+
+
+def test_trees_that_stop_at_different_levels_are_the_same_in_one_task_and_in_several(spark, problem, monkeypatch):
+    categories, spelt_out = with_categories(problem, 400)
+    rows, settings = training_rows(spark, *problem, categories), BoostingSettings(3, 0.3, 1.5, min_child_weight=20)
+    alone = fit_boosted(rows, spelt_out.shape[1], settings)
+    depths = {max(len(leaf.splits) for leaf in alone.leaves if leaf.tree == tree) for tree in range(3, 12)}
+    monkeypatch.setattr(boosting, "MAX_UNSHUFFLED_ROWS", 0)
+    assert fit_boosted(rows, spelt_out.shape[1], settings) == alone and len(depths) > 1
+
+
 def test_shapley_values_match_the_sum_over_all_coalitions(spark):
     random, width = np.random.default_rng(1), 9
     paths = [[], [0], [1, 1], [0, 2, 0, 3], range(8), range(9)]
