@@ -30,17 +30,20 @@ def summed_daily_totals(parts: DataFrame) -> DataFrame:
     )
 
 
-def busy_weeks(sessions: DataFrame) -> DataFrame:
-    """Each user's sliding seven-day windows with enough sessions. Those with enough money too are `passing`."""
+def busy_weeks(sessions: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Each user's sliding seven-day windows with enough sessions. Those with enough money too are `passing`.
+
+    A task holds all windows of its users at once. For many sessions, say among how many `tasks` to divide the users.
+    """
     days = sessions.groupBy("user_id", "session_date").agg(
         F.count("*").alias("plays"),
         F.sum(cents("net_loss")).alias("lost"),
         F.sum(cents("deposit_amount")).alias("deposited"),
     )
     # A user's dates are brought together before each is copied into its seven windows, so copies are not shuffled.
+    by_user = days.repartition(tasks, "user_id") if tasks else days.repartition("user_id")
     return (
-        days.repartition("user_id")
-        .selectExpr("*", f"explode(sequence(0, {WINDOW_DAYS - 1})) AS days_in")
+        by_user.selectExpr("*", f"explode(sequence(0, {WINDOW_DAYS - 1})) AS days_in")
         .groupBy("user_id", F.expr("date_sub(session_date, days_in) AS window_start"))
         .agg(
             F.expr("sum(plays) AS sessions"),

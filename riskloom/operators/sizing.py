@@ -1,4 +1,6 @@
-"""Size checks in front of everything that is collected or broadcast."""
+"""Size checks in front of everything that is collected, broadcast or held by one task."""
+
+import math
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -8,6 +10,9 @@ from riskloom.domain import InputError
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+MIN_TASK_ROWS = 20_000
+MAX_TASK_ROWS = 250_000
+
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table whose size is set by a model or a configuration, not by the amount of data."""
@@ -35,3 +40,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """A join side that is broadcast when it proves small, and shuffled when it does not."""
     small = small_copy(rows)
     return rows if small is None else small
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """Enough tasks that each has a bounded share of `rows`, and one per core where that is worth it.
+
+    Spark sizes tasks by the bytes that they fetch, which says little about a step that multiplies its rows.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(count / MAX_TASK_ROWS), min(cores, math.ceil(count / MIN_TASK_ROWS)), 1)

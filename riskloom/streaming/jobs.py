@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.clock import day_of, timestamp_sql
 from riskloom.operators import activity, alert_history, features, feed, losses
 from riskloom.operators.scores import live_history, with_policy
+from riskloom.operators.sizing import tasks_for
 from riskloom.operators.windows import dates_of, on_dates
 from riskloom.sources.outputs import Outputs, Table
 from riskloom.sources.tables import Inputs
@@ -81,7 +82,10 @@ def stream_trailing_activity(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrival = Arrival(batch, batch_id, history)
-        windows = activity.busy_weeks(arrival.surroundings(activity.WINDOW_DAYS - 1).distinct())
+        nearby = arrival.surroundings(activity.WINDOW_DAYS - 1)
+        tasks = tasks_for(nearby)
+        # Copies of a session share their user and date, so one shuffle serves to drop them and to sum each date.
+        windows = activity.busy_weeks(nearby.repartition(tasks, "user_id", "session_date").distinct(), tasks)
         changed = arrival.affected(windows, "window_start", activity.WINDOW_DAYS)
         table.upsert(changed, ["user_id", "window_start"], batch_id=batch_id)
 

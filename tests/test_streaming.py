@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.definitions import definition
 from riskloom.functions.clock import epoch_seconds, timestamp_sql
-from riskloom.operators import features, feed, refresh, sizing
+from riskloom.operators import activity, features, feed, refresh, sizing
 from riskloom.sources.outputs import ROWS_PER_PAGE, Outputs, Table
 from riskloom.sources.tables import Inputs
 from riskloom.streaming import jobs
@@ -214,3 +214,18 @@ def test_both_steps_of_the_labels_keep_running_side_by_side(spark, tmp_path, mon
         jobs.stream_rule_labels(spark, data, f"{tmp_path}/out", every="1 second")
     labels = Outputs(spark, f"{tmp_path}/out").table("rule_labels").read()
     assert rows_of(labels, "sessions_7d", "sessions_30d") == [(1, 2)]
+
+
+@pytest.mark.parametrize("users", [400, 1_600])
+def test_the_windows_that_one_task_holds_do_not_grow_with_the_batch(spark, tmp_path, monkeypatch, users):
+    rows = [session(f"U{user}", days_ago, net_loss=20.0) for user in range(users) for days_ago in range(3)]
+    data, upsert, held = write_tables(tmp_path, play_sessions=rows + rows[:50]), Table.upsert, []
+
+    def watched(table, windows, *arguments, **notes):
+        held.extend(count for _, count in windows.groupBy(F.spark_partition_id()).count().collect())
+        upsert(table, windows, *arguments, **notes)
+
+    monkeypatch.setattr(sizing, "MAX_TASK_ROWS", 200, raising=False)
+    monkeypatch.setattr(Table, "upsert", watched)
+    assert_same_rows(jobs.stream_trailing_activity(spark, data), by_definition("stream_trailing_activity", data))
+    assert sum(held) == users * (activity.WINDOW_DAYS - 2) and max(held) < 600
