@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.definitions import definition
 from riskloom.domain import LABELS
@@ -64,6 +64,13 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
 
 
+def bytes_shuffled(spark: SparkSession) -> int:
+    """The bytes that the tasks of a local session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def _nulls_first(row: tuple) -> list[tuple]:
     return [(value is not None, value) for value in row]
 
