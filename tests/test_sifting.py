@@ -3,11 +3,14 @@
 from datetime import date
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
-from riskloom.operators import sifting, sizing
+from riskloom.operators import feed, sifting, sizing, windows
+from riskloom.plans.feature_source import read_features
+from riskloom.plans.features.jobs import build_user_features
 from riskloom.plans.ingestion.jobs import incremental_feature_refresh
-from riskloom.sources.outputs import TOMBSTONE, Table
+from riskloom.sources.outputs import TOMBSTONE, Outputs, Table
 from riskloom.sources.tables import Inputs
 from tests.compare import bytes_shuffled, rows_of
 from tests.tables import accounts, as_line, delivery, session, write_tables
@@ -50,3 +53,29 @@ def test_a_refresh_shuffles_the_sessions_only_a_few_times_over(spark, tmp_path,
     refreshed = rows_of(incremental_feature_refresh(spark, data), "sessions_30d")
     assert sum(count for (count,) in refreshed) == len(played)
     assert (bytes_shuffled(spark) - start - once) / once < 3.5
+
+
+def test_daily_sums_take_no_shuffle_and_add_up_alike_in_any_order(spark, awkward, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    sessions = feed.as_stored(Inputs(spark, awkward)["play_sessions"])
+    in_place, shuffled, start = windows.condensed_in_place(sessions), windows.condensed(sessions), bytes_shuffled(spark)
+    assert in_place.collect() and bytes_shuffled(spark) == start
+    assert in_place.dtypes == shuffled.dtypes
+    assert rows_of(windows.totals(in_place, feed.PLACE)) == rows_of(windows.totals(shuffled, feed.PLACE))
+
+
+def test_a_refresh_fills_in_bounded_tasks_and_corrects_a_day_that_they_parted(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(sizing, "MAX_TASK_ROWS", 20)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    played = [session(user, 1, second, net_loss=1.0) for user in "ab" for second in range(40)]
+    corrected, users = played[0] | {"net_loss": 5.0}, accounts("a", "b")
+    lines = delivery("f.csv", 1, [as_line(corrected)])
+    data = write_tables(tmp_path / "data", user_accounts=users, play_sessions=played * 2, session_feed=lines)
+    merged = write_tables(tmp_path / "merged", user_accounts=users, play_sessions=[corrected, *played[1:]])
+
+    outputs = Outputs(spark, str(tmp_path / "store"))
+    refreshed = incremental_feature_refresh(spark, data, outputs.folder)
+    assert rows_of(refreshed, "user_id", "sessions_7d", "net_loss_7d") == [("a", 40, 44.0), ("b", 40, 40.0)]
+    assert rows_of(read_features(outputs.table("features"))) == rows_of(build_user_features(spark, merged))
+    stored = (tmp_path / "store/refresh/sessions").rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in stored) <= 20
