@@ -232,6 +232,38 @@ def test_boosting_sends_the_driver_splits_and_no_histograms(spark, monkeypatch,
     assert len(received) >= 8 and max(received) < 3_000
 
 
+@pytest.fixture
+def received(monkeypatch) -> list[int]:
+    """The bytes of each result that the driver collects from an RDD."""
+    collect, sizes = RDD.collect, []
+
+    def weighed(rdd):
+        sizes.append(len(pickle.dumps(found := collect(rdd))))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", weighed)
+    return sizes
+
+
+def test_the_logistic_fit_sends_the_driver_one_curvature_however_many_tasks(spark, monkeypatch, received):
+    random = np.random.default_rng(5)
+    rows = training_rows(spark, random.normal(size=(1_200, 39)), random.integers(0, 3, 1_200))
+    monkeypatch.setattr(passes, "MAX_ROWS_PER_TASK", 200)
+    fit_logistic(rows, 39, 3)
+    curvature = 3 * 40 * 40 * 8
+    assert curvature < max(received) < 1.2 * curvature
+
+
+@pytest.mark.parametrize(("blocks", "tasks"), [(9, 4), (2, 4), (20, 17)])
+def test_a_large_sum_reaches_the_driver_once_and_whole(spark, received, blocks, tasks):
+    values = np.random.default_rng(6).normal(size=(blocks, 2_000))
+    rows = spark.sparkContext.parallelize([(row, None, None, None) for row in values], tasks)
+    (total,) = passes.summed(rows, lambda block: (block.numbers,), 2_000)
+    assert sum(received) < 1.2 * total.nbytes and total == pytest.approx(values.sum(axis=0))
+    if tasks <= passes.FAN_IN:
+        assert total.tolist() == passes.summed(rows, lambda block: (block.numbers,))[0].tolist()
+
+
 def test_trees_that_stop_at_different_levels_are_the_same_in_one_task_and_in_several(spark, problem, monkeypatch):
     categories, spelt_out = with_categories(problem, 400)
     rows, settings = training_rows(spark, *problem, categories), BoostingSettings(3, 0.3, 1.5, min_child_weight=20)
